@@ -1,0 +1,168 @@
+"""Window calculations over groups that may be too large for one task.
+
+A window sorts each group in a single task. Here a hot group is cut into *pieces*, consecutive ranges
+of its order. The window runs inside each piece, and a second window over one summary row per piece
+carries totals and last values across the cuts. Other groups are one piece and need no carry.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tablegate.functions.numbers import or_zero
+from tablegate.operators import skew
+
+POSITION = "_position"
+PIECE = "_piece"
+SAMPLED_ROWS_PER_PIECE = 100
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows in groups, each group in order. Build it with :func:`ordered_groups`."""
+
+    pieces: DataFrame
+    keys: Sequence[str]
+    order: Sequence[Column]
+    is_cut: Column | None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.pieces.drop(PIECE)
+
+    def where(self, condition: Column) -> OrderedGroups:
+        return replace(self, pieces=self.pieces.where(condition))
+
+    def with_running_sums(self, **values: Column) -> OrderedGroups:
+        """Add the sum of each value over this row and the earlier ones of its group."""
+        return self._scan(values, F.sum, lambda own, carried: own + or_zero(carried), upto=0)
+
+    def with_row_number(self, name: str) -> OrderedGroups:
+        return self.with_running_sums(**{name: F.lit(1)})
+
+    def with_previous(self, **values: Column) -> OrderedGroups:
+        """Add each value as of the nearest earlier row in which it is not null."""
+        return self._nearest(values, backwards=False)
+
+    def with_next(self, **values: Column) -> OrderedGroups:
+        """Add each value as of the nearest later row in which it is not null."""
+        return self._nearest(values, backwards=True)
+
+    def _nearest(self, values: Mapping[str, Column], backwards: bool) -> OrderedGroups:
+        edge = F.min_by if backwards else F.max_by
+        return self._scan(
+            values,
+            lambda value: F.last(value, ignorenulls=True),
+            F.coalesce,
+            upto=-1,
+            backwards=backwards,
+            summarise=lambda value: edge(value, F.when(value.isNotNull(), F.struct(*self.order))),
+        )
+
+    def _scan(
+        self,
+        values: Mapping[str, Column],
+        accumulate: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+        upto: int,
+        backwards: bool = False,
+        summarise: Callable[[Column], Column] | None = None,
+    ) -> OrderedGroups:
+        def window(keys: Sequence[str], order: Sequence[Column], end: int):
+            direction = [column.desc() if backwards else column for column in order]
+            ordered = Window.partitionBy(*keys).orderBy(*direction)
+            return ordered.rowsBetween(Window.unboundedPreceding, end)
+
+        piece = [*self.keys, PIECE]
+        inside = window(piece, self.order, upto)
+        rows = self.pieces.withColumns(
+            {name: accumulate(value).over(inside) for name, value in values.items()}
+        )
+        if self.is_cut is None:
+            return replace(self, pieces=rows)
+
+        summaries = (
+            self.pieces.where(self.is_cut)
+            .groupBy(*piece)
+            .agg(*[(summarise or accumulate)(value).alias(name) for name, value in values.items()])
+        )
+        # This window sees one row per piece, however large the group is.
+        across = window(self.keys, [F.col(PIECE)], -1)
+        carried = {name: f"_carried_{name}" for name in values}
+        carries = summaries.select(
+            *piece, *[accumulate(F.col(name)).over(across).alias(carried[name]) for name in values]
+        )
+        rows = rows.join(carries, piece, "left").withColumns(
+            {name: combine(F.col(name), F.col(carried[name])) for name in values}
+        )
+        return replace(self, pieces=rows.drop(*carried.values()))
+
+
+def ordered_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    position: Column | None = None,
+    passive: Column | None = None,
+) -> OrderedGroups:
+    """Group ``rows`` by ``keys``, which are never null, and put each group in rising ``order``.
+
+    Without keys, all rows are one group. ``rows`` is read several times, so save it if it is costly.
+
+    Groups are cut along ``position``, a number that is never null and never falls along the order;
+    by default the first order column. Rows with equal positions share a piece, except for those that
+    are ``passive``: they only receive values and sort last among their ties, so they can be spread.
+    """
+    if keys:
+        hot = skew.hot_keys(rows, keys)
+        is_cut, size = skew.is_hot(keys, hot), sum(hot.values())
+    else:
+        is_cut, size = F.lit(True), rows.count()
+    placed = rows.withColumn(POSITION, (order[0] if position is None else position).cast("double"))
+    cuts = _cut_points(placed.where(is_cut), size) if size else []
+    if not cuts:
+        return OrderedGroups(rows.withColumn(PIECE, F.lit(0)), keys, order, None)
+
+    # A bucket includes its lower split. Splitting just above a cut makes the cut end its range.
+    splits = [-math.inf, *[math.nextafter(cut, math.inf) for cut in cuts], math.inf]
+    ranged = Bucketizer(splits=splits, inputCol=POSITION, outputCol="_range").transform(placed)
+    piece = F.col("_range").cast("int")
+    if passive is not None:
+        spread = skew.piece_count(rows)
+        on_cut = passive & F.col(POSITION).isin(cuts)
+        piece = piece * (spread + 1) + F.when(on_cut, 1 + skew.salt(rows, spread)).otherwise(0)
+    pieces = ranged.withColumn(PIECE, F.when(is_cut, piece).otherwise(0)).drop(POSITION, "_range")
+    return OrderedGroups(pieces, keys, order, is_cut)
+
+
+def _cut_points(placed: DataFrame, size: int) -> list[float]:
+    """Positions that cut about ``size`` rows into even ranges, from a sample of bounded size."""
+    pieces = skew.piece_count(placed)
+    fraction = min(1.0, SAMPLED_ROWS_PER_PIECE * pieces / size)
+    shares = [number / pieces for number in range(1, pieces)]
+    sample = placed.select(POSITION).sample(fraction, seed=1)
+    return sorted(set(sample.approxQuantile(POSITION, shares, 0.1 / pieces)))
+
+
+def values_at_ranks(
+    counts: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]
+) -> DataFrame:
+    """Exact quantiles: per group, its ``size`` and the value at each of the named ranks.
+
+    ``counts`` has one row per group and ``value``, with its number of occurrences in ``count``. A rank
+    is a SQL expression over ``size``, and counts from 1 in rising order of value.
+    """
+    groups = ordered_groups(counts.select(*keys, value, "count"), keys, [F.col(value)])
+    ranked = groups.with_running_sums(_last_rank=F.col("count")).rows
+    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("size"))
+    found = [
+        F.min(F.when(F.col("_last_rank") >= F.expr(rank), F.col(value))).alias(name)
+        for name, rank in ranks.items()
+    ]
+    return skew.lookup(ranked, sizes, keys, "inner", like=counts).groupBy(*keys, "size").agg(*found)

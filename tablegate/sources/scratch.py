@@ -1,0 +1,59 @@
+"""Intermediate tables in the cluster's shared folder, ``spark.checkpoint.dir``.
+
+A written table cuts lineage and outlives any executor. Unlike an RDD checkpoint, it can be read
+column by column and tells the optimizer its true size.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablegate.sources.files import FreshFolder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a single-process session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tablegate-")).as_uri())
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
+    return FreshFolder(spark, shared_folder(spark), label)
+
+
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a new Parquet table and return that table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def keep(rows: DataFrame, label: str) -> DataFrame:
+    """Save rows in the shared folder and leave them there, for a result that reads them later."""
+    return save(rows, scratch_folder(rows.sparkSession, label).path)
+
+
+class Scratch:
+    """Saves tables for the length of a ``with`` block, and removes them at its end."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, label)
+        self.path = self._folder.path
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._folder.discard()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        return save(rows, FreshFolder(self._spark, self.path, "step").path)
