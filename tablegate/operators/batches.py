@@ -15,11 +15,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.operators.constraints import count_key_violations, row_violations
+from tablegate.operators.constraints import count_key_violations, count_violations, row_violations
 from tablegate.operators.conversion import to_stored
 from tablegate.operators.validation import validate
 from tablegate.runtime import side_by_side, union_all
 from tablegate.sources.files import FreshFolder
+from tablegate.sources.scratch import keep
 from tablegate.sources.warehouse import Warehouse
 from tablegate.spec import Table, generations
 
@@ -57,6 +58,25 @@ class Backlog:
     inserted: dict[str, DataFrame]
 
 
+def preflight(
+    tables: Sequence[Table], frames: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Per table, every ``violation`` for which the stored rows would refuse each batch on its own."""
+    valid: dict[str, DataFrame] = {}
+
+    def save_valid(table: Table) -> None:
+        rows = frames[table.name].select(*table.columns, BATCH)
+        valid[table.name] = keep(validate(rows, table, valid, [BATCH]).valid, "valid")
+
+    for generation in generations(tables):
+        spark = frames[generation[0].name].sparkSession
+        side_by_side(spark, [partial(save_valid, table) for table in generation])
+    return {
+        table.name: count_violations(valid[table.name], table, stored[table.name], [BATCH])
+        for table in tables
+    }
+
+
 def load_batches(
     warehouse: Warehouse,
     tables: Sequence[Table],
@@ -66,7 +86,7 @@ def load_batches(
 ) -> Backlog:
     """Load the rows of each batch, by rising id, as if by one validated load per batch.
 
-    A refused batch leaves no trace in the tables and does not stop later ones.
+    A refused batch does not stop later ones. No commit names its files, so no reader ever sees them.
     """
     if not 0 < wave_size <= WAVE_SIZE:
         raise ValueError(f"A wave holds 1 to {WAVE_SIZE} batches.")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.operators.skew import lookup
+from tablegate.operators.joins import Parents, lookup, lookup_all
 from tablegate.sources.scratch import Scratch
 
 # Some tens of megabytes in the task that labels the contracted graph.
@@ -30,9 +30,7 @@ def connected_components(edges: DataFrame, scratch: Scratch, task_edges: int = T
     passes: list[DataFrame] = []
     while edges.count() > task_edges:
         leaders = scratch.save(_choose_leaders(edges, seed=len(passes)))
-        contracted = edges
-        for end in ("a", "b"):
-            contracted = lookup(contracted, leaders.toDF(end, f"new_{end}"), end, "inner", like=edges)
+        contracted = lookup_all(edges, [Parents(leaders.toDF(end, f"new_{end}"), end) for end in "ab"])
         edges = scratch.save(_simplify(contracted.select("new_a", "new_b").toDF("a", "b")))
         passes.append(leaders)
 

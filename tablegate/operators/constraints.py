@@ -8,16 +8,16 @@ many copies reaches a join as one row.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.functions.logic import any_of, is_true
 from tablegate.functions.numbers import is_finite
 from tablegate.operators.conversion import is_out_of_range, stored_value, to_stored
-from tablegate.operators.skew import flag_match
+from tablegate.operators.joins import flag_matches, lookup, within_range
 from tablegate.operators.validation import passes_rules
 from tablegate.runtime import union_all
 from tablegate.spec import Field, Table
@@ -35,6 +35,7 @@ class FieldCheck(NamedTuple):
     fails: Column
 
 
+@cache
 def field_checks(table: Table) -> list[FieldCheck]:
     """Every constraint that can be judged from one value."""
     checks = []
@@ -56,21 +57,19 @@ def field_checks(table: Table) -> list[FieldCheck]:
     return checks
 
 
+@cache
 def row_violations(table: Table) -> dict[str, Column]:
     """For each kind of violation, whether any field of the row has it. Never null."""
     found: dict[str, list[Column]] = {}
     for check in field_checks(table):
         found.setdefault(check.violation, []).append(check.fails)
-    return {name: F.coalesce(reduce(or_, fails), F.lit(False)) for name, fails in found.items()}
-
-
-def fits_target(table: Table) -> Column:
-    return ~reduce(or_, row_violations(table).values())
+    return {name: is_true(any_of(fails)) for name, fails in found.items()}
 
 
+@cache
 def is_sound(table: Table) -> Column:
     """Within the table's rules and the target's limits, so that only its keys can keep it out."""
-    return passes_rules(table) & fits_target(table)
+    return passes_rules(table) & ~any_of(row_violations(table).values())
 
 
 def sound_rows(rows: DataFrame, table: Table) -> DataFrame:
@@ -95,7 +94,7 @@ def field_violations(rows: DataFrame, table: Table, violations: Sequence[str]) -
         )
 
     return (
-        rows.where(reduce(or_, [check.fails for check in checks]))
+        rows.where(any_of(check.fails for check in checks))
         .select("*", F.inline(F.array(*map(finding, checks))))
         .where(F.col("violation").isNotNull())
     )
@@ -134,30 +133,31 @@ def stored_conflicts(rows: DataFrame, stored: DataFrame, table: Table) -> DataFr
     """Pair incoming keys with the stored rows that already hold one of their unique values."""
     staged_key, stored_key = f"staged_{table.key}", f"stored_{table.key}"
     keyed = rows.withColumn(staged_key, F.col(table.key)).dropna(subset=[staged_key])
-    return union_all(
-        _occurrences(keyed, column, staged_key)
-        .join(stored.select(column, F.col(table.key).alias(stored_key)), column)
-        .select(F.lit(column).alias("conflict"), staged_key, stored_key, "row_count")
-        for column in table.unique_columns
-    )
 
+    def conflicts(column: str) -> DataFrame:
+        holders = within_range(stored.select(column, F.col(table.key).alias(stored_key)), rows, column)
+        paired = lookup(_occurrences(keyed, column, staged_key), holders, column, "inner", like=keyed)
+        return paired.select(F.lit(column).alias("conflict"), staged_key, stored_key, "row_count")
 
-def flag_orphans(
-    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], like: DataFrame | None = None
-) -> DataFrame:
+    return union_all(map(conflicts, table.unique_columns))
+
+
+def flag_orphans(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``<label>_missing`` per foreign key: it is filled, and no row of the parent has it."""
-    flagged = rows
-    for link in table.foreign_keys:
-        flag = f"{link.label}_missing"
-        keys = parents[link.parent.name].select(F.col(link.parent.key).alias(link.column))
-        flagged = flag_match(flagged, keys, link.column, flag, rows if like is None else like)
-        flagged = flagged.withColumn(flag, F.col(link.column).isNotNull() & ~F.col(flag))
-    return flagged
+    keys = {
+        link.column: parents[link.parent.name].select(F.col(link.parent.key).alias(link.column))
+        for link in table.foreign_keys
+    }
+    missing = [
+        (F.col(link.column).isNotNull() & ~F.col(f"_found_{link.column}")).alias(f"{link.label}_missing")
+        for link in table.foreign_keys
+    ]
+    return flag_matches(rows, keys).select(*rows.columns, *missing)
 
 
 def is_orphan(table: Table) -> Column:
     """Whether :func:`flag_orphans` found any parent missing."""
-    return reduce(or_, [F.col(f"{link.label}_missing") for link in table.foreign_keys], F.lit(False))
+    return any_of(F.col(f"{link.label}_missing") for link in table.foreign_keys)
 
 
 def _tally(flags: Mapping[str, Column], rows: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -186,7 +186,8 @@ def count_key_violations(
         offending = {f"repeated_{column}": counts.where(F.col("row_count") > 1)}
         if stored is not None:
             # An inner join lets Spark broadcast a small load instead of shuffling the stored keys.
-            offending[f"stored_{column}"] = counts.join(stored.select(column), column)
+            taken = within_range(stored.select(column), rows, column)
+            offending[f"stored_{column}"] = counts.join(taken, column)
         found += [
             keys.select(*scope, F.lit(name).alias("violation"), "row_count")
             for name, keys in offending.items()

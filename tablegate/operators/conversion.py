@@ -6,12 +6,12 @@ so 1.005 is stored as 1.01. A value that does not fit gives null and never fails
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.functions.logic import any_of
 from tablegate.spec import Field, Table
 
 CONVERTED = "converted"
@@ -19,6 +19,7 @@ SKIPPED = "skipped"
 UNFIT = "unfit"
 
 
+@cache
 def stored_value(field: Field) -> Column:
     return F.col(field.name).try_cast(field.stored_as)
 
@@ -31,12 +32,12 @@ def is_out_of_range(field: Field) -> Column:
 def is_unconvertible(table: Table) -> Column:
     """A row with no number at all in a numeric field."""
     numbers = [F.col(field.name).try_cast("double") for field in table.fields if field.is_number]
-    return reduce(or_, [number.isNull() for number in numbers], F.lit(False))
+    return any_of(number.isNull() for number in numbers)
 
 
 def conversion_outcome(table: Table) -> Column:
     """``skipped`` rows are left out of a load, while one ``unfit`` row refuses it."""
-    unfit = reduce(or_, map(is_out_of_range, table.fields))
+    unfit = any_of(map(is_out_of_range, table.fields))
     return F.when(is_unconvertible(table), SKIPPED).when(unfit, UNFIT).otherwise(CONVERTED)
 
 

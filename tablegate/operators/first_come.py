@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablegate.operators.components import connected_components
 from tablegate.operators.ordered import ordered_groups
-from tablegate.operators.skew import lookup
+from tablegate.operators.joins import Parents, lookup, lookup_all
 from tablegate.operators.upsert import usable_rows
 from tablegate.runtime import union_all
 from tablegate.sources.scratch import Scratch, keep
@@ -44,10 +44,8 @@ def insert_skipping_conflicts(warehouse: Warehouse, table: Table, rows: DataFram
 
 def without_taken(rows: DataFrame, taken: DataFrame, unique: Sequence[str]) -> DataFrame:
     """The rows that share no ``unique`` column's value with a row of ``taken``."""
-    free = rows
-    for column in unique:
-        free = lookup(free, taken.select(column), column, "left_anti", like=rows)
-    return free.select(*rows.columns)
+    taken_values = [Parents(taken.select(column), column, "left_anti") for column in unique]
+    return lookup_all(rows, taken_values).select(*rows.columns)
 
 
 def first_come(

@@ -1,0 +1,118 @@
+"""Many-to-one joins that hold up when one key has a large share of the rows.
+
+Small parents are left to Spark to broadcast. Adaptive execution splits a skewed shuffle join only if
+both sides come straight from a shuffle, and most parents here are aggregates, such as the distinct
+valid ids of a feed. So with large parents, the rows of each hot key are spread over many tasks, and
+only that key's parent is copied to them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from tablegate.functions.logic import any_of
+from tablegate.operators.skew import HotKeys, find_hot_keys, piece_count, salt
+from tablegate.runtime import task_count
+
+
+@dataclass(frozen=True, eq=False)
+class Parents:
+    """The one side of a join: a row per value of ``on``, in the same types as the many side."""
+
+    rows: DataFrame
+    on: str | Sequence[str]
+    how: str = "left"
+
+    @property
+    def keys(self) -> list[str]:
+        return [self.on] if isinstance(self.on, str) else list(self.on)
+
+
+def fits_in_memory(rows: DataFrame, tasks: int = 1) -> bool:
+    """Whether a task's share of the rows is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * tasks
+
+
+def lookup(
+    rows: DataFrame,
+    parents: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join many rows to one parent each. See :func:`lookup_all`."""
+    return lookup_all(rows, [Parents(parents, on, how)], like)
+
+
+def lookup_all(rows: DataFrame, parents: Iterable[Parents], like: DataFrame | None = None) -> DataFrame:
+    """Join rows to several parents in turn.
+
+    If any of them is too large to broadcast, one pass over the key columns finds the hot keys now.
+    It reads ``like``, if given: a cheaper frame with the same spread of keys.
+    """
+    parents = list(parents)
+    sampled = rows if like is None else like
+    large = [parent for parent in parents if not fits_in_memory(parent.rows)]
+    if large and fits_in_memory(sampled):
+        large = []
+    hot = dict(zip(large, find_hot_keys(sampled, *[parent.keys for parent in large]), strict=True))
+    for parent in parents:
+        if parent in hot:
+            rows = _shuffle_join(rows, parent, hot[parent])
+        else:
+            rows = rows.join(parent.rows, parent.keys, parent.how)
+    return rows
+
+
+def _shuffle_join(rows: DataFrame, parent: Parents, hot: HotKeys) -> DataFrame:
+    parents, keys = parent.rows, parent.keys
+    # A hash join spares sorting the many side, but cannot spill, so its table must be small.
+    hashed = fits_in_memory(parents, task_count(rows.sparkSession))
+    if hot:
+        if any(rows.schema[key].dataType != parents.schema[key].dataType for key in keys):
+            raise TypeError(f"The columns {keys} must have the same types on both sides.")
+        pieces = piece_count(rows)
+        rows = rows.withColumn("_salt", F.when(hot.is_hot, salt(rows, pieces)).otherwise(0))
+        last_copy = F.when(hot.is_hot, pieces - 1).otherwise(0)
+        parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_copy)))
+        keys = [*keys, "_salt"]
+    return rows.join(parents.hint("shuffle_hash") if hashed else parents, keys, parent.how).drop("_salt")
+
+
+def flag_matches(rows: DataFrame, values: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``_found_<column>`` per entry: whether that frame has the row's value in that column.
+
+    Repeated values multiply nothing, and a null is never found.
+    """
+    flags = {column: f"_found_{column}" for column in values}
+
+    def known(column: str) -> Parents:
+        value = F.col(column).try_cast(rows.schema[column].dataType).alias(column)
+        return Parents(values[column].select(value).distinct().withColumn(flags[column], F.lit(1)), column)
+
+    flagged = lookup_all(rows, map(known, values))
+    return flagged.select(*rows.columns, *[F.col(flag).isNotNull().alias(flag) for flag in flags.values()])
+
+
+def split_by_match(rows: DataFrame, values: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The rows in which any of the named columns has a value of its frame, and all other rows."""
+    flagged = flag_matches(rows, values)
+    matched = any_of(F.col(f"_found_{column}") for column in values)
+    return flagged.where(matched).select(*rows.columns), flagged.where(~matched).select(*rows.columns)
+
+
+def within_range(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Cut a large table down to the span of an integer column in ``rows``, before joining on it.
+
+    Incoming ids are mostly recent ones, so Parquet's statistics then skip most of the table unread.
+    """
+    if not isinstance(stored.schema[column].dataType, IntegralType) or fits_in_memory(stored):
+        return stored
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(F.lit(low), F.lit(high)))

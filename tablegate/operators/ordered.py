@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.numbers import or_zero
 from tablegate.operators import skew
+from tablegate.operators.joins import lookup
 
 POSITION = "_position"
 PIECE = "_piece"
@@ -120,8 +121,8 @@ def ordered_groups(
     are ``passive``: they only receive values and sort last among their ties, so they can be spread.
     """
     if keys:
-        hot = skew.hot_keys(rows, keys)
-        is_cut, size = skew.is_hot(keys, hot), sum(hot.values())
+        (hot,) = skew.find_hot_keys(rows, keys)
+        is_cut, size = hot.is_hot, sum(hot.rows.values())
     else:
         is_cut, size = F.lit(True), rows.count()
     placed = rows.withColumn(POSITION, (order[0] if position is None else position).cast("double"))
@@ -165,4 +166,4 @@ def values_at_ranks(
         F.min(F.when(F.col("_last_rank") >= F.expr(rank), F.col(value))).alias(name)
         for name, rank in ranks.items()
     ]
-    return skew.lookup(ranked, sizes, keys, "inner", like=counts).groupBy(*keys, "size").agg(*found)
+    return lookup(ranked, sizes, keys, "inner", like=counts).groupBy(*keys, "size").agg(*found)

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablegate.functions.logic import is_true
 from tablegate.functions.numbers import or_zero
-from tablegate.operators.skew import lookup
+from tablegate.operators.joins import Parents, lookup, lookup_all
 from tablegate.runtime import side_by_side, task_count
 from tablegate.sources.scratch import keep
 
@@ -35,13 +36,13 @@ def frequent_pairs(holdings: DataFrame, min_owners: int, basket_size: int = BASK
         ],
     )
     popular = items.where(F.col("owners") >= min_owners)
-    eligible = lookup(holdings, popular.select("item"), "item", "left_semi")
-    sized = lookup(eligible, owners.where(F.col("basket") > basket_size), "owner", like=holdings)
+    busy_owners = owners.where(F.col("basket") > basket_size)
+    sized = lookup_all(holdings, [Parents(popular, "item", "left_semi"), Parents(busy_owners, "owner")])
     busy = keep(sized.where(F.col("basket").isNotNull()), "busy-holdings")
 
     aside = keep(_busiest_owners(busy, min_owners - 1), "set-aside")
     most_aside = aside.agg(or_zero(F.max(F.size("aside")))).first()[0]
-    is_aside = F.coalesce(F.array_contains("aside", F.col("owner")), F.lit(False))
+    is_aside = is_true(F.array_contains("aside", F.col("owner")))
     remaining = lookup(busy, aside, "item").where(~is_aside).drop("aside")
 
     baskets = sized.where(F.col("basket").isNull())
@@ -52,11 +53,14 @@ def frequent_pairs(holdings: DataFrame, min_owners: int, basket_size: int = BASK
     counted = proposals.groupBy("a", "b").agg(F.count("*").alias("common"))
     candidates = keep(counted.where(F.col("common") + most_aside >= min_owners), "candidate-pairs")
 
-    pairs = candidates
-    for end in "ab":
-        pairs = lookup(pairs, popular.toDF(end, f"owners_{end}"), end, "inner", like=candidates)
-        pairs = lookup(pairs, aside.toDF(end, f"aside_{end}"), end, like=candidates)
-        pairs = pairs.withColumn(f"aside_{end}", F.coalesce(f"aside_{end}", F.array()))
+    details = [
+        Parents(frame.toDF(end, f"{name}_{end}"), end)
+        for end in "ab"
+        for name, frame in (("owners", popular), ("aside", aside))
+    ]
+    pairs = lookup_all(candidates, details).withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("aside_a", "aside_b")}
+    )
     common = F.col("common") + F.size(F.array_intersect("aside_a", "aside_b"))
     if has_remaining:
         pairs = pairs.join(_aside_on_one_item(pairs, remaining), ["a", "b"], "left")

@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
-from operator import or_
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.operators.constraints import flag_orphans, is_orphan, is_sound
-from tablegate.operators.conversion import stored_value, to_stored
-from tablegate.operators.skew import lookup
+from tablegate.functions.logic import any_of, first_that_applies
+from tablegate.operators.constraints import flag_orphans, is_orphan, is_sound, sound_rows
+from tablegate.operators.conversion import to_stored
+from tablegate.operators.joins import Parents, lookup, lookup_all, within_range
 from tablegate.runtime import side_by_side
 from tablegate.sources.scratch import Scratch
 from tablegate.sources.warehouse import Snapshot, Warehouse
 from tablegate.spec import Table, generations
 
 LOADED = "loaded"
+REPEAT = "repeat"
 
 
 def quarantine_name(table: Table) -> str:
     return f"{table.name}_quarantine"
 
 
-def judge_rows(numbered: DataFrame, table: Table, stored: Snapshot) -> DataFrame:
-    """Give each row, told apart from its copies by a stable ``_row``, the first ``outcome`` to apply.
+def judge_rows(rows: DataFrame, table: Table, stored: Snapshot, scratch: Scratch) -> DataFrame:
+    """Give each row the first ``outcome`` that applies. The result lives in ``scratch``.
 
     ``unsound``         it breaks a rule of the table or a limit of the target
     ``already_stored``  its key or one of its unique values is stored
@@ -33,36 +35,51 @@ def judge_rows(numbered: DataFrame, table: Table, stored: Snapshot) -> DataFrame
     ``orphan``          one of its parents is not stored
     ``repeat``          an equal row is loaded in its place
     ``loaded``          none of these
+
+    The values in conflict are found and saved first. They are usually few enough to broadcast, and
+    then the rows themselves are not shuffled for them.
     """
-    unsound = numbered.where(~is_sound(table)).withColumn("outcome", F.lit("unsound"))
-    values = F.struct(*[stored_value(field) for field in table.fields])
-    flagged = sound = numbered.where(is_sound(table))
-
-    for column in table.unique_columns:
-        taken = stored.read(table.name).select(column, F.lit(True).alias(f"_stored_{column}"))
-        flagged = lookup(flagged, taken, column, like=numbered)
-    is_stored = reduce(or_, [F.col(f"_stored_{name}").isNotNull() for name in table.unique_columns])
-
-    # With a single unique column, the rows of a key are either all stored or all new.
-    new = flagged.where(~is_stored) if len(table.unique_columns) > 1 else sound
-    for column in table.unique_columns:
-        claims = new.groupBy(column).agg(
-            (F.min(values) != F.max(values)).alias(f"_disputed_{column}"),
-            F.min("_row").alias(f"_first_{column}"),
-        )
-        flagged = lookup(flagged, claims, column, like=numbered)
-    is_disputed = reduce(or_, [F.col(f"_disputed_{name}") for name in table.unique_columns])
 
+    def save_per_unique_column(find: Callable[[str], DataFrame]) -> list[Parents]:
+        saves = [partial(scratch.save, find(column)) for column in table.unique_columns]
+        return list(map(Parents, side_by_side(stored.spark, saves), table.unique_columns))
+
+    def stored_values(column: str) -> DataFrame:
+        held = within_range(stored.read(table.name).select(column), rows, column)
+        return rows.select(column).distinct().join(held, column).withColumn(f"_stored_{column}", F.lit(True))
+
+    taken = save_per_unique_column(stored_values)
+    new = lookup_all(sound_rows(rows, table), [replace(values, how="left_anti") for values in taken])
+
+    def repeated_values(column: str) -> DataFrame:
+        disputed = any_of(F.min(name) != F.max(name) for name in table.columns if name != column)
+        claims = new.groupBy(column).agg(disputed.alias(f"_disputed_{column}"), F.count("*").alias("_rows"))
+        return claims.where(F.col("_rows") > 1).drop("_rows")
+
+    repeated = save_per_unique_column(repeated_values)
     parents = {link.parent.name: stored.read(link.parent.name) for link in table.foreign_keys}
-    outcome = (
-        F.when(is_stored, "already_stored")
-        .when(is_disputed, "contradicted")
-        .when(is_orphan(table), "orphan")
-        .when(F.col("_row") != F.col(f"_first_{table.key}"), "repeat")
-        .otherwise(LOADED)
+    outcome = first_that_applies(
+        [
+            (~is_sound(table), "unsound"),
+            *[(F.col(f"_stored_{column}"), "already_stored") for column in table.unique_columns],
+            *[(F.col(f"_disputed_{column}"), "contradicted") for column in table.unique_columns],
+            (is_orphan(table), "orphan"),
+            (F.col(f"_disputed_{table.key}").isNotNull(), REPEAT),
+        ]
     )
-    judged = flag_orphans(flagged, table, parents, like=numbered).withColumn("outcome", outcome)
-    return judged.select(*unsound.columns).union(unsound).drop("_row")
+    flagged = flag_orphans(lookup_all(rows, [*taken, *repeated]), table, parents)
+    judged = flagged.select(*rows.columns, outcome.otherwise(LOADED).alias("outcome"))
+    return _load_one_copy(judged, table.key, scratch)
+
+
+def _load_one_copy(judged: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    # Row numbers are saved before they are compared, so that retried tasks see the same ones.
+    numbered = scratch.save(judged.withColumn("_row", F.monotonically_increasing_id()))
+    copies = numbered.where(F.col("outcome") == REPEAT)
+    firsts = copies.groupBy(key).agg(F.min("_row").alias("_first"))
+    outcome = F.when(F.col("_row") == F.col("_first"), LOADED).otherwise(REPEAT)
+    chosen = lookup(copies, firsts, key).withColumn("outcome", outcome).select(*judged.columns)
+    return numbered.where(F.col("outcome") != REPEAT).drop("_row").union(chosen)
 
 
 def load_or_quarantine(
@@ -75,9 +92,7 @@ def load_or_quarantine(
     outcomes = {}
 
     def split(table: Table) -> None:
-        # Row numbers are saved before they are used, so that retried tasks see the same ones.
-        numbered = scratch.save(frames[table.name].withColumn("_row", F.monotonically_increasing_id()))
-        judged = scratch.save(judge_rows(numbered, table, transaction))
+        judged = judge_rows(frames[table.name], table, transaction, scratch)
         is_loaded = F.col("outcome") == LOADED
         transaction.create(quarantine_name(table), judged.schema)
         loaded, held = side_by_side(

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from tablegate.functions.numbers import or_zero
 from tablegate.operators.ordered import ordered_groups
-from tablegate.operators.skew import flag_any_match, lookup
+from tablegate.operators.joins import Parents, lookup_all, split_by_match
 from tablegate.runtime import side_by_side
 from tablegate.sources.warehouse import Warehouse
 from tablegate.spec import ForeignKey, Table, parents_first
@@ -19,14 +19,13 @@ from tablegate.spec import ForeignKey, Table, parents_first
 
 def attach_parents(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add each parent's whole row as the struct ``<label>_record``, null if there is none."""
-    attached = rows
-    for link in table.foreign_keys:
-        records = parents[link.parent.name].select(
-            F.col(link.parent.key).alias(link.column),
-            F.struct(*link.parent.columns).alias(f"{link.label}_record"),
-        )
-        attached = lookup(attached, records, link.column, like=rows)
-    return attached
+
+    def records(link: ForeignKey) -> Parents:
+        key = F.col(link.parent.key).alias(link.column)
+        record = F.struct(*link.parent.columns).alias(f"{link.label}_record")
+        return Parents(parents[link.parent.name].select(key, record), link.column)
+
+    return lookup_all(rows, map(records, table.foreign_keys))
 
 
 def nest_children(
@@ -67,6 +66,7 @@ def delete_cascading(
 
     Null, repeated and unknown keys do no harm, so the same request can be applied again.
     """
+    has_children = {link.parent.name for table in tables for link in table.foreign_keys}
     with warehouse.transaction() as transaction:
         removed: dict[str, DataFrame] = {}
         deletes = []
@@ -76,11 +76,12 @@ def delete_cascading(
                 for link in table.foreign_keys
                 if link.parent.name in removed
             }
+            loses_parents = bool(matching)
             if table.name in keys:
                 matching[table.key] = removed[table.name] = keys[table.name].select(table.key)
-            if matching.keys() - {table.key}:
-                flagged = flag_any_match(transaction.read(table.name), matching, "_removed")
-                removed[table.name] = flagged.where("_removed").select(table.key)
+            if loses_parents and table.name in has_children:
+                doomed, _ = split_by_match(transaction.read(table.name), matching)
+                removed[table.name] = doomed.select(table.key)
             if matching:
                 deletes.append(partial(transaction.delete, table.name, matching))
         side_by_side(warehouse.spark, deletes)

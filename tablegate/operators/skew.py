@@ -1,16 +1,13 @@
-"""Joins that hold up when one key has a large share of the rows.
+"""Finding the keys that hold a large share of the rows, and spreading their rows over tasks.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Most parent
-sides here are aggregates, such as the distinct valid ids of a feed, so hot keys are salted instead.
 A sample decides only *where* rows are processed; no result depends on it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,27 +23,46 @@ MAX_HOT_KEYS = 1000
 MAX_PIECES = 1024
 
 
-def piece_count(rows: DataFrame) -> int:
-    """Into how many pieces a hot group is cut: enough that every task gets some."""
-    return min(4 * task_count(rows.sparkSession), MAX_PIECES)
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of some key columns: the hash of each, and its estimated number of rows."""
+
+    columns: Sequence[str]
+    rows: dict[int, int] = field(default_factory=dict)
+
+    def __bool__(self) -> bool:
+        return bool(self.rows)
 
+    @property
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.columns).isin(list(self.rows))
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The keys with more than half a task's share of the rows, as ``{key hash: estimated rows}``."""
+
+def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+    """In one pass, find for each list of columns the values with over half a task's share of rows."""
+    if not keys:
+        return []
     spark = rows.sparkSession
     fraction = float(spark.conf.get(SAMPLE_FRACTION_SETTING, "0.01"))
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, "2000"))
     shares = 2 * task_count(spark)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=1)
-    # The rollup's grand total has a null key and the highest count, so it is always among the top.
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key")
-    leaders = dict(counts.take(min(shares, MAX_HOT_KEYS) + 1))
-    threshold = max(min_rows * fraction, leaders.pop(None, 0) / shares)
-    return {key: math.ceil(count / fraction) for key, count in leaders.items() if count >= threshold}
 
+    hashes = F.array(*[F.xxhash64(*columns) for columns in keys])
+    sample = rows.sample(fraction, seed=1).select(F.posexplode(hashes).alias("key", "hash"))
+    # The grand total has a null key and the highest count, so it comes first.
+    counts = sample.groupingSets([["key", "hash"], []], "key", "hash").count()
+    leaders = counts.orderBy(F.desc("count"), "key").take(len(keys) * min(shares, MAX_HOT_KEYS) + 1)
 
-def is_hot(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
-    return F.xxhash64(*keys).isin(list(hot))
+    found = [HotKeys(columns) for columns in keys]
+    for key, hashed, count in leaders[1:]:
+        if count >= max(min_rows * fraction, leaders[0]["count"] / len(keys) / shares):
+            found[key].rows[hashed] = math.ceil(count / fraction)
+    return found
+
+
+def piece_count(rows: DataFrame) -> int:
+    """Into how many pieces a hot group is cut: enough that every task gets some."""
+    return min(4 * task_count(rows.sparkSession), MAX_PIECES)
 
 
 def salt(rows: DataFrame, pieces: int) -> Column:
@@ -54,56 +70,5 @@ def salt(rows: DataFrame, pieces: int) -> Column:
 
     The task's number is mixed in, so that even identical rows spread.
     """
-    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    integers = [column.name for column in rows.schema if isinstance(column.dataType, IntegralType)]
     return F.pmod(F.hash(F.spark_partition_id(), *integers), F.lit(pieces))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size check will broadcast these rows."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def lookup(
-    rows: DataFrame,
-    parents: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Join many ``rows`` to ``parents``, which has one row per key, in the same types.
-
-    Small parents are left to Spark to broadcast. Otherwise the rows of each hot key are spread over
-    many tasks, and only that key's parent is copied to them. ``like`` is a cheaper frame with the
-    same spread of keys as ``rows``, such as the start of a chain of lookups.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    hot = {} if fits_broadcast(parents) else hot_keys(rows if like is None else like, keys)
-    if not hot:
-        return rows.join(parents, keys, how)
-    if any(rows.schema[key].dataType != parents.schema[key].dataType for key in keys):
-        raise TypeError(f"The columns {keys} must have the same types on both sides.")
-    pieces = piece_count(rows)
-    crowded = is_hot(keys, hot)
-    spread = rows.withColumn("_salt", F.when(crowded, salt(rows, pieces)).otherwise(0))
-    last_copy = F.when(crowded, pieces - 1).otherwise(0)
-    copied = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_copy)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def flag_match(
-    rows: DataFrame, values: DataFrame, column: str, flag: str, like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``flag``: whether ``values`` has the row's value of ``column``. Repeats multiply nothing."""
-    value = F.col(column).try_cast(rows.schema[column].dataType).alias(column)
-    known = values.select(value).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, known, column, like=like).withColumn(flag, F.col(flag).isNotNull())
-
-
-def flag_any_match(rows: DataFrame, matching: Mapping[str, DataFrame], flag: str) -> DataFrame:
-    """Add ``flag``: whether any of the named columns has a value of that column's frame."""
-    flagged = rows
-    for column, values in matching.items():
-        flagged = flag_match(flagged, values, column, f"{flag}_{column}", like=rows)
-    matched = reduce(or_, [F.col(f"{flag}_{column}") for column in matching])
-    return flagged.select(*rows.columns, matched.alias(flag))

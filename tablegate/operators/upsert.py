@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tablegate.operators.constraints import sound_rows
 from tablegate.operators.conversion import to_stored
-from tablegate.operators.skew import lookup
+from tablegate.operators.joins import Parents, lookup, lookup_all, within_range
 from tablegate.sources.scratch import keep
 from tablegate.sources.warehouse import Snapshot, Warehouse
-from tablegate.spec import Table
+from tablegate.spec import ForeignKey, Table
 
 log = logging.getLogger(__name__)
 
@@ -36,11 +36,20 @@ def newest_versions(rows: DataFrame, table: Table) -> DataFrame:
 
 def usable_rows(rows: DataFrame, table: Table, stored: Snapshot) -> DataFrame:
     """The sound rows whose parents are stored, in the stored types."""
-    usable = sound = sound_rows(rows, table)
-    for link in table.foreign_keys:
+
+    def stored_keys(link: ForeignKey) -> Parents:
         keys = stored.read(link.parent.name).select(F.col(link.parent.key).alias(link.column))
-        usable = lookup(usable, keys, link.column, "left_semi", like=sound)
-    return usable
+        return Parents(keys, link.column, "left_semi")
+
+    return lookup_all(sound_rows(rows, table), map(stored_keys, table.foreign_keys))
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The stored rows for a frame with one row per key.
+
+    Doing this before an outer join lets a small change broadcast its keys and leave the table unshuffled.
+    """
+    return within_range(stored, keys, key).join(keys.select(key), key, "left_semi")
 
 
 def _stored_values(stored: DataFrame, table: Table) -> DataFrame:
@@ -52,7 +61,8 @@ def changed_columns(rows: DataFrame, stored: DataFrame, table: Table) -> DataFra
 
     Values are compared in the stored types. One that is null or cannot be stored always differs.
     """
-    paired = lookup(to_stored(rows, table), _stored_values(stored, table), table.key, "inner")
+    candidates = _stored_values(within_range(stored, rows, table.key), table)
+    paired = lookup(to_stored(rows, table), candidates, table.key, "inner")
     differing = [
         F.when(~F.col(name).eqNullSafe(F.col("_stored")[name]), name) for name in table.value_columns
     ]
@@ -65,19 +75,17 @@ def flag_refused(candidates: DataFrame, stored: DataFrame, table: Table) -> Data
     A stored value stays with its holder, even one who now gives it up, so that the outcome does not
     depend on an order of changes. A value that nobody holds goes to the lowest key that claims it.
     """
-    flagged = candidates.withColumn("refused", F.lit(None).cast("string"))
-    for column in table.unique_columns:
-        if column == table.key:
-            continue
+    columns = [column for column in table.unique_columns if column != table.key]
+
+    def owners(column: str) -> Parents:
         claims = candidates.groupBy(column).agg(F.min(table.key).alias("_claimant"))
         holders = stored.select(column, F.col(table.key).alias("_holder"))
-        owners = claims.join(holders, column, "left").select(
-            column, F.coalesce("_holder", "_claimant").alias("_owner")
-        )
-        taken = F.when(F.col("_owner") != F.col(table.key), column)
-        flagged = lookup(flagged, owners, column, like=candidates)
-        flagged = flagged.withColumn("refused", F.coalesce("refused", taken)).drop("_owner")
-    return flagged
+        owner = F.coalesce("_holder", "_claimant").alias(f"_owner_{column}")
+        return Parents(claims.join(holders, column, "left").select(column, owner), column)
+
+    taken = [F.when(F.col(f"_owner_{column}") != F.col(table.key), column) for column in columns]
+    refused = F.coalesce(*taken, F.lit(None).cast("string")).alias("refused")
+    return lookup_all(candidates, map(owners, columns)).select(*candidates.columns, refused)
 
 
 @dataclass(frozen=True)
@@ -93,14 +101,16 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> Upserted:
 
     Only real changes are written, so merging the same rows again rewrites nothing.
     """
+    can_refuse = len(table.unique_columns) > 1
     with warehouse.transaction() as transaction:
         stored = transaction.read(table.name)
-        newest = newest_versions(usable_rows(rows, table, transaction), table)
-        judged = keep(flag_refused(newest, stored, table), "candidates")
+        newest = keep(newest_versions(usable_rows(rows, table, transaction), table), "candidates")
+        judged = flag_refused(newest, stored, table)
+        if can_refuse:
+            judged = keep(judged, "candidates")
         candidates = judged.where(F.col("refused").isNull())
 
-        # Cutting the stored rows down first lets a small merge broadcast its keys.
-        present = _stored_values(stored, table).join(candidates, table.key, "left_semi")
+        present = _stored_values(rows_with_keys(stored, candidates, table.key), table)
         action = F.when(F.col("_stored").isNull(), "inserted").otherwise("updated")
         changes = keep(
             candidates.join(present, table.key, "left")
@@ -111,7 +121,7 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> Upserted:
         transaction.merge(table.name, changes, table.key)
 
     refused = judged.where(F.col("refused").isNotNull())
-    if len(table.unique_columns) > 1 and (count := refused.count()):
+    if can_refuse and (count := refused.count()):
         log.warning("%d changes to %s were refused over a unique value.", count, table.name)
     merged = transaction.read(table.name).join(changes.select(table.key, "action"), table.key, "left")
     return Upserted(merged.fillna({"action": "unchanged"}), refused)

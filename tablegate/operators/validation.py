@@ -9,14 +9,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.operators.skew import lookup
-from tablegate.spec import Field, Rule, Table, parents_first
+from tablegate.functions.logic import all_of, first_that_applies, is_true
+from tablegate.operators.joins import Parents, lookup_all
+from tablegate.spec import Field, ForeignKey, Rule, Table, parents_first
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +32,15 @@ def is_missing(field: Field) -> Column:
     return value.isNull() | F.isnan(value) if field.is_floating else value.isNull()
 
 
+@cache
 def is_complete(table: Table) -> Column:
-    return reduce(and_, [~is_missing(field) for field in table.fields])
+    return all_of(~is_missing(field) for field in table.fields)
 
 
+@cache
 def passes_rules(table: Table) -> Column:
     """Complete and within every rule. Parents are not looked at."""
-    return reduce(and_, map(_passes, table.rules), is_complete(table))
+    return all_of([is_complete(table), *map(_passes, table.rules)])
 
 
 def drop_incomplete(rows: DataFrame, table: Table) -> DataFrame:
@@ -51,13 +53,7 @@ def statuses(table: Table) -> list[str]:
 
 
 def _passes(rule: Rule) -> Column:
-    """A rule that yields null has failed; otherwise its row would be on neither side of a split."""
-    return F.coalesce(rule.passes(F.col(rule.column)), F.lit(False))
-
-
-def _first_that_applies(cases: Sequence[tuple[Column, str]]) -> Column:
-    (condition, label), *others = cases
-    return reduce(lambda chain, case: chain.when(*case), others, F.when(condition, label))
+    return is_true(rule.passes(F.col(rule.column)))
 
 
 @dataclass(frozen=True)
@@ -96,7 +92,7 @@ class Validated:
         for link in self.table.foreign_keys:
             cases.append((~F.col(f"{link.label}_seen"), f"unknown_{link.label}"))
             cases.append((~F.col(f"{link.label}_ok"), f"rejected_{link.label}"))
-        return _first_that_applies(cases)
+        return first_that_applies(cases)
 
     def report_counts(self) -> dict[str, int]:
         """Count the rows of each status in one pass, log the counts and return them."""
@@ -120,27 +116,32 @@ def validate(
     ``parents`` holds each parent table by name: validated rows, or a frame whose rows all count as
     valid. A parent counts only for rows that equal it in the ``scope`` columns, such as a batch id.
     """
-    tagged = rows
-    for link in table.foreign_keys:
-        ok, seen = f"{link.label}_ok", f"{link.label}_seen"
-        parent = (parents or {})[link.parent.name]
+
+    def verdict_per_key(link: ForeignKey) -> Parents:
+        parent, is_valid = (parents or {})[link.parent.name], F.lit(True)
         if isinstance(parent, Validated):
             parent, is_valid = parent.rows, F.col("status") == VALID
-        else:
-            is_valid = F.lit(True)
-        key = F.col(link.parent.key).try_cast(rows.schema[link.column].dataType)
-        verdicts = parent.groupBy(*scope, key.alias(link.column)).agg(F.max(is_valid).alias(ok))
-        tagged = lookup(tagged, verdicts, [*scope, link.column], like=rows).withColumns(
-            {seen: F.col(ok).isNotNull(), ok: F.coalesce(ok, F.lit(False))}
-        )
+        key = F.col(link.parent.key).try_cast(rows.schema[link.column].dataType).alias(link.column)
+        verdicts = parent.groupBy(*scope, key).agg(F.max(is_valid).alias(f"{link.label}_ok"))
+        return Parents(verdicts, [*scope, link.column])
 
+    tagged = lookup_all(rows, map(verdict_per_key, table.foreign_keys))
+    return Validated(table, tagged.withColumns(_verdict(table)), rows.columns)
+
+
+@cache
+def _verdict(table: Table) -> dict[str, Column]:
+    """The columns of a verdict, from rows whose ``<label>_ok`` is still null for an unknown parent."""
+    columns = {}
     failures = [(~is_complete(table), INCOMPLETE, INCOMPLETE)]
     failures += [(~_passes(rule), rule.reason, rule.status) for rule in table.rules]
-    failures += [(~F.col(f"{link.label}_ok"), MISSING_PARENT, INVALID) for link in table.foreign_keys]
-    reason = _first_that_applies([(failed, reason) for failed, reason, _ in failures])
-    status = _first_that_applies([(failed, status) for failed, _, status in failures])
-    verdict = {"reason": reason, "status": status.otherwise(VALID)}
-    return Validated(table, tagged.withColumns(verdict), rows.columns)
+    for link in table.foreign_keys:
+        ok = f"{link.label}_ok"
+        columns |= {f"{link.label}_seen": F.col(ok).isNotNull(), ok: is_true(ok)}
+        failures.append((~columns[ok], MISSING_PARENT, INVALID))
+    status = first_that_applies((failed, status) for failed, _, status in failures)
+    reason = first_that_applies((failed, reason) for failed, reason, _ in failures)
+    return columns | {"status": status.otherwise(VALID), "reason": reason}
 
 
 def validate_load(

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.operators.skew import lookup
+from tablegate.functions.logic import all_of
+from tablegate.operators.joins import Parents, lookup_all
 from tablegate.operators.validation import passes_rules
 from tablegate.sources.scratch import keep
 from tablegate.sources.warehouse import Warehouse
-from tablegate.spec import Table
+from tablegate.spec import ForeignKey, Table
 
 BEFORE_ALL_BATCHES = -(2**63)
 
@@ -22,29 +21,31 @@ def waiting_name(table: Table) -> str:
     return f"{table.name}_waiting"
 
 
-def schedule_rows(warehouse: Warehouse, table: Table, staged: Mapping[str, DataFrame]) -> DataFrame:
+def hold_for_parents(warehouse: Warehouse, table: Table, staged: Mapping[str, DataFrame]) -> DataFrame:
     """Say for each row that passes the table's rules from which batch on its parents are known.
 
     Adds ``ready_batch_id`` and the ``status`` ``on_time``, ``delayed`` or ``waiting``. Waiting rows
     are kept in ``<table>_waiting``, and the next run judges them again along with its own rows.
     """
+
+    def first_batches(link: ForeignKey) -> Parents:
+        parent = link.parent
+        arrived = staged[parent.name].where(passes_rules(parent)).select(parent.key, "batch_id")
+        stored = transaction.read(parent.name).select(parent.key, F.lit(BEFORE_ALL_BATCHES))
+        known = arrived.union(stored).groupBy(parent.key).agg(F.min("batch_id"))
+        return Parents(known.toDF(link.column, f"{link.label}_since"), link.column)
+
+    since = [F.col(f"{link.label}_since") for link in table.foreign_keys]
+    all_known = all_of(batch.isNotNull() for batch in since)
+    ready = F.when(all_known, F.greatest("batch_id", *since))
+    status = F.when(~all_known, "waiting").when(ready > F.col("batch_id"), "delayed").otherwise("on_time")
+
     with warehouse.transaction() as transaction:
         rows = staged[table.name].where(passes_rules(table)).select(*table.columns, "batch_id")
         transaction.create(waiting_name(table), rows.schema)
-        dated = rows = rows.unionByName(transaction.read(waiting_name(table)))
-
-        since = [F.col(f"{link.label}_since") for link in table.foreign_keys]
-        for link in table.foreign_keys:
-            parent = link.parent
-            arrived = staged[parent.name].where(passes_rules(parent)).select(parent.key, "batch_id")
-            stored = transaction.read(parent.name).select(parent.key, F.lit(BEFORE_ALL_BATCHES))
-            known = arrived.union(stored).groupBy(parent.key).agg(F.min("batch_id"))
-            dated = lookup(dated, known.toDF(link.column, f"{link.label}_since"), link.column, like=rows)
-
-        all_known = reduce(and_, [batch.isNotNull() for batch in since])
-        ready = F.when(all_known, F.greatest("batch_id", *since))
-        status = F.when(~all_known, "waiting").when(ready > F.col("batch_id"), "delayed")
-        verdict = [ready.alias("ready_batch_id"), status.otherwise("on_time").alias("status")]
+        rows = rows.unionByName(transaction.read(waiting_name(table)))
+        dated = lookup_all(rows, map(first_batches, table.foreign_keys))
+        verdict = [ready.alias("ready_batch_id"), status.alias("status")]
         scheduled = keep(dated.select(*rows.columns, *verdict), "scheduled")
         transaction.replace(waiting_name(table), scheduled.where(F.col("status") == "waiting"))
     return scheduled

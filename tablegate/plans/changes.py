@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablegate.operators.first_come import insert_skipping_conflicts
 from tablegate.operators.relations import delete_cascading
 from tablegate.operators.upsert import upsert
-from tablegate.operators.waiting import schedule_rows
+from tablegate.operators.waiting import hold_for_parents
 from tablegate.plans.dataset import ShopData, per_entity
 from tablegate.shop.edits import resolve_edits
 from tablegate.shop.prices import price_history
@@ -46,7 +46,7 @@ def insert_users_skip_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 def replay_waiting_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say from which batch each staged order has both parents, and keep those that still wait."""
     data = ShopData(spark, data_dir)
-    return schedule_rows(data.working_copy([USERS, PRODUCTS]), ORDERS, data.all_staged())
+    return hold_for_parents(data.working_copy([USERS, PRODUCTS]), ORDERS, data.all_staged())
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.operators import constraints
+from tablegate.operators.batches import preflight
 from tablegate.operators.constraints import BELOW_MINIMUM, NULL, OUT_OF_RANGE, ROUNDS_TO_ZERO, TOO_LONG
 from tablegate.operators.conversion import CONVERTED, conversion_outcome, to_stored
 from tablegate.operators.profiling import profile_columns
@@ -104,20 +105,14 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in (USERS, PRODUCTS)
     }
     orders = data.staged(ORDERS).select("id", "user_id", "product_id", "batch_id")
-    orphans = constraints.flag_orphans(orders, ORDERS, parents).where(constraints.is_orphan(ORDERS))
-    return orphans.select(*orders.columns, "user_missing", "product_missing")
+    return constraints.flag_orphans(orders, ORDERS, parents).where(constraints.is_orphan(ORDERS))
 
 
 def preflight_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every reason for which the target would refuse the valid rows of each batch."""
     data = ShopData(spark, data_dir)
-    validated = data.validated_batches()
-    found = per_entity(
-        lambda table: constraints.count_violations(
-            validated[table.name].valid, table, data.stored(table), ["batch_id"]
-        )
-    )
-    return found.select("batch_id", "entity", "violation", "row_count")
+    found = preflight(TABLES, data.all_staged(), data.all_stored())
+    return per_entity(lambda table: found[table.name]).select("batch_id", "entity", "violation", "row_count")
 
 
 def diff_staged_against_stored(spark: SparkSession, data_dir: str) -> DataFrame:

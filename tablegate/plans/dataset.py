@@ -57,6 +57,9 @@ class ShopData:
     def staged(self, table: Table) -> DataFrame:
         return self.read(f"staged_{table.name}")
 
+    def all_stored(self) -> dict[str, DataFrame]:
+        return {table.name: self.stored(table) for table in TABLES}
+
     def all_staged(self) -> dict[str, DataFrame]:
         return {table.name: self.staged(table) for table in TABLES}
 

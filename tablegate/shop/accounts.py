@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.text import ascii_lower, mailbox_key, name_key
 from tablegate.operators.components import TASK_EDGES, connected_components
-from tablegate.operators.skew import lookup
+from tablegate.operators.joins import lookup
 from tablegate.operators.validation import drop_incomplete
 from tablegate.runtime import side_by_side
 from tablegate.shop.tables import MAX_TEXT_LENGTH, USERS

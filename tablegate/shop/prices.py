@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablegate.functions.numbers import epoch_seconds, money
 from tablegate.operators.constraints import sound_rows
 from tablegate.operators.ordered import ordered_groups
-from tablegate.operators.skew import lookup
+from tablegate.operators.joins import lookup
 from tablegate.operators.upsert import newest_versions
 from tablegate.runtime import union_all
 from tablegate.shop.tables import ORDERS, PRODUCTS

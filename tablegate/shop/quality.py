@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.operators.ordered import values_at_ranks
-from tablegate.operators.skew import lookup
+from tablegate.operators.joins import lookup
 from tablegate.operators.validation import INCOMPLETE, MISSING_PARENT, VALID, Validated, drop_incomplete
 from tablegate.shop.tables import ORDERS
 from tablegate.sources.scratch import keep

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.operators.ordered import ordered_groups
-from tablegate.operators.skew import lookup
+from tablegate.operators.joins import Parents, lookup, lookup_all
 from tablegate.runtime import side_by_side, task_count
 from tablegate.sources.scratch import keep
 
@@ -99,7 +99,7 @@ def _regroup(
         .agg(F.sum("weight").alias("votes"))
     )
     shares = partners.groupBy("group").agg((F.sum("weight") / total).alias("share"))
-    weighed = lookup(lookup(votes, shares, "group"), movers.drop("group"), key, like=purchases)
+    weighed = lookup_all(votes, [Parents(shares, "group"), Parents(movers.drop("group"), key)])
     gain = F.col("votes") - F.col("weight") * F.col("share")
     best = F.max(F.struct(gain, "group"))["group"].alias("group")
     return keep(weighed.groupBy(*movers.drop("group").columns).agg(best), "groups")

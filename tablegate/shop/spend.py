@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablegate.functions.numbers import money, or_zero, ratio_or_zero
 from tablegate.functions.text import email_domain
 from tablegate.operators.ordered import ordered_groups, values_at_ranks
-from tablegate.operators.skew import lookup
+from tablegate.operators.joins import Parents, lookup, lookup_all
 from tablegate.shop.tables import ORDERS
 from tablegate.sources.scratch import keep
 from tablegate.sources.warehouse import Transaction
@@ -30,7 +30,7 @@ def with_names_and_value(orders: DataFrame, users: DataFrame, products: DataFram
     """The orders of known users and products, with both names and ``total_price_per_order``."""
     buyers = users.selectExpr("id AS user_id", "name AS user_name")
     goods = products.selectExpr("id AS product_id", "name AS product_name", "price")
-    named = lookup(lookup(orders, buyers, "user_id", "inner"), goods, "product_id", "inner", orders)
+    named = lookup_all(orders, [Parents(buyers, "user_id", "inner"), Parents(goods, "product_id", "inner")])
     value = money(F.col("quantity") * F.col("price")).alias("total_price_per_order")
     extra = [name for name in orders.columns if name not in ORDERS.columns]
     return named.select(

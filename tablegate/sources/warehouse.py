@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablegate.operators.skew import flag_any_match
+from tablegate.operators.joins import split_by_match, within_range
 from tablegate.runtime import empty_frame
 from tablegate.sources import files
 from tablegate.sources.views import View
@@ -124,12 +124,15 @@ class Transaction(Snapshot):
             return
         stored = self.read(name)
         located = stored.select(*matching, F.col("_metadata.file_path").alias("_file"))
-        hits = flag_any_match(located, matching, "_hit").where("_hit").select("_file").distinct()
-        touched = {_plain_path(uri) for (uri,) in hits.collect()}
+        if len(matching) == 1:
+            ((column, values),) = matching.items()
+            located = within_range(located, values, column)
+        doomed, _ = split_by_match(located, matching)
+        touched = {_plain_path(uri) for (uri,) in doomed.select("_file").distinct().collect()}
         if touched:
-            rest = flag_any_match(self._scan(name, sorted(touched)), matching, "_hit")
+            _, rest = split_by_match(self._scan(name, sorted(touched)), matching)
             untouched = {_plain_path(uri) for uri in stored.inputFiles()} - touched
-            self.commit.paths[name] = [*sorted(untouched), self._write(name, rest.where("NOT _hit"))]
+            self.commit.paths[name] = [*sorted(untouched), self._write(name, rest)]
 
     def keys_to_check(self, name: str) -> DataFrame:
         """The rows whose keys a load must not repeat: all of them, as Parquet has no unique index."""
@@ -195,6 +198,11 @@ class Warehouse:
         if transaction.commit != base:
             self._publish(transaction)
 
+    def compact(self, name: str, key: str) -> None:
+        """Rewrite a table as few files in key order, so that later changes touch few of them."""
+        with self.transaction() as transaction:
+            transaction.replace(name, transaction.read(name).orderBy(key))
+
     def create_views(self, views: Sequence[View]) -> None:
         """Create or replace views in order. If one definition fails, none takes effect."""
         if not views:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,7 @@ from pyspark.sql.types import StructType
 from tablegate.operators.constraints import flag_orphans, is_orphan
 from tablegate.operators.validation import VALID, passes_rules, validate
 from tablegate.operators.waiting import waiting_name
-from tablegate.runtime import side_by_side, union_all
-from tablegate.sources.scratch import Scratch
+from tablegate.runtime import cached, side_by_side, union_all
 from tablegate.sources.warehouse import Transaction, Warehouse
 from tablegate.spec import Table
 from tablegate.streaming.sink import start_stream
@@ -38,8 +37,7 @@ def validate_stream(
             transaction.create(name, StructType(list(stream.schema)).add("status", "string"))
 
     def split(rows: DataFrame, transaction: Transaction) -> None:
-        with Scratch(warehouse.spark, "verdicts") as scratch:
-            judged = scratch.save(validate(rows, table, parents).rows.select(*rows.columns, "status"))
+        with cached(validate(rows, table, parents).rows.select(*rows.columns, "status")) as judged:
             appends = [partial(transaction.append, name, judged.where(outputs[name])) for name in outputs]
             side_by_side(warehouse.spark, appends)
 
@@ -72,25 +70,20 @@ def await_parents(
     )
 
     def release(rows: DataFrame, transaction: Transaction) -> None:
-        def arrived(name: str) -> DataFrame:
-            return batch.where(F.col("_table") == name)
+        def arrived(name: str, columns: Sequence[str]) -> DataFrame:
+            return rows.where(F.col("_table") == name).select(*columns)
 
-        def known_keys(parent: Table) -> DataFrame:
-            transaction.append(f"{parent.name}_arrived", arrived(parent.name).select(parent.key).distinct())
+        def known_keys(parent: Table) -> tuple[str, DataFrame]:
+            transaction.append(f"{parent.name}_arrived", arrived(parent.name, [parent.key]).distinct())
             stored = transaction.read(parent.name).select(parent.key)
-            return stored.union(transaction.read(f"{parent.name}_arrived"))
-
-        with Scratch(warehouse.spark, "arrivals") as scratch:
-            batch = scratch.save(rows)
-            known = side_by_side(warehouse.spark, [partial(known_keys, parent) for parent in parents])
-            pending = transaction.read(waiting).unionByName(arrived(table.name).select(*children.columns))
-            judged = scratch.save(flag_orphans(pending, table, dict(zip(keys, known, strict=True))))
-            side_by_side(
-                warehouse.spark,
-                [
-                    partial(transaction.append, released, judged.where(~is_orphan(table))),
-                    partial(transaction.replace, waiting, judged.where(is_orphan(table))),
-                ],
-            )
+            return parent.name, stored.union(transaction.read(f"{parent.name}_arrived"))
+
+        with cached(rows):
+            known = dict(side_by_side(warehouse.spark, [partial(known_keys, parent) for parent in parents]))
+            pending = transaction.read(waiting).union(arrived(table.name, children.columns))
+            with cached(flag_orphans(pending, table, known)) as judged:
+                let_go = partial(transaction.append, released, judged.where(~is_orphan(table)))
+                hold = partial(transaction.replace, waiting, judged.where(is_orphan(table)))
+                side_by_side(warehouse.spark, [let_go, hold])
 
     return start_stream(arrivals, warehouse, f"await_{table.name}", release, every=every)

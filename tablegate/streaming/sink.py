@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablegate.sources.warehouse import Transaction, Warehouse
@@ -43,4 +44,21 @@ def start_stream(
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**{"processingTime": every} if every else {"availableNow": True})
     )
-    return writer.start()
+    with _state_off_heap(stream.sparkSession):
+        return writer.start()
+
+
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Let a query that starts in this block keep its state in RocksDB, unless the session has chosen.
+
+    These jobs drop no row for lateness, so their state outgrows the heap that Spark uses by default.
+    """
+    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)

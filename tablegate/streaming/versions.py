@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablegate.operators.upsert import VERSION_COLUMNS, newest_versions, usable_rows, version_rank
+from tablegate.operators import upsert
+from tablegate.runtime import cached
 from tablegate.sources.warehouse import Snapshot, Transaction, Warehouse
 from tablegate.spec import Table
 from tablegate.streaming.sink import start_stream
@@ -19,19 +20,18 @@ def versions_name(table: Table) -> str:
 
 def create_versions(transaction: Transaction, table: Table, stream: DataFrame) -> None:
     """Set up ``<table>_versions``, which remembers the newest version that each key has received."""
-    version = [stream.schema[name] for name in VERSION_COLUMNS]
+    version = [stream.schema[name] for name in upsert.VERSION_COLUMNS]
     transaction.create(versions_name(table), StructType([*table.stored_schema, *version]))
 
 
 def advance_versions(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """Record and return the usable rows that are newer than all that their keys have received."""
-    newest = newest_versions(usable_rows(rows, table, transaction), table)
-    known = transaction.read(versions_name(table)).select(table.key, version_rank(table).alias("_known"))
-    # Cutting the known versions down first lets a small batch broadcast its keys.
-    known = known.join(rows.select(table.key).distinct(), table.key, "left_semi")
-    is_newer = F.col("_known").isNull() | (version_rank(table) > F.col("_known"))
-    newer = newest.join(known, table.key, "left").where(is_newer)
-    return transaction.merge(versions_name(table), newer, table.key)
+    rank = upsert.version_rank(table)
+    with cached(upsert.newest_versions(upsert.usable_rows(rows, table, transaction), table)) as newest:
+        known = upsert.rows_with_keys(transaction.read(versions_name(table)), newest, table.key)
+        compared = newest.join(known.select(table.key, rank.alias("_known")), table.key, "left")
+        newer = compared.where(F.col("_known").isNull() | (rank > F.col("_known")))
+        return transaction.merge(versions_name(table), newer, table.key)
 
 
 def upsert_stream(
