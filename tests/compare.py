@@ -19,7 +19,7 @@ def duck(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def duck_rows(folder: str, sql: str) -> list[tuple]:
