@@ -1,4 +1,4 @@
-"""Combining conditions."""
+"""Combining conditions and columns."""
 
 from __future__ import annotations
 
@@ -23,6 +23,14 @@ def is_true(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def computed_once(*columns: Column) -> Column:
+    """Select costly named columns so that each is computed once a row.
+
+    Spark would copy their expressions into every later filter, but pushes none below a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def first_that_applies(cases: Iterable[tuple[Column, Column | str]]) -> Column:
     """The label of the first condition that holds, or null."""
     first, *others = cases

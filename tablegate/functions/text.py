@@ -35,7 +35,8 @@ def plain_letters(text: Column) -> Column:
     plain = {letter: base for letter, base in bases.items() if base in string.ascii_lowercase}
     plain |= STROKED_LETTERS
     replaced = F.translate(F.lower(text), "".join(plain), "".join(plain.values()))
-    return F.regexp_replace(replaced, r"\p{M}", "")
+    is_ascii = F.octet_length(text) == F.char_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.regexp_replace(replaced, r"\p{M}", ""))
 
 
 def name_key(name: Column) -> Column:

@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.functions.logic import first_that_applies
 from tablegate.operators.constraints import count_key_violations, count_violations, row_violations
 from tablegate.operators.conversion import to_stored
 from tablegate.operators.validation import validate
@@ -28,7 +29,6 @@ log = logging.getLogger(__name__)
 
 BATCH = "batch_id"
 FLAW = "flaw"
-FLAWLESS = "none"
 
 # A set of the batches of one wave is a bit mask in a signed 64-bit integer.
 WAVE_SIZE = 63
@@ -125,19 +125,18 @@ class _Wave:
         return Backlog(list(self.outcomes.values()), inserted)
 
     def _write(self, table: Table, rows: DataFrame) -> None:
-        """Write the valid rows in a folder per batch, those that break a limit apart."""
+        """Write the valid rows in a folder per batch, each with the first limit that it breaks."""
         rows = rows.where(F.col(BATCH).isin(self.batch_ids))
         valid = validate(rows, table, self.written, [BATCH]).valid
-        flaws = [F.when(fails, name) for name, fails in row_violations(table).items()]
-        stored = to_stored(valid.withColumn(FLAW, F.coalesce(*flaws, F.lit(FLAWLESS))), table)
-        stored = stored.select(*table.columns, BATCH, FLAW)
+        flaw = first_that_applies((fails, name) for name, fails in row_violations(table).items())
+        stored = to_stored(valid.withColumn(FLAW, flaw), table).select(*table.columns, FLAW, BATCH)
         path = f"{self.folder.path}/{table.name}"
-        stored.write.partitionBy(BATCH, FLAW).parquet(path)
+        stored.write.partitionBy(BATCH).parquet(path)
         self.written[table.name] = self.warehouse.spark.read.schema(stored.schema).parquet(path)
 
     def _find_flaws(self, table: Table) -> None:
         for batch, flaw, rows in self.written[table.name].groupBy(BATCH, FLAW).count().collect():
-            if flaw == FLAWLESS:
+            if flaw is None:
                 self.outcomes[batch].valid_rows[table.name] = rows
             else:
                 self.outcomes[batch].problems.append(f"{table.name}: {flaw} ({rows} rows)")
@@ -179,8 +178,7 @@ class _Wave:
                 continue
             with self.warehouse.transaction(checked) as transaction:
                 for name in outcome.valid_rows:
-                    part = f"{name}/{BATCH}={batch}/{FLAW}={FLAWLESS}"
-                    transaction.adopt(name, f"{self.folder.path}/{part}")
+                    transaction.adopt(name, f"{self.folder.path}/{name}/{BATCH}={batch}")
             checked = transaction
             committed.append(batch)
             log.info("Batch %d was committed: %s.", batch, outcome.valid_rows or "no rows")

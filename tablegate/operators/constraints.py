@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablegate.functions.logic import any_of, is_true
 from tablegate.functions.numbers import is_finite
 from tablegate.operators.conversion import is_out_of_range, stored_value, to_stored
-from tablegate.operators.joins import flag_matches, lookup, within_range
+from tablegate.operators.joins import flag_matches, lookup, within_spans
 from tablegate.operators.validation import passes_rules
 from tablegate.runtime import union_all
 from tablegate.spec import Field, Table
@@ -135,8 +135,8 @@ def stored_conflicts(rows: DataFrame, stored: DataFrame, table: Table) -> DataFr
     keyed = rows.withColumn(staged_key, F.col(table.key)).dropna(subset=[staged_key])
 
     def conflicts(column: str) -> DataFrame:
-        holders = within_range(stored.select(column, F.col(table.key).alias(stored_key)), rows, column)
-        paired = lookup(_occurrences(keyed, column, staged_key), holders, column, "inner", like=keyed)
+        holders = within_spans(stored.select(column, F.col(table.key).alias(stored_key)), rows, column)
+        paired = lookup(_occurrences(keyed, column, staged_key), holders, column, "inner", keys_from=keyed)
         return paired.select(F.lit(column).alias("conflict"), staged_key, stored_key, "row_count")
 
     return union_all(map(conflicts, table.unique_columns))
@@ -186,7 +186,7 @@ def count_key_violations(
         offending = {f"repeated_{column}": counts.where(F.col("row_count") > 1)}
         if stored is not None:
             # An inner join lets Spark broadcast a small load instead of shuffling the stored keys.
-            taken = within_range(stored.select(column), rows, column)
+            taken = within_spans(stored.select(column), rows, column)
             offending[f"stored_{column}"] = counts.join(taken, column)
         found += [
             keys.select(*scope, F.lit(name).alias("violation"), "row_count")

@@ -10,6 +10,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType
 
 from tablegate.functions.logic import any_of
 from tablegate.spec import Field, Table
@@ -21,7 +22,15 @@ UNFIT = "unfit"
 
 @cache
 def stored_value(field: Field) -> Column:
-    return F.col(field.name).try_cast(field.stored_as)
+    """The field in its stored type, or null if that type cannot hold the value."""
+    value, stored_as = F.col(field.name), field.stored_as
+    converted, number = value.try_cast(stored_as), value.try_cast("double")
+    # A cast that overflows throws and catches an exception, which costs as much as a thousand good rows.
+    if isinstance(stored_as, DecimalType):
+        return F.when(F.abs(number) <= 10.0 ** (stored_as.precision - stored_as.scale), converted)
+    if isinstance(stored_as, IntegerType):
+        return F.when(number.between(-(2**31), 2**31 - 1), converted)
+    return converted
 
 
 def is_out_of_range(field: Field) -> Column:

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.operators.components import connected_components
+from tablegate.operators.joins import lookup, within_spans, without_matches
 from tablegate.operators.ordered import ordered_groups
-from tablegate.operators.joins import Parents, lookup, lookup_all
-from tablegate.operators.upsert import usable_rows
+from tablegate.operators.upsert import VERSION_COLUMNS, usable_rows
 from tablegate.runtime import union_all
-from tablegate.sources.scratch import Scratch, keep
+from tablegate.sources.scratch import Scratch
 from tablegate.sources.warehouse import Warehouse
 from tablegate.spec import Table
 
@@ -35,17 +35,11 @@ def insert_skipping_conflicts(warehouse: Warehouse, table: Table, rows: DataFram
     """
     order = ["batch_id", "changed_at", table.key, *table.tie_break]
     with Scratch(warehouse.spark, "first-come") as scratch, warehouse.transaction() as transaction:
-        usable = usable_rows(rows, table, transaction)
-        free = without_taken(usable, transaction.read(table.name), table.unique_columns)
-        inserted = keep(first_come(free, table.unique_columns, order, scratch), "inserted")
-        transaction.append(table.name, inserted)
-    return inserted
-
-
-def without_taken(rows: DataFrame, taken: DataFrame, unique: Sequence[str]) -> DataFrame:
-    """The rows that share no ``unique`` column's value with a row of ``taken``."""
-    taken_values = [Parents(taken.select(column), column, "left_anti") for column in unique]
-    return lookup_all(rows, taken_values).select(*rows.columns)
+        stored = transaction.read(table.name)
+        taken = {column: within_spans(stored, rows, column) for column in table.unique_columns}
+        free = without_matches(usable_rows(rows, table, transaction), taken)
+        admitted = first_come(free, table.unique_columns, order, scratch)
+        return transaction.append(table.name, admitted, notes=VERSION_COLUMNS)
 
 
 def first_come(
@@ -64,20 +58,22 @@ def first_come(
     admitted = []
 
     def admit(winners: DataFrame) -> DataFrame:
-        admitted.append(scratch.save(winners.select(*rows.columns)))
-        return without_taken(pending, admitted[-1], unique)
+        """Let rows in, and return the pending rows that they do not block."""
+        winners = scratch.save(winners.select(*rows.columns))
+        admitted.append(winners)
+        return scratch.save(without_matches(pending, dict.fromkeys(unique, winners)))
 
     while True:
         firsts = [_earliest(pending, [column], order) for column in unique]
-        unopposed = reduce(lambda left, right: left.join(right, list(unique), "left_semi"), firsts)
-        pending = scratch.save(admit(unopposed))
-        size = pending.count()
-        if size <= task_rows:
-            if size:
-                admit(_walk(pending.withColumn("_chain", F.lit(0)), unique, order))
-            return union_all(admitted)
+        pending = admit(reduce(lambda left, right: left.join(right, list(unique), "left_semi"), firsts))
+        contested = pending.count()
+        if contested <= task_rows:
+            break
         stretches = _leading_stretches(_with_chains(pending, unique, scratch), order, scratch, task_rows)
-        pending = scratch.save(admit(_walk(stretches, unique, order)))
+        pending = admit(_walk(stretches, unique, order))
+    if contested:
+        admitted.append(_walk(pending.withColumn("_chain", F.lit(0)), unique, order).select(*rows.columns))
+    return union_all(admitted)
 
 
 def _earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,15 +1,19 @@
-"""Many-to-one joins that hold up when one key has a large share of the rows.
+"""Many-to-one joins that hold up whichever side is large, and when one key has many of the rows.
 
-Small parents are left to Spark to broadcast. Adaptive execution splits a skewed shuffle join only if
-both sides come straight from a shuffle, and most parents here are aggregates, such as the distinct
-valid ids of a feed. So with large parents, the rows of each hot key are spread over many tasks, and
-only that key's parent is copied to them.
+The sizes of the two sides decide how a join runs:
+
+* Small parents are left to Spark to broadcast.
+* With few rows and large parents, as in a micro-batch, the rows' keys are broadcast to pick out their
+  parents first, so that the large table is not shuffled.
+* With both large, the rows of each hot key are spread over many tasks, and only that key's parent is
+  copied to them. Adaptive execution would split a skewed join only if both sides came straight from a
+  shuffle, and most parents here are aggregates, such as the distinct valid ids of a feed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +21,12 @@ from pyspark.sql.types import IntegralType
 
 from tablegate.functions.logic import any_of
 from tablegate.operators.skew import HotKeys, find_hot_keys, piece_count, salt
-from tablegate.runtime import task_count
+from tablegate.runtime import is_small, task_count
 
 
 @dataclass(frozen=True, eq=False)
 class Parents:
-    """The one side of a join: a row per value of ``on``, in the same types as the many side."""
+    """The one side of a join: at most one row for each value of the columns ``on``."""
 
     rows: DataFrame
     on: str | Sequence[str]
@@ -33,56 +37,62 @@ class Parents:
         return [self.on] if isinstance(self.on, str) else list(self.on)
 
 
-def fits_in_memory(rows: DataFrame, tasks: int = 1) -> bool:
-    """Whether a task's share of the rows is within the session's limit for broadcasts."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * tasks
-
-
 def lookup(
     rows: DataFrame,
     parents: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    like: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to one parent each. See :func:`lookup_all`."""
-    return lookup_all(rows, [Parents(parents, on, how)], like)
+    return lookup_all(rows, [Parents(parents, on, how)], keys_from)
 
 
-def lookup_all(rows: DataFrame, parents: Iterable[Parents], like: DataFrame | None = None) -> DataFrame:
+def lookup_all(rows: DataFrame, parents: Iterable[Parents], keys_from: DataFrame | None = None) -> DataFrame:
     """Join rows to several parents in turn.
 
-    If any of them is too large to broadcast, one pass over the key columns finds the hot keys now.
-    It reads ``like``, if given: a cheaper frame with the same spread of keys.
+    If any of them is too large to broadcast, the key columns of the rows are read an extra time. Where
+    ``rows`` is costly, pass the frame from which it was filtered or aggregated as ``keys_from``.
     """
-    parents = list(parents)
-    sampled = rows if like is None else like
-    large = [parent for parent in parents if not fits_in_memory(parent.rows)]
-    if large and fits_in_memory(sampled):
-        large = []
-    hot = dict(zip(large, find_hot_keys(sampled, *[parent.keys for parent in large]), strict=True))
+    parents = [_with_key_types_of(rows, parent) for parent in parents]
+    source = rows if keys_from is None else keys_from
+    large = [parent for parent in parents if not is_small(parent.rows)]
+    hot: dict[Parents, HotKeys] = {}
+    if large and not is_small(source):
+        hot = dict(zip(large, find_hot_keys(source, *[parent.keys for parent in large]), strict=True))
+
     for parent in parents:
         if parent in hot:
             rows = _shuffle_join(rows, parent, hot[parent])
+        elif parent in large and parent.how != "inner":
+            needed = parent.rows.join(source.select(*parent.keys), parent.keys, "left_semi")
+            rows = rows.join(needed, parent.keys, parent.how)
         else:
             rows = rows.join(parent.rows, parent.keys, parent.how)
     return rows
 
 
+def _with_key_types_of(rows: DataFrame, parent: Parents) -> Parents:
+    """Hot keys are recognised by their hashes, which differ from type to type."""
+    casts = {
+        key: F.col(key).try_cast(rows.schema[key].dataType)
+        for key in parent.keys
+        if parent.rows.schema[key].dataType != rows.schema[key].dataType
+    }
+    return replace(parent, rows=parent.rows.withColumns(casts)) if casts else parent
+
+
 def _shuffle_join(rows: DataFrame, parent: Parents, hot: HotKeys) -> DataFrame:
     parents, keys = parent.rows, parent.keys
-    # A hash join spares sorting the many side, but cannot spill, so its table must be small.
-    hashed = fits_in_memory(parents, task_count(rows.sparkSession))
+    # A hash join spares sorting the many side, but cannot spill, so each task's table must be small.
+    can_hash = is_small(parents, task_count(rows.sparkSession))
     if hot:
-        if any(rows.schema[key].dataType != parents.schema[key].dataType for key in keys):
-            raise TypeError(f"The columns {keys} must have the same types on both sides.")
         pieces = piece_count(rows)
         rows = rows.withColumn("_salt", F.when(hot.is_hot, salt(rows, pieces)).otherwise(0))
         last_copy = F.when(hot.is_hot, pieces - 1).otherwise(0)
         parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_copy)))
         keys = [*keys, "_salt"]
-    return rows.join(parents.hint("shuffle_hash") if hashed else parents, keys, parent.how).drop("_salt")
+    return rows.join(parents.hint("shuffle_hash") if can_hash else parents, keys, parent.how).drop("_salt")
 
 
 def flag_matches(rows: DataFrame, values: Mapping[str, DataFrame]) -> DataFrame:
@@ -91,28 +101,38 @@ def flag_matches(rows: DataFrame, values: Mapping[str, DataFrame]) -> DataFrame:
     Repeated values multiply nothing, and a null is never found.
     """
     flags = {column: f"_found_{column}" for column in values}
+    known = [
+        Parents(values[column].select(column).distinct().withColumn(flag, F.lit(True)), column)
+        for column, flag in flags.items()
+    ]
+    found = [F.col(flag).isNotNull().alias(flag) for flag in flags.values()]
+    return lookup_all(rows, known).select(*rows.columns, *found)
 
-    def known(column: str) -> Parents:
-        value = F.col(column).try_cast(rows.schema[column].dataType).alias(column)
-        return Parents(values[column].select(value).distinct().withColumn(flags[column], F.lit(1)), column)
 
-    flagged = lookup_all(rows, map(known, values))
-    return flagged.select(*rows.columns, *[F.col(flag).isNotNull().alias(flag) for flag in flags.values()])
+def without_matches(rows: DataFrame, values: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows in which none of the named columns has one of the distinct values of its frame."""
+    unwanted = [Parents(frame.select(column), column, "left_anti") for column, frame in values.items()]
+    return lookup_all(rows, unwanted).select(*rows.columns)
 
 
-def split_by_match(rows: DataFrame, values: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The rows in which any of the named columns has a value of its frame, and all other rows."""
-    flagged = flag_matches(rows, values)
-    matched = any_of(F.col(f"_found_{column}") for column in values)
-    return flagged.where(matched).select(*rows.columns), flagged.where(~matched).select(*rows.columns)
+def within_spans(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Cut a large table down to the spans that an integer column covers in ``rows``.
 
+    Incoming ids are mostly recent ones, so Parquet's statistics then skip most of the table unread.
+    There is one span per order of magnitude, at most twenty, as ids may come from several sequences.
+    """
+    if not isinstance(stored.schema[column].dataType, IntegralType) or is_small(stored):
+        return stored
+    spans = rows.groupBy(F.floor(F.log10(column))).agg(F.min(column), F.max(column)).collect()
+    return stored.where(any_of(F.col(column).between(F.lit(low), F.lit(high)) for _, low, high in spans))
 
-def within_range(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Cut a large table down to the span of an integer column in ``rows``, before joining on it.
 
-    Incoming ids are mostly recent ones, so Parquet's statistics then skip most of the table unread.
+def narrow_to(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Drop rows of a large table that cannot match ``rows``, as far as that needs no shuffle.
+
+    Use it before an outer join, in which Spark cannot broadcast a small preserved side.
     """
-    if not isinstance(stored.schema[column].dataType, IntegralType) or fits_in_memory(stored):
+    if is_small(stored):
         return stored
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
+    nearby, keys = within_spans(stored, rows, column), rows.select(column)
+    return nearby.join(keys, column, "left_semi") if is_small(keys) else nearby

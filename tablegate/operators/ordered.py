@@ -166,4 +166,4 @@ def values_at_ranks(
         F.min(F.when(F.col("_last_rank") >= F.expr(rank), F.col(value))).alias(name)
         for name, rank in ranks.items()
     ]
-    return lookup(ranked, sizes, keys, "inner", like=counts).groupBy(*keys, "size").agg(*found)
+    return lookup(ranked, sizes, keys, "inner", keys_from=counts).groupBy(*keys, "size").agg(*found)

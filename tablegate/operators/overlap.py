@@ -9,16 +9,15 @@ aside. The owners set aside only add to the counts of proposed pairs, and are ne
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tablegate.functions.logic import is_true
 from tablegate.functions.numbers import or_zero
 from tablegate.operators.joins import Parents, lookup, lookup_all
-from tablegate.runtime import side_by_side, task_count
+from tablegate.runtime import task_count
 from tablegate.sources.scratch import keep
 
-# Owners with more items than this count as busy. It is also the size of a block of items.
+# Owners with more items than this count as busy. It is also the size of a block of their items.
 BASKET_SIZE = 400
 
 
@@ -28,99 +27,105 @@ def frequent_pairs(holdings: DataFrame, min_owners: int, basket_size: int = BASK
     ``lift`` is that count over the count expected if the two items were owned independently.
     """
     holdings = keep(holdings.select("owner", "item").distinct(), "holdings")
-    owners, items = side_by_side(
-        holdings.sparkSession,
-        [
-            lambda: keep(holdings.groupBy("owner").agg(F.count("*").alias("basket")), "owners"),
-            lambda: keep(holdings.groupBy("item").agg(F.count("*").alias("owners")), "items"),
-        ],
+    busy_owners, owner_counts = _busy_owners(holdings, basket_size)
+    items = keep(_popular_items(holdings, busy_owners, min_owners), "items")
+
+    # An item's slack is the most that the owners set aside can add to the count of one of its pairs.
+    entry = F.struct("item", F.size("aside").alias("slack")).alias("entry")
+    proposing = (
+        lookup_all(holdings, [Parents(busy_owners, "owner"), Parents(items, "item", "inner")])
+        .where(~F.array_contains("aside", F.col("owner")))
+        .select("owner", "basket", entry)
     )
-    popular = items.where(F.col("owners") >= min_owners)
-    busy_owners = owners.where(F.col("basket") > basket_size)
-    sized = lookup_all(holdings, [Parents(popular, "item", "left_semi"), Parents(busy_owners, "owner")])
-    busy = keep(sized.where(F.col("basket").isNotNull()), "busy-holdings")
-
-    aside = keep(_busiest_owners(busy, min_owners - 1), "set-aside")
-    most_aside = aside.agg(or_zero(F.max(F.size("aside")))).first()[0]
-    is_aside = is_true(F.array_contains("aside", F.col("owner")))
-    remaining = lookup(busy, aside, "item").where(~is_aside).drop("aside")
-
-    baskets = sized.where(F.col("basket").isNull())
-    proposals = _pairs_within(_bundle(baskets, "owner"))
-    has_remaining = not remaining.isEmpty()
-    if has_remaining:
+    proposals = _pairs_within(_bundle(proposing.where(F.col("basket").isNull()), "owner"))
+    if owner_counts["busy"] < min_owners:
+        pairs = _count_proposals(proposals, items, holdings, min_owners)
+    else:
+        remaining = keep(proposing.where(F.col("basket").isNotNull()), "busy-holdings")
         proposals = proposals.union(_pairs_by_block(remaining, basket_size))
-    counted = proposals.groupBy("a", "b").agg(F.count("*").alias("common"))
-    candidates = keep(counted.where(F.col("common") + most_aside >= min_owners), "candidate-pairs")
-
-    details = [
-        Parents(frame.toDF(end, f"{name}_{end}"), end)
-        for end in "ab"
-        for name, frame in (("owners", popular), ("aside", aside))
-    ]
-    pairs = lookup_all(candidates, details).withColumns(
-        {name: F.coalesce(name, F.array()) for name in ("aside_a", "aside_b")}
-    )
-    common = F.col("common") + F.size(F.array_intersect("aside_a", "aside_b"))
-    if has_remaining:
-        pairs = pairs.join(_aside_on_one_item(pairs, remaining), ["a", "b"], "left")
-        common += or_zero("one_sided")
+        pairs = keep(_count_proposals(proposals, items, holdings, min_owners), "pairs")
+        pairs = _add_owners_aside_on_one_item(pairs, remaining)
+
+    lift = F.col("common").cast("double") * owner_counts["all"] / F.col("owners_a") / F.col("owners_b")
+    return pairs.where(F.col("common") >= min_owners).select("a", "b", "common", lift.alias("lift"))
+
 
-    lift = F.col("common").cast("double") * owners.count() / F.col("owners_a") / F.col("owners_b")
-    frequent = pairs.withColumn("common", common).where(F.col("common") >= min_owners)
-    return frequent.select("a", "b", "common", lift.alias("lift"))
+def _busy_owners(holdings: DataFrame, basket_size: int) -> tuple[DataFrame, dict[str, int]]:
+    """The busy owners with the size of their ``basket``, and the numbers of ``busy`` and ``all`` owners."""
+    counts, is_busy = Observation(), F.col("basket") > basket_size
+    owners = holdings.groupBy("owner").agg(F.count("*").alias("basket"))
+    counted = owners.observe(counts, F.count("*").alias("all"), F.count_if(is_busy).alias("busy"))
+    return keep(counted.where(is_busy), "busy-owners"), counts.get
 
 
-def _busiest_owners(busy: DataFrame, count: int) -> DataFrame:
-    """Each item's ``count`` busiest owners. Spark applies the limit before the shuffle too."""
+def _popular_items(holdings: DataFrame, busy_owners: DataFrame, min_owners: int) -> DataFrame:
+    """The items with enough ``owners`` to be in a pair, each with the busy owners that it sets ``aside``."""
+    # Spark applies the rank limit in each task before the shuffle, which thins out a hot item.
     busiest_first = Window.partitionBy("item").orderBy(F.desc("basket"), "owner")
-    ranked = busy.withColumn("rank", F.row_number().over(busiest_first))
-    top = ranked.where(F.col("rank") <= count)
-    return top.groupBy("item").agg(F.collect_list("owner").alias("aside"))
+    aside = (
+        lookup(holdings, busy_owners, "owner", "inner")
+        .withColumn("rank", F.row_number().over(busiest_first))
+        .where(F.col("rank") < min_owners)
+        .groupBy("item")
+        .agg(F.collect_list("owner").alias("aside"))
+    )
+    popular = holdings.groupBy("item").agg(F.count("*").alias("owners")).where(F.col("owners") >= min_owners)
+    return popular.join(aside, "item", "left").withColumn("aside", F.coalesce("aside", F.array()))
 
 
 def _bundle(holdings: DataFrame, *keys: str) -> DataFrame:
-    """Sorted ``items`` per key, on a fixed number of tasks: small input here becomes large output."""
+    """Sorted ``entries`` per key, on a fixed number of tasks: small input here becomes large output."""
     spread = holdings.repartition(task_count(holdings.sparkSession), *keys)
-    return spread.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return spread.groupBy(*keys).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
 
 
 def _pairs_within(bundles: DataFrame) -> DataFrame:
-    firsts = bundles.select("items", F.posexplode("items").alias("index", "a"))
-    later = F.slice("items", F.col("index") + 2, F.size("items"))
-    return firsts.select("a", F.explode(later).alias("b"))
+    firsts = bundles.select("entries", F.posexplode("entries").alias("index", "x"))
+    later = F.slice("entries", F.col("index") + 2, F.size("entries"))
+    return firsts.select("x", F.explode(later).alias("y"))
 
 
 def _pairs_by_block(holdings: DataFrame, block_size: int) -> DataFrame:
     """Pair what is left of busy owners' items, in tiles of two blocks that spread over all tasks."""
     blocked = holdings.withColumn("blocks", F.ceil(F.col("basket") / block_size))
-    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
+    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("entry.item"), F.col("blocks")))
     bundles = _bundle(blocked, "owner", "blocks", "block")
     tiles = bundles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    lower = tiles.where("block < other").selectExpr("owner", "block AS x", "other AS y", "items AS xs")
-    upper = tiles.where("block > other").selectExpr("owner", "other AS x", "block AS y", "items AS ys")
-    tile = ["owner", "x", "y"]
+    tile = ["owner", "low", "high"]
+    lower = tiles.where("block < other").select("owner", "block", "other", "entries").toDF(*tile, "xs")
+    upper = tiles.where("block > other").select("owner", "other", "block", "entries").toDF(*tile, "ys")
     across = (
         lower.repartition(task_count(holdings.sparkSession), *tile)
         .join(upper.hint("merge"), tile)
         .select(F.explode("xs").alias("x"), "ys")
         .select("x", F.explode("ys").alias("y"))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     )
     return _pairs_within(bundles).union(across)
 
 
-def _aside_on_one_item(pairs: DataFrame, remaining: DataFrame) -> DataFrame:
-    """Count the common owners whom one item of a pair set aside while the other kept them."""
-    probes = [
-        pairs.select(
-            "a",
-            "b",
-            F.explode(F.array_except(f"aside_{end}", f"aside_{other}")).alias("owner"),
-            F.col(other).alias("item"),
-        )
-        for end, other in ("ab", "ba")
-    ]
-    kept = remaining.select("owner", "item")
-    confirmed = lookup(probes[0].union(probes[1]), kept, ["owner", "item"], "left_semi")
-    return confirmed.groupBy("a", "b").agg(F.count("*").alias("one_sided"))
+def _count_proposals(
+    proposals: DataFrame, items: DataFrame, holdings: DataFrame, min_owners: int
+) -> DataFrame:
+    """The pairs that may qualify. ``common`` counts the owners whom both items or neither set aside."""
+    candidates = (
+        proposals.groupBy(F.least("x.item", "y.item").alias("a"), F.greatest("x.item", "y.item").alias("b"))
+        .agg(F.count("*").alias("common"), F.max(F.least("x.slack", "y.slack")).alias("slack"))
+        .where(F.col("common") + F.col("slack") >= min_owners)
+    )
+    ends = [Parents(items.toDF(end, f"owners_{end}", f"aside_{end}"), end) for end in "ab"]
+    pairs = lookup_all(candidates, ends, keys_from=holdings.selectExpr("item AS a", "item AS b"))
+    return pairs.withColumn("common", F.col("common") + F.size(F.array_intersect("aside_a", "aside_b")))
+
+
+def _add_owners_aside_on_one_item(pairs: DataFrame, remaining: DataFrame) -> DataFrame:
+    """Count in the common owners whom one item of a pair set aside while the other kept them."""
+
+    def probes(end: str, other: str) -> DataFrame:
+        owner = F.explode(F.array_except(f"aside_{end}", f"aside_{other}")).alias("owner")
+        return pairs.select("a", "b", owner, F.col(other).alias("item"))
+
+    kept = remaining.select("owner", "entry.item")
+    confirmed = lookup(probes("a", "b").union(probes("b", "a")), kept, ["owner", "item"], "left_semi")
+    one_sided = confirmed.groupBy("a", "b").agg(F.count("*").alias("one_sided"))
+    common = F.col("common") + or_zero("one_sided")
+    return pairs.join(one_sided, ["a", "b"], "left").withColumn("common", common)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.numbers import is_finite, or_zero
-from tablegate.functions.text import ascii_lower
 from tablegate.operators.validation import is_complete, is_missing
 from tablegate.runtime import union_all
-from tablegate.sources.feeds import field_count, is_data_line, parse_archive
+from tablegate.sources.archives import field_count, header_style, is_data_line, parse_archive
 from tablegate.spec import Field, Table
 
 
@@ -37,25 +36,15 @@ def _profile_column(rows: DataFrame, field: Field) -> DataFrame:
     )
 
 
-def header_style(line: Column, table: Table) -> Column:
-    """``exact``, ``restyled`` (other case or spacing) or ``reordered``; null if it is no header."""
-    names = F.transform(F.split(ascii_lower(line), ","), lambda name: F.trim(name))
-    return (
-        F.when(line == ",".join(table.columns), "exact")
-        .when(names == F.lit(table.columns), "restyled")
-        .when(F.sort_array(names) == F.lit(sorted(table.columns)), "reordered")
-    )
-
-
 def audit_files(archive: DataFrame, table: Table) -> DataFrame:
     """Per file: the style of its ``header``, its data lines, and those short, long or incomplete."""
     expected = len(table.fields)
-    data = parse_archive(archive, table).withColumn("_fields", field_count(F.col("line"), expected))
-    data = data.select(
+    counted = parse_archive(archive, table).withColumn("_count", field_count(F.col("line"), expected))
+    data = counted.select(
         "file_name",
         F.lit(True).alias("data_lines"),
-        (F.col("_fields") < expected).alias("short_lines"),
-        F.col("_fields").isNull().alias("long_lines"),
+        (F.col("_count") < expected).alias("short_lines"),
+        (F.col("_count") > expected).alias("long_lines"),
         (~is_complete(table)).alias("incomplete_lines"),
     )
     header = F.when(F.col("line_no") == 1, header_style(F.col("line"), table))

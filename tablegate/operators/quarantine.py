@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,10 +11,10 @@ from pyspark.sql import functions as F
 from tablegate.functions.logic import any_of, first_that_applies
 from tablegate.operators.constraints import flag_orphans, is_orphan, is_sound, sound_rows
 from tablegate.operators.conversion import to_stored
-from tablegate.operators.joins import Parents, lookup, lookup_all, within_range
+from tablegate.operators.joins import Parents, lookup, lookup_all, within_spans, without_matches
 from tablegate.runtime import side_by_side
 from tablegate.sources.scratch import Scratch
-from tablegate.sources.warehouse import Snapshot, Warehouse
+from tablegate.sources.warehouse import Snapshot, Transaction, Warehouse
 from tablegate.spec import Table, generations
 
 LOADED = "loaded"
@@ -26,37 +25,66 @@ def quarantine_name(table: Table) -> str:
     return f"{table.name}_quarantine"
 
 
-def judge_rows(rows: DataFrame, table: Table, stored: Snapshot, scratch: Scratch) -> DataFrame:
-    """Give each row the first ``outcome`` that applies. The result lives in ``scratch``.
+def load_or_quarantine(
+    warehouse: Warehouse, tables: Sequence[Table], frames: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Append what keeps the constraints, and the rest to ``<table>_quarantine``, in one commit.
+
+    Returns, per table, the key of every input row and the first ``outcome`` that applies:
 
     ``unsound``         it breaks a rule of the table or a limit of the target
     ``already_stored``  its key or one of its unique values is stored
     ``contradicted``    a row with other values that got this far has its key or a unique value
-    ``orphan``          one of its parents is not stored
+    ``orphan``          one of its parents is neither stored nor loaded now
     ``repeat``          an equal row is loaded in its place
     ``loaded``          none of these
+    """
+    spark = warehouse.spark
+    conflicts: dict[str, list[Parents]] = {}
+    outcomes: dict[str, DataFrame] = {}
 
-    The values in conflict are found and saved first. They are usually few enough to broadcast, and
-    then the rows themselves are not shuffled for them.
+    def find_conflicts(table: Table) -> None:
+        stored = transaction.read(table.name)
+        conflicts[table.name] = _values_in_conflict(frames[table.name], table, stored, scratch)
+
+    def split(table: Table) -> None:
+        judged = _judge(frames[table.name], table, conflicts[table.name], transaction)
+        outcomes[table.name] = _store(_choose_one_copy(judged, table.key, scratch), table, transaction)
+
+    with Scratch(spark, "quarantine") as scratch, warehouse.transaction() as transaction:
+        side_by_side(spark, [partial(find_conflicts, table) for table in tables])
+        for generation in generations(tables):
+            side_by_side(spark, [partial(split, table) for table in generation])
+    return outcomes
+
+
+def _values_in_conflict(rows: DataFrame, table: Table, stored: DataFrame, scratch: Scratch) -> list[Parents]:
+    """Per unique column, the incoming values that are stored, and those that several new rows have.
+
+    They are usually few enough to broadcast, and then the rows themselves are not shuffled for them.
     """
 
-    def save_per_unique_column(find: Callable[[str], DataFrame]) -> list[Parents]:
+    def save_per_unique_column(find: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
         saves = [partial(scratch.save, find(column)) for column in table.unique_columns]
-        return list(map(Parents, side_by_side(stored.spark, saves), table.unique_columns))
+        return dict(zip(table.unique_columns, side_by_side(rows.sparkSession, saves), strict=True))
 
     def stored_values(column: str) -> DataFrame:
-        held = within_range(stored.read(table.name).select(column), rows, column)
+        held = within_spans(stored.select(column), rows, column)
         return rows.select(column).distinct().join(held, column).withColumn(f"_stored_{column}", F.lit(True))
 
-    taken = save_per_unique_column(stored_values)
-    new = lookup_all(sound_rows(rows, table), [replace(values, how="left_anti") for values in taken])
-
     def repeated_values(column: str) -> DataFrame:
         disputed = any_of(F.min(name) != F.max(name) for name in table.columns if name != column)
         claims = new.groupBy(column).agg(disputed.alias(f"_disputed_{column}"), F.count("*").alias("_rows"))
         return claims.where(F.col("_rows") > 1).drop("_rows")
 
+    taken = save_per_unique_column(stored_values)
+    new = without_matches(sound_rows(rows, table), taken)
     repeated = save_per_unique_column(repeated_values)
+    return [Parents(values, column) for column, values in [*taken.items(), *repeated.items()]]
+
+
+def _judge(rows: DataFrame, table: Table, conflicts: Sequence[Parents], stored: Snapshot) -> DataFrame:
+    """Add the ``outcome``, which is still ``repeat`` for all copies of a row."""
     parents = {link.parent.name: stored.read(link.parent.name) for link in table.foreign_keys}
     outcome = first_that_applies(
         [
@@ -67,12 +95,11 @@ def judge_rows(rows: DataFrame, table: Table, stored: Snapshot, scratch: Scratch
             (F.col(f"_disputed_{table.key}").isNotNull(), REPEAT),
         ]
     )
-    flagged = flag_orphans(lookup_all(rows, [*taken, *repeated]), table, parents)
-    judged = flagged.select(*rows.columns, outcome.otherwise(LOADED).alias("outcome"))
-    return _load_one_copy(judged, table.key, scratch)
+    flagged = lookup_all(flag_orphans(rows, table, parents), conflicts, keys_from=rows)
+    return flagged.select(*rows.columns, outcome.otherwise(LOADED).alias("outcome"))
 
 
-def _load_one_copy(judged: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+def _choose_one_copy(judged: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     # Row numbers are saved before they are compared, so that retried tasks see the same ones.
     numbered = scratch.save(judged.withColumn("_row", F.monotonically_increasing_id()))
     copies = numbered.where(F.col("outcome") == REPEAT)
@@ -82,30 +109,13 @@ def _load_one_copy(judged: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     return numbered.where(F.col("outcome") != REPEAT).drop("_row").union(chosen)
 
 
-def load_or_quarantine(
-    warehouse: Warehouse, tables: Sequence[Table], frames: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """Append what keeps the constraints, and the rest to ``<table>_quarantine``, in one commit.
-
-    Returns, per table, the key and the ``outcome`` of every input row.
-    """
-    outcomes = {}
-
-    def split(table: Table) -> None:
-        judged = judge_rows(frames[table.name], table, transaction, scratch)
-        is_loaded = F.col("outcome") == LOADED
-        transaction.create(quarantine_name(table), judged.schema)
-        loaded, held = side_by_side(
-            warehouse.spark,
-            [
-                partial(transaction.append, table.name, to_stored(judged.where(is_loaded), table)),
-                partial(transaction.append, quarantine_name(table), judged.where(~is_loaded)),
-            ],
-        )
-        loaded = loaded.select(table.key, F.lit(LOADED).alias("outcome"))
-        outcomes[table.name] = loaded.union(held.select(table.key, "outcome"))
-
-    with Scratch(warehouse.spark, "quarantine") as scratch, warehouse.transaction() as transaction:
-        for generation in generations(tables):
-            side_by_side(warehouse.spark, [partial(split, table) for table in generation])
-    return outcomes
+def _store(judged: DataFrame, table: Table, transaction: Transaction) -> DataFrame:
+    """Write each row to the table or its quarantine, and return the keys and outcomes as written."""
+    is_loaded = F.col("outcome") == LOADED
+    transaction.create(quarantine_name(table), judged.schema)
+    appends = [
+        partial(transaction.append, table.name, to_stored(judged.where(is_loaded), table)),
+        partial(transaction.append, quarantine_name(table), judged.where(~is_loaded)),
+    ]
+    loaded, held = side_by_side(judged.sparkSession, appends)
+    return loaded.select(table.key, F.lit(LOADED).alias("outcome")).union(held.select(table.key, "outcome"))

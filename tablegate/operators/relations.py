@@ -7,11 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from tablegate.functions.logic import any_of
 from tablegate.functions.numbers import or_zero
+from tablegate.operators.joins import Parents, flag_matches, lookup_all
 from tablegate.operators.ordered import ordered_groups
-from tablegate.operators.joins import Parents, lookup_all, split_by_match
 from tablegate.runtime import side_by_side
 from tablegate.sources.warehouse import Warehouse
 from tablegate.spec import ForeignKey, Table, parents_first
@@ -38,8 +38,8 @@ def nest_children(
     """
     numbered = ordered_groups(children, [link.column], [F.col(table.key)]).with_row_number("_place")
     page_no = F.expr(f"CAST((_place - 1) DIV {page_size:d} + 1 AS INT)").alias("page_no")
-    page = F.sort_array(F.collect_list(F.struct("_place", F.struct(*table.columns).alias("child"))))
-    pages = numbered.rows.groupBy(link.column, page_no).agg(page["child"].alias("children"))
+    page = F.sort_array(F.collect_list(F.struct(table.key, *table.value_columns)))
+    pages = numbered.rows.groupBy(link.column, page_no).agg(page.alias("children"))
 
     # Listing each parent's pages beforehand makes the join one to one, so it has no hot key.
     counts = children.groupBy(link.column).agg(F.count("*").alias("child_count"))
@@ -50,7 +50,7 @@ def nest_children(
         .withColumn("child_count", or_zero("child_count"))
         .withColumn("page_no", F.explode(F.sequence(F.lit(1), last_page)))
     )
-    no_children = F.array().cast(ArrayType(table.stored_schema))
+    no_children = F.array().cast(pages.schema["children"].dataType)
     return slots.join(pages, [link.column, "page_no"], "left").select(
         *parents.columns,
         "page_no",
@@ -78,10 +78,11 @@ def delete_cascading(
             }
             loses_parents = bool(matching)
             if table.name in keys:
-                matching[table.key] = removed[table.name] = keys[table.name].select(table.key)
+                matching[table.key] = removed[table.name] = keys[table.name].select(table.key).distinct()
             if loses_parents and table.name in has_children:
-                doomed, _ = split_by_match(transaction.read(table.name), matching)
-                removed[table.name] = doomed.select(table.key)
+                is_doomed = any_of(F.col(f"_found_{column}") for column in matching)
+                flagged = flag_matches(transaction.read(table.name), matching)
+                removed[table.name] = flagged.where(is_doomed).select(table.key)
             if matching:
                 deletes.append(partial(transaction.delete, table.name, matching))
         side_by_side(warehouse.spark, deletes)

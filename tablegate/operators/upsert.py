@@ -6,16 +6,16 @@ Incoming rows carry ``changed_at``, when the sender wrote the version, and ``bat
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tablegate.functions.logic import first_that_applies
 from tablegate.operators.constraints import sound_rows
 from tablegate.operators.conversion import to_stored
-from tablegate.operators.joins import Parents, lookup, lookup_all, within_range
-from tablegate.sources.scratch import keep
-from tablegate.sources.warehouse import Snapshot, Warehouse
+from tablegate.operators.joins import Parents, lookup, lookup_all, narrow_to, within_spans
+from tablegate.sources.scratch import Scratch
+from tablegate.sources.warehouse import Snapshot, Transaction, Warehouse
 from tablegate.spec import ForeignKey, Table
 
 log = logging.getLogger(__name__)
@@ -41,15 +41,7 @@ def usable_rows(rows: DataFrame, table: Table, stored: Snapshot) -> DataFrame:
         keys = stored.read(link.parent.name).select(F.col(link.parent.key).alias(link.column))
         return Parents(keys, link.column, "left_semi")
 
-    return lookup_all(sound_rows(rows, table), map(stored_keys, table.foreign_keys))
-
-
-def rows_with_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The stored rows for a frame with one row per key.
-
-    Doing this before an outer join lets a small change broadcast its keys and leave the table unshuffled.
-    """
-    return within_range(stored, keys, key).join(keys.select(key), key, "left_semi")
+    return lookup_all(sound_rows(rows, table), map(stored_keys, table.foreign_keys), keys_from=rows)
 
 
 def _stored_values(stored: DataFrame, table: Table) -> DataFrame:
@@ -61,7 +53,7 @@ def changed_columns(rows: DataFrame, stored: DataFrame, table: Table) -> DataFra
 
     Values are compared in the stored types. One that is null or cannot be stored always differs.
     """
-    candidates = _stored_values(within_range(stored, rows, table.key), table)
+    candidates = _stored_values(within_spans(stored, rows, table.key), table)
     paired = lookup(to_stored(rows, table), candidates, table.key, "inner")
     differing = [
         F.when(~F.col(name).eqNullSafe(F.col("_stored")[name]), name) for name in table.value_columns
@@ -69,7 +61,35 @@ def changed_columns(rows: DataFrame, stored: DataFrame, table: Table) -> DataFra
     return paired.withColumn("changed_columns", F.concat_ws(",", *differing)).drop("_stored")
 
 
-def flag_refused(candidates: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+def refused_name(table: Table) -> str:
+    return f"{table.name}_refused"
+
+
+def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Insert or replace, in one commit, the newest usable version of each key.
+
+    Returns the table afterwards, with the ``action`` ``inserted``, ``updated`` or ``unchanged``. A
+    version that claims another key's unique value goes to ``<table>_refused`` instead.
+    """
+    with Scratch(warehouse.spark, "upsert") as scratch, warehouse.transaction() as transaction:
+        stored = transaction.read(table.name)
+        candidates = newest_versions(usable_rows(rows, table, transaction), table)
+        if len(table.unique_columns) > 1:
+            judged = scratch.save(_flag_refused(candidates, rows, stored, table))
+            _record_refused(transaction, table, judged.where(F.col("refused").isNotNull()))
+            candidates = judged.where(F.col("refused").isNull())
+
+        present = _stored_values(narrow_to(stored, rows, table.key), table)
+        changes = (
+            candidates.join(present, table.key, "left")
+            .where(~F.struct(*table.value_columns).eqNullSafe(F.col("_stored")))
+            .withColumn("action", F.when(F.col("_stored").isNull(), "inserted").otherwise("updated"))
+        )
+        written, kept = transaction.merge(table.name, changes, table.key, notes=["action"])
+    return written.unionByName(kept.withColumn("action", F.lit("unchanged")))
+
+
+def _flag_refused(candidates: DataFrame, incoming: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """Add ``refused``: the first unique column whose value belongs to another key, or null.
 
     A stored value stays with its holder, even one who now gives it up, so that the outcome does not
@@ -79,49 +99,18 @@ def flag_refused(candidates: DataFrame, stored: DataFrame, table: Table) -> Data
 
     def owners(column: str) -> Parents:
         claims = candidates.groupBy(column).agg(F.min(table.key).alias("_claimant"))
-        holders = stored.select(column, F.col(table.key).alias("_holder"))
+        holders = narrow_to(stored.select(column, F.col(table.key).alias("_holder")), incoming, column)
         owner = F.coalesce("_holder", "_claimant").alias(f"_owner_{column}")
         return Parents(claims.join(holders, column, "left").select(column, owner), column)
 
-    taken = [F.when(F.col(f"_owner_{column}") != F.col(table.key), column) for column in columns]
-    refused = F.coalesce(*taken, F.lit(None).cast("string")).alias("refused")
-    return lookup_all(candidates, map(owners, columns)).select(*candidates.columns, refused)
-
-
-@dataclass(frozen=True)
-class Upserted:
-    """``rows`` is the table afterwards with each row's ``action``; ``refused`` was kept out."""
+    refused = first_that_applies((F.col(f"_owner_{name}") != F.col(table.key), name) for name in columns)
+    owned = lookup_all(candidates, map(owners, columns), keys_from=incoming)
+    return owned.select(*candidates.columns, refused.alias("refused"))
 
-    rows: DataFrame
-    refused: DataFrame
-
-
-def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> Upserted:
-    """Insert or replace, in one commit, the newest usable version of each key.
-
-    Only real changes are written, so merging the same rows again rewrites nothing.
-    """
-    can_refuse = len(table.unique_columns) > 1
-    with warehouse.transaction() as transaction:
-        stored = transaction.read(table.name)
-        newest = keep(newest_versions(usable_rows(rows, table, transaction), table), "candidates")
-        judged = flag_refused(newest, stored, table)
-        if can_refuse:
-            judged = keep(judged, "candidates")
-        candidates = judged.where(F.col("refused").isNull())
-
-        present = _stored_values(rows_with_keys(stored, candidates, table.key), table)
-        action = F.when(F.col("_stored").isNull(), "inserted").otherwise("updated")
-        changes = keep(
-            candidates.join(present, table.key, "left")
-            .where(~F.struct(*table.value_columns).eqNullSafe(F.col("_stored")))
-            .select(*table.columns, action.alias("action")),
-            "changes",
-        )
-        transaction.merge(table.name, changes, table.key)
 
-    refused = judged.where(F.col("refused").isNotNull())
-    if can_refuse and (count := refused.count()):
-        log.warning("%d changes to %s were refused over a unique value.", count, table.name)
-    merged = transaction.read(table.name).join(changes.select(table.key, "action"), table.key, "left")
-    return Upserted(merged.fillna({"action": "unchanged"}), refused)
+def _record_refused(transaction: Transaction, table: Table, refused: DataFrame) -> None:
+    name, counted = refused_name(table), Observation()
+    transaction.create(name, refused.schema)
+    transaction.append(name, refused.observe(counted, F.count("*").alias("rows")))
+    if count := counted.get["rows"]:
+        log.warning("%d changes to %s claim a taken value and were put in %s.", count, table.name, name)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.logic import all_of, first_that_applies, is_true
 from tablegate.operators.joins import Parents, lookup_all
+from tablegate.sources.scratch import keep
 from tablegate.spec import Field, ForeignKey, Rule, Table, parents_first
 
 log = logging.getLogger(__name__)
@@ -94,6 +95,10 @@ class Validated:
             cases.append((~F.col(f"{link.label}_ok"), f"rejected_{link.label}"))
         return first_that_applies(cases)
 
+    def saved(self) -> Validated:
+        """The same verdicts from a table in the shared folder, so that several uses join only once."""
+        return replace(self, rows=keep(self.rows, "verdicts"))
+
     def report_counts(self) -> dict[str, int]:
         """Count the rows of each status in one pass, log the counts and return them."""
         counts = self.rows.agg(*count_by_status(statuses(self.table))).first().asDict()

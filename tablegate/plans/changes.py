@@ -21,19 +21,19 @@ PRICE_HISTORY = "price_history"
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each user's newest sound version into the target, unless its email is another's."""
     data = ShopData(spark, data_dir)
-    return upsert(data.working_copy([USERS]), USERS, data.staged(USERS)).rows
+    return upsert(data.working_copy([USERS]), USERS, data.staged(USERS))
 
 
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each product's newest sound version into the target."""
     data = ShopData(spark, data_dir)
-    return upsert(data.working_copy([PRODUCTS]), PRODUCTS, data.staged(PRODUCTS)).rows
+    return upsert(data.working_copy([PRODUCTS]), PRODUCTS, data.staged(PRODUCTS))
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and corrected orders of stored users and products into the target."""
     data = ShopData(spark, data_dir)
-    return upsert(data.working_copy(), ORDERS, data.staged(ORDERS)).rows
+    return upsert(data.working_copy(), ORDERS, data.staged(ORDERS))
 
 
 def insert_users_skip_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

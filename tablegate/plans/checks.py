@@ -39,7 +39,8 @@ def validate_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each staged order by its quantity, and by a valid user and product in its own batch."""
-    return _verdicts(ShopData(spark, data_dir).validated_batches()["orders"], "user_ok", "product_ok")
+    validated = ShopData(spark, data_dir).validated_batches()[ORDERS.name]
+    return _verdicts(validated.saved(), "user_ok", "product_ok")
 
 
 def convert_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablegate.operators.validation import Validated, validate_load
 from tablegate.runtime import side_by_side, union_all
 from tablegate.shop.tables import TABLES
-from tablegate.sources.feeds import parse_archive, restore_files
+from tablegate.sources.archives import parse_archive, restore_files
 from tablegate.sources.scratch import scratch_folder
 from tablegate.sources.warehouse import Warehouse
 from tablegate.spec import Table

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.operators.profiling import audit_files, sample_per_group
-from tablegate.operators.validation import INCOMPLETE, INVALID, VALID, drop_incomplete
+from tablegate.operators.repair import repair_lines
+from tablegate.operators.validation import INCOMPLETE, INVALID, VALID, drop_incomplete, validate_load
 from tablegate.plans.dataset import ShopData, per_entity
 from tablegate.shop.quality import missing_parent_impact
-from tablegate.shop.tables import ORDERS, PRODUCTS, USERS
+from tablegate.shop.tables import ORDERS, PRODUCTS, TABLES, USERS
+from tablegate.sources.archives import parse_archive
 from tablegate.sources.feeds import read_feed
 from tablegate.sources.scratch import keep
 from tablegate.spec import Table
@@ -27,6 +29,11 @@ def _scan(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_feed(spark, table, ShopData(spark, data_dir).feed_files([table])[table.name])
 
 
+def _scan_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    paths = ShopData(spark, data_dir).feed_files()
+    return {table.name: read_feed(spark, table, paths[table.name]) for table in TABLES}
+
+
 def scan_user_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the users' CSV files. A field that cannot be read is null, and its row stays."""
     return _scan(spark, data_dir, USERS)
@@ -46,6 +53,18 @@ def scan_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders
 
 
+def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the CSV files of all three feeds, and keep the rows in which no field is missing."""
+    feeds = _scan_all(spark, data_dir)
+    return per_entity(lambda table: drop_incomplete(feeds[table.name], table))
+
+
+def list_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the complete rows that fail validation: bad emails, bad prices and orders without parents."""
+    validated = validate_load(_scan_all(spark, data_dir), TABLES)
+    return per_entity(lambda table: validated[table.name].invalid)
+
+
 def count_feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: how many of each feed's lines are complete, valid and rejected."""
     validated = ShopData(spark, data_dir).validated_delivery()
@@ -67,10 +86,8 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         reason = validated[table.name].detailed_reason().alias("reason")
         return validated[table.name].rejected.select(*LINE_COLUMNS, reason)
 
-    warehouse = data.new_warehouse()
-    with warehouse.transaction() as transaction:
-        transaction.replace(LINE_QUARANTINE, per_entity(rejected_lines))
-    return warehouse.read(LINE_QUARANTINE)
+    with data.new_warehouse().transaction() as transaction:
+        return transaction.replace(LINE_QUARANTINE, per_entity(rejected_lines))
 
 
 def sample_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +99,18 @@ def sample_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.select(*lines.columns, F.col("group_rows").alias("group_lines"))
 
 
+def repair_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose corrections for swapped columns and misformatted numbers, and say which would then load.
+
+    ``reason`` is why a corrected line would still be rejected, or null.
+    """
+    data = ShopData(spark, data_dir)
+    lines = {table.name: parse_archive(repair_lines(data.archive(table), table), table) for table in TABLES}
+    validated = validate_load(lines, TABLES)
+    columns = ["file_name", "line_no", "original_line", F.col("line").alias("repaired_line"), "reason"]
+    return per_entity(lambda table: validated[table.name].rows.where("line != original_line").select(columns))
+
+
 def audit_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files with a wrong header or wrong field counts, which reading by position would accept."""
     data = ShopData(spark, data_dir)

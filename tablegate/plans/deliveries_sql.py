@@ -29,6 +29,27 @@ COMPLETE_ORDERS = f"""
 WITH {DELIVERY}
 SELECT id, user_id, product_id, quantity FROM order_verdicts WHERE status <> 'incomplete'"""
 
+COMPLETE_ROWS = f"""
+WITH {DELIVERY}
+SELECT 'users' AS entity, id, name, email FROM user_lines WHERE {COMPLETE_USER}
+UNION ALL BY NAME
+SELECT 'products' AS entity, id, name, price FROM product_lines WHERE {COMPLETE_PRODUCT}
+UNION ALL BY NAME
+SELECT 'orders' AS entity, id, user_id, product_id, quantity FROM order_verdicts
+WHERE status <> 'incomplete'"""
+
+INVALID_ROWS = f"""
+WITH {DELIVERY}
+(SELECT 'users' AS entity, id, name, email FROM user_lines WHERE {COMPLETE_USER}
+ EXCEPT ALL SELECT 'users', id, name, email FROM user_lines WHERE valid)
+UNION ALL BY NAME
+SELECT 'products' AS entity, id, name, price FROM product_lines WHERE {COMPLETE_PRODUCT} AND price <= 0
+UNION ALL BY NAME
+(SELECT 'orders' AS entity, id, user_id, product_id, quantity FROM order_verdicts
+ WHERE status <> 'incomplete' AND quantity >= 1
+ EXCEPT ALL
+ SELECT 'orders', id, user_id, product_id, quantity FROM order_verdicts WHERE status = 'valid')"""
+
 FEED_OUTCOMES = f"""
 WITH {JUDGED_LINES}
 SELECT entity, count(line) AS data_lines,

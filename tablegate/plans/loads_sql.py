@@ -111,6 +111,53 @@ SELECT batch_id, committed,
            AS total_spent_after
 FROM (SELECT batch_id, batch_id IN (FROM accepted) AS committed FROM load_batches) b"""
 
+UNVALIDATED_LOAD_FINDINGS = """
+WITH users AS (FROM staged_users WHERE id IS NOT NULL),
+products AS (FROM staged_products WHERE id IS NOT NULL AND price IS NOT NULL),
+orders AS (
+    FROM staged_orders
+    WHERE id IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL),
+objections AS (
+    SELECT entity, finding, count(*) AS row_count
+    FROM (SELECT entity, unnest(found) AS finding FROM (
+        SELECT 'users' AS entity, [
+            if(name IS NULL OR email IS NULL, 'null', NULL),
+            if(length(name) > 255 OR length(email) > 255, 'too_long', NULL),
+            if(count(*) OVER (PARTITION BY id) > 1, 'repeated_id', NULL),
+            if(count(email) OVER (PARTITION BY email) > 1, 'repeated_email', NULL),
+            if(id IN (SELECT id FROM stored_users), 'stored_id', NULL),
+            if(email IN (SELECT email FROM stored_users), 'stored_email', NULL)] AS found
+        FROM users
+        UNION ALL
+        SELECT 'products', [
+            if(name IS NULL, 'null', NULL),
+            if(length(name) > 255, 'too_long', NULL),
+            if(abs(price) >= 9999999999.995, 'out_of_range', NULL),
+            if(price > 0 AND price < 0.005, 'rounds_to_zero', NULL),
+            if(isfinite(price) AND price <= 0, 'below_minimum', NULL),
+            if(count(*) OVER (PARTITION BY id) > 1, 'repeated_id', NULL),
+            if(id IN (SELECT id FROM stored_products), 'stored_id', NULL)]
+        FROM products
+        UNION ALL
+        SELECT 'orders', [
+            if(quantity NOT BETWEEN -2147483648 AND 2147483647, 'out_of_range', NULL),
+            if(quantity < 1, 'below_minimum', NULL),
+            if(count(*) OVER (PARTITION BY id) > 1, 'repeated_id', NULL),
+            if(id IN (SELECT id FROM stored_orders), 'stored_id', NULL),
+            if(user_id IN (SELECT id FROM stored_users UNION SELECT id FROM users), NULL, 'missing_user'),
+            if(product_id IN (SELECT id FROM stored_products UNION SELECT id FROM products),
+               NULL, 'missing_product')]
+        FROM orders))
+    WHERE finding IS NOT NULL
+    GROUP BY ALL),
+sizes AS (
+    SELECT 'users' AS entity, (SELECT count(*) FROM staged_users) AS sent, count(*) AS tried FROM users
+    UNION ALL SELECT 'products', (SELECT count(*) FROM staged_products), count(*) FROM products
+    UNION ALL SELECT 'orders', (SELECT count(*) FROM staged_orders), count(*) FROM orders)
+SELECT * FROM objections
+UNION ALL SELECT entity, 'skipped', sent - tried FROM sizes
+UNION ALL SELECT entity, 'inserted', if(EXISTS (FROM objections), 0, tried) FROM sizes"""
+
 QUARANTINE_OUTCOMES = f"""
 WITH {SOUND},
 users AS (

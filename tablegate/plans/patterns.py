@@ -8,7 +8,7 @@ from tablegate.operators.overlap import frequent_pairs
 from tablegate.operators.validation import passes_rules
 from tablegate.plans.dataset import ShopData
 from tablegate.shop.accounts import email_clusters, similar_users
-from tablegate.shop.recommendations import hold_out_last_orders, recommend
+from tablegate.shop.recommendations import count_purchases, last_orders, recommend
 from tablegate.shop.segments import segment_buyers
 from tablegate.shop.spend import spend_per_buyer
 from tablegate.shop.tables import ORDERS, PRODUCTS, USERS
@@ -47,5 +47,6 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Leaving the last orders out lets them serve to measure the recommendations.
     """
-    training, held_out = hold_out_last_orders(ShopData(spark, data_dir).stored(ORDERS))
-    return recommend(training, held_out)
+    orders = ShopData(spark, data_dir).stored(ORDERS)
+    held_out = last_orders(orders)
+    return recommend(count_purchases(orders, leave_out=held_out), held_out)

@@ -19,7 +19,7 @@ from tablegate.spec import ForeignKey, Table
 def _report_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse = ShopData(spark, data_dir).working_copy()
     warehouse.create_views(read_views(spark, REPORT_VIEWS))
-    return warehouse.view(name)
+    return spark.table(name)
 
 
 def _spend_per_user(data: ShopData) -> DataFrame:
@@ -46,7 +46,7 @@ def replace_views(spark: SparkSession, data_dir: str, views_file: str = BIG_BUYE
     files.publish_text(spark, empty_file, "")
     for path in (views_file, empty_file, missing_file):
         warehouse.create_views(read_views(spark, path))
-    return warehouse.view("big_buyers")
+    return spark.table("big_buyers")
 
 
 def products_extended(spark: SparkSession, data_dir: str) -> DataFrame:

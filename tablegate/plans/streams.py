@@ -17,7 +17,8 @@ from tablegate.plans.dataset import ShopData
 from tablegate.runtime import side_by_side
 from tablegate.shop.spend import SPEND_REPORT
 from tablegate.shop.tables import ORDERS, PRODUCTS, USERS
-from tablegate.sources.feeds import parse_archive, restore_files, stream_feed
+from tablegate.sources.archives import parse_archive, restore_files
+from tablegate.sources.feeds import stream_feed
 from tablegate.sources.scratch import Scratch
 from tablegate.spec import Table
 from tablegate.streaming import orders, parents, versions

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.functions.logic import computed_once
 from tablegate.functions.text import ascii_lower, mailbox_key, name_key
 from tablegate.operators.components import TASK_EDGES, connected_components
 from tablegate.operators.joins import lookup
@@ -89,12 +90,8 @@ def similar_users(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _readings(users: DataFrame) -> DataFrame:
     """Two rows per user: a ``loose`` text that may hold a slip, and an ``anchor`` for the rest."""
-    keyed = users.select(
-        *USERS.columns,
-        F.inline(F.array(F.struct(name_key(F.col("name")), mailbox_key(F.col("email"))))).alias(
-            "person", "mailbox"
-        ),
-    )
+    keys = [name_key(F.col("name")).alias("person"), mailbox_key(F.col("email")).alias("mailbox")]
+    keyed = users.select(*USERS.columns, computed_once(*keys))
     digits = F.regexp_replace(F.concat_ws("@", "person", "mailbox"), r"[^\p{N}@]+", "")
     readings = [
         F.struct(F.xxhash64(F.lit(fixed), fixed, digits).alias("anchor"), F.col(loose).alias("loose"))

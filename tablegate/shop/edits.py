@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.operators.constraints import flag_orphans, is_orphan
+from tablegate.operators.joins import narrow_to
 from tablegate.shop.tables import ORDERS
 from tablegate.sources.scratch import keep
 from tablegate.sources.warehouse import Snapshot, Transaction
@@ -40,13 +41,14 @@ class OrderEdits:
 
 def resolve_edits(edits: DataFrame, stored: Snapshot) -> OrderEdits:
     """Judge the last edit of each stored order. Earlier edits never step in for a refused one."""
-    last = (
-        edits.groupBy(F.col("order_id").alias("id"))
-        .agg(*[F.max_by(name, "edit_id").alias(name) for name in ("user_id", "product_id")])
+    edits = edits.withColumnRenamed("order_id", "id")
+    last = edits.groupBy("id").agg(
+        *[F.max_by(name, "edit_id").alias(name) for name in ("user_id", "product_id")]
     )
     checked = flag_orphans(last, ORDERS, {name: stored.read(name) for name in ("users", "products")})
     parents = F.struct("user_id", "product_id")
-    orders = stored.read(ORDERS.name).select("id", "quantity", parents.alias("stored"))
+    edited = narrow_to(stored.read(ORDERS.name), edits, "id")
+    orders = edited.select("id", "quantity", parents.alias("stored"))
     outcome = (
         F.when(F.col("user_id").isNull() | F.col("product_id").isNull(), "removed")
         .when(is_orphan(ORDERS), "refused")

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.operators.ordered import ordered_groups
 from tablegate.operators.joins import Parents, lookup, lookup_all
+from tablegate.operators.ordered import ordered_groups
 from tablegate.runtime import side_by_side, task_count
 from tablegate.sources.scratch import keep
 
@@ -22,22 +22,28 @@ STRETCH = 10_000
 OWN_GROUP, EVERYONE = 0, 1
 
 
-def hold_out_last_orders(orders: DataFrame, min_orders: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Split off the last order of each user with enough of them, as ``(training, held-out ids)``."""
-    counted = orders.groupBy("user_id").agg(F.max("id").alias("id"), F.count("*").alias("orders"))
-    held_out = keep(counted.where(F.col("orders") >= min_orders).drop("orders"), "held-out")
-    return orders.join(held_out, "id", "left_anti"), held_out
+def last_orders(orders: DataFrame, min_orders: int = 5) -> DataFrame:
+    """The ``user_id`` and ``product_id`` of the last order of each user with enough orders."""
+    last_product = F.max_by("product_id", "id").alias("product_id")
+    counted = orders.groupBy("user_id").agg(last_product, F.count("*").alias("orders"))
+    return keep(counted.where(F.col("orders") >= min_orders).drop("orders"), "last-orders")
+
 
+def count_purchases(orders: DataFrame, leave_out: DataFrame | None = None) -> DataFrame:
+    """Per user and product, the ``weight``: the number of orders, less those in ``leave_out``."""
+    signed = orders.select("user_id", "product_id", F.lit(1).alias("sign"))
+    if leave_out is not None:
+        signed = signed.union(leave_out.select("user_id", "product_id", F.lit(-1)))
+    weighed = signed.groupBy("user_id", "product_id").agg(F.sum("sign").alias("weight"))
+    return keep(weighed.where(F.col("weight") > 0), "purchases")
 
-def recommend(orders: DataFrame, users: DataFrame, count: int = 10, passes: int = 1) -> DataFrame:
-    """For each buyer in ``users``, the best ``count`` products of ``orders`` that they have not bought.
+
+def recommend(purchases: DataFrame, users: DataFrame, count: int = 10, passes: int = 1) -> DataFrame:
+    """For each buyer in ``users``, the best ``count`` products of ``purchases`` that they have not bought.
 
     Returns ``user_id``, ``place`` (from 1) and ``product_id``. When a group's chart runs out, the
     chart of all users fills the list.
     """
-    purchases = keep(
-        orders.groupBy("user_id", "product_id").agg(F.count("*").alias("weight")), "purchases"
-    )
     members = _taste_groups(purchases, passes)
     charts = _charts(purchases, members)
 
@@ -47,11 +53,11 @@ def recommend(orders: DataFrame, users: DataFrame, count: int = 10, passes: int
     depth = F.col("partners") + count
     last_chart = F.when(F.col("n") < depth, EVERYONE).otherwise(OWN_GROUP)
     walks = (
-        lookup(asked, lengths, "group", like=members)
+        lookup(asked, lengths, "group", keys_from=members)
         .withColumn("chart", F.explode(F.sequence(F.lit(OWN_GROUP), last_chart)))
         .withColumn("group", F.when(F.col("chart") == OWN_GROUP, F.col("group")).otherwise(0))
         .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(STRETCH))))
-        .repartition(task_count(orders.sparkSession), "user_id", "start")
+        .repartition(task_count(purchases.sparkSession), "user_id", "start")
         .withColumn("rank", F.explode(F.sequence("start", F.least(F.col("start") + STRETCH - 1, depth))))
         .select("user_id", "chart", "group", "rank")
     )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.numbers import money, or_zero, ratio_or_zero
 from tablegate.functions.text import email_domain
-from tablegate.operators.ordered import ordered_groups, values_at_ranks
 from tablegate.operators.joins import Parents, lookup, lookup_all
+from tablegate.operators.ordered import ordered_groups, values_at_ranks
 from tablegate.shop.tables import ORDERS
 from tablegate.sources.scratch import keep
 from tablegate.sources.warehouse import Transaction
@@ -75,7 +75,7 @@ def adjust_spend_report(transaction: Transaction, removed: DataFrame, added: Dat
     )
     figures = _figures(F.col("total_spent") + or_zero("amount"), F.col("order_count") + F.col("placed"))
     changed = transaction.read(SPEND_REPORT).join(differences, "id").withColumns(figures)
-    return transaction.merge(SPEND_REPORT, changed, "id")
+    return transaction.merge(SPEND_REPORT, changed, "id").written
 
 
 def sales_per_product(products: DataFrame, orders: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def top_products(orders: DataFrame, products: DataFrame, count: int = 3) -> Data
     """The ``count`` products on which each user spent most; ties go to the lower product id."""
     units = orders.groupBy("user_id", "product_id").agg(F.sum("quantity").alias("units"))
     goods = products.selectExpr("id AS product_id", "name AS product_name", "price")
-    priced = lookup(units, goods, "product_id", "inner", like=orders)
+    priced = lookup(units, goods, "product_id", "inner", keys_from=orders)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("spent"), "product_id")
     # Spark applies the rank limit in each task before the shuffle, which thins out a hot user.
     return (

@@ -27,6 +27,8 @@ from tablegate.spec import Field, Table, parents_first
 
 log = logging.getLogger(__name__)
 
+JDBC_SETTINGS = "spark.tablegate.jdbc."
+
 # The SQLSTATE classes of values that do not fit and of broken integrity constraints.
 REFUSAL_STATES = ("22", "23")
 
@@ -106,6 +108,21 @@ class Database:
         self._batch_size = batch_size
         self._is_derby = url.startswith("jdbc:derby:")
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
+        """The database at ``url``, or else at ``spark.tablegate.jdbc.url``, or else a new embedded one.
+
+        Other settings under ``spark.tablegate.jdbc.``, such as ``user``, become connection properties.
+        """
+        properties = {
+            name.removeprefix(JDBC_SETTINGS): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(JDBC_SETTINGS)
+        }
+        configured_url = properties.pop("url", None)
+        url = url or configured_url
+        return cls(spark, url, properties) if url else cls.embedded(spark)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new in-memory Derby database inside Spark's JVM, for trials. It opens no port.

@@ -1,15 +1,15 @@
-"""CSV feeds, as files or as an *archive*: a table of ``file_name``, ``line_no`` and ``line``.
+"""CSV feeds with fixed schemas.
 
-Both forms read alike. The header line is skipped whatever it says, and so are blank lines. Fields
-bind by position and extra ones are ignored. An empty, missing or unreadable field becomes null and
-leaves the others as they are. Text is never trimmed.
+The header line is skipped whatever it says, and so are blank lines. Fields bind by position and extra
+ones are ignored. An empty, missing or unreadable field becomes null and leaves the others as they are.
+Text is never trimmed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,15 +18,21 @@ from tablegate.spec import Table
 
 READ_OPTIONS = {"header": "true", "mode": "PERMISSIVE"}
 
-# No field of a line can hold a line break.
-END_MARKER = "\n"
 
-# monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
-ROW_IN_TASK_MASK = (1 << 33) - 1
+def read_feed(spark: SparkSession, table: Table, path: str | Sequence[str], **options) -> DataFrame:
+    """One row per data line of the CSV files at ``path``. ``options`` go to Spark's CSV reader."""
+    reader = spark.read.schema(csv_schema(table)).options(**READ_OPTIONS | options)
+    return with_floats(reader.csv(path if isinstance(path, str) else list(path)), table)
 
 
-def _csv_schema(table: Table) -> StructType:
-    """The incoming types, but text for floats, which :func:`_with_floats` reads more strictly."""
+def stream_feed(spark: SparkSession, table: Table, folder: str, **options) -> DataFrame:
+    """Like :func:`read_feed`, for files that keep landing in ``folder``."""
+    reader = spark.readStream.schema(csv_schema(table)).options(**READ_OPTIONS | options)
+    return with_floats(reader.csv(folder), table)
+
+
+def csv_schema(table: Table) -> StructType:
+    """The incoming types, but text for floats, which :func:`with_floats` reads more strictly."""
     return StructType(
         [
             StructField(field.name, StringType() if field.is_floating else field.incoming_type)
@@ -35,7 +41,7 @@ def _csv_schema(table: Table) -> StructType:
     )
 
 
-def _with_floats(rows: DataFrame, table: Table) -> DataFrame:
+def with_floats(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns(
         {
             field.name: parse_float(F.col(field.name)).cast(field.incoming_type)
@@ -43,58 +49,3 @@ def _with_floats(rows: DataFrame, table: Table) -> DataFrame:
             if field.is_floating
         }
     )
-
-
-def read_feed(spark: SparkSession, table: Table, path: str | Sequence[str], **options) -> DataFrame:
-    """One row per data line of the CSV files at ``path``. ``options`` go to Spark's CSV reader."""
-    reader = spark.read.schema(_csv_schema(table)).options(**READ_OPTIONS | options)
-    return _with_floats(reader.csv(path if isinstance(path, str) else list(path)), table)
-
-
-def stream_feed(spark: SparkSession, table: Table, folder: str, **options) -> DataFrame:
-    """Like :func:`read_feed`, for files that keep landing in ``folder``."""
-    reader = spark.readStream.schema(_csv_schema(table)).options(**READ_OPTIONS | options)
-    return _with_floats(reader.csv(folder), table)
-
-
-def is_data_line() -> Column:
-    return (F.col("line_no") != 1) & (F.btrim("line", F.lit(" \t")) != "")
-
-
-def parse_archive(archive: DataFrame, table: Table) -> DataFrame:
-    """The data lines of an archive, each with the table's fields beside its own columns."""
-    parsed = archive.where(is_data_line()).select(
-        "*",
-        # A generator keeps later filters from being pushed below it, each with its own parse.
-        F.inline(F.array(F.from_csv("line", _csv_schema(table).simpleString()))),
-    )
-    return _with_floats(parsed, table)
-
-
-def text_fields(line: Column, count: int) -> Column:
-    """A line's first ``count`` fields as an array of unconverted text."""
-    names = [f"field_{index}" for index in range(count)]
-    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names))
-    return F.transform(F.array(parsed), lambda fields: F.array(*[fields[name] for name in names]))[0]
-
-
-def field_count(line: Column, most: int) -> Column:
-    """The number of a line's fields, empty ones included, or null if it has more than ``most``.
-
-    The parser reads an empty field like a missing one, so a marker is appended to show the end.
-    """
-    fields = text_fields(F.concat(line, F.lit(f",{END_MARKER}")), most + 1)
-    return F.nullif(F.array_position(fields, END_MARKER), F.lit(0)) - 1
-
-
-def restore_files(archive: DataFrame, table: Table, folder: str) -> None:
-    """Add an archive's data lines to ``folder`` as CSV files, byte for byte.
-
-    Each task writes a file of its own under a header, so nothing is shuffled and a huge original
-    file never has to pass through one task.
-    """
-    header = F.lit(",".join(table.columns) + "\n")
-    opens_file = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK) == 0
-    text = F.when(opens_file, F.concat(header, "line")).otherwise(F.col("line"))
-    lines = archive.where(is_data_line()).select(text)
-    lines.write.mode("append").option("maxRecordsPerFile", 0).text(folder)

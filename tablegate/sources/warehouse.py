@@ -18,16 +18,19 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablegate.operators.joins import split_by_match, within_range
-from tablegate.runtime import empty_frame
+from tablegate.functions.logic import first_that_applies
+from tablegate.operators.joins import lookup, within_spans, without_matches
+from tablegate.runtime import empty_frame, is_small, union_all
 from tablegate.sources import files
+from tablegate.sources.scratch import save
 from tablegate.sources.views import View
 from tablegate.spec import Table
 
@@ -49,6 +52,13 @@ class Commit:
     streams: dict[str, int] = field(default_factory=dict)
 
 
+class Merged(NamedTuple):
+    """A table after a merge: the rows just ``written``, and the earlier ones that were ``kept``."""
+
+    written: DataFrame
+    kept: DataFrame
+
+
 class Snapshot:
     """The tables as of one commit. Frames read from it agree with each other and never change."""
 
@@ -95,58 +105,87 @@ class Transaction(Snapshot):
         self.schema(name)
         self.commit.paths[name].append(files.qualified(self.spark, path))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as written."""
-        folder = self._write(name, rows)
+    def append(self, name: str, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+        """Add rows, and return them as written.
+
+        ``notes`` names further columns that the returned frame keeps. They are no part of the table.
+        """
+        folder, written = self._write(name, rows, notes)
         self.commit.paths[name].append(folder)
-        return self._scan(name, [folder])
+        return written
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, creating it if need be."""
+    def distribute(self, rows: DataFrame, destinations: Mapping[str, Column]) -> None:
+        """In one pass, add each row to the first of several like tables whose condition it meets."""
+        destination = first_that_applies((holds, name) for name, holds in destinations.items())
+        routed = rows.select(*self._columns(next(iter(destinations))), destination.alias("to_table"))
+        folder = self._new_folder("-".join(destinations))
+        routed.write.partitionBy("to_table").parquet(folder)
+        for name in destinations:
+            if files.exists(self.spark, part := f"{folder}/to_table={name}"):
+                self.commit.paths[name].append(part)
+
+    def clear(self, name: str) -> None:
+        self.commit.paths[name].clear()
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, creating it if need be. Returns them as written."""
         self.create(name, rows.schema)
-        self.commit.paths[name] = [self._write(name, rows)]
+        self.clear(name)
+        return self.append(name, rows)
 
-    def merge(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Add rows, one per key, in place of those with the same key. Returns them as written."""
-        folder = self._write(name, rows)
-        written = self._scan(name, [folder])
+    def merge(self, name: str, rows: DataFrame, key: str, notes: Sequence[str] = ()) -> Merged:
+        """Add rows, one per key, in place of those with the same key."""
+        folder, written = self._write(name, rows, notes)
         self.delete(name, {key: written})
+        kept = self.read(name)
         self.commit.paths[name].append(folder)
-        return written
+        return Merged(written, kept)
 
     def delete(self, name: str, matching: Mapping[str, DataFrame]) -> None:
-        """Remove each row in which one of the named columns has a value of that column's frame.
+        """Remove each row in which a named column has one of the distinct values of its frame.
 
-        Only the files that hold such a row are rewritten, so a small change to a large table costs a
-        scan of those columns. The names of the files are all that is collected.
+        Of a large table, only the files that hold such a row are rewritten. A small one is rewritten
+        whole, which is quicker than looking and keeps its files few.
         """
-        if not self.commit.paths[name]:
-            return
-        stored = self.read(name)
-        located = stored.select(*matching, F.col("_metadata.file_path").alias("_file"))
-        if len(matching) == 1:
-            ((column, values),) = matching.items()
-            located = within_range(located, values, column)
-        doomed, _ = split_by_match(located, matching)
-        touched = {_plain_path(uri) for (uri,) in doomed.select("_file").distinct().collect()}
+        touched, untouched = self.commit.paths[name], []
+        if not is_small(self.read(name)):
+            touched, untouched = self._split_files(name, matching)
         if touched:
-            _, rest = split_by_match(self._scan(name, sorted(touched)), matching)
-            untouched = {_plain_path(uri) for uri in stored.inputFiles()} - touched
-            self.commit.paths[name] = [*sorted(untouched), self._write(name, rest)]
+            folder, _ = self._write(name, without_matches(self._scan(name, touched), matching))
+            self.commit.paths[name] = [*untouched, folder]
 
     def keys_to_check(self, name: str) -> DataFrame:
         """The rows whose keys a load must not repeat: all of them, as Parquet has no unique index."""
         return self.read(name)
 
     def discard(self) -> None:
+        """Remove what this transaction has written."""
         for folder in self._folders:
             folder.discard()
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        columns = [F.col(column.name).cast(column.dataType) for column in self.schema(name)]
-        folder = files.FreshFolder(self.spark, self._data_folder, name)
+    def _split_files(self, name: str, matching: Mapping[str, DataFrame]) -> tuple[list[str], list[str]]:
+        """The table's files that hold a matching row, and the others. Only names are collected."""
+        stored = self.read(name)
+
+        def files_with_matches(column: str) -> DataFrame:
+            values = matching[column].select(column)
+            located = within_spans(stored.select(column, "_metadata.file_path"), values, column)
+            return lookup(located, values, column, "left_semi").select("file_path")
+
+        found = union_all(map(files_with_matches, matching)).distinct().collect()
+        touched = {_plain_path(uri) for (uri,) in found}
+        return sorted(touched), sorted(set(map(_plain_path, stored.inputFiles())) - touched)
+
+    def _write(self, name: str, rows: DataFrame, notes: Sequence[str] = ()) -> tuple[str, DataFrame]:
+        folder = self._new_folder(name)
+        return folder, save(rows.select(*self._columns(name), *notes), folder)
+
+    def _columns(self, name: str) -> list[Column]:
+        return [F.col(column.name).cast(column.dataType) for column in self.schema(name)]
+
+    def _new_folder(self, label: str) -> str:
+        folder = files.FreshFolder(self.spark, self._data_folder, label)
         self._folders.append(folder)
-        rows.select(*columns).write.parquet(folder.path)
         return folder.path
 
 
@@ -204,7 +243,7 @@ class Warehouse:
             transaction.replace(name, transaction.read(name).orderBy(key))
 
     def create_views(self, views: Sequence[View]) -> None:
-        """Create or replace views in order. If one definition fails, none takes effect."""
+        """Create or replace views in order, and :meth:`attach`. If one fails, none takes effect."""
         if not views:
             return
         self.attach()
@@ -234,10 +273,6 @@ class Warehouse:
         while pending:
             pending = self._define_resolvable(pending)
 
-    def view(self, name: str) -> DataFrame:
-        self.attach()
-        return self.spark.table(name)
-
     def _bind_tables(self, snapshot: Snapshot) -> None:
         for name in snapshot.commit.schemas:
             snapshot.read(name).createOrReplaceTempView(name)

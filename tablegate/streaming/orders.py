@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablegate.operators.constraints import sound_rows
-from tablegate.operators.upsert import rows_with_keys
+from tablegate.operators.joins import within_spans
 from tablegate.operators.validation import is_complete, passes_rules
 from tablegate.runtime import empty_frame, side_by_side
 from tablegate.shop import spend
@@ -50,7 +50,8 @@ def track_spend(orders: DataFrame, warehouse: Warehouse, every: str | None = Non
 
     def merge(rows: DataFrame, transaction: Transaction) -> None:
         newer = advance_versions(transaction, ORDERS, rows)
-        replaced = rows_with_keys(transaction.read(ORDERS.name), newer, ORDERS.key)
+        nearby = within_spans(transaction.read(ORDERS.name), newer, ORDERS.key)
+        replaced = nearby.join(newer, ORDERS.key, "left_semi")
         side_by_side(
             warehouse.spark,
             [

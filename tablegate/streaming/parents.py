@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from tablegate.operators.constraints import flag_orphans, is_orphan
 from tablegate.operators.validation import VALID, passes_rules, validate
 from tablegate.operators.waiting import waiting_name
-from tablegate.runtime import cached, side_by_side, union_all
+from tablegate.runtime import side_by_side, union_all
+from tablegate.sources.scratch import Scratch
 from tablegate.sources.warehouse import Transaction, Warehouse
 from tablegate.spec import Table
 from tablegate.streaming.sink import start_stream
@@ -37,9 +38,7 @@ def validate_stream(
             transaction.create(name, StructType(list(stream.schema)).add("status", "string"))
 
     def split(rows: DataFrame, transaction: Transaction) -> None:
-        with cached(validate(rows, table, parents).rows.select(*rows.columns, "status")) as judged:
-            appends = [partial(transaction.append, name, judged.where(outputs[name])) for name in outputs]
-            side_by_side(warehouse.spark, appends)
+        transaction.distribute(validate(rows, table, parents).rows, outputs)
 
     return start_stream(stream, warehouse, f"validate_{table.name}", split, every=every)
 
@@ -54,36 +53,33 @@ def await_parents(
     limit, and a table holds it better than a stream join, whose state for a hot parent sits in one task.
     """
     parents = [link.parent for link in table.foreign_keys]
-    children = streams[table.name].where(passes_rules(table))
-    keys = {
-        parent.name: streams[parent.name].where(passes_rules(parent)).select(parent.key)
-        for parent in parents
-    }
     waiting, released = waiting_name(table), f"{table.name}_released"
+    inputs = {waiting: streams[table.name].where(passes_rules(table))}
+    for parent in parents:
+        inputs[_arrived_name(parent)] = streams[parent.name].where(passes_rules(parent)).select(parent.key)
     with warehouse.transaction() as transaction:
-        transaction.create(waiting, children.schema)
-        transaction.create(released, children.schema)
-        for name, stream in keys.items():
-            transaction.create(f"{name}_arrived", stream.schema)
-    arrivals = union_all(
-        stream.withColumn("_table", F.lit(name)) for name, stream in {table.name: children, **keys}.items()
-    )
+        for name, stream in {released: inputs[waiting], **inputs}.items():
+            transaction.create(name, stream.schema)
 
     def release(rows: DataFrame, transaction: Transaction) -> None:
-        def arrived(name: str, columns: Sequence[str]) -> DataFrame:
-            return rows.where(F.col("_table") == name).select(*columns)
+        def arrived(name: str) -> DataFrame:
+            return batch.where(F.col("_table") == name).select(*inputs[name].columns)
 
         def known_keys(parent: Table) -> tuple[str, DataFrame]:
-            transaction.append(f"{parent.name}_arrived", arrived(parent.name, [parent.key]).distinct())
-            stored = transaction.read(parent.name).select(parent.key)
-            return parent.name, stored.union(transaction.read(f"{parent.name}_arrived"))
+            name = _arrived_name(parent)
+            transaction.append(name, arrived(name).distinct())
+            return parent.name, transaction.read(parent.name).select(parent.key).union(transaction.read(name))
 
-        with cached(rows):
+        with Scratch(warehouse.spark, "arrivals") as scratch:
+            batch = scratch.save(rows)
             known = dict(side_by_side(warehouse.spark, [partial(known_keys, parent) for parent in parents]))
-            pending = transaction.read(waiting).union(arrived(table.name, children.columns))
-            with cached(flag_orphans(pending, table, known)) as judged:
-                let_go = partial(transaction.append, released, judged.where(~is_orphan(table)))
-                hold = partial(transaction.replace, waiting, judged.where(is_orphan(table)))
-                side_by_side(warehouse.spark, [let_go, hold])
+            judged = flag_orphans(transaction.read(waiting).union(arrived(waiting)), table, known)
+            transaction.clear(waiting)
+            transaction.distribute(judged, {waiting: is_orphan(table), released: ~is_orphan(table)})
 
+    arrivals = union_all(stream.withColumn("_table", F.lit(name)) for name, stream in inputs.items())
     return start_stream(arrivals, warehouse, f"await_{table.name}", release, every=every)
+
+
+def _arrived_name(parent: Table) -> str:
+    return f"{parent.name}_arrived"

@@ -10,8 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablegate.sources.warehouse import Transaction, Warehouse
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = "spark.sql.streaming.stateStore"
+OFF_HEAP_STATE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_stream(
@@ -38,27 +42,27 @@ def start_stream(
                 # Stateful operators save their state only when the batch is computed.
                 rows.write.format("noop").mode("append").save()
 
-    writer = (
+    return (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**{"processingTime": every} if every else {"availableNow": True})
+        .start()
     )
-    with _state_off_heap(stream.sparkSession):
-        return writer.start()
 
 
 @contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Let a query that starts in this block keep its state in RocksDB, unless the session has chosen.
+def state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Let a query that starts in this block keep its state in RocksDB, where it can outgrow the heap.
 
-    These jobs drop no row for lateness, so their state outgrows the heap that Spark uses by default.
+    Settings that the session has made itself stay as they are.
     """
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    settings = {f"{STATE_SETTINGS}.{name}": value for name, value in OFF_HEAP_STATE.items()}
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

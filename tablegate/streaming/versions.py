@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablegate.operators import upsert
-from tablegate.runtime import cached
+from tablegate.operators.joins import narrow_to
 from tablegate.sources.warehouse import Snapshot, Transaction, Warehouse
 from tablegate.spec import Table
-from tablegate.streaming.sink import start_stream
+from tablegate.streaming.sink import start_stream, state_off_heap
 
 
 def versions_name(table: Table) -> str:
@@ -26,12 +26,11 @@ def create_versions(transaction: Transaction, table: Table, stream: DataFrame) -
 
 def advance_versions(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """Record and return the usable rows that are newer than all that their keys have received."""
-    rank = upsert.version_rank(table)
-    with cached(upsert.newest_versions(upsert.usable_rows(rows, table, transaction), table)) as newest:
-        known = upsert.rows_with_keys(transaction.read(versions_name(table)), newest, table.key)
-        compared = newest.join(known.select(table.key, rank.alias("_known")), table.key, "left")
-        newer = compared.where(F.col("_known").isNull() | (rank > F.col("_known")))
-        return transaction.merge(versions_name(table), newer, table.key)
+    name, rank = versions_name(table), upsert.version_rank(table)
+    newest = upsert.newest_versions(upsert.usable_rows(rows, table, transaction), table)
+    known = narrow_to(transaction.read(name), rows, table.key).select(table.key, rank.alias("_known"))
+    newer = newest.join(known, table.key, "left").where(F.col("_known").isNull() | (rank > F.col("_known")))
+    return transaction.merge(name, newer, table.key).written
 
 
 def upsert_stream(
@@ -74,4 +73,5 @@ def first_occurrences(
     def append(rows: DataFrame, transaction: Transaction) -> None:
         transaction.append(name, rows.where("_is_new"))
 
-    return start_stream(seen, warehouse, name, append, "update", every)
+    with state_off_heap(stream.sparkSession):
+        return start_stream(seen, warehouse, name, append, "update", every)

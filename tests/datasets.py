@@ -129,7 +129,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     # Clean batches. Batch 6 repeats an email of batch 5, batch 7 an order id of the refused batch 6,
     # batch 8 is empty, batch 9 repeats a product of batch 7, and batch 10 has no valid row.
-    for batch, email, product, order in [(5, "v", 505, 5), (6, "v", 506, 6), (7, "w", 507, 6), (9, "x", 507, 9)]:
+    clean_batches = [(5, "v", 505, 5), (6, "v", 506, 6), (7, "w", 507, 6), (9, "x", 507, 9)]
+    for batch, email, product, order in clean_batches:
         tables["staged_users"].append((500 + batch, "New", f"{email}@new.test", batch, START))
         tables["staged_products"].append((product, "New", 2.675, batch, START))
         tables["staged_orders"].append((5000 + order, 500 + batch, product, batch, batch, None))
