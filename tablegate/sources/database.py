@@ -124,7 +124,7 @@ class Database:
         return cls(spark, url, properties) if url else cls.embedded(spark)
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> Database:
+    def embedded(cls, spark: SparkSession, **options) -> Database:
         """A new in-memory Derby database inside Spark's JVM, for trials. It opens no port.
 
         Executors in other processes cannot see it, so it needs a local session.
@@ -133,7 +133,7 @@ class Database:
             raise RuntimeError("An embedded database needs a local session; give a JDBC URL instead.")
         silence = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", silence)
-        return cls(spark, f"jdbc:derby:memory:tablegate_{uuid.uuid4().hex};create=true")
+        return cls(spark, f"jdbc:derby:memory:tablegate_{uuid.uuid4().hex};create=true", **options)
 
     def create_tables(self, tables: Sequence[Table]) -> None:
         """Create the missing tables with their keys and checks, and leave the others alone."""

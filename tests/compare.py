@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,13 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablegate.plans.dataset import SCHEMAS
+from tablegate.shop.tables import TABLES
 
 
 def duck(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder of the shop's tables."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+            path = Path(folder, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -36,6 +40,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def contents(target) -> dict[str, list[tuple]]:
+    """The rows of the shop's tables in a warehouse or database."""
+    return {table.name: rows_of(target.read(table.name)) for table in TABLES}
+
+
 def assert_same_rows(frame: DataFrame, expected: pa.Table) -> None:
     """The same columns, types and bag of rows. Doubles may differ in their last digits."""
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
@@ -58,3 +67,9 @@ def _hashable(row: tuple) -> tuple:
 
 def _coarse(row: tuple) -> list[str]:
     return [f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row]
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan by which a frame has run, after adaptive execution."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -11,10 +11,26 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablegate import Table
 from tablegate.plans.dataset import SCHEMAS
+from tablegate.runtime import summary_frame
+from tablegate.shop.tables import TABLES
+
+SMALL_SHOP = {
+    "users": [(1, "Ann", "ann@shop.test"), (2, "Bo", "bo@shop.test")],
+    "products": [(10, "Pen", 2.0), (20, "Ink", 7.25)],
+    "orders": [(100, 1, 10, 3), (200, 2, 20, 1)],
+}
+
+SMALL_DELIVERY = {
+    "users": ["1,Ann,ann@shop.test", "2, Zoë 😀,ANN@shop.test", "3,Cy,cy@shop", "4,,di@shop.test"],
+    "products": ["10,Pen,1.005", '20,"Ink, blue",15.5', "30,Air,0"],
+    "orders": ["1,1,10,3", "2,1,20,1", "3,3,10,1", "4,1,30,1", "5,1,10,0", "6,1,10,"],
+}
 
 # The hours after this moment include one that New York's clocks skip.
 START = datetime(2024, 3, 10)
@@ -51,6 +67,35 @@ DAMAGED_ORDERS = [
 ]
 
 
+def frame(spark: SparkSession, table: Table, rows: Sequence[tuple]) -> DataFrame:
+    """Rows of a table's fields, in the types in which they are staged."""
+    return staged(spark, 0, **{table.name: rows})[table.name].select(table.columns)
+
+
+def frames(spark: SparkSession, **rows: Sequence[tuple]) -> dict[str, DataFrame]:
+    """A frame for each of the shop's tables; those that are not given are empty."""
+    return {name: table.drop("batch_id", "changed_at") for name, table in staged(spark, 0, **rows).items()}
+
+
+def staged(spark: SparkSession, batch_id: int, **rows: Sequence[tuple]) -> dict[str, DataFrame]:
+    """Like :func:`frames`, as one batch of staged rows."""
+    return {
+        name: summary_frame(
+            spark, [(*row, batch_id, START) for row in rows.get(name, [])], SCHEMAS[f"staged_{name}"]
+        )
+        for name in (table.name for table in TABLES)
+    }
+
+
+def write_delivery(folder: Path) -> dict[str, str]:
+    """Write ``SMALL_DELIVERY`` as three CSV files, and return their paths."""
+    paths = {table.name: str(folder / f"{table.name}.csv") for table in TABLES}
+    for table in TABLES:
+        lines = [",".join(table.columns), *SMALL_DELIVERY[table.name]]
+        Path(paths[table.name]).write_text("\n".join(lines), encoding="utf-8")
+    return paths
+
+
 def write_folder(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write all of the shop's tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
