@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tablegate.functions.logic import any_of
-from tablegate.operators.skew import HotKeys, find_hot_keys, piece_count, salt
+from tablegate.operators.skew import HotKeys, find_hot_keys, salt
 from tablegate.runtime import is_small, task_count
 
 
@@ -87,10 +87,9 @@ def _shuffle_join(rows: DataFrame, parent: Parents, hot: HotKeys) -> DataFrame:
     # A hash join spares sorting the many side, but cannot spill, so each task's table must be small.
     can_hash = is_small(parents, task_count(rows.sparkSession))
     if hot:
-        pieces = piece_count(rows)
-        rows = rows.withColumn("_salt", F.when(hot.is_hot, salt(rows, pieces)).otherwise(0))
-        last_copy = F.when(hot.is_hot, pieces - 1).otherwise(0)
-        parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_copy)))
+        pieces = hot.piece_count
+        rows = rows.withColumn("_salt", salt(rows, pieces))
+        parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         keys = [*keys, "_salt"]
     return rows.join(parents.hint("shuffle_hash") if can_hash else parents, keys, parent.how).drop("_salt")
 

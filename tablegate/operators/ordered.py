@@ -8,6 +8,7 @@ carries totals and last values across the cuts. Other groups are one piece and n
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,10 +19,14 @@ from pyspark.sql import functions as F
 from tablegate.functions.numbers import or_zero
 from tablegate.operators import skew
 from tablegate.operators.joins import lookup
+from tablegate.runtime import task_count
 
 POSITION = "_position"
 PIECE = "_piece"
-SAMPLED_ROWS_PER_PIECE = 100
+
+# The cuts are chosen from a collected sample of positions, a third of a million at most.
+MAX_PIECES = 16_384
+SAMPLED_ROWS_PER_PIECE = 20
 
 
 @dataclass(frozen=True)
@@ -122,11 +127,11 @@ def ordered_groups(
     """
     if keys:
         (hot,) = skew.find_hot_keys(rows, keys)
-        is_cut, size = hot.is_hot, sum(hot.rows.values())
+        is_cut, size, pieces = hot.is_hot, hot.rows, sum(hot.pieces.values())
     else:
-        is_cut, size = F.lit(True), rows.count()
+        is_cut, size, pieces = F.lit(True), rows.count(), skew.PIECES_PER_TASK * task_count(rows.sparkSession)
     placed = rows.withColumn(POSITION, (order[0] if position is None else position).cast("double"))
-    cuts = _cut_points(placed.where(is_cut), size) if size else []
+    cuts = _cut_points(placed.where(is_cut), size, min(pieces, MAX_PIECES)) if size else Counter()
     if not cuts:
         return OrderedGroups(rows.withColumn(PIECE, F.lit(0)), keys, order, None)
 
@@ -134,21 +139,24 @@ def ordered_groups(
     splits = [-math.inf, *[math.nextafter(cut, math.inf) for cut in cuts], math.inf]
     ranged = Bucketizer(splits=splits, inputCol=POSITION, outputCol="_range").transform(placed)
     piece = F.col("_range").cast("int")
-    if passive is not None:
-        spread = skew.piece_count(rows)
-        on_cut = passive & F.col(POSITION).isin(cuts)
-        piece = piece * (spread + 1) + F.when(on_cut, 1 + skew.salt(rows, spread)).otherwise(0)
-    pieces = ranged.withColumn(PIECE, F.when(is_cut, piece).otherwise(0)).drop(POSITION, "_range")
-    return OrderedGroups(pieces, keys, order, is_cut)
-
-
-def _cut_points(placed: DataFrame, size: int) -> list[float]:
-    """Positions that cut about ``size`` rows into even ranges, from a sample of bounded size."""
-    pieces = skew.piece_count(placed)
-    fraction = min(1.0, SAMPLED_ROWS_PER_PIECE * pieces / size)
-    shares = [number / pieces for number in range(1, pieces)]
-    sample = placed.select(POSITION).sample(fraction, seed=1)
-    return sorted(set(sample.approxQuantile(POSITION, shares, 0.1 / pieces)))
+    crowded = {cut: times for cut, times in cuts.items() if times > 1}
+    if passive is not None and crowded:
+        spread, in_crowd = max(crowded.values()), passive & F.col(POSITION).isin(list(crowded))
+        piece = piece * (spread + 1) + F.when(in_crowd, 1 + skew.salt(rows, spread)).otherwise(0)
+    cut_up = ranged.withColumn(PIECE, F.when(is_cut, piece).otherwise(0)).drop(POSITION, "_range")
+    return OrderedGroups(cut_up, keys, order, is_cut)
+
+
+def _cut_points(placed: DataFrame, size: int, pieces: int) -> Counter[float]:
+    """Rising positions that cut about ``size`` rows into even pieces, from a sample of bounded size.
+
+    A position that several pieces' worth of rows share is counted as many times.
+    """
+    wanted = SAMPLED_ROWS_PER_PIECE * pieces
+    sample = placed.select(POSITION).sample(min(1.0, wanted / size), seed=2)
+    positions = sorted(position for (position,) in sample.collect())
+    step = max(len(positions) // pieces, 1)
+    return Counter(positions[step::step])
 
 
 def values_at_ranks(

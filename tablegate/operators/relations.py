@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.logic import any_of
@@ -36,26 +36,35 @@ def nest_children(
     Adds ``page_no`` (from 1), ``child_count`` (over all pages) and ``children``. A parent without
     children has one empty page.
     """
-    numbered = ordered_groups(children, [link.column], [F.col(table.key)]).with_row_number("_place")
     page_no = F.expr(f"CAST((_place - 1) DIV {page_size:d} + 1 AS INT)").alias("page_no")
-    page = F.sort_array(F.collect_list(F.struct(table.key, *table.value_columns)))
-    pages = numbered.rows.groupBy(link.column, page_no).agg(page.alias("children"))
-
-    # Listing each parent's pages beforehand makes the join one to one, so it has no hot key.
-    counts = children.groupBy(link.column).agg(F.count("*").alias("child_count"))
-    last_page = F.greatest(F.ceil(F.col("child_count") / page_size), F.lit(1)).cast("int")
-    slots = (
-        parents.withColumn(link.column, F.col(link.parent.key))
-        .join(counts, link.column, "left")
-        .withColumn("child_count", or_zero("child_count"))
-        .withColumn("page_no", F.explode(F.sequence(F.lit(1), last_page)))
+    page = F.sort_array(F.collect_list(F.struct(table.key, *table.value_columns))).alias("children")
+    keyed = parents.withColumn(link.column, F.col(link.parent.key))
+    families = ordered_groups(children, [link.column], [F.col(table.key)])
+    is_hot = F.lit(False) if families.is_cut is None else families.is_cut
+
+    # An ordinary family is counted, paged and joined in the one task to which it is shuffled.
+    family = Window.partitionBy(link.column).orderBy(table.key)
+    whole = family.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pages = (
+        children.where(~is_hot)
+        .withColumns({"_place": F.row_number().over(family), "child_count": F.count("*").over(whole)})
+        .groupBy(link.column, "child_count", page_no)
+        .agg(page)
     )
-    no_children = F.array().cast(pages.schema["children"].dataType)
-    return slots.join(pages, [link.column, "page_no"], "left").select(
+    nested = keyed.where(~is_hot).join(pages.hint("merge"), link.column, "left")
+
+    if families.is_cut is not None:
+        counts = children.where(is_hot).groupBy(link.column).agg(F.count("*").alias("child_count"))
+        # There are at most MAX_HOT_KEYS of these parents.
+        hot_parents = F.broadcast(keyed.where(is_hot).join(counts, link.column))
+        pages = families.where(is_hot).with_row_number("_place").rows.groupBy(link.column, page_no).agg(page)
+        nested = nested.unionByName(pages.join(hot_parents, link.column))
+
+    return nested.select(
         *parents.columns,
-        "page_no",
-        "child_count",
-        F.coalesce("children", no_children).alias("children"),
+        F.coalesce("page_no", F.lit(1)).alias("page_no"),
+        or_zero("child_count").alias("child_count"),
+        F.coalesce("children", F.array()).alias("children"),
     )
 
 

@@ -6,8 +6,8 @@ A sample decides only *where* rows are processed; no result depends on it.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,52 +20,60 @@ MIN_ROWS_SETTING = "spark.tablegate.hotKeys.minRows"
 
 # Any key beyond the most frequent thousand has less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-MAX_PIECES = 1024
+
+# Pieces are hashed to tasks, so each must be a small part of a task's share for the tasks to even out.
+PIECES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns: the hash of each, and its estimated number of rows."""
+    """The hot values of some key columns, which together have about ``rows`` rows.
+
+    ``pieces`` gives, by the hash of each value, into how many pieces its rows should be cut.
+    """
 
     columns: Sequence[str]
-    rows: dict[int, int] = field(default_factory=dict)
+    pieces: Mapping[int, int]
+    rows: int
 
     def __bool__(self) -> bool:
-        return bool(self.rows)
+        return bool(self.pieces)
 
     @property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(list(self.rows))
+        return F.xxhash64(*self.columns).isin(list(self.pieces))
+
+    @property
+    def piece_count(self) -> Column:
+        """The number of pieces for a row's key, which is 1 unless it is hot."""
+        by_hash = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
+        return F.when(self.is_hot, by_hash[F.xxhash64(*self.columns)]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     """In one pass, find for each list of columns the values with over half a task's share of rows."""
-    if not keys:
-        return []
     spark = rows.sparkSession
     fraction = float(spark.conf.get(SAMPLE_FRACTION_SETTING, "0.01"))
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, "2000"))
-    shares = 2 * task_count(spark)
+    tasks = task_count(spark)
 
     hashes = F.array(*[F.xxhash64(*columns) for columns in keys])
     sample = rows.sample(fraction, seed=1).select(F.posexplode(hashes).alias("key", "hash"))
     # The grand total has a null key and the highest count, so it comes first.
     counts = sample.groupingSets([["key", "hash"], []], "key", "hash").count()
-    leaders = counts.orderBy(F.desc("count"), "key").take(len(keys) * min(shares, MAX_HOT_KEYS) + 1)
-
-    found = [HotKeys(columns) for columns in keys]
-    for key, hashed, count in leaders[1:]:
-        if count >= max(min_rows * fraction, leaders[0]["count"] / len(keys) / shares):
-            found[key].rows[hashed] = math.ceil(count / fraction)
-    return found
+    leaders = counts.orderBy(F.desc("count"), "key").take(len(keys) * min(2 * tasks, MAX_HOT_KEYS) + 1)
+    task_share = leaders[0]["count"] / len(keys) / tasks if leaders else 0
+    threshold = max(min_rows * fraction, task_share / 2)
 
+    def hot_keys(index: int) -> HotKeys:
+        found = {hashed: count for key, hashed, count in leaders if key == index and count >= threshold}
+        pieces = {hashed: math.ceil(PIECES_PER_TASK * count / task_share) for hashed, count in found.items()}
+        return HotKeys(keys[index], pieces, round(sum(found.values()) / fraction))
 
-def piece_count(rows: DataFrame) -> int:
-    """Into how many pieces a hot group is cut: enough that every task gets some."""
-    return min(4 * task_count(rows.sparkSession), MAX_PIECES)
+    return [hot_keys(index) for index in range(len(keys))]
 
 
-def salt(rows: DataFrame, pieces: int) -> Column:
+def salt(rows: DataFrame, pieces: Column | int) -> Column:
     """A number below ``pieces`` that a retried task gives each row again, whatever the row order.
 
     The task's number is mixed in, so that even identical rows spread.

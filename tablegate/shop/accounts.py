@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.logic import computed_once
 from tablegate.functions.text import ascii_lower, mailbox_key, name_key
-from tablegate.operators.components import TASK_EDGES, connected_components
+from tablegate.operators.components import connected_components
 from tablegate.operators.joins import lookup
 from tablegate.operators.validation import drop_incomplete
 from tablegate.runtime import side_by_side
@@ -18,22 +18,26 @@ from tablegate.sources.scratch import Scratch, keep
 MIN_LENGTH_FOR_SLIPS = 6
 
 
-def email_clusters(users: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def email_clusters(users: DataFrame) -> DataFrame:
     """Per id, the lowest id and the size of its cluster: the ids linked by chains of shared emails.
 
-    Emails are compared without ASCII case. Each id is tied only to the lowest id of each of its
-    emails, so an email on a million accounts makes a million edges.
+    Emails are compared without ASCII case. Each shared email stands as one node, named by its lowest
+    id, and only ids with several shared emails make edges. So an email on a million accounts adds
+    nothing to the graph.
     """
     claims = users.select("id", ascii_lower(F.col("email")).alias("email"))
+    spans = claims.groupBy("email").agg(F.min("id").alias("node"), F.max("id").alias("highest"))
+    shared = spans.where("node != highest").select("email", "node")
     with Scratch(users.sparkSession, "clusters") as scratch:
-        spans = claims.groupBy("email").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-        shared = spans.where("low != high").select("email", "low")
-        edges = lookup(claims, shared, "email", "inner").selectExpr("id AS a", "low AS b")
-        members = connected_components(edges, scratch, task_edges)
+        links = scratch.save(lookup(claims, shared, "email", "inner").select("id", "node").distinct())
+        homes = links.groupBy("id").agg(F.min("node").alias("home"))
+        edges = lookup(links, homes, "id").selectExpr("node AS a", "home AS b")
+        components = connected_components(edges, scratch).toDF("home", "component")
+        members = lookup(homes, components, "home").withColumn("component", F.coalesce("component", "home"))
         sizes = members.groupBy("component").agg(
-            F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
+            F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
         )
-        linked = keep(lookup(members, sizes, "component").withColumnRenamed("node", "id"), "clusters")
+        linked = keep(lookup(members, sizes, "component").drop("home", "component"), "clusters")
     return (
         users.select("id")
         .distinct()

@@ -14,6 +14,11 @@ from tablegate.sources.scratch import Scratch, keep
 
 MEASURES = ("order_count", "avg_spent")
 
+# k-means iterates over the cells of a fine grid, whose number hardly grows with that of the buyers.
+# With very few cells it takes the points themselves, so that close ones can still be told apart.
+CELL = 0.02
+MIN_CELLS = 100
+
 # k-means can settle in a poor optimum, so it is started several times. A random start always has
 # as many different centres as were asked for, which k-means|| does not promise on few points.
 STARTS = ("k-means||", "k-means||", "random")
@@ -27,7 +32,9 @@ def segment_buyers(spend: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     spend = keep(spend, "spend")
     point = _standardised(spend)
     with Scratch(spend.sparkSession, "segments") as scratch:
-        points = scratch.save(spend.groupBy(F.array(*point).alias("point")).count())
+        points = scratch.save(_count_points(spend, [F.rint(axis / CELL) * CELL for axis in point]))
+        if points.count() < MIN_CELLS:
+            points = scratch.save(_count_points(spend, point))
         centres = sorted(_fit_centres(points, segments, seed))
     distances = [
         F.struct(sum((axis - at) ** 2 for axis, at in zip(point, centre)), F.lit(number).alias("n"))
@@ -45,6 +52,10 @@ def _standardised(spend: DataFrame) -> list[Column]:
     ]
 
 
+def _count_points(spend: DataFrame, axes: list[Column]) -> DataFrame:
+    return spend.groupBy(F.array(*axes).alias("point")).count()
+
+
 def _fit_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
     few = points.take(count + 1)
     if len(few) <= count:
