@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tablegate.functions.logic import any_of
-from tablegate.operators.skew import HotKeys, find_hot_keys, salt
+from tablegate.operators.skew import HotKeys, draw_sample, find_hot_keys, salt
 from tablegate.runtime import is_small, task_count
 
 
@@ -48,18 +48,25 @@ def lookup(
     return lookup_all(rows, [Parents(parents, on, how)], keys_from)
 
 
-def lookup_all(rows: DataFrame, parents: Iterable[Parents], keys_from: DataFrame | None = None) -> DataFrame:
+def lookup_all(
+    rows: DataFrame,
+    parents: Iterable[Parents],
+    keys_from: DataFrame | None = None,
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """Join rows to several parents in turn.
 
     If any of them is too large to broadcast, the key columns of the rows are read an extra time. Where
-    ``rows`` is costly, pass the frame from which it was filtered or aggregated as ``keys_from``.
+    that is costly, pass the frame from which the rows were filtered or aggregated as ``keys_from``, or
+    a ``sample`` that was drawn before the costly step.
     """
     parents = [_with_key_types_of(rows, parent) for parent in parents]
     source = rows if keys_from is None else keys_from
     large = [parent for parent in parents if not is_small(parent.rows)]
     hot: dict[Parents, HotKeys] = {}
     if large and not is_small(source):
-        hot = dict(zip(large, find_hot_keys(source, *[parent.keys for parent in large]), strict=True))
+        sample = draw_sample(source) if sample is None else sample
+        hot = dict(zip(large, find_hot_keys(sample, *[parent.keys for parent in large]), strict=True))
 
     for parent in parents:
         if parent in hot:

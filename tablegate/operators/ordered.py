@@ -126,7 +126,7 @@ def ordered_groups(
     are ``passive``: they only receive values and sort last among their ties, so they can be spread.
     """
     if keys:
-        (hot,) = skew.find_hot_keys(rows, keys)
+        (hot,) = skew.find_hot_keys(skew.draw_sample(rows), keys)
         is_cut, size, pieces = hot.is_hot, hot.rows, sum(hot.pieces.values())
     else:
         is_cut, size, pieces = F.lit(True), rows.count(), skew.PIECES_PER_TASK * task_count(rows.sparkSession)

@@ -9,6 +9,7 @@ from tablegate.functions.logic import all_of, computed_once
 from tablegate.functions.numbers import parse_float
 from tablegate.operators.joins import lookup
 from tablegate.sources.archives import REORDERED, header_names, header_style, is_data_line, text_fields
+from tablegate.sources.scratch import keep
 from tablegate.spec import Field, Table
 
 # A whole number with padding or up to two zero decimals. With three, "1.000" might mean a thousand.
@@ -29,7 +30,7 @@ def repair_lines(archive: DataFrame, table: Table) -> DataFrame:
     names = header_names(F.col("line"))
     places = F.array(*[F.array_position(names, name).cast("int") for name in table.columns])
     is_reordered = (F.col("line_no") == 1) & (header_style(F.col("line"), table) == REORDERED)
-    layouts = archive.where(is_reordered).select("file_name", places.alias("places"))
+    layouts = keep(archive.where(is_reordered).select("file_name", places.alias("places")), "layouts")
     lines = lookup(archive.where(is_data_line()), layouts, "file_name", keys_from=archive)
 
     def as_meant(index: int, field: Field) -> Column:

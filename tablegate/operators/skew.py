@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -50,17 +50,23 @@ class HotKeys:
         return F.when(self.is_hot, by_hash[F.xxhash64(*self.columns)]).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
-    """In one pass, find for each list of columns the values with over half a task's share of rows."""
-    spark = rows.sparkSession
-    fraction = float(spark.conf.get(SAMPLE_FRACTION_SETTING, "0.01"))
+def draw_sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(_sample_fraction(rows.sparkSession), seed=1)
+
+
+def _sample_fraction(spark: SparkSession) -> float:
+    return float(spark.conf.get(SAMPLE_FRACTION_SETTING, "0.01"))
+
+
+def find_hot_keys(sample: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+    """For each list of columns, the values with over half a task's share of a :func:`draw_sample`."""
+    spark = sample.sparkSession
+    fraction, tasks = _sample_fraction(spark), task_count(spark)
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, "2000"))
-    tasks = task_count(spark)
 
-    hashes = F.array(*[F.xxhash64(*columns) for columns in keys])
-    sample = rows.sample(fraction, seed=1).select(F.posexplode(hashes).alias("key", "hash"))
+    hashes = F.posexplode(F.array(*[F.xxhash64(*columns) for columns in keys])).alias("key", "hash")
     # The grand total has a null key and the highest count, so it comes first.
-    counts = sample.groupingSets([["key", "hash"], []], "key", "hash").count()
+    counts = sample.select(hashes).groupingSets([["key", "hash"], []], "key", "hash").count()
     leaders = counts.orderBy(F.desc("count"), "key").take(len(keys) * min(2 * tasks, MAX_HOT_KEYS) + 1)
     task_share = leaders[0]["count"] / len(keys) / tasks if leaders else 0
     threshold = max(min_rows * fraction, task_share / 2)

@@ -115,11 +115,13 @@ def validate(
     table: Table,
     parents: Mapping[str, Validated | DataFrame] | None = None,
     scope: Sequence[str] = (),
+    sample: DataFrame | None = None,
 ) -> Validated:
     """Give each row its verdict. Repeated rows stay, and repeated parents multiply nothing.
 
     ``parents`` holds each parent table by name: validated rows, or a frame whose rows all count as
     valid. A parent counts only for rows that equal it in the ``scope`` columns, such as a batch id.
+    ``sample`` is a cheap way to the hot keys of rows that are costly to read; see :func:`lookup_all`.
     """
 
     def verdict_per_key(link: ForeignKey) -> Parents:
@@ -130,7 +132,7 @@ def validate(
         verdicts = parent.groupBy(*scope, key).agg(F.max(is_valid).alias(f"{link.label}_ok"))
         return Parents(verdicts, [*scope, link.column])
 
-    tagged = lookup_all(rows, map(verdict_per_key, table.foreign_keys))
+    tagged = lookup_all(rows, map(verdict_per_key, table.foreign_keys), sample=sample)
     return Validated(table, tagged.withColumns(_verdict(table)), rows.columns)
 
 
@@ -150,10 +152,14 @@ def _verdict(table: Table) -> dict[str, Column]:
 
 
 def validate_load(
-    frames: Mapping[str, DataFrame], tables: Sequence[Table], scope: Sequence[str] = ()
+    frames: Mapping[str, DataFrame],
+    tables: Sequence[Table],
+    scope: Sequence[str] = (),
+    samples: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, Validated]:
     """Validate related tables together, so that rejecting a parent rejects its children."""
     validated: dict[str, Validated] = {}
     for table in parents_first(tables):
-        validated[table.name] = validate(frames[table.name], table, validated, scope)
+        sample = (samples or {}).get(table.name)
+        validated[table.name] = validate(frames[table.name], table, validated, scope, sample)
     return validated

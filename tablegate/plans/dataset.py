@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegate.operators.skew import draw_sample
 from tablegate.operators.validation import Validated, validate_load
 from tablegate.runtime import side_by_side, union_all
-from tablegate.shop.tables import TABLES
+from tablegate.shop.tables import ORDERS, TABLES
 from tablegate.sources.archives import parse_archive, restore_files
 from tablegate.sources.scratch import scratch_folder
 from tablegate.sources.warehouse import Warehouse
@@ -69,7 +70,8 @@ class ShopData:
     def validated_delivery(self) -> dict[str, Validated]:
         """The delivery's data lines, judged as one load, each with its file and line number."""
         lines = {table.name: parse_archive(self.archive(table), table) for table in TABLES}
-        return validate_load(lines, TABLES)
+        sample = parse_archive(draw_sample(self.archive(ORDERS)), ORDERS)
+        return validate_load(lines, TABLES, samples={ORDERS.name: sample})
 
     def validated_batches(self) -> dict[str, Validated]:
         """The staged rows, with each batch judged as a load of its own."""

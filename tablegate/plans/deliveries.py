@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tablegate.operators.profiling import audit_files, sample_per_group
 from tablegate.operators.repair import repair_lines
 from tablegate.operators.validation import INCOMPLETE, INVALID, VALID, drop_incomplete, validate_load
 from tablegate.plans.dataset import ShopData, per_entity
+from tablegate.runtime import side_by_side
 from tablegate.shop.quality import missing_parent_impact
 from tablegate.shop.tables import ORDERS, PRODUCTS, TABLES, USERS
 from tablegate.sources.archives import parse_archive
@@ -105,10 +107,17 @@ def repair_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ``reason`` is why a corrected line would still be rejected, or null.
     """
     data = ShopData(spark, data_dir)
-    lines = {table.name: parse_archive(repair_lines(data.archive(table), table), table) for table in TABLES}
-    validated = validate_load(lines, TABLES)
+    is_repaired = F.col("line") != F.col("original_line")
+
+    def reread(table: Table) -> tuple[str, DataFrame]:
+        lines = repair_lines(data.archive(table), table)
+        # Users and products that need no repair still count as parents.
+        needed = lines.where(is_repaired) if table is ORDERS else lines
+        return table.name, keep(parse_archive(needed, table), "repaired-lines")
+
+    validated = validate_load(dict(side_by_side(spark, [partial(reread, table) for table in TABLES])), TABLES)
     columns = ["file_name", "line_no", "original_line", F.col("line").alias("repaired_line"), "reason"]
-    return per_entity(lambda table: validated[table.name].rows.where("line != original_line").select(columns))
+    return per_entity(lambda table: validated[table.name].rows.where(is_repaired).select(columns))
 
 
 def audit_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:

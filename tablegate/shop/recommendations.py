@@ -1,9 +1,8 @@
-"""Product recommendations from taste groups.
+"""Product recommendations from the users who have the same favourite product.
 
-Users and products are sorted into groups by label propagation that raises bipartite modularity
-(Barber, "Modularity and community detection in bipartite networks", 2007). A user is then offered the
-products with most buyers in their group that they do not have yet. Every step is a join or an
-aggregate over the purchases: no user is scored against all products, and no products are paired.
+Each such group has a *chart* of products by their buyers in the group, and a user is offered the
+highest entries that they do not have yet. Every step is a join or an aggregate over the purchases: no
+user is scored against all products, and no products are paired.
 """
 
 from __future__ import annotations
@@ -11,11 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.operators.joins import Parents, lookup, lookup_all
+from tablegate.functions.numbers import or_zero
+from tablegate.operators.joins import lookup
 from tablegate.operators.ordered import ordered_groups
-from tablegate.runtime import side_by_side, task_count
+from tablegate.runtime import task_count
 from tablegate.sources.scratch import keep
 
+# A product with more than this share of the best seller's buyers says little about anyone's taste.
+COMMON_SHARE = 0.25
+
+# What only one user of a group has bought is no evidence of the group's taste.
+MIN_BUYERS_IN_GROUP = 2
+
 # A user's walk down a chart is shared out between tasks in stretches of this many ranks.
 STRETCH = 10_000
 
@@ -30,39 +36,27 @@ def last_orders(orders: DataFrame, min_orders: int = 5) -> DataFrame:
 
 
 def count_purchases(orders: DataFrame, leave_out: DataFrame | None = None) -> DataFrame:
-    """Per user and product, the ``weight``: the number of orders, less those in ``leave_out``."""
+    """Per user and product, the number of ``orders``, less those in ``leave_out``."""
     signed = orders.select("user_id", "product_id", F.lit(1).alias("sign"))
     if leave_out is not None:
         signed = signed.union(leave_out.select("user_id", "product_id", F.lit(-1)))
-    weighed = signed.groupBy("user_id", "product_id").agg(F.sum("sign").alias("weight"))
-    return keep(weighed.where(F.col("weight") > 0), "purchases")
+    counted = signed.groupBy("user_id", "product_id").agg(F.sum("sign").alias("orders"))
+    return keep(counted.where(F.col("orders") > 0), "purchases")
 
 
-def recommend(purchases: DataFrame, users: DataFrame, count: int = 10, passes: int = 1) -> DataFrame:
+def recommend(purchases: DataFrame, users: DataFrame, count: int = 10) -> DataFrame:
     """For each buyer in ``users``, the best ``count`` products of ``purchases`` that they have not bought.
 
     Returns ``user_id``, ``place`` (from 1) and ``product_id``. When a group's chart runs out, the
     chart of all users fills the list.
     """
-    members = _taste_groups(purchases, passes)
-    charts = _charts(purchases, members)
+    sales = keep(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), "sales")
+    members = keep(_group_by_favourite(purchases, sales), "groups")
+    charts = keep(_charts(purchases, members, sales), "charts")
 
     asked = members.join(users.select("user_id"), "user_id", "left_semi")
-    lengths = charts.where(F.col("chart") == OWN_GROUP).groupBy("group").agg(F.count("*").alias("n"))
-    # However a user's own products lie in a chart, this many ranks hold enough other ones.
-    depth = F.col("partners") + count
-    last_chart = F.when(F.col("n") < depth, EVERYONE).otherwise(OWN_GROUP)
-    walks = (
-        lookup(asked, lengths, "group", keys_from=members)
-        .withColumn("chart", F.explode(F.sequence(F.lit(OWN_GROUP), last_chart)))
-        .withColumn("group", F.when(F.col("chart") == OWN_GROUP, F.col("group")).otherwise(0))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(STRETCH))))
-        .repartition(task_count(purchases.sparkSession), "user_id", "start")
-        .withColumn("rank", F.explode(F.sequence("start", F.least(F.col("start") + STRETCH - 1, depth))))
-        .select("user_id", "chart", "group", "rank")
-    )
     offers = (
-        lookup(walks, charts, ["chart", "group", "rank"], "inner")
+        lookup(_ranks_to_visit(asked, charts, count), charts, ["chart", "group", "rank"], "inner")
         .groupBy("user_id", "product_id")
         .agg(F.min("chart").alias("chart"), F.min_by("rank", "chart").alias("rank"))
         .join(purchases, ["user_id", "product_id"], "left_anti")
@@ -71,56 +65,44 @@ def recommend(purchases: DataFrame, users: DataFrame, count: int = 10, passes: i
     return offers.select("user_id", place.alias("place"), "product_id").where(F.col("place") <= count)
 
 
-def _taste_groups(purchases: DataFrame, passes: int) -> DataFrame:
-    """Each user's ``group``, ``weight`` (orders) and ``partners`` (different products).
-
-    Users start in the group of the product they ordered most. Then products and users take turns.
-    """
-    favourite = F.max(F.struct("weight", F.xxhash64("product_id"), "product_id"))["product_id"]
-    starts = purchases.groupBy("user_id").agg(
-        favourite.alias("group"), F.sum("weight").alias("weight"), F.count("*").alias("partners")
-    )
-    degrees = purchases.groupBy("product_id").agg(F.sum("weight").alias("weight"))
-    users, products, (total,) = side_by_side(
-        purchases.sparkSession,
-        [
-            lambda: keep(starts, "groups"),
-            lambda: keep(degrees, "groups"),
-            purchases.agg(F.sum("weight")).first,
-        ],
-    )
-    for _ in range(passes):
-        products = _regroup(products, "product_id", users, "user_id", purchases, total or 1)
-        users = _regroup(users, "user_id", products, "product_id", purchases, total or 1)
-    return users
-
-
-def _regroup(
-    movers: DataFrame, key: str, partners: DataFrame, partner_key: str, purchases: DataFrame, total: int
-) -> DataFrame:
-    """Move each to the group of partners with which it has most orders beyond those of chance."""
-    votes = (
-        lookup(purchases, partners.select(partner_key, "group"), partner_key)
-        .groupBy(key, "group")
-        .agg(F.sum("weight").alias("votes"))
-    )
-    shares = partners.groupBy("group").agg((F.sum("weight") / total).alias("share"))
-    weighed = lookup_all(votes, [Parents(shares, "group"), Parents(movers.drop("group"), key)])
-    gain = F.col("votes") - F.col("weight") * F.col("share")
-    best = F.max(F.struct(gain, "group"))["group"].alias("group")
-    return keep(weighed.groupBy(*movers.drop("group").columns).agg(best), "groups")
+def _group_by_favourite(purchases: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each user's ``group``, the uncommon product they ordered most, and number of products ``owned``."""
+    (most_buyers,) = sales.agg(or_zero(F.max("buyers"))).first()
+    is_telling = F.col("buyers") <= COMMON_SHARE * most_buyers
+    favourite = F.max(F.struct(is_telling, "orders", "buyers", "product_id"))["product_id"]
+    bought = lookup(purchases, sales, "product_id")
+    return bought.groupBy("user_id").agg(favourite.alias("group"), F.count("*").alias("owned"))
 
 
-def _charts(purchases: DataFrame, members: DataFrame) -> DataFrame:
-    """Products by falling number of buyers: a chart for each group, and one over everyone."""
+def _charts(purchases: DataFrame, members: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each product's ``rank`` by falling number of buyers, in each group and among everyone."""
     in_group = (
         lookup(purchases, members.select("user_id", "group"), "user_id")
         .groupBy(F.lit(OWN_GROUP).alias("chart"), "group", "product_id")
-        .count()
+        .agg(F.count("*").alias("buyers"))
+        .where(F.col("buyers") >= MIN_BUYERS_IN_GROUP)
     )
-    overall = purchases.groupBy(F.lit(EVERYONE), F.lit(0).alias("group"), "product_id").count()
+    entries = in_group.union(sales.select(F.lit(EVERYONE), F.lit(0), "product_id", "buyers"))
     # The fraction breaks ties, so that a long tail of equal counts can be cut into pieces.
-    fraction = F.pmod(F.xxhash64("product_id"), F.lit(1 << 20)) / (1 << 20)
-    scored = keep(in_group.union(overall).withColumn("position", fraction - F.col("count")), "charts")
-    ranked = ordered_groups(scored, ["chart", "group"], [F.col("position"), F.col("product_id")])
-    return keep(ranked.with_row_number("rank").rows.drop("count", "position"), "charts")
+    position = F.pmod(F.xxhash64("product_id"), F.lit(1 << 20)) / (1 << 20) - F.col("buyers")
+    ranked = ordered_groups(keep(entries, "entries"), ["chart", "group"], [position, F.col("product_id")])
+    return ranked.with_row_number("rank").rows.drop("buyers")
+
+
+def _ranks_to_visit(members: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """The chart entries among which each user is sure to find their ``count`` best new products."""
+    lengths = charts.where(F.col("chart") == OWN_GROUP).groupBy("group").agg(F.max("rank").alias("length"))
+    # However a user's own products lie in a chart, this many ranks hold enough other ones.
+    enough, is_own = F.col("owned") + count, F.col("chart") == OWN_GROUP
+    last_chart = F.when(F.col("length") >= enough, OWN_GROUP).otherwise(EVERYONE)
+    stretch = F.sequence("start", F.least(F.col("start") + STRETCH - 1, "depth"))
+    return (
+        lookup(members, lengths, "group")
+        .withColumn("chart", F.explode(F.sequence(F.lit(OWN_GROUP), last_chart)))
+        .withColumn("group", F.when(is_own, F.col("group")).otherwise(0))
+        .withColumn("depth", F.when(is_own, F.least(enough, or_zero("length"))).otherwise(enough))
+        .where(F.col("depth") > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(STRETCH))))
+        .repartition(task_count(members.sparkSession), "user_id", "start")
+        .select("user_id", "chart", "group", F.explode(stretch).alias("rank"))
+    )

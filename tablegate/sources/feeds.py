@@ -7,22 +7,21 @@ Text is never trimmed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablegate.functions.numbers import parse_float
+from tablegate.operators.skew import draw_sample
 from tablegate.spec import Table
 
 READ_OPTIONS = {"header": "true", "mode": "PERMISSIVE"}
 
 
-def read_feed(spark: SparkSession, table: Table, path: str | Sequence[str], **options) -> DataFrame:
+def read_feed(spark: SparkSession, table: Table, path: str | list[str], **options) -> DataFrame:
     """One row per data line of the CSV files at ``path``. ``options`` go to Spark's CSV reader."""
     reader = spark.read.schema(csv_schema(table)).options(**READ_OPTIONS | options)
-    return with_floats(reader.csv(path if isinstance(path, str) else list(path)), table)
+    return with_floats(reader.csv(path), table)
 
 
 def stream_feed(spark: SparkSession, table: Table, folder: str, **options) -> DataFrame:
@@ -31,6 +30,12 @@ def stream_feed(spark: SparkSession, table: Table, folder: str, **options) -> Da
     return with_floats(reader.csv(folder), table)
 
 
+def sample_feed(spark: SparkSession, table: Table, path: str | list[str], **options) -> DataFrame:
+    """Rows in which to look for a feed's hot keys. Only the sampled lines are parsed."""
+    fields = F.from_csv("value", csv_schema(table).simpleString(), options | {"mode": "PERMISSIVE"})
+    return draw_sample(spark.read.text(path)).select(F.inline(F.array(fields)))
+
+
 def csv_schema(table: Table) -> StructType:
     """The incoming types, but text for floats, which :func:`with_floats` reads more strictly."""
     return StructType(
