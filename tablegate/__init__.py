@@ -1,7 +1,8 @@
 """Validated, all-or-nothing loads of related tables on Spark."""
 
-from tablegate.operators.loading import LoadRefused, LoadReport, insert, load, load_feeds
+from tablegate.operators.loading import insert, load, load_feeds
 from tablegate.operators.validation import Validated, validate, validate_load
+from tablegate.report import LoadRefused, LoadReport
 from tablegate.sources.database import Database
 from tablegate.sources.feeds import read_feed
 from tablegate.sources.warehouse import Warehouse

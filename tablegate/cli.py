@@ -8,9 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegate.operators.loading import LoadRefused
 from tablegate.plans.catalog import all_jobs, purpose
+from tablegate.plans.dataset import ShopData
+from tablegate.report import LoadRefused
 from tablegate.shop.delivery import load_delivery
+from tablegate.shop.tables import TABLES
 from tablegate.sources.database import Database
 from tablegate.sources.warehouse import Warehouse
 
@@ -36,8 +38,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", help="validate a CSV delivery and append it to a target")
     load.set_defaults(command=_load)
-    for feed in ("users", "products", "orders"):
-        load.add_argument(f"--{feed}", required=True, metavar="PATH", help=f"file, folder or glob of {feed}")
+    _add_feeds(load)
     target = load.add_mutually_exclusive_group(required=True)
     target.add_argument("--warehouse", metavar="FOLDER", help="load into Parquet tables under this folder")
     target.add_argument("--jdbc-url", metavar="URL", help="load into this database")
@@ -50,17 +51,27 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query")
     sql.add_argument("--warehouse", required=True, metavar="FOLDER")
 
+    archive = commands.add_parser("archive", help="keep a CSV delivery as tables, for the ready-made jobs")
+    archive.set_defaults(command=_archive)
+    _add_feeds(archive)
+
     run = commands.add_parser("run", help="run a ready-made job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, metavar="FOLDER", help="the folder of the shop's tables")
 
+    for command in (archive, run):
+        command.add_argument("--data", required=True, metavar="FOLDER", help="where the shop's tables lie")
     for command in (sql, run):
         command.add_argument("--output", metavar="FOLDER", help="write the result as Parquet to a new folder")
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
     return parser
 
 
+def _add_feeds(command: argparse.ArgumentParser) -> None:
+    for table in TABLES:
+        command.add_argument(f"--{table.name}", required=True, metavar="PATH", help="a file, folder or glob")
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("tablegate").getOrCreate()
 
@@ -87,6 +98,12 @@ def _sql(arguments: argparse.Namespace) -> None:
     _deliver(spark.sql(arguments.query), arguments.output)
 
 
+def _archive(arguments: argparse.Namespace) -> None:
+    data = ShopData(_session(), arguments.data)
+    for table in TABLES:
+        data.add_archive(table, getattr(arguments, table.name))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     _deliver(all_jobs()[arguments.job](_session(), arguments.data), arguments.output)
 

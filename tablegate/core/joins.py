@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tablegate.core.session import is_small, task_count
+from tablegate.core.skew import SALT, HotKeys, draw_sample, find_hot_keys, with_every_salt, with_salt
 from tablegate.functions.logic import any_of
-from tablegate.operators.skew import HotKeys, draw_sample, find_hot_keys, salt
-from tablegate.runtime import is_small, task_count
 
 
 @dataclass(frozen=True, eq=False)
@@ -94,11 +94,9 @@ def _shuffle_join(rows: DataFrame, parent: Parents, hot: HotKeys) -> DataFrame:
     # A hash join spares sorting the many side, but cannot spill, so each task's table must be small.
     can_hash = is_small(parents, task_count(rows.sparkSession))
     if hot:
-        pieces = hot.piece_count
-        rows = rows.withColumn("_salt", salt(rows, pieces))
-        parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        keys = [*keys, "_salt"]
-    return rows.join(parents.hint("shuffle_hash") if can_hash else parents, keys, parent.how).drop("_salt")
+        pieces, keys = hot.piece_count, [*keys, SALT]
+        rows, parents = with_salt(rows, pieces), with_every_salt(parents, pieces)
+    return rows.join(parents.hint("shuffle_hash") if can_hash else parents, keys, parent.how).drop(SALT)
 
 
 def flag_matches(rows: DataFrame, values: Mapping[str, DataFrame]) -> DataFrame:

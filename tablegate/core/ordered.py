@@ -13,30 +13,56 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tablegate.core import skew
+from tablegate.core.joins import lookup
+from tablegate.core.session import task_count
 from tablegate.functions.numbers import or_zero
-from tablegate.operators import skew
-from tablegate.operators.joins import lookup
-from tablegate.runtime import task_count
 
 POSITION = "_position"
 PIECE = "_piece"
 
-# The cuts are chosen from a collected sample of positions, a third of a million at most.
+# The cuts are chosen from a collected sample of positions, about a third of a million at most.
 MAX_PIECES = 16_384
 SAMPLED_ROWS_PER_PIECE = 20
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """A running calculation along a group's order.
+
+    ``accumulate`` is the window function, over rows as well as over the pieces' summaries.
+    ``summarise`` aggregates a whole piece. ``combine`` joins a row's result within its piece to what
+    the earlier pieces carry in.
+    """
+
+    accumulate: Callable[[Column], Column]
+    summarise: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+    includes_own_row: bool
+    backwards: bool = False
+
+    def window(self, keys: Sequence[str], order: Sequence[Column], includes_own_row: bool) -> WindowSpec:
+        direction = [column.desc() if self.backwards else column for column in order]
+        ordered = Window.partitionBy(*keys).orderBy(*direction)
+        return ordered.rowsBetween(Window.unboundedPreceding, 0 if includes_own_row else -1)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups, each group in order. Build it with :func:`ordered_groups`."""
+    """Rows in groups, each group in order. Build it with :func:`ordered_groups`.
+
+    ``is_cut`` tells the rows of groups with several pieces, and is None if there are none. ``spread``
+    is the number of tasks that share a piece, and None if that is always one.
+    """
 
     pieces: DataFrame
     keys: Sequence[str]
     order: Sequence[Column]
-    is_cut: Column | None
+    is_cut: Column | None = None
+    spread: Column | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -47,67 +73,55 @@ class OrderedGroups:
 
     def with_running_sums(self, **values: Column) -> OrderedGroups:
         """Add the sum of each value over this row and the earlier ones of its group."""
-        return self._scan(values, F.sum, lambda own, carried: own + or_zero(carried), upto=0)
+        sums = _Scan(F.sum, F.sum, lambda own, carried: own + or_zero(carried), includes_own_row=True)
+        return self._run(sums, values)
 
     def with_row_number(self, name: str) -> OrderedGroups:
         return self.with_running_sums(**{name: F.lit(1)})
 
     def with_previous(self, **values: Column) -> OrderedGroups:
         """Add each value as of the nearest earlier row in which it is not null."""
-        return self._nearest(values, backwards=False)
+        return self._run(self._nearest(backwards=False), values)
 
     def with_next(self, **values: Column) -> OrderedGroups:
         """Add each value as of the nearest later row in which it is not null."""
-        return self._nearest(values, backwards=True)
-
-    def _nearest(self, values: Mapping[str, Column], backwards: bool) -> OrderedGroups:
-        edge = F.min_by if backwards else F.max_by
-        return self._scan(
-            values,
-            lambda value: F.last(value, ignorenulls=True),
-            F.coalesce,
-            upto=-1,
+        return self._run(self._nearest(backwards=True), values)
+
+    def _nearest(self, backwards: bool) -> _Scan:
+        at_edge = F.min_by if backwards else F.max_by
+        return _Scan(
+            accumulate=lambda value: F.last(value, ignorenulls=True),
+            summarise=lambda value: at_edge(value, F.when(value.isNotNull(), F.struct(*self.order))),
+            combine=F.coalesce,
+            includes_own_row=False,
             backwards=backwards,
-            summarise=lambda value: edge(value, F.when(value.isNotNull(), F.struct(*self.order))),
         )
 
-    def _scan(
-        self,
-        values: Mapping[str, Column],
-        accumulate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-        upto: int,
-        backwards: bool = False,
-        summarise: Callable[[Column], Column] | None = None,
-    ) -> OrderedGroups:
-        def window(keys: Sequence[str], order: Sequence[Column], end: int):
-            direction = [column.desc() if backwards else column for column in order]
-            ordered = Window.partitionBy(*keys).orderBy(*direction)
-            return ordered.rowsBetween(Window.unboundedPreceding, end)
-
-        piece = [*self.keys, PIECE]
-        inside = window(piece, self.order, upto)
-        rows = self.pieces.withColumns(
-            {name: accumulate(value).over(inside) for name, value in values.items()}
-        )
+    def _run(self, scan: _Scan, values: Mapping[str, Column]) -> OrderedGroups:
+        rows, task = self.pieces, [*self.keys, PIECE]
+        if self.spread is not None:
+            rows, task = skew.with_salt(rows, self.spread), [*task, skew.SALT]
+        inside = scan.window(task, self.order, scan.includes_own_row)
+        rows = rows.withColumns({name: scan.accumulate(value).over(inside) for name, value in values.items()})
         if self.is_cut is None:
             return replace(self, pieces=rows)
 
+        results = [scan.combine(F.col(name), F.col("_carried")[name]).alias(name) for name in values]
+        carried = rows.join(self._carries(scan, values), task, "left")
+        return replace(self, pieces=carried.select(*self.pieces.columns, *results))
+
+    def _carries(self, scan: _Scan, values: Mapping[str, Column]) -> DataFrame:
+        """For each piece of a cut group, the struct ``_carried`` of what the pieces before it amount to."""
         summaries = (
             self.pieces.where(self.is_cut)
-            .groupBy(*piece)
-            .agg(*[(summarise or accumulate)(value).alias(name) for name, value in values.items()])
+            .groupBy(*self.keys, PIECE)
+            .agg(*[scan.summarise(value).alias(name) for name, value in values.items()])
         )
         # This window sees one row per piece, however large the group is.
-        across = window(self.keys, [F.col(PIECE)], -1)
-        carried = {name: f"_carried_{name}" for name in values}
-        carries = summaries.select(
-            *piece, *[accumulate(F.col(name)).over(across).alias(carried[name]) for name in values]
-        )
-        rows = rows.join(carries, piece, "left").withColumns(
-            {name: combine(F.col(name), F.col(carried[name])) for name in values}
-        )
-        return replace(self, pieces=rows.drop(*carried.values()))
+        across = scan.window(self.keys, [F.col(PIECE)], includes_own_row=False)
+        carried = F.struct(*[scan.accumulate(F.col(name)).over(across).alias(name) for name in values])
+        carries = summaries.select(*self.keys, PIECE, carried.alias("_carried"))
+        return carries if self.spread is None else skew.with_every_salt(carries, self.spread)
 
 
 def ordered_groups(
@@ -122,7 +136,7 @@ def ordered_groups(
     Without keys, all rows are one group. ``rows`` is read several times, so save it if it is costly.
 
     Groups are cut along ``position``, a number that is never null and never falls along the order;
-    by default the first order column. Rows with equal positions share a piece, except for those that
+    by default the first order column. Rows with equal positions share a task, except for those that
     are ``passive``: they only receive values and sort last among their ties, so they can be spread.
     """
     if keys:
@@ -133,18 +147,20 @@ def ordered_groups(
     placed = rows.withColumn(POSITION, (order[0] if position is None else position).cast("double"))
     cuts = _cut_points(placed.where(is_cut), size, min(pieces, MAX_PIECES)) if size else Counter()
     if not cuts:
-        return OrderedGroups(rows.withColumn(PIECE, F.lit(0)), keys, order, None)
+        return OrderedGroups(rows.withColumn(PIECE, F.lit(0)), keys, order)
 
     # A bucket includes its lower split. Splitting just above a cut makes the cut end its range.
     splits = [-math.inf, *[math.nextafter(cut, math.inf) for cut in cuts], math.inf]
     ranged = Bucketizer(splits=splits, inputCol=POSITION, outputCol="_range").transform(placed)
-    piece = F.col("_range").cast("int")
-    crowded = {cut: times for cut, times in cuts.items() if times > 1}
-    if passive is not None and crowded:
-        spread, in_crowd = max(crowded.values()), passive & F.col(POSITION).isin(list(crowded))
-        piece = piece * (spread + 1) + F.when(in_crowd, 1 + skew.salt(rows, spread)).otherwise(0)
-    cut_up = ranged.withColumn(PIECE, F.when(is_cut, piece).otherwise(0)).drop(POSITION, "_range")
-    return OrderedGroups(cut_up, keys, order, is_cut)
+
+    # Ranges are the even pieces. A crowd of passive rows at the end of one is the odd piece after it.
+    piece, spread = 2 * F.col("_range").cast("int"), None
+    crowds = {cut: times for cut, times in cuts.items() if times > 1}
+    if passive is not None and crowds:
+        piece += (passive & F.col(POSITION).isin(list(crowds))).cast("int")
+        spread = F.when(F.col(PIECE) % 2 == 1, max(crowds.values())).otherwise(1)
+    cut_up = ranged.select(*rows.columns, F.when(is_cut, piece).otherwise(0).alias(PIECE))
+    return OrderedGroups(cut_up, keys, order, is_cut, spread)
 
 
 def _cut_points(placed: DataFrame, size: int, pieces: int) -> Counter[float]:

@@ -11,7 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegate.sources.files import FreshFolder
+from tablegate.core.files import FreshFolder
+from tablegate.core.session import is_single_process
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tablegate-")).as_uri())
     return context.getCheckpointDir()
@@ -30,9 +31,9 @@ def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
     return FreshFolder(spark, shared_folder(spark), label)
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write rows as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

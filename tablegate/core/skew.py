@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tablegate.runtime import task_count
+from tablegate.core.session import task_count
+
+SALT = "_salt"
 
 SAMPLE_FRACTION_SETTING = "spark.tablegate.hotKeys.sampleFraction"
 MIN_ROWS_SETTING = "spark.tablegate.hotKeys.minRows"
@@ -79,10 +81,15 @@ def find_hot_keys(sample: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     return [hot_keys(index) for index in range(len(keys))]
 
 
-def salt(rows: DataFrame, pieces: Column | int) -> Column:
-    """A number below ``pieces`` that a retried task gives each row again, whatever the row order.
+def with_salt(rows: DataFrame, pieces: Column) -> DataFrame:
+    """Add a number below ``pieces`` that a retried task gives each row again, whatever the row order.
 
     The task's number is mixed in, so that even identical rows spread.
     """
     integers = [column.name for column in rows.schema if isinstance(column.dataType, IntegralType)]
-    return F.pmod(F.hash(F.spark_partition_id(), *integers), F.lit(pieces))
+    return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *integers), pieces))
+
+
+def with_every_salt(rows: DataFrame, pieces: Column) -> DataFrame:
+    """Copy each row for every number below ``pieces``, so that it meets all rows :func:`with_salt`."""
+    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))

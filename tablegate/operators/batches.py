@@ -15,13 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.core.files import FreshFolder
+from tablegate.core.scratch import keep, save
+from tablegate.core.session import side_by_side, union_all
 from tablegate.functions.logic import first_that_applies
 from tablegate.operators.constraints import count_key_violations, count_violations, row_violations
 from tablegate.operators.conversion import to_stored
 from tablegate.operators.validation import validate
-from tablegate.runtime import side_by_side, union_all
-from tablegate.sources.files import FreshFolder
-from tablegate.sources.scratch import keep
 from tablegate.sources.warehouse import Warehouse
 from tablegate.spec import Table, generations
 
@@ -130,9 +130,7 @@ class _Wave:
         valid = validate(rows, table, self.written, [BATCH]).valid
         flaw = first_that_applies((fails, name) for name, fails in row_violations(table).items())
         stored = to_stored(valid.withColumn(FLAW, flaw), table).select(*table.columns, FLAW, BATCH)
-        path = f"{self.folder.path}/{table.name}"
-        stored.write.partitionBy(BATCH).parquet(path)
-        self.written[table.name] = self.warehouse.spark.read.schema(stored.schema).parquet(path)
+        self.written[table.name] = save(stored, f"{self.folder.path}/{table.name}", [BATCH])
 
     def _find_flaws(self, table: Table) -> None:
         for batch, flaw, rows in self.written[table.name].groupBy(BATCH, FLAW).count().collect():

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.operators.joins import Parents, lookup, lookup_all
-from tablegate.sources.scratch import Scratch
+from tablegate.core.joins import Parents, lookup, lookup_all
+from tablegate.core.scratch import Scratch
 
 # Some tens of megabytes in the task that labels the contracted graph.
 TASK_EDGES = 500_000

@@ -14,12 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import flag_matches, lookup, within_spans
+from tablegate.core.session import union_all
 from tablegate.functions.logic import any_of, is_true
 from tablegate.functions.numbers import is_finite
 from tablegate.operators.conversion import is_out_of_range, stored_value, to_stored
-from tablegate.operators.joins import flag_matches, lookup, within_spans
 from tablegate.operators.validation import passes_rules
-from tablegate.runtime import union_all
 from tablegate.spec import Field, Table
 
 NULL = "null"

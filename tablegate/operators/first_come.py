@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import lookup, within_spans, without_matches
+from tablegate.core.ordered import ordered_groups
+from tablegate.core.scratch import Scratch
+from tablegate.core.session import union_all
 from tablegate.operators.components import connected_components
-from tablegate.operators.joins import lookup, within_spans, without_matches
-from tablegate.operators.ordered import ordered_groups
 from tablegate.operators.upsert import VERSION_COLUMNS, usable_rows
-from tablegate.runtime import union_all
-from tablegate.sources.scratch import Scratch
 from tablegate.sources.warehouse import Warehouse
 from tablegate.spec import Table
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import Parents, lookup, lookup_all
+from tablegate.core.scratch import keep
+from tablegate.core.session import task_count
 from tablegate.functions.numbers import or_zero
-from tablegate.operators.joins import Parents, lookup, lookup_all
-from tablegate.runtime import task_count
-from tablegate.sources.scratch import keep
 
 # Owners with more items than this count as busy. It is also the size of a block of their items.
 BASKET_SIZE = 400

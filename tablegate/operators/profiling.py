@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablegate.core.session import union_all
 from tablegate.functions.numbers import is_finite, or_zero
 from tablegate.operators.validation import is_complete, is_missing
-from tablegate.runtime import union_all
 from tablegate.sources.archives import field_count, header_style, is_data_line, parse_archive
 from tablegate.spec import Field, Table
 

@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import Parents, lookup, lookup_all, within_spans, without_matches
+from tablegate.core.scratch import Scratch
+from tablegate.core.session import side_by_side
 from tablegate.functions.logic import any_of, first_that_applies
 from tablegate.operators.constraints import flag_orphans, is_orphan, is_sound, sound_rows
 from tablegate.operators.conversion import to_stored
-from tablegate.operators.joins import Parents, lookup, lookup_all, within_spans, without_matches
-from tablegate.runtime import side_by_side
-from tablegate.sources.scratch import Scratch
 from tablegate.sources.warehouse import Snapshot, Transaction, Warehouse
 from tablegate.spec import Table, generations
 

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import Parents, flag_matches, lookup_all
+from tablegate.core.ordered import ordered_groups
+from tablegate.core.session import side_by_side
 from tablegate.functions.logic import any_of
 from tablegate.functions.numbers import or_zero
-from tablegate.operators.joins import Parents, flag_matches, lookup_all
-from tablegate.operators.ordered import ordered_groups
-from tablegate.runtime import side_by_side
 from tablegate.sources.warehouse import Warehouse
 from tablegate.spec import ForeignKey, Table, parents_first
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import lookup
+from tablegate.core.scratch import keep
 from tablegate.functions.logic import all_of, computed_once
 from tablegate.functions.numbers import parse_float
-from tablegate.operators.joins import lookup
 from tablegate.sources.archives import REORDERED, header_names, header_style, is_data_line, text_fields
-from tablegate.sources.scratch import keep
 from tablegate.spec import Field, Table
 
 # A whole number with padding or up to two zero decimals. With three, "1.000" might mean a thousand.

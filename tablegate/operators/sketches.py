@@ -10,10 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablegate.core import files
+from tablegate.core.scratch import keep, save
+from tablegate.core.session import task_count
 from tablegate.functions.numbers import or_zero
-from tablegate.runtime import task_count
-from tablegate.sources import files
-from tablegate.sources.scratch import keep, save
 
 # 2**14 HyperLogLog registers: a standard error of 0.8%, in at most 16 kB.
 HLL_PRECISION = 14

@@ -10,11 +10,11 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import Parents, lookup, lookup_all, narrow_to, within_spans
+from tablegate.core.scratch import Scratch
 from tablegate.functions.logic import first_that_applies
 from tablegate.operators.constraints import sound_rows
 from tablegate.operators.conversion import to_stored
-from tablegate.operators.joins import Parents, lookup, lookup_all, narrow_to, within_spans
-from tablegate.sources.scratch import Scratch
 from tablegate.sources.warehouse import Snapshot, Transaction, Warehouse
 from tablegate.spec import ForeignKey, Table
 

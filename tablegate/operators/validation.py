@@ -11,19 +11,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import Parents, lookup_all
+from tablegate.core.scratch import save
 from tablegate.functions.logic import all_of, first_that_applies, is_true
-from tablegate.operators.joins import Parents, lookup_all
-from tablegate.sources.scratch import keep
-from tablegate.spec import Field, ForeignKey, Rule, Table, parents_first
+from tablegate.spec import INCOMPLETE, INVALID, VALID, Field, ForeignKey, Rule, Table, parents_first
 
 log = logging.getLogger(__name__)
 
-VALID = "valid"
-INVALID = "invalid"
-INCOMPLETE = "incomplete"
 MISSING_PARENT = "missing_parent"
 
 
@@ -95,15 +92,15 @@ class Validated:
             cases.append((~F.col(f"{link.label}_ok"), f"rejected_{link.label}"))
         return first_that_applies(cases)
 
-    def saved(self) -> Validated:
-        """The same verdicts from a table in the shared folder, so that several uses join only once."""
-        return replace(self, rows=keep(self.rows, "verdicts"))
+    def save(self, path: str) -> tuple[Validated, dict[str, int]]:
+        """In one pass, write the rows of each status to a folder of their own, and count and log them.
 
-    def report_counts(self) -> dict[str, int]:
-        """Count the rows of each status in one pass, log the counts and return them."""
-        counts = self.rows.agg(*count_by_status(statuses(self.table))).first().asDict()
-        log.info("Validated %s: %s.", self.table.name, counts)
-        return counts
+        Returns the verdicts as saved, so that further uses repeat no work, and the counts.
+        """
+        counts = Observation()
+        saved = save(self.rows.observe(counts, *count_by_status(statuses(self.table))), path, ["status"])
+        log.info("Validated %s into %s: %s.", self.table.name, path, counts.get)
+        return replace(self, rows=saved), counts.get
 
 
 def count_by_status(names: Sequence[str]) -> list[Column]:

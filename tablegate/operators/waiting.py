@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import Parents, lookup_all
+from tablegate.core.scratch import keep
 from tablegate.functions.logic import all_of
-from tablegate.operators.joins import Parents, lookup_all
 from tablegate.operators.validation import passes_rules
-from tablegate.sources.scratch import keep
 from tablegate.sources.warehouse import Warehouse
 from tablegate.spec import ForeignKey, Table
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegate.core.scratch import scratch_folder
 from tablegate.operators import constraints
 from tablegate.operators.batches import preflight
 from tablegate.operators.constraints import BELOW_MINIMUM, NULL, OUT_OF_RANGE, ROUNDS_TO_ZERO, TOO_LONG
@@ -23,8 +24,9 @@ from tablegate.spec import Table
 
 
 def _verdicts(validated: Validated, *flags: str) -> DataFrame:
-    validated.report_counts()
-    return validated.rows.select(*validated.table.columns, "batch_id", *flags, "status")
+    """Save the valid, invalid and other rows apart, log their numbers, and list them all."""
+    saved, _ = validated.save(scratch_folder(validated.rows.sparkSession, "verdicts").path)
+    return saved.rows.select(*validated.table.columns, "batch_id", *flags, "status")
 
 
 def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def validate_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each staged order by its quantity, and by a valid user and product in its own batch."""
     validated = ShopData(spark, data_dir).validated_batches()[ORDERS.name]
-    return _verdicts(validated.saved(), "user_ok", "product_ok")
+    return _verdicts(validated, "user_ok", "product_ok")
 
 
 def convert_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,15 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.operators.skew import draw_sample
+from tablegate.core.scratch import scratch_folder
+from tablegate.core.session import side_by_side, union_all
+from tablegate.core.skew import draw_sample
 from tablegate.operators.validation import Validated, validate_load
-from tablegate.runtime import side_by_side, union_all
 from tablegate.shop.tables import ORDERS, TABLES
-from tablegate.sources.archives import parse_archive, restore_files
-from tablegate.sources.scratch import scratch_folder
+from tablegate.sources.archives import archive_files, parse_archive, restore_files
 from tablegate.sources.warehouse import Warehouse
 from tablegate.spec import Table
 
+log = logging.getLogger(__name__)
+
 _ARCHIVE = "file_name string, line_no bigint, line string"
 _VERSION = "batch_id bigint, changed_at timestamp_ntz"
 
@@ -67,6 +70,10 @@ class ShopData:
     def archive(self, table: Table) -> DataFrame:
         return self.read(ARCHIVES[table.name])
 
+    def add_archive(self, table: Table, csv_path: str) -> None:
+        """Archive a feed's CSV files. The folder must not have an archive of that feed yet."""
+        archive_files(self.spark, csv_path).write.parquet(self.path(ARCHIVES[table.name]))
+
     def validated_delivery(self) -> dict[str, Validated]:
         """The delivery's data lines, judged as one load, each with its file and line number."""
         lines = {table.name: parse_archive(self.archive(table), table) for table in TABLES}
@@ -88,7 +95,9 @@ class ShopData:
         return paths
 
     def new_warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse").path)
+        warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse").path)
+        log.info("This job works in the new warehouse %s.", warehouse.root)
+        return warehouse
 
     def working_copy(self, tables: Sequence[Table] = TABLES) -> Warehouse:
         """A new warehouse that starts as the stored tables. It shares their files and copies nothing."""

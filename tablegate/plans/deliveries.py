@@ -8,17 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tablegate.core.scratch import keep
+from tablegate.core.session import side_by_side
 from tablegate.operators.profiling import audit_files, sample_per_group
 from tablegate.operators.repair import repair_lines
-from tablegate.operators.validation import INCOMPLETE, INVALID, VALID, drop_incomplete, validate_load
+from tablegate.operators.validation import drop_incomplete, validate_load
 from tablegate.plans.dataset import ShopData, per_entity
-from tablegate.runtime import side_by_side
 from tablegate.shop.quality import missing_parent_impact
 from tablegate.shop.tables import ORDERS, PRODUCTS, TABLES, USERS
 from tablegate.sources.archives import parse_archive
 from tablegate.sources.feeds import read_feed
-from tablegate.sources.scratch import keep
-from tablegate.spec import Table
+from tablegate.spec import INCOMPLETE, INVALID, VALID, Table
 
 log = logging.getLogger(__name__)
 

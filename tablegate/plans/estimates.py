@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegate.core.scratch import scratch_folder
+from tablegate.core.session import side_by_side, union_all
 from tablegate.functions.numbers import money, or_zero
 from tablegate.operators import sketches
 from tablegate.plans.dataset import ShopData
-from tablegate.runtime import side_by_side, union_all
 from tablegate.shop.spend import spend_per_user, with_value
 from tablegate.shop.tables import ORDERS, TABLES
-from tablegate.sources.scratch import scratch_folder
 
 PERCENTILES = (1, 25, 50, 75, 90, 99)
 HOT_KEY_SHARE = 0.001

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.operators.ordered import ordered_groups
+from tablegate.core import files
+from tablegate.core.ordered import ordered_groups
+from tablegate.core.session import union_all
 from tablegate.operators.relations import attach_parents, nest_children
 from tablegate.plans.dataset import ShopData, per_entity
-from tablegate.runtime import union_all
 from tablegate.shop import prices, spend
 from tablegate.shop.tables import BIG_BUYER_VIEWS, ORDERS, PRODUCTS, REPORT_VIEWS, USERS
-from tablegate.sources import files
 from tablegate.sources.views import read_views
 from tablegate.spec import ForeignKey, Table
 

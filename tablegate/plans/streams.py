@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablegate.core.scratch import Scratch
+from tablegate.core.session import side_by_side
 from tablegate.operators.validation import drop_incomplete, validate
 from tablegate.plans.dataset import ShopData
-from tablegate.runtime import side_by_side
 from tablegate.shop.spend import SPEND_REPORT
 from tablegate.shop.tables import ORDERS, PRODUCTS, USERS
 from tablegate.sources.archives import parse_archive, restore_files
 from tablegate.sources.feeds import stream_feed
-from tablegate.sources.scratch import Scratch
 from tablegate.spec import Table
 from tablegate.streaming import orders, parents, versions
 from tablegate.streaming.replay import replay_batches

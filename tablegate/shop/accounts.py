@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import lookup
+from tablegate.core.scratch import Scratch, keep
+from tablegate.core.session import side_by_side
 from tablegate.functions.logic import computed_once
 from tablegate.functions.text import ascii_lower, mailbox_key, name_key
 from tablegate.operators.components import connected_components
-from tablegate.operators.joins import lookup
 from tablegate.operators.validation import drop_incomplete
-from tablegate.runtime import side_by_side
 from tablegate.shop.tables import MAX_TEXT_LENGTH, USERS
-from tablegate.sources.scratch import Scratch, keep
 
 # In a shorter name or mailbox, one other letter more likely means another person than a slip.
 MIN_LENGTH_FOR_SLIPS = 6

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import narrow_to
+from tablegate.core.scratch import keep
 from tablegate.operators.constraints import flag_orphans, is_orphan
-from tablegate.operators.joins import narrow_to
 from tablegate.shop.tables import ORDERS
-from tablegate.sources.scratch import keep
 from tablegate.sources.warehouse import Snapshot, Transaction
 
 

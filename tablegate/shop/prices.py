@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import lookup
+from tablegate.core.ordered import ordered_groups
+from tablegate.core.scratch import keep
+from tablegate.core.session import union_all
 from tablegate.functions.numbers import epoch_seconds, money
 from tablegate.operators.constraints import sound_rows
-from tablegate.operators.joins import lookup
-from tablegate.operators.ordered import ordered_groups
 from tablegate.operators.upsert import newest_versions
-from tablegate.runtime import union_all
 from tablegate.shop.tables import ORDERS, PRODUCTS
-from tablegate.sources.scratch import keep
 
 # In seconds from 1970: earlier than any timestamp, the place of a stored price in time.
 BEFORE_ALL_TIMES = -(10**13)

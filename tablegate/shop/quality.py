@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.operators.joins import lookup
-from tablegate.operators.ordered import values_at_ranks
-from tablegate.operators.validation import INCOMPLETE, MISSING_PARENT, VALID, Validated, drop_incomplete
+from tablegate.core.joins import lookup
+from tablegate.core.ordered import values_at_ranks
+from tablegate.core.scratch import keep
+from tablegate.operators.validation import MISSING_PARENT, Validated, drop_incomplete
 from tablegate.shop.tables import ORDERS
-from tablegate.sources.scratch import keep
+from tablegate.spec import INCOMPLETE, VALID
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import lookup
+from tablegate.core.ordered import ordered_groups
+from tablegate.core.scratch import keep
+from tablegate.core.session import task_count
 from tablegate.functions.numbers import or_zero
-from tablegate.operators.joins import lookup
-from tablegate.operators.ordered import ordered_groups
-from tablegate.runtime import task_count
-from tablegate.sources.scratch import keep
 
 # A product with more than this share of the best seller's buyers says little about anyone's taste.
 COMMON_SHARE = 0.25

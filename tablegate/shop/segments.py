@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.runtime import side_by_side
-from tablegate.sources.scratch import Scratch, keep
+from tablegate.core.scratch import Scratch, keep
+from tablegate.core.session import side_by_side
 
 MEASURES = ("order_count", "avg_spent")
 

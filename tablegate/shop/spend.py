@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import Parents, lookup, lookup_all
+from tablegate.core.ordered import ordered_groups, values_at_ranks
+from tablegate.core.scratch import keep
 from tablegate.functions.numbers import money, or_zero, ratio_or_zero
 from tablegate.functions.text import email_domain
-from tablegate.operators.joins import Parents, lookup, lookup_all
-from tablegate.operators.ordered import ordered_groups, values_at_ranks
 from tablegate.shop.tables import ORDERS
-from tablegate.sources.scratch import keep
 from tablegate.sources.warehouse import Transaction
 
 SPEND_REPORT = "user_spend"

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablegate.core.joins import lookup
+from tablegate.core.scratch import keep
 from tablegate.functions.logic import computed_once
 from tablegate.functions.text import ascii_lower
-from tablegate.operators.joins import lookup
 from tablegate.sources.feeds import csv_schema, with_floats
-from tablegate.sources.scratch import keep
 from tablegate.spec import Table
 
 EXACT = "exact"

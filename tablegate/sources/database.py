@@ -19,9 +19,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from tablegate.operators.loading import LoadRefused, LoadReport, Violation
-from tablegate.runtime import side_by_side
-from tablegate.sources.scratch import Scratch
+from tablegate.core.scratch import Scratch
+from tablegate.core.session import is_single_process, side_by_side
+from tablegate.report import LoadRefused, LoadReport, Violation
 from tablegate.sources.views import View
 from tablegate.spec import Field, Table, parents_first
 
@@ -129,7 +129,7 @@ class Database:
 
         Executors in other processes cannot see it, so it needs a local session.
         """
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_single_process(spark):
             raise RuntimeError("An embedded database needs a local session; give a JDBC URL instead.")
         silence = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", silence)

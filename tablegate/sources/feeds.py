@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tablegate.core.skew import draw_sample
 from tablegate.functions.numbers import parse_float
-from tablegate.operators.skew import draw_sample
 from tablegate.spec import Table
 
 READ_OPTIONS = {"header": "true", "mode": "PERMISSIVE"}

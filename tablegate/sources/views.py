@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from tablegate.sources import files
+from tablegate.core import files
 
 log = logging.getLogger(__name__)
 

@@ -26,11 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablegate.core import files
+from tablegate.core.joins import lookup, within_spans, without_matches
+from tablegate.core.scratch import save
+from tablegate.core.session import empty_frame, is_small, union_all
 from tablegate.functions.logic import first_that_applies
-from tablegate.operators.joins import lookup, within_spans, without_matches
-from tablegate.runtime import empty_frame, is_small, union_all
-from tablegate.sources import files
-from tablegate.sources.scratch import save
 from tablegate.sources.views import View
 from tablegate.spec import Table
 

@@ -16,6 +16,11 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StructField, StructType
 
+# The statuses that validation gives to rows. A rule may name one of its own.
+VALID = "valid"
+INVALID = "invalid"
+INCOMPLETE = "incomplete"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -53,7 +58,7 @@ class Rule:
     reason: str
     column: str
     passes: Callable[[Column], Column]
-    status: str = "invalid"
+    status: str = INVALID
 
 
 @dataclass(frozen=True)

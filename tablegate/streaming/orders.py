@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablegate.core.joins import within_spans
+from tablegate.core.session import empty_frame, side_by_side
 from tablegate.operators.constraints import sound_rows
-from tablegate.operators.joins import within_spans
 from tablegate.operators.validation import is_complete, passes_rules
-from tablegate.runtime import empty_frame, side_by_side
 from tablegate.shop import spend
 from tablegate.shop.tables import ORDERS
 from tablegate.sources.warehouse import Snapshot, Transaction, Warehouse

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablegate.core.scratch import Scratch
+from tablegate.core.session import side_by_side, union_all
 from tablegate.operators.constraints import flag_orphans, is_orphan
-from tablegate.operators.validation import VALID, passes_rules, validate
+from tablegate.operators.validation import passes_rules, validate
 from tablegate.operators.waiting import waiting_name
-from tablegate.runtime import side_by_side, union_all
-from tablegate.sources.scratch import Scratch
 from tablegate.sources.warehouse import Transaction, Warehouse
-from tablegate.spec import Table
+from tablegate.spec import VALID, Table
 from tablegate.streaming.sink import start_stream
 
 

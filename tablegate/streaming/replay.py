@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablegate.runtime import side_by_side, union_all
-from tablegate.sources.scratch import Scratch
+from tablegate.core.scratch import Scratch
+from tablegate.core.session import side_by_side, union_all
 
 
 def replay_batches(

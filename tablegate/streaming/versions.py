@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablegate.core.joins import narrow_to
 from tablegate.operators import upsert
-from tablegate.operators.joins import narrow_to
 from tablegate.sources.warehouse import Snapshot, Transaction, Warehouse
 from tablegate.spec import Table
 from tablegate.streaming.sink import start_stream, state_off_heap

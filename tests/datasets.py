@@ -16,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablegate import Table
+from tablegate.core.session import summary_frame
 from tablegate.plans.dataset import SCHEMAS
-from tablegate.runtime import summary_frame
 from tablegate.shop.tables import TABLES
 
 SMALL_SHOP = {

@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tablegate.operators import skew
+from tablegate.core import skew
 
 # Tests run very many tiny queries, for which the optimising compiler of the JVM does not pay off.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.types import LongType
 
 from tablegate import Field, ForeignKey, LoadRefused, Table, Warehouse, insert, load
+from tablegate.core.scratch import Scratch
 from tablegate.operators.batches import load_batches
 from tablegate.operators.first_come import first_come
 from tablegate.operators.quarantine import load_or_quarantine, quarantine_name
@@ -19,7 +20,6 @@ from tablegate.plans import changes
 from tablegate.plans.dataset import ShopData
 from tablegate.plans.dataset_sql import SOUND
 from tablegate.shop.tables import ORDERS, PRODUCTS, TABLES, USERS
-from tablegate.sources.scratch import Scratch
 from tests.compare import contents, duck_rows, rows_of
 from tests.datasets import SMALL_SHOP, frames, staged
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from decimal import Decimal
 
 from tablegate.cli import EXIT_REFUSED, main
-from tablegate.plans import checks
 from tests.compare import rows_of
 from tests.datasets import write_delivery
 
@@ -19,9 +18,13 @@ def test_load_query_and_load_again(spark, tmp_path):
     assert rows_of(spark.read.parquet(output)) == [(1, Decimal("18.53")), (2, 0)]
 
 
-def test_run_a_listed_job(spark, sample_dir, tmp_path, capsys):
+def test_archive_a_delivery_and_run_a_listed_job_on_it(spark, tmp_path, capsys):
     assert main(["jobs"]) == 0
-    assert "check_unique_email" in capsys.readouterr().out
-    output = str(tmp_path / "output")
-    assert main(["run", "check_unique_email", "--data", sample_dir, "--output", output]) == 0
-    assert rows_of(spark.read.parquet(output)) == rows_of(checks.check_unique_email(spark, sample_dir))
+    assert "quarantine_feed_lines" in capsys.readouterr().out
+
+    data, output = ["--data", str(tmp_path / "tables")], str(tmp_path / "output")
+    feeds = [f"--{name}={path}" for name, path in write_delivery(tmp_path).items()]
+    assert main(["archive", *feeds, *data]) == 0
+    assert main(["run", "quarantine_feed_lines", *data, "--output", output]) == 0
+    users = spark.read.parquet(output).where("entity = 'users'").select("line_no", "line", "reason")
+    assert rows_of(users) == [(4, "3,Cy,cy@shop", "bad_email"), (5, "4,,di@shop.test", "incomplete")]

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.operators.joins import lookup, within_spans
-from tablegate.operators.ordered import ordered_groups
+from tablegate.core.joins import lookup, within_spans
+from tablegate.core.ordered import ordered_groups
+from tablegate.core.scratch import keep
 from tablegate.plans import reports
-from tablegate.sources.scratch import keep
 from tests.compare import final_plan, rows_of
 
 ROWS = 6000
@@ -83,6 +83,16 @@ def test_no_task_sorts_a_large_group_alone(large, keys):
     assert largest_task_share(numbered.rows) < 0.3
 
 
+def test_a_crowd_of_rows_at_one_position_is_spread_and_still_gets_its_value(large):
+    marks = large.range(0, 100, 10).selectExpr("-1L AS id", "id AS at", "id AS value")
+    crowd = large.range(ROWS).selectExpr("id", "50L AS at", "NULL AS value")
+    is_passive = F.col("id") >= 0
+    groups = ordered_groups(marks.union(crowd), [], [F.col("at"), is_passive], passive=is_passive)
+    found = groups.with_previous(seen=F.col("value")).rows.where(is_passive)
+    assert rows_of(found.groupBy("seen").count()) == [(50, ROWS)]
+    assert largest_task_share(found) < 0.3
+
+
 @pytest.mark.parametrize("view", [reports.users_extended, reports.orders_extended])
 def test_spark_splits_the_hot_keys_of_the_report_views(large, sample_dir, tmp_path, view):
     for name in ("stored_users", "stored_products", "stored_orders"):

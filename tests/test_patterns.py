@@ -9,6 +9,7 @@ from itertools import combinations, islice
 import numpy as np
 import pytest
 
+from tablegate.core.scratch import Scratch
 from tablegate.operators.components import connected_components
 from tablegate.operators.overlap import frequent_pairs
 from tablegate.plans import patterns
@@ -18,7 +19,6 @@ from tablegate.plans.reports_sql import SPEND_PER_USER
 from tablegate.shop.accounts import similar_users
 from tablegate.shop.segments import segment_buyers
 from tablegate.shop.tables import USERS
-from tablegate.sources.scratch import Scratch
 from tests.compare import duck_rows, rows_of
 from tests.datasets import frame
 

@@ -25,13 +25,14 @@ def test_emails_are_judged_by_their_shape_alone(spark):
     }
 
 
-def test_prices_are_judged_unrounded(spark):
+def test_prices_are_judged_unrounded_and_saved_by_status(spark, tmp_path):
     prices = [0.004, math.inf, 0.0, -0.0, -math.inf, math.nan, None]
     products = frame(spark, PRODUCTS, [(key, "Pen", price) for key, price in enumerate(prices)])
-    validated = validate(products, PRODUCTS)
+    validated, counts = validate(products, PRODUCTS).save(f"{tmp_path}/verdicts")
     assert rows_of(validated.valid.select("id")) == [(0,), (1,)]
     assert rows_of(validated.invalid.select("id")) == [(2,), (3,), (4,)]
-    assert validated.report_counts() == {"valid": 2, "invalid": 3, "incomplete": 2}
+    assert counts == {"valid": 2, "invalid": 3, "incomplete": 2}
+    assert spark.read.parquet(f"{tmp_path}/verdicts/status=invalid").count() == 3
 
 
 def test_a_rejected_parent_rejects_its_orders_and_a_repeated_one_multiplies_none(either):

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablegate import Warehouse
-from tablegate.sources.scratch import Scratch, shared_folder
+from tablegate.core.scratch import Scratch, shared_folder
 from tablegate.sources.views import View, read_views
 from tablegate.sources.warehouse import ConcurrentChange
 from tests.compare import rows_of
