@@ -8,6 +8,7 @@ walked in order, a bounded stretch per task and pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -27,6 +28,9 @@ from tablegate.spec import Table
 # The most rows of one chain whose values a task has to remember.
 TASK_ROWS = 500_000
 
+# Chains are worked out only once a pass of aggregates leaves more than this share of the rows open.
+STALLED_SHARE = 0.75
+
 
 def insert_skipping_conflicts(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Append the usable rows that find their key and unique values free, and return them.
@@ -63,14 +67,13 @@ def first_come(
         admitted.append(winners)
         return scratch.save(without_matches(pending, dict.fromkeys(unique, winners)))
 
-    while True:
-        firsts = [_earliest(pending, [column], order) for column in unique]
-        pending = admit(reduce(lambda left, right: left.join(right, list(unique), "left_semi"), firsts))
-        contested = pending.count()
-        if contested <= task_rows:
-            break
-        stretches = _leading_stretches(_with_chains(pending, unique, scratch), order, scratch, task_rows)
-        pending = admit(_walk(stretches, unique, order))
+    contested = math.inf
+    while contested > task_rows:
+        pending = admit(_unopposed(pending, unique, order))
+        before, contested = contested, pending.count()
+        if contested > max(task_rows, STALLED_SHARE * before):
+            stretches = _leading_stretches(_with_chains(pending, unique, scratch), order, scratch, task_rows)
+            pending = admit(_walk(stretches, unique, order))
     if contested:
         admitted.append(_walk(pending.withColumn("_chain", F.lit(0)), unique, order).select(*rows.columns))
     return union_all(admitted)
@@ -80,6 +83,12 @@ def _earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_earliest")).select("_earliest.*")
 
 
+def _unopposed(rows: DataFrame, unique: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows that are the first to claim each of their values."""
+    firsts = [_earliest(rows, [column], order) for column in unique]
+    return reduce(lambda left, right: left.join(right, list(unique), "left_semi"), firsts)
+
+
 def _with_chains(rows: DataFrame, unique: Sequence[str], scratch: Scratch) -> DataFrame:
     """Add ``_chain``, equal for rows linked by values. A hash collision merely joins two chains."""
     first, *others = [F.xxhash64(F.lit(column), column) for column in unique]
@@ -99,6 +108,8 @@ def _leading_stretches(
 
 
 def _walk(rows: DataFrame, unique: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Go through each ``_chain`` in order, and keep the rows whose values are still free."""
+
     def keep_free_rows(batches):
         current, taken = None, set()
         for batch in batches:

@@ -7,61 +7,24 @@ parents first. No row passes through the Python process.
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
-from py4j.java_gateway import is_instance_of
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
 
 from tablegate.core.scratch import Scratch
 from tablegate.core.session import is_single_process, side_by_side
 from tablegate.report import LoadRefused, LoadReport, Violation
+from tablegate.sources import jdbc
 from tablegate.sources.views import View
-from tablegate.spec import Field, Table, parents_first
-
-log = logging.getLogger(__name__)
+from tablegate.spec import Table, parents_first
 
 JDBC_SETTINGS = "spark.tablegate.jdbc."
 
-# The SQLSTATE classes of values that do not fit and of broken integrity constraints.
-REFUSAL_STATES = ("22", "23")
-
-# Spark's type names where standard SQL spells them differently.
-SQL_TYPES = {"double": "DOUBLE PRECISION", "float": "REAL", "timestamp_ntz": "TIMESTAMP"}
-
-
-class _Session:
-    """One connection, for DDL and set-based statements."""
-
-    def __init__(self, connection):
-        self._connection = connection
-
-    def execute(self, sql: str) -> int:
-        with closing(self._connection.createStatement()) as statement:
-            return statement.executeLargeUpdate(sql)
-
-    def integers(self, sql: str) -> list[int]:
-        """The one row of a query of counts and bounds."""
-        with closing(self._connection.createStatement()) as statement:
-            row = statement.executeQuery(sql)
-            row.next()
-            return [row.getLong(index + 1) for index in range(row.getMetaData().getColumnCount())]
-
-    def has(self, name: str) -> bool:
-        catalog = self._connection.getMetaData()
-        spelled = name.upper() if catalog.storesUpperCaseIdentifiers() else name.lower()
-        with closing(catalog.getTables(None, self._connection.getSchema(), spelled, None)) as found:
-            while found.next():
-                if found.getString("TABLE_NAME") == spelled:
-                    return True
-        return False
-
 
 class _KeyRange(NamedTuple):
     rows: int
@@ -107,6 +70,8 @@ class Database:
         self._connections = connections
         self._batch_size = batch_size
         self._is_derby = url.startswith("jdbc:derby:")
+        self._connect = partial(jdbc.connect, spark, url, self._properties)
+        self._just_created: dict[str, Table] = {}
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
@@ -130,47 +95,32 @@ class Database:
         Executors in other processes cannot see it, so it needs a local session.
         """
         if not is_single_process(spark):
-            raise RuntimeError("An embedded database needs a local session; give a JDBC URL instead.")
+            raise RuntimeError(f"An embedded database needs a local session; set {JDBC_SETTINGS}url instead.")
         silence = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", silence)
         return cls(spark, f"jdbc:derby:memory:tablegate_{uuid.uuid4().hex};create=true", **options)
 
     def create_tables(self, tables: Sequence[Table]) -> None:
         """Create the missing tables with their keys and checks, and leave the others alone."""
-        with self._session() as session:
-            for table in parents_first(tables):
-                if not session.has(table.name):
-                    session.execute(self.table_ddl(table))
-
-    def table_ddl(self, table: Table) -> str:
-        parts = [f"{field.name} {self._sql_type(field)} NOT NULL" for field in table.fields]
-        parts.append(f"CONSTRAINT {table.name}_key PRIMARY KEY ({table.key})")
-        for field in table.fields:
-            prefix = f"CONSTRAINT {table.name}_{field.name}"
-            if field.unique:
-                parts.append(f"{prefix}_unique UNIQUE ({field.name})")
-            if field.minimum is not None:
-                parts.append(f"{prefix}_minimum CHECK ({field.name} >= {field.minimum})")
-        parts += [
-            f"CONSTRAINT {table.name}_{link.label}_exists FOREIGN KEY ({link.column}) "
-            f"REFERENCES {link.parent.name} ({link.parent.key})"
-            for link in table.foreign_keys
-        ]
-        return f"CREATE TABLE {table.name} ({', '.join(parts)})"
+        with self._connect() as connection:
+            missing = [table for table in parents_first(tables) if not connection.has(table.name)]
+            for table in missing:
+                connection.execute(jdbc.table_ddl(table, self._is_derby))
+        self._just_created |= {table.name: table for table in missing}
 
     def create_views(self, views: Sequence[View]) -> None:
         """Create or replace views, written in the database's own SQL, in one transaction."""
-        with self._session() as session:
+        with self._connect() as connection:
             if not self._is_derby:
                 for name, query in views:
-                    session.execute(f"CREATE OR REPLACE VIEW {name} AS {query}")
+                    connection.execute(f"CREATE OR REPLACE VIEW {name} AS {query}")
                 return
             # Derby cannot replace a view, nor drop one that another is built on.
             latest = dict(views)
-            for name in filter(session.has, reversed(latest)):
-                session.execute(f"DROP VIEW {name}")
+            for name in filter(connection.has, reversed(latest)):
+                connection.execute(f"DROP VIEW {name}")
             for name, query in latest.items():
-                session.execute(f"CREATE VIEW {name} AS {query}")
+                connection.execute(f"CREATE VIEW {name} AS {query}")
 
     @contextmanager
     def transaction(self) -> Iterator[_Staging]:
@@ -179,6 +129,7 @@ class Database:
             staging = _Staging(self, scratch)
             yield staging
             self._commit(staging.tables)
+        self._just_created.clear()
 
     def read(self, name: str, key: str | None = None) -> DataFrame:
         """Read a table or view; in parallel ranges if ``key`` names an integer key."""
@@ -189,48 +140,50 @@ class Database:
 
     def _commit(self, tables: Mapping[str, DataFrame]) -> None:
         stages = {name: f"{name}_load_{uuid.uuid4().hex[:12]}" for name in tables}
-        with self._session() as session:
+        with self._connect() as connection:
             for name, stage in stages.items():
-                session.execute(f"CREATE TABLE {stage} AS SELECT * FROM {name} WITH NO DATA")
+                connection.execute(f"CREATE TABLE {stage} AS SELECT * FROM {name} WITH NO DATA")
         try:
             fills = [partial(self._fill, stages[name], rows) for name, rows in tables.items()]
             sizes = side_by_side(self.spark, fills)
-            with self._session() as session:
+            with self._connect() as connection:
                 for (name, stage), size in zip(stages.items(), sizes, strict=True):
-                    self._copy(session, stage, name, size)
+                    self._copy(connection, stage, name, size)
         finally:
-            with self._session() as session:
+            with self._connect() as connection:
                 for stage in stages.values():
-                    session.execute(f"DROP TABLE {stage}")
+                    connection.execute(f"DROP TABLE {stage}")
 
     def _fill(self, stage: str, rows: DataFrame) -> int:
         writer = rows.write.options(batchsize=self._batch_size, numPartitions=self._connections)
         writer.jdbc(self._url, stage, "append", self._properties)
         return rows.count()
 
-    def _copy(self, session: _Session, stage: str, name: str, size: int) -> None:
+    def _copy(self, connection: jdbc.Connection, stage: str, name: str, size: int) -> None:
         # A task whose executor is lost after it committed is run again and stages its rows twice.
         # The load's rows have unique keys, so DISTINCT removes exactly those copies.
-        distinct = "DISTINCT" if session.integers(f"SELECT COUNT(*) FROM {stage}") != [size] else ""
+        distinct = "DISTINCT" if connection.integers(f"SELECT COUNT(*) FROM {stage}") != [size] else ""
+        # Adding a foreign key checks all rows at once, several times faster than inserting under it.
+        # That pays for a table's first load, and the transaction hides the moment without the key.
+        lifted = jdbc.foreign_keys(self._just_created[name]) if name in self._just_created else {}
         try:
-            inserted = session.execute(f"INSERT INTO {name} SELECT {distinct} * FROM {stage}")
-        except Py4JJavaError as error:
-            cause = error.java_exception
-            is_sql = is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException")
-            if is_sql and (cause.getSQLState() or "").startswith(REFUSAL_STATES):
-                violation = Violation(name, cause.getMessage(), None)
-                raise LoadRefused(LoadReport(violations=[violation])) from None
-            raise
+            for constraint in lifted:
+                connection.execute(f"ALTER TABLE {name} DROP CONSTRAINT {constraint}")
+            inserted = connection.execute(f"INSERT INTO {name} SELECT {distinct} * FROM {stage}")
+            for constraint, rule in lifted.items():
+                connection.execute(f"ALTER TABLE {name} ADD CONSTRAINT {constraint} {rule}")
+        except jdbc.BadData as objection:
+            raise LoadRefused(LoadReport(violations=[Violation(name, str(objection), None)])) from None
         if inserted != size:
             raise RuntimeError(f"{size} rows were sent to {name}, but {inserted} arrived.")
 
     def _key_ranges(self, name: str, key: str) -> list[str] | None:
         """Predicates that share out the rows. Keys cluster, so the fullest range is halved in turn."""
-        with self._session() as session:
+        with self._connect() as connection:
 
             def measure(condition: str) -> _KeyRange:
                 sql = f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {name} WHERE {condition}"
-                return _KeyRange(*session.integers(sql))
+                return _KeyRange(*connection.integers(sql))
 
             ranges = [measure(f"{key} IS NOT NULL")]
             while len(ranges) < self._connections:
@@ -244,29 +197,5 @@ class Database:
         cuts = sorted(part.low for part in ranges)[1:]
         if not cuts:
             return None
-        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:])]
+        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
         return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
-
-    def _sql_type(self, field: Field) -> str:
-        if not isinstance(field.stored_as, StringType):
-            name = field.stored_as.simpleString()
-            return SQL_TYPES.get(name, name.upper())
-        if field.max_length is None:
-            return "VARCHAR(32672)" if self._is_derby else "TEXT"
-        # Derby counts UTF-16 units, up to two per character. The load checks the exact length.
-        return f"VARCHAR({field.max_length * (2 if self._is_derby else 1)})"
-
-    @contextmanager
-    def _session(self) -> Iterator[_Session]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self._properties.items():
-            properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
-            connection.setAutoCommit(False)
-            try:
-                yield _Session(connection)
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise

@@ -236,6 +236,8 @@ class Warehouse:
             raise
         if transaction.commit != base:
             self._publish(transaction)
+        if self._attached and transaction.commit.paths != base.paths:
+            self._bind_tables(transaction)
 
     def compact(self, name: str, key: str) -> None:
         """Rewrite a table as few files in key order, so that later changes touch few of them."""
@@ -301,8 +303,6 @@ class Warehouse:
             transaction.discard()
             raise ConcurrentChange(f"{self.root} changed meanwhile; run the job again.") from taken
         self._latest = copy.deepcopy(commit)
-        if self._attached:
-            self._bind_tables(transaction)
 
     def _path_of(self, version: int) -> str:
         return f"{self.root}/commits/{version:010d}.json"

@@ -39,6 +39,17 @@ def test_the_tables_enforce_their_constraints_themselves(spark, database, faulty
     assert rows_of(left) == [("ORDERS",), ("PRODUCTS",), ("USERS",)]
 
 
+def test_the_foreign_keys_are_in_force_after_a_refused_and_after_a_committed_first_load(spark, database):
+    def foreign_keys() -> list[tuple]:
+        return rows_of(database.read("(SELECT constraintname FROM sys.sysconstraints WHERE type = 'F') AS c"))
+
+    with pytest.raises(LoadRefused):
+        insert(database, TABLES, frames(spark, orders=[(1, 1, 10, 1)]))
+    after_refusal = foreign_keys()
+    insert(database, TABLES, frames(spark, **SMALL_SHOP))
+    assert after_refusal == foreign_keys() == [("ORDERS_PRODUCT_EXISTS",), ("ORDERS_USER_EXISTS",)]
+
+
 def test_rows_that_a_retried_task_sends_twice_are_stored_once(spark, database, monkeypatch):
     fill = database._fill
     monkeypatch.setattr(database, "_fill", lambda *arguments: fill(*arguments) and fill(*arguments))
@@ -65,8 +76,10 @@ def test_views_are_replaced_together_or_not_at_all(spark, database):
     assert rows_of(database.read("counted")) == [(1,)]
 
 
-def test_the_session_settings_choose_the_database_and_its_user(spark, database):
+def test_the_session_settings_choose_the_database_and_its_user(spark):
     session = spark.newSession()
+    with pytest.raises(Exception, match="USERS' does not exist"):
+        Database.from_settings(session).read("users")
     session.conf.set("spark.tablegate.jdbc.url", "jdbc:derby:memory:from_settings;create=true")
     session.conf.set("spark.tablegate.jdbc.user", "loader")
     Database.from_settings(session).create_tables(TABLES)
