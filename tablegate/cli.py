@@ -34,6 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablegate", description="Validated, all-or-nothing loads.")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the job runs")
     commands = parser.add_subparsers(required=True)
 
     load = commands.add_parser("load", help="validate a CSV delivery and append it to a target")
@@ -72,15 +73,16 @@ def _add_feeds(command: argparse.ArgumentParser) -> None:
         command.add_argument(f"--{table.name}", required=True, metavar="PATH", help="a file, folder or glob")
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("tablegate").getOrCreate()
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    builder = SparkSession.builder.appName("tablegate")
+    return builder.config("spark.ui.enabled", arguments.spark_ui).getOrCreate()
 
 
 def _load(arguments: argparse.Namespace) -> None:
     if arguments.warehouse:
-        target = Warehouse(_session(), arguments.warehouse)
+        target = Warehouse(_session(arguments), arguments.warehouse)
     else:
-        target = Database.from_settings(_session(), arguments.jdbc_url)
+        target = Database.from_settings(_session(arguments), arguments.jdbc_url)
     load_delivery(
         target,
         arguments.users,
@@ -93,19 +95,19 @@ def _load(arguments: argparse.Namespace) -> None:
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    spark = _session()
+    spark = _session(arguments)
     Warehouse(spark, arguments.warehouse).attach()
     _deliver(spark.sql(arguments.query), arguments.output)
 
 
 def _archive(arguments: argparse.Namespace) -> None:
-    data = ShopData(_session(), arguments.data)
+    data = ShopData(_session(arguments), arguments.data)
     for table in TABLES:
         data.add_archive(table, getattr(arguments, table.name))
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    _deliver(all_jobs()[arguments.job](_session(), arguments.data), arguments.output)
+    _deliver(all_jobs()[arguments.job](_session(arguments), arguments.data), arguments.output)
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:

@@ -1,4 +1,13 @@
 """Ready-made jobs. Each takes a session and a folder of the shop's tables, and returns a DataFrame.
 
+Their descriptions use four words for how good a row is:
+
+* *complete*: no field is null or NaN;
+* *valid*: complete, within its table's rules, and with valid parents in the same load;
+* *sound*: complete, within its table's rules, and within the target's limits on lengths and numbers;
+* *usable*: sound, and with stored parents.
+
+Of several versions of a row, the *newest* has the latest ``changed_at``, then the highest ``batch_id``.
+
 The ``*_sql`` modules state the same results in DuckDB's SQL, as an independent check for the tests.
 """

@@ -19,32 +19,47 @@ PRICE_HISTORY = "price_history"
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each user's newest sound version into the target, unless its email is another's."""
+    """Merge each user's newest sound version into the target, unless its email is another's.
+
+    Returns all users afterwards with their ``action``. Refused versions are kept in ``users_refused``.
+    """
     data = ShopData(spark, data_dir)
     return upsert(data.working_copy([USERS]), USERS, data.staged(USERS))
 
 
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each product's newest sound version into the target."""
+    """Merge each product's newest sound version into the target.
+
+    Returns all products afterwards, each ``inserted``, ``updated`` or ``unchanged``.
+    """
     data = ShopData(spark, data_dir)
     return upsert(data.working_copy([PRODUCTS]), PRODUCTS, data.staged(PRODUCTS))
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge new and corrected orders of stored users and products into the target."""
+    """Merge new and corrected orders of stored users and products into the target.
+
+    Returns all orders afterwards, each ``inserted``, ``updated`` or ``unchanged``.
+    """
     data = ShopData(spark, data_dir)
     return upsert(data.working_copy(), ORDERS, data.staged(ORDERS))
 
 
 def insert_users_skip_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert sound users in order of arrival, skipping each whose id or email is taken by then."""
+    """Insert sound users in order of arrival, skipping each whose id or email is taken by then.
+
+    Returns the inserted users. A skipped row blocks no later one.
+    """
     data = ShopData(spark, data_dir)
     inserted = insert_skipping_conflicts(data.working_copy([USERS]), USERS, data.staged(USERS))
     return inserted.select(*USERS.columns, "batch_id")
 
 
 def replay_waiting_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say from which batch each staged order has both parents, and keep those that still wait."""
+    """Say from which batch each staged order has both parents, and keep those that still wait.
+
+    An order is ``on_time``, ``delayed`` until its ``ready_batch_id``, or ``waiting``.
+    """
     data = ShopData(spark, data_dir)
     return hold_for_parents(data.working_copy([USERS, PRODUCTS]), ORDERS, data.all_staged())
 
@@ -63,7 +78,11 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the order edits: move orders to their new parents, and remove the detached ones."""
+    """Apply the order edits: move orders to their new parents, and remove the detached ones.
+
+    Only an order's last edit counts. Returns the orders left, each ``moved``, ``unchanged`` or, if the
+    edit named an unknown parent, ``refused``.
+    """
     data = ShopData(spark, data_dir)
     warehouse = data.working_copy()
     with warehouse.transaction() as transaction:
@@ -74,7 +93,10 @@ def delete_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save spend per user as a table, then bring it up to date from the edited orders alone."""
+    """Save spend per user as a table, then bring it up to date from the edited orders alone.
+
+    Returns the updated report, and for each user whether the figures have ``changed``.
+    """
     data = ShopData(spark, data_dir)
     warehouse = data.working_copy()
     with warehouse.transaction() as transaction:
@@ -88,7 +110,10 @@ def refresh_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a table of every price that each product has had, with its period of validity."""
+    """Write a table of every price that each product has had, with its period of validity.
+
+    The stored price is version 1 and has no start. The current price has no end.
+    """
     data = ShopData(spark, data_dir)
     warehouse = data.working_copy([PRODUCTS])
     with warehouse.transaction() as transaction:

@@ -40,13 +40,20 @@ def validate_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag each staged order by its quantity, and by a valid user and product in its own batch."""
+    """Tag each staged order by its quantity, and by a valid user and product in its own batch.
+
+    The ``status`` is the first that applies of ``incomplete``, ``low_quantity``, ``invalid`` and
+    ``valid``.
+    """
     validated = ShopData(spark, data_dir).validated_batches()[ORDERS.name]
     return _verdicts(validated, "user_ok", "product_ok")
 
 
 def convert_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round staged prices to cents, and tell which rows a load would skip or could not store."""
+    """Round staged prices to cents, and tell which rows a load would skip or could not store.
+
+    A row without id or price is ``skipped``, and one whose price is too large or NaN is ``unfit``.
+    """
     products = ShopData(spark, data_dir).staged(PRODUCTS)
     converted = to_stored(products.withColumn("outcome", conversion_outcome(PRODUCTS)), PRODUCTS)
     price = F.when(F.col("outcome") == CONVERTED, F.col("price")).alias("stored_price")
@@ -65,7 +72,11 @@ def check_unique_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids and emails that the target holds already."""
+    """List the ids and emails that the target holds already.
+
+    There is one row per kind of ``conflict`` and pair of staged and stored id, with its number of staged
+    rows.
+    """
     data = ShopData(spark, data_dir)
     return per_entity(
         lambda table: constraints.stored_conflicts(data.staged(table), data.stored(table), table)
@@ -112,7 +123,10 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preflight_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every reason for which the target would refuse the valid rows of each batch."""
+    """Give every reason for which the target would refuse the valid rows of each batch.
+
+    Each batch is judged alone against the stored tables. One that would load has no row.
+    """
     data = ShopData(spark, data_dir)
     found = preflight(TABLES, data.all_staged(), data.all_stored())
     return per_entity(lambda table: found[table.name]).select("batch_id", "entity", "violation", "row_count")
@@ -130,7 +144,10 @@ def diff_staged_against_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow incomplete, valid and late rows and the reject rate from batch to batch."""
+    """Follow incomplete, valid and late rows and the reject rate from batch to batch.
+
+    A row is late if its sender wrote it more than 24 hours before its batch arrived.
+    """
     data = ShopData(spark, data_dir)
     validated, batches = data.validated_batches(), data.read("load_batches")
     report = per_entity(lambda table: quality_per_batch(validated[table.name], batches))
@@ -138,13 +155,19 @@ def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each incoming column, to hold the rules and the column sizes against real data."""
+    """Profile each incoming column, to hold the rules and the column sizes against real data.
+
+    For text, ``min_value`` and ``max_value`` are lengths.
+    """
     data = ShopData(spark, data_dir)
     return per_entity(lambda table: profile_columns(data.staged(table), table))
 
 
 def flag_quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag staged orders that are larger than 99% of the stored orders of their product."""
+    """Flag staged orders that are larger than 99% of the stored orders of their product.
+
+    A product with fewer than 100 stored orders is held to the limit of all stored orders.
+    """
     data = ShopData(spark, data_dir)
     outliers = quantity_outliers(data.staged(ORDERS), data.stored(ORDERS))
     return outliers.select(*ORDERS.columns, "batch_id", "quantity_limit", "own_history")

@@ -62,13 +62,19 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the complete rows that fail validation: bad emails, bad prices and orders without parents."""
+    """List the complete rows that fail validation: bad emails, bad prices and orders without parents.
+
+    Repeated rows stay. Orders with a quantity below 1 have a status of their own and are not listed.
+    """
     validated = validate_load(_scan_all(spark, data_dir), TABLES)
     return per_entity(lambda table: validated[table.name].invalid)
 
 
 def count_feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: how many of each feed's lines are complete, valid and rejected."""
+    """A dry run: how many of each feed's lines are complete, valid and rejected.
+
+    The valid, invalid and low-quantity rows together are the complete ones.
+    """
     validated = ShopData(spark, data_dir).validated_delivery()
     status = F.col("status")
     counts = [
@@ -80,7 +86,10 @@ def count_feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each rejected line with its file, number and reason, so that the sender can repair it."""
+    """Save each rejected line with its file, number and reason, so that the sender can repair it.
+
+    A missing parent is ``rejected`` if its feed has lines with that id, and otherwise ``unknown``.
+    """
     data = ShopData(spark, data_dir)
     validated = data.validated_delivery()
 
@@ -93,7 +102,10 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw twenty rejected lines of each feed and reason, for a person to look at."""
+    """Draw twenty rejected lines of each feed and reason, for a person to look at.
+
+    Every line of a group has the same chance, and the same delivery gives the same sample.
+    """
     validated = ShopData(spark, data_dir).validated_delivery()
     lines = per_entity(lambda table: validated[table.name].rejected.select(*LINE_COLUMNS, "reason"))
     groups, identity = ["entity", "reason"], ["file_name", "line_no"]
@@ -121,11 +133,17 @@ def repair_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files with a wrong header or wrong field counts, which reading by position would accept."""
+    """Find files with a wrong header or wrong field counts, which reading by position would accept.
+
+    A ``header`` is ``exact``, ``restyled`` (other case or spacing), ``reordered`` or ``missing``.
+    """
     data = ShopData(spark, data_dir)
     return per_entity(lambda table: audit_files(data.archive(table), table))
 
 
 def rejected_parent_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which rejected or absent users and products cost the delivery its orders."""
+    """Show which rejected or absent users and products cost the delivery its orders.
+
+    Repairing the parents with the most ``recoverable_orders`` first brings back the most.
+    """
     return missing_parent_impact(ShopData(spark, data_dir).validated_delivery()[ORDERS.name])

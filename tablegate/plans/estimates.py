@@ -28,7 +28,10 @@ def approx_buyers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the value of an order and of the spend of a user."""
+    """Estimate percentiles of the value of an order and of the spend of a user.
+
+    Each estimate is a real value, at most 0.02% of the values away from its true rank.
+    """
     users, products, orders = map(ShopData(spark, data_dir).stored, TABLES)
     measures = {
         "order_value": with_value(orders, products).select(money(F.col("value"))),
@@ -43,20 +46,30 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users and products that hold a thousandth or more of the staged orders."""
+    """Find the users and products that hold a thousandth or more of the staged orders.
+
+    None of them is missed. Keys with down to half that share may be listed as well.
+    """
     orders = ShopData(spark, data_dir).staged(ORDERS)
     return sketches.frequent_values(orders, ["user_id", "product_id"], HOT_KEY_SHARE)
 
 
 def approx_key_conflict_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a Bloom filter of the stored order ids, and mark the staged ids that may be among them."""
+    """Save a Bloom filter of the stored order ids, and mark the staged ids that may be among them.
+
+    No stored id is missed, and about one new id in 250 is suspected wrongly. Only suspects need the exact
+    check.
+    """
     data = ShopData(spark, data_dir)
     path = scratch_folder(spark, "order-id-screen").path
     return sketches.KeyScreen.build(data.stored(ORDERS), "id", path).screen(data.staged(ORDERS), "id")
 
 
 def approx_users_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a sketch of each batch's ordering users; estimate them per batch and over all so far."""
+    """Save a sketch of each batch's ordering users; estimate them per batch and over all so far.
+
+    Sketches can be merged, so a later run need not read the earlier batches again.
+    """
     data = ShopData(spark, data_dir)
     summaries = (
         data.staged(ORDERS)

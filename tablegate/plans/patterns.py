@@ -17,14 +17,22 @@ MIN_COMMON_BUYERS = 5
 
 
 def duplicate_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the stored and valid staged accounts that are linked by chains of shared emails."""
+    """Group the stored and valid staged accounts that are linked by chains of shared emails.
+
+    Each id gets the lowest id and the size of its cluster, so that the accounts can be merged before a
+    load.
+    """
     data = ShopData(spark, data_dir)
     staged = data.staged(USERS).where(passes_rules(USERS)).select(*USERS.columns)
     return email_clusters(data.stored(USERS).union(staged))
 
 
 def match_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find staged users who are probably stored users under a new id."""
+    """Find staged users who are probably stored users under a new id.
+
+    The unique rule misses them when the email differs in case, domain or a letter. See
+    :func:`similar_users` for what counts as a match.
+    """
     data = ShopData(spark, data_dir)
     return similar_users(data.staged(USERS), data.stored(USERS))
 

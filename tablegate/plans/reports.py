@@ -27,7 +27,10 @@ def _spend_per_user(data: ShopData) -> DataFrame:
 
 
 def users_extended(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of every user's total spend, order count and average order value."""
+    """The view of every user's total spend, order count and average order value.
+
+    All three are 0 for a user without orders. The average is per order, and is not rounded.
+    """
     return _report_view(spark, data_dir, "users_extended")
 
 
@@ -56,7 +59,10 @@ def products_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_users_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all users by spend, with the share of revenue that the users down to each rank hold."""
+    """Rank all users by spend, with the share of revenue that the users down to each rank hold.
+
+    Users who spent the same share a rank, and leave a gap after it.
+    """
     return spend.rank_by_spend(_spend_per_user(ShopData(spark, data_dir)))
 
 
@@ -78,7 +84,10 @@ def restate_spend_after_repricing(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def orders_at_price_then(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each staged order at the price that its product had when the order was written."""
+    """Value each staged order at the price that its product had when the order was written.
+
+    That is the last staged price up to then, or else the stored price, or else null.
+    """
     data = ShopData(spark, data_dir)
     return prices.value_at_order_time(data.staged(ORDERS), data.staged(PRODUCTS), data.stored(PRODUCTS))
 
@@ -92,7 +101,11 @@ def attach_order_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nest_orders_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user and each product the list of its orders, in pages of a thousand."""
+    """Give each user and each product the list of its orders, in pages of a thousand.
+
+    Pages keep the busiest parent's list from becoming one huge row. A parent without orders has one empty
+    page.
+    """
     data = ShopData(spark, data_dir)
 
     def pages(link: ForeignKey) -> DataFrame:

@@ -62,7 +62,10 @@ def stream_orders_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each version of a complete order on once, in whichever batches it is sent."""
+    """Pass each version of a complete order on once, in whichever batches it is sent.
+
+    Two rows are the same version if their fields and ``changed_at`` are equal.
+    """
     data = ShopData(spark, data_dir)
     warehouse = data.new_warehouse()
 
@@ -75,7 +78,10 @@ def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep spend per user current while new orders and corrections of earlier ones arrive."""
+    """Keep spend per user current while new orders and corrections of earlier ones arrive.
+
+    Each order id counts once, by its newest usable version.
+    """
     data = ShopData(spark, data_dir)
     warehouse = data.working_copy()
     _replay(data, ORDERS, lambda stream: orders.track_spend(stream, warehouse))
@@ -91,7 +97,10 @@ def stream_upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_orders_await_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold each arriving order until its user and its product are known, then release it once."""
+    """Hold each arriving order until its user and its product are known, then release it once.
+
+    Returns all orders that pass the row rules, and whether each was ``released`` by the end.
+    """
     data = ShopData(spark, data_dir)
     warehouse = data.working_copy([USERS, PRODUCTS])
     staged = {name: rows.drop("changed_at") for name, rows in data.all_staged().items()}

@@ -16,7 +16,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegate.core.scratch import Scratch
+from tablegate.core import files
+from tablegate.core.scratch import Scratch, scratch_folder
 from tablegate.core.session import is_single_process, side_by_side
 from tablegate.report import LoadRefused, LoadReport, Violation
 from tablegate.sources import jdbc
@@ -90,15 +91,18 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession, **options) -> Database:
-        """A new in-memory Derby database inside Spark's JVM, for trials. It opens no port.
+        """A new Derby database inside Spark's JVM, for trials. It opens no port.
 
-        Executors in other processes cannot see it, so it needs a local session.
+        Executors in other processes cannot see it, so it needs a local session. Its files lie in the
+        shared folder if that is on a local disk, and otherwise in memory.
         """
         if not is_single_process(spark):
             raise RuntimeError(f"An embedded database needs a local session; set {JDBC_SETTINGS}url instead.")
         silence = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", silence)
-        return cls(spark, f"jdbc:derby:memory:tablegate_{uuid.uuid4().hex};create=true", **options)
+        scheme, _, path = files.qualified(spark, scratch_folder(spark, "database").path).partition(":")
+        location = path if scheme == "file" else f"memory:{uuid.uuid4().hex}"
+        return cls(spark, f"jdbc:derby:{location};create=true", **options)
 
     def create_tables(self, tables: Sequence[Table]) -> None:
         """Create the missing tables with their keys and checks, and leave the others alone."""

@@ -12,7 +12,8 @@ from tablegate.core import files
 
 log = logging.getLogger(__name__)
 
-_OPENING = re.compile(r"^[ \t]*CREATE\s+(?:OR\s+REPLACE\s+)?VIEW\s+(\w+)\s+AS\b", re.I | re.M)
+# A definition runs from its opening words to the next ones, less the closing semicolon and comments.
+_OPENING = re.compile(r"(?:^|(?<=;))[ \t]*CREATE\s+(?:OR\s+REPLACE\s+)?VIEW\s+(\w+)\s+AS\b", re.I | re.M)
 _FILLER = r"(?:\s|--[^\n]*|/\*.*?\*/)*+"
 _ONLY_FILLER = re.compile(_FILLER, re.S)
 _CLOSING = re.compile(f";{_FILLER}\\Z", re.S)
@@ -24,7 +25,7 @@ class View(NamedTuple):
 
 
 def read_views(spark: SparkSession, path: str) -> list[View]:
-    """Read ``CREATE [OR REPLACE] VIEW name AS query;`` statements, each starting on a new line.
+    """Read ``CREATE [OR REPLACE] VIEW name AS query;`` statements, in order.
 
     Queries go to the engine as written, so they may hold semicolons in text and comments. A file
     that is missing or defines nothing gives a warning and no views.

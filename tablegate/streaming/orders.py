@@ -41,7 +41,8 @@ def value_orders(orders: DataFrame, warehouse: Warehouse, every: str | None = No
 def track_spend(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Merge new and corrected orders into the target, and keep ``user_spend`` in step with them.
 
-    The report is computed in full once. After that it only gains and loses the changed orders.
+    The report is computed in full once. After that it only gains and loses the changed orders, so
+    call :func:`save_spend_report` again whenever another job has changed the shop's tables.
     """
     with warehouse.transaction() as transaction:
         create_versions(transaction, ORDERS, orders)

@@ -114,9 +114,11 @@ def test_a_view_cannot_take_the_name_of_a_table(warehouse):
 def test_a_view_file_may_hold_semicolons_in_text_and_comments(spark, tmp_path):
     path = tmp_path / "views.sql"
     path.write_text(
-        "-- a; b\ncreate view One as select ';' as x; -- c;\n\nCREATE OR REPLACE VIEW two AS\nTABLE one"
+        "-- a; b\ncreate view One as select ';' as x; -- c;\n\n"
+        "CREATE OR REPLACE VIEW two AS\nTABLE one; CREATE VIEW three AS TABLE two"
     )
-    assert read_views(spark, str(path)) == [View("one", "select ';' as x"), View("two", "TABLE one")]
+    expected = [View("one", "select ';' as x"), View("two", "TABLE one"), View("three", "TABLE two")]
+    assert read_views(spark, str(path)) == expected
 
 
 @pytest.mark.parametrize("text", [None, "", " -- nothing yet\n"])
