@@ -21,7 +21,8 @@ def is_email(text: Column) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def email_domain(email: Column) -> Column:

@@ -18,7 +18,7 @@ from tablegate.core.joins import flag_matches, lookup, within_spans
 from tablegate.core.session import union_all
 from tablegate.functions.logic import any_of, is_true
 from tablegate.functions.numbers import is_finite
-from tablegate.operators.conversion import is_out_of_range, stored_value, to_stored
+from tablegate.operators.conversion import as_double, is_out_of_range, stored_value, to_stored
 from tablegate.operators.validation import passes_rules
 from tablegate.spec import Field, Table
 
@@ -47,8 +47,8 @@ def field_checks(table: Table) -> list[FieldCheck]:
         if field.is_number:
             checks.append(FieldCheck(OUT_OF_RANGE, field, is_out_of_range(field)))
         if field.minimum is not None:
-            number = value.try_cast("double")
-            low = is_finite(value) & F.coalesce(stored_value(field) < field.minimum, number < 0)
+            number, rounds_up = as_double(field), is_true(stored_value(field) >= field.minimum)
+            low = (number < field.minimum) & is_finite(value) & ~rounds_up
             if field.is_floating:
                 vanishes = (number > 0) & (stored_value(field) == 0)
                 checks.append(FieldCheck(ROUNDS_TO_ZERO, field, low & vanishes))

@@ -10,9 +10,9 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType
+from pyspark.sql.types import DataType, DecimalType, IntegerType
 
-from tablegate.functions.logic import any_of
+from tablegate.functions.logic import any_of, is_true
 from tablegate.spec import Field, Table
 
 CONVERTED = "converted"
@@ -23,25 +23,34 @@ UNFIT = "unfit"
 @cache
 def stored_value(field: Field) -> Column:
     """The field in its stored type, or null if that type cannot hold the value."""
-    value, stored_as = F.col(field.name), field.stored_as
-    converted, number = value.try_cast(stored_as), value.try_cast("double")
-    # A cast that overflows throws and catches an exception, which costs as much as a thousand good rows.
-    if isinstance(stored_as, DecimalType):
-        return F.when(F.abs(number) <= 10.0 ** (stored_as.precision - stored_as.scale), converted)
-    if isinstance(stored_as, IntegerType):
-        return F.when(number.between(-(2**31), 2**31 - 1), converted)
-    return converted
+    converted, bounds = F.col(field.name).try_cast(field.stored_as), _bounds(field.stored_as)
+    # A cast that overflows throws and catches an exception, which is far slower than this test.
+    return F.when(as_double(field).between(*bounds), converted) if bounds else converted
 
 
 def is_out_of_range(field: Field) -> Column:
     """A value that the stored type cannot hold: too large, infinite or NaN."""
-    return F.col(field.name).isNotNull() & stored_value(field).isNull()
+    fails, bounds = F.col(field.name).isNotNull() & stored_value(field).isNull(), _bounds(field.stored_as)
+    # Rounding to a decimal is costly, and matters only next to the bounds.
+    return ~is_true(as_double(field).between(bounds[0] + 1, bounds[1] - 1)) & fails if bounds else fails
+
+
+def as_double(field: Field) -> Column:
+    return F.col(field.name).try_cast("double")
+
+
+def _bounds(stored_as: DataType) -> tuple[float, float] | None:
+    """Inclusive bounds beyond which no value fits a type, where a double can tell them to the unit."""
+    if isinstance(stored_as, IntegerType):
+        return -(2.0**31), 2.0**31 - 1
+    if isinstance(stored_as, DecimalType) and (digits := stored_as.precision - stored_as.scale) <= 15:
+        return -(10.0**digits), 10.0**digits
+    return None
 
 
 def is_unconvertible(table: Table) -> Column:
     """A row with no number at all in a numeric field."""
-    numbers = [F.col(field.name).try_cast("double") for field in table.fields if field.is_number]
-    return any_of(number.isNull() for number in numbers)
+    return any_of(as_double(field).isNull() for field in table.fields if field.is_number)
 
 
 def conversion_outcome(table: Table) -> Column:

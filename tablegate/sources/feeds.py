@@ -33,7 +33,7 @@ def stream_feed(spark: SparkSession, table: Table, folder: str, **options) -> Da
 def sample_feed(spark: SparkSession, table: Table, path: str | list[str], **options) -> DataFrame:
     """Rows in which to look for a feed's hot keys. Only the sampled lines are parsed."""
     fields = F.from_csv("value", csv_schema(table).simpleString(), options | {"mode": "PERMISSIVE"})
-    return draw_sample(spark.read.text(path)).select(F.inline(F.array(fields)))
+    return draw_sample(spark.read.options(**options).text(path)).select(F.inline(F.array(fields)))
 
 
 def csv_schema(table: Table) -> StructType:
