@@ -1,14 +1,14 @@
 """Loading a backlog of batches in order, each all or nothing.
 
 Loading them one by one would scan the backlog and the stored keys once per batch. But a batch's fate
-depends on earlier batches only through the keys it shares with them. So a whole wave of batches is
-validated, written and checked at once, and then each batch that may pass gets its own commit.
+depends on earlier batches only through the keys it shares with them. So a whole *wave* of batches is
+validated and checked at once. Those that pass are written in one go, and each gets its own commit.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,45 +16,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.core.files import FreshFolder
-from tablegate.core.scratch import keep, save
+from tablegate.core.scratch import Scratch, keep, save
 from tablegate.core.session import side_by_side, union_all
-from tablegate.functions.logic import first_that_applies
-from tablegate.operators.constraints import count_key_violations, count_violations, row_violations
+from tablegate.operators.constraints import count_violations
 from tablegate.operators.conversion import to_stored
 from tablegate.operators.validation import validate
-from tablegate.sources.warehouse import Warehouse
-from tablegate.spec import Table, generations
+from tablegate.report import LoadReport, Violation
+from tablegate.sources.warehouse import Snapshot, Warehouse
+from tablegate.spec import VALID, Table, generations
 
 log = logging.getLogger(__name__)
 
 BATCH = "batch_id"
-FLAW = "flaw"
 
 # A set of the batches of one wave is a bit mask in a signed 64-bit integer.
 WAVE_SIZE = 63
 
 
-@dataclass(frozen=True)
-class BatchOutcome:
-    """``problems`` says why the batch was refused, and is empty if it was committed."""
-
-    batch_id: int
-    valid_rows: dict[str, int]
-    problems: list[str]
-
-    @property
-    def committed(self) -> bool:
-        return not self.problems
-
-    def inserted(self, table: str) -> int:
-        return self.valid_rows.get(table, 0) if self.committed else 0
-
-
 @dataclass(frozen=True)
 class Backlog:
-    """Each batch's outcome, and per table the inserted rows with their ``batch_id``."""
+    """Each batch's report, by rising id, and per table the inserted rows with their ``batch_id``.
+
+    The reports count only valid rows.
+    """
 
-    outcomes: list[BatchOutcome]
+    reports: dict[int, LoadReport]
     inserted: dict[str, DataFrame]
 
 
@@ -62,18 +48,10 @@ def preflight(
     tables: Sequence[Table], frames: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
     """Per table, every ``violation`` for which the stored rows would refuse each batch on its own."""
-    valid: dict[str, DataFrame] = {}
-
-    def save_valid(table: Table) -> None:
-        rows = frames[table.name].select(*table.columns, BATCH)
-        valid[table.name] = keep(validate(rows, table, valid, [BATCH]).valid, "valid")
-
-    for generation in generations(tables):
-        spark = frames[generation[0].name].sparkSession
-        side_by_side(spark, [partial(save_valid, table) for table in generation])
+    valid = _valid_rows(tables, frames, partial(keep, label="valid"))
     return {
-        table.name: count_violations(valid[table.name], table, stored[table.name], [BATCH])
-        for table in tables
+        table.name: count_violations(rows, table, stored[table.name], [BATCH])
+        for table, rows in valid.items()
     }
 
 
@@ -86,98 +64,113 @@ def load_batches(
 ) -> Backlog:
     """Load the rows of each batch, by rising id, as if by one validated load per batch.
 
-    A refused batch does not stop later ones. No commit names its files, so no reader ever sees them.
+    A refused batch is logged, leaves no trace in the warehouse and does not stop later ones.
     """
     if not 0 < wave_size <= WAVE_SIZE:
         raise ValueError(f"A wave holds 1 to {WAVE_SIZE} batches.")
     ordered = sorted(set(batch_ids))
     waves = [
-        _Wave(warehouse, tables, ordered[start : start + wave_size]).load(frames)
+        _load_wave(warehouse, tables, frames, ordered[start : start + wave_size])
         for start in range(0, len(ordered) or 1, wave_size)
     ]
     return Backlog(
-        [outcome for wave in waves for outcome in wave.outcomes],
+        {batch: report for wave in waves for batch, report in wave.reports.items()},
         {table.name: union_all(wave.inserted[table.name] for wave in waves) for table in tables},
     )
 
 
-class _Wave:
-    def __init__(self, warehouse: Warehouse, tables: Sequence[Table], batch_ids: Sequence[int]):
-        self.warehouse = warehouse
-        self.before = warehouse.snapshot()
-        self.tables = tables
-        self.batch_ids = list(batch_ids)
-        self.folder = FreshFolder(warehouse.spark, warehouse.data_folder, "batches")
-        self.written: dict[str, DataFrame] = {}
-        self.outcomes = {batch: BatchOutcome(batch, {}, []) for batch in batch_ids}
-        self.rivals: dict[int, set[int]] = {batch: set() for batch in batch_ids}
-
-    def load(self, frames: Mapping[str, DataFrame]) -> Backlog:
-        audits = []
-        for generation in generations(self.tables):
-            writes = [partial(self._write, table, frames[table.name]) for table in generation]
-            side_by_side(self.warehouse.spark, [*audits, *writes])
-            checks = (self._find_flaws, self._find_key_violations, self._find_rivals)
-            audits = [partial(check, table) for table in generation for check in checks]
-        side_by_side(self.warehouse.spark, audits)
-        is_committed = F.col(BATCH).isin(self._commit_in_order())
-        inserted = {name: rows.where(is_committed).drop(FLAW) for name, rows in self.written.items()}
-        return Backlog(list(self.outcomes.values()), inserted)
-
-    def _write(self, table: Table, rows: DataFrame) -> None:
-        """Write the valid rows in a folder per batch, each with the first limit that it breaks."""
-        rows = rows.where(F.col(BATCH).isin(self.batch_ids))
-        valid = validate(rows, table, self.written, [BATCH]).valid
-        flaw = first_that_applies((fails, name) for name, fails in row_violations(table).items())
-        stored = to_stored(valid.withColumn(FLAW, flaw), table).select(*table.columns, FLAW, BATCH)
-        self.written[table.name] = save(stored, f"{self.folder.path}/{table.name}", [BATCH])
-
-    def _find_flaws(self, table: Table) -> None:
-        for batch, flaw, rows in self.written[table.name].groupBy(BATCH, FLAW).count().collect():
-            if flaw is None:
-                self.outcomes[batch].valid_rows[table.name] = rows
-            else:
-                self.outcomes[batch].problems.append(f"{table.name}: {flaw} ({rows} rows)")
-
-    def _find_key_violations(self, table: Table) -> None:
-        stored = self.before.read(table.name)
-        found = count_key_violations(self.written[table.name], table, stored, [BATCH])
+def _load_wave(
+    warehouse: Warehouse, tables: Sequence[Table], frames: Mapping[str, DataFrame], batch_ids: list[int]
+) -> Backlog:
+    spark, checked = warehouse.spark, warehouse.snapshot()
+    folder = FreshFolder(spark, warehouse.data_folder, "batches").path
+
+    def write_passing(table: Table) -> tuple[str, DataFrame]:
+        rows = to_stored(valid[table].where(F.col(BATCH).isin(passing)), table)
+        return table.name, save(rows, f"{folder}/{table.name}", [BATCH])
+
+    with Scratch(spark, "batches") as scratch:
+        wave = {name: rows.where(F.col(BATCH).isin(batch_ids)) for name, rows in frames.items()}
+        valid = _valid_rows(tables, wave, scratch.save)
+        reports = _judge(valid, checked, batch_ids)
+        passing = [batch for batch, report in reports.items() if report.committed]
+        inserted = dict(side_by_side(spark, [partial(write_passing, table) for table in tables]))
+
+    for batch, report in reports.items():
+        if not report.committed:
+            log.warning("Batch %d was refused. %s", batch, "; ".join(map(str, report.violations)))
+            continue
+        with warehouse.transaction(based_on=checked) as transaction:
+            for name in filter(report.inserted, inserted):
+                transaction.adopt(name, f"{folder}/{name}/{BATCH}={batch}")
+        checked = transaction
+        log.info("Batch %d was committed: %s.", batch, {name: report.inserted(name) for name in inserted})
+    return Backlog(reports, inserted)
+
+
+def _valid_rows(
+    tables: Sequence[Table], frames: Mapping[str, DataFrame], store: Callable[[DataFrame], DataFrame]
+) -> dict[Table, DataFrame]:
+    """Validate each batch as a load of its own, and ``store`` the valid rows of each table."""
+    valid: dict[str, DataFrame] = {}
+
+    def store_valid(table: Table) -> None:
+        rows = frames[table.name].select(*table.columns, BATCH)
+        valid[table.name] = store(validate(rows, table, valid, [BATCH]).valid)
+
+    for generation in generations(tables):
+        spark = frames[generation[0].name].sparkSession
+        side_by_side(spark, [partial(store_valid, table) for table in generation])
+    return {table: valid[table.name] for table in tables}
+
+
+def _judge(valid: Mapping[Table, DataFrame], stored: Snapshot, batch_ids: list[int]) -> dict[int, LoadReport]:
+    """Decide the fate of each batch from a few figures per batch and table."""
+    reports = {batch: LoadReport({table.name: {VALID: 0} for table in valid}) for batch in batch_ids}
+    rivals: dict[str, dict[int, set[int]]] = {}
+
+    def count_rows(table: Table) -> None:
+        for batch, rows in valid[table].groupBy(BATCH).count().collect():
+            reports[batch].counts[table.name][VALID] = rows
+
+    def find_violations(table: Table) -> None:
+        found = count_violations(valid[table], table, stored.read(table.name), [BATCH])
         for batch, violation, rows in found.collect():
-            self.outcomes[batch].problems.append(f"{table.name}: {violation} ({rows} rows)")
-
-    def _find_rivals(self, table: Table) -> None:
-        """Note for each batch the batches with which it shares a key or a unique value."""
-        if len(self.batch_ids) < 2:
-            return
-        place = F.array_position(F.lit(self.batch_ids).cast("array<bigint>"), F.col(BATCH)) - 1
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
-        holders = union_all(
-            self.written[table.name].groupBy(column).agg(F.bit_or(bit).alias("mask")).select("mask")
-            for column in table.unique_columns
-        )
-        merged = [
-            f"coalesce(bit_or(mask) FILTER (WHERE getbit(mask, {index}) = 1), 0)"
-            for index in range(len(self.batch_ids))
-        ]
-        masks = holders.where("bit_count(mask) > 1").selectExpr(*merged).first()
-        for batch, mask in zip(self.batch_ids, masks, strict=True):
-            sharing = [other for index, other in enumerate(self.batch_ids) if mask >> index & 1]
-            self.rivals[batch].update(sharing)
-
-    def _commit_in_order(self) -> list[int]:
-        committed: list[int] = []
-        checked = self.before
-        for batch, outcome in self.outcomes.items():
-            for rival in sorted(self.rivals[batch].intersection(committed)):
-                outcome.problems.append(f"a key is taken by batch {rival}")
-            if outcome.problems:
-                outcome.problems.sort()
-                log.warning("Batch %d was refused: %s.", batch, "; ".join(outcome.problems))
-                continue
-            with self.warehouse.transaction(checked) as transaction:
-                for name in outcome.valid_rows:
-                    transaction.adopt(name, f"{self.folder.path}/{name}/{BATCH}={batch}")
-            checked = transaction
-            committed.append(batch)
-            log.info("Batch %d was committed: %s.", batch, outcome.valid_rows or "no rows")
-        return committed
+            reports[batch].violations.append(Violation(table.name, violation, rows))
+
+    def find_rivals(table: Table) -> None:
+        rivals[table.name] = _rivals(valid[table], table, batch_ids)
+
+    steps = [partial(step, table) for table in valid for step in (count_rows, find_violations, find_rivals)]
+    side_by_side(stored.spark, steps)
+
+    committed: set[int] = set()
+    for batch, report in reports.items():
+        for name, sharing in rivals.items():
+            earlier = sorted(sharing[batch] & committed)
+            report.violations += [Violation(name, f"key taken by batch {rival}", None) for rival in earlier]
+        report.violations.sort()
+        if report.committed:
+            committed.add(batch)
+    return reports
+
+
+def _rivals(rows: DataFrame, table: Table, batch_ids: list[int]) -> dict[int, set[int]]:
+    """For each batch, the batches with which it shares a key or a unique value.
+
+    Each value gets the mask of the batches that have it, and each batch the union of the masks it is in.
+    So no rows are paired, however many batches have a value.
+    """
+    if not batch_ids:
+        return {}
+    place = F.array_position(F.lit(batch_ids).cast("array<bigint>"), F.col(BATCH)) - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    holders = union_all(
+        rows.groupBy(column).agg(F.bit_or(bit).alias("mask")).drop(column) for column in table.unique_columns
+    )
+    unions = [f"bit_or(mask) FILTER (WHERE getbit(mask, {index}) = 1)" for index in range(len(batch_ids))]
+    masks = holders.where("bit_count(mask) > 1").selectExpr(*unions).first()
+    return {
+        batch: {other for index, other in enumerate(batch_ids) if (mask or 0) >> index & 1}
+        for batch, mask in zip(batch_ids, masks, strict=True)
+    }

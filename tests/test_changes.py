@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import LongType
@@ -81,8 +82,11 @@ def test_a_backlog_equals_one_load_per_batch_across_waves(spark, awkward_dir):
     for batch in batch_ids:
         with suppress(LoadRefused):
             load(in_turn, TABLES, {name: rows.where(f"batch_id = {batch}") for name, rows in sent.items()})
-    assert [outcome.batch_id for outcome in backlog.outcomes if outcome.committed] == [5, 7]
+    assert [batch for batch, report in backlog.reports.items() if report.committed] == [5, 7]
+    assert backlog.reports[6].violations == [("users", "key taken by batch 5", None)]
     assert contents(at_once) == contents(in_turn)
+    written = Path(at_once.data_folder.removeprefix("file:")).rglob("batch_id=*")
+    assert {folder.name for folder in written} == {"batch_id=5", "batch_id=7"}
 
 
 def test_a_quarantining_load_loses_no_row_and_keeps_all_constraints(spark, awkward_dir, warehouse):
