@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablegate.core import files
@@ -22,17 +22,32 @@ HLL_PRECISION = 14
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 6
 
+# Percentile sketches cannot be merged in steps, so no more tasks than this make one.
+MAX_PERCENTILE_SKETCHES = 4096
+
 # A double holds every decimal of up to 15 digits.
 DOUBLE_DIGITS = 15
 
 
-def distinct_sketch(column: str) -> Column:
-    return F.hll_sketch_agg(column, HLL_PRECISION)
-
-
 def approx_distinct(column: str) -> Column:
     """An estimate of the distinct values whose state, unlike a fixed register array, starts small."""
-    return F.hll_sketch_estimate(distinct_sketch(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_PRECISION))
+
+
+def sketch_per_period(rows: DataFrame, period: str, column: str) -> DataFrame:
+    """Per period, the ``value_count`` of a column and a mergeable ``sketch`` of its distinct values."""
+    partial = _in_merge_groups(rows, period).agg(
+        F.count(column).alias("value_count"), F.hll_sketch_agg(column, HLL_PRECISION).alias("sketch")
+    )
+    return partial.groupBy(period).agg(
+        F.sum("value_count").alias("value_count"), F.hll_union_agg("sketch", True).alias("sketch")
+    )
+
+
+def _in_merge_groups(rows: DataFrame, key: str) -> GroupedData:
+    """The first of two steps of merging, which keep any one task from receiving a sketch of every file."""
+    group = F.spark_partition_id() % math.isqrt(task_count(rows.sparkSession))
+    return rows.withColumn("_group", group).groupBy(key, "_group")
 
 
 def running_distinct(sketches: DataFrame, period: str) -> DataFrame:
@@ -58,12 +73,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     """
     tracked = math.ceil(12 / share)
     values = rows.select(*columns).unpivot([], list(columns), "column_name", "value").dropna()
-    # Merging in two steps keeps any one task from receiving a sketch of every input file.
-    group = F.spark_partition_id() % math.isqrt(task_count(rows.sparkSession))
-    partial = (
-        values.withColumn("group", group)
-        .groupBy("column_name", "group")
-        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS state"), F.count("*").alias("n"))
+    partial = _in_merge_groups(values, "column_name").agg(
+        F.expr(f"approx_top_k_accumulate(value, {tracked}) AS state"), F.count("*").alias("n")
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(state, {tracked}), {math.ceil(2 / share)})"
     return (
@@ -85,7 +96,7 @@ def approx_percentiles(
     exact_type = values.schema["value"].dataType
     shares = [percentile / 100 for percentile in percentiles]
     rough = F.col("value").cast("double")
-    summary = values.agg(
+    summary = values.coalesce(MAX_PERCENTILE_SKETCHES).agg(
         F.lit(list(percentiles)).alias("percentile"),
         F.percentile_approx(rough, shares, accuracy).alias("rough"),
         F.count("*").alias("value_count"),

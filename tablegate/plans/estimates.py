@@ -71,11 +71,7 @@ def approx_users_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     Sketches can be merged, so a later run need not read the earlier batches again.
     """
     data = ShopData(spark, data_dir)
-    summaries = (
-        data.staged(ORDERS)
-        .groupBy("batch_id")
-        .agg(F.count("user_id").alias("order_rows"), sketches.distinct_sketch("user_id").alias("sketch"))
-    )
+    summaries = sketches.sketch_per_period(data.staged(ORDERS), "batch_id", "user_id")
     warehouse = data.new_warehouse()
     with warehouse.transaction() as transaction:
         transaction.create(USER_SKETCHES, summaries.schema)
@@ -83,7 +79,7 @@ def approx_users_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = data.read("load_batches").join(warehouse.read(USER_SKETCHES), "batch_id", "left")
     return sketches.running_distinct(listed, "batch_id").select(
         "batch_id",
-        or_zero("order_rows").alias("order_rows"),
+        or_zero("value_count").alias("order_rows"),
         F.col("approx_distinct").alias("approx_users"),
         F.col("approx_distinct_so_far").alias("approx_users_so_far"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from tablegate.shop.tables import MAX_TEXT_LENGTH, USERS
 # In a shorter name or mailbox, one other letter more likely means another person than a slip.
 MIN_LENGTH_FOR_SLIPS = 6
 
+# How far the emails of a match agree, best first.
+EMAIL_AGREEMENTS = ("address", "domain", "mailbox")
+
 
 def email_clusters(users: DataFrame) -> DataFrame:
     """Per id, the lowest id and the size of its cluster: the ids linked by chains of shared emails.
@@ -54,64 +59,68 @@ def similar_users(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     Names repeat and mailboxes are shared, so one alone proves nothing: both must agree. They are
     compared without case, accents, punctuation, word order, +tag and domain, and one of the two may
     also hold a slip, which is a letter added, lost, replaced or moved. Digits must be equal.
+
+    The best match is the one whose email agrees furthest (``agrees_on`` the whole ``address``, the
+    ``domain`` too, or only the ``mailbox``), then has the smaller slip, then the lower id.
     ``similarity`` runs up to 1, and ``same_email`` tells the matches that the unique rule finds too.
 
     Two texts within a slip become equal when each loses at most one letter, so matching is a join on
-    these shortened forms. Each form stands for one stored user, and the join never multiplies rows.
+    these shortened forms. The best stored user of each form is found first. That loses no best match,
+    and the join never multiplies rows, however many users look alike.
     """
     incoming = drop_incomplete(incoming, USERS).select(*USERS.columns).distinct()
     newcomers = lookup(incoming, stored.select("id"), "id", "left_anti")
-    new, old = side_by_side(
-        incoming.sparkSession,
-        [lambda users=users: keep(_readings(users), "readings") for users in (newcomers, stored)],
-    )
+    saves = [partial(keep, _readings(users), "readings") for users in (newcomers, stored)]
+    new, old = side_by_side(incoming.sparkSession, saves)
     anchors = keep(new.select("anchor").distinct().join(old.select("anchor").distinct(), "anchor"), "anchors")
     new, old = (_forms(lookup(readings, anchors, "anchor", "left_semi")) for readings in (new, old))
-    best = F.min(F.struct("shortened", "id", "name", "email")).alias("stored")
-    matches = lookup(new, old.groupBy("form").agg(best), "form", "inner")
-    pairs = matches.selectExpr(
-        "id AS staged_id",
-        "stored.id AS stored_id",
-        "name AS staged_name",
-        "stored.name AS stored_name",
-        "email AS staged_email",
-        "stored.email AS stored_email",
-    ).distinct()
 
-    names = [name_key(F.col(f"{side}_name")) for side in ("staged", "stored")]
-    emails = [F.lower(F.trim(f"{side}_email")) for side in ("staged", "stored")]
-    distance = sum(F.levenshtein(*pair) / F.greatest(*map(F.length, pair)) for pair in (names, emails))
-    closest = F.min(F.struct((distance / 2).alias("distance"), *pairs.columns)).alias("closest")
-    return (
-        pairs.groupBy("staged_id")
-        .agg(closest)
-        .select("closest.*")
-        .withColumn("similarity", 1 - F.col("distance"))
-        .withColumn("same_email", F.col("staged_email") == F.col("stored_email"))
-        .drop("distance")
+    best_of_form = old.groupBy("form").agg(F.min(F.struct("lost", *USERS.columns)).alias("stored"))
+    match = F.struct(
+        F.col("form.level"),
+        (F.col("lost") + F.col("stored.lost")).alias("lost"),
+        *[F.col(f"stored.{name}").alias(f"stored_{name}") for name in USERS.columns],
+        *[F.col(name).alias(f"staged_{name}") for name in USERS.columns],
+    )
+    best = lookup(new, best_of_form, "form", "inner").groupBy("id").agg(F.min(match).alias("best"))
+    return best.select("best.*").select(
+        *[f"{side}_{name}" for name in USERS.columns for side in ("staged", "stored")],
+        F.lit(list(EMAIL_AGREEMENTS))[F.col("level")].alias("agrees_on"),
+        _similarity().alias("similarity"),
+        (F.col("staged_email") == F.col("stored_email")).alias("same_email"),
     )
 
 
 def _readings(users: DataFrame) -> DataFrame:
     """Two rows per user: a ``loose`` text that may hold a slip, and an ``anchor`` for the rest."""
     keys = [name_key(F.col("name")).alias("person"), mailbox_key(F.col("email")).alias("mailbox")]
-    keyed = users.select(*USERS.columns, computed_once(*keys))
+    keyed = users.select(*USERS.columns, computed_once(*keys)).where("person != '' AND mailbox != ''")
     digits = F.regexp_replace(F.concat_ws("@", "person", "mailbox"), r"[^\p{N}@]+", "")
     readings = [
         F.struct(F.xxhash64(F.lit(fixed), fixed, digits).alias("anchor"), F.col(loose).alias("loose"))
         for fixed, loose in (("person", "mailbox"), ("mailbox", "person"))
     ]
-    usable = keyed.where("person != '' AND mailbox != ''")
-    return usable.select(*USERS.columns, F.inline(F.array(*readings)))
+    return keyed.select(*USERS.columns, F.inline(F.array(*readings)))
 
 
 def _forms(readings: DataFrame) -> DataFrame:
-    """Each reading as it is, and with each one of its letters left out."""
-    length = F.length("loose")
+    """Each reading whole and with each one of its letters ``lost``, at each level of email agreement."""
+    length, address = F.length("loose"), F.lower(F.trim("email"))
     # No stored text is within a slip of one that is longer than this.
-    may_slip = length.between(MIN_LENGTH_FOR_SLIPS, MAX_TEXT_LENGTH + 1)
-    gaps = readings.withColumn("gap", F.explode(F.sequence(F.lit(0), F.when(may_slip, length).otherwise(0))))
-    shortened = F.col("gap") > 0
-    text = F.when(shortened, F.overlay("loose", F.lit(""), "gap", 1)).otherwise(F.col("loose"))
-    form = F.struct("anchor", text.alias("text"))
-    return gaps.select(*USERS.columns, shortened.alias("shortened"), form.alias("form"))
+    last_gap = F.when(length.between(MIN_LENGTH_FOR_SLIPS, MAX_TEXT_LENGTH + 1), length).otherwise(0)
+    shared_parts = F.array(address, F.substring_index(address, "@", -1), F.lit(""))
+    is_shortened = F.col("gap") > 0
+    text = F.when(is_shortened, F.overlay("loose", F.lit(""), "gap", 1)).otherwise(F.col("loose"))
+    form = F.struct("anchor", text.alias("text"), "level", "shared_part")
+    return (
+        readings.select("*", F.posexplode(shared_parts).alias("level", "shared_part"))
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), last_gap)))
+        .select(*USERS.columns, is_shortened.cast("int").alias("lost"), form.alias("form"))
+    )
+
+
+def _similarity() -> Column:
+    """One less the mean, over a match's names and emails, of the edit distance per letter."""
+    names = [name_key(F.col(f"{side}_name")) for side in ("staged", "stored")]
+    emails = [F.lower(F.trim(f"{side}_email")) for side in ("staged", "stored")]
+    return 1 - sum(F.levenshtein(*pair) / F.greatest(*map(F.length, pair)) for pair in (names, emails)) / 2

@@ -5,10 +5,11 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablegate.operators.profiling import sample_per_group
-from tablegate.operators.sketches import KeyScreen, frequent_values
+from tablegate.operators.sketches import KeyScreen, frequent_values, running_distinct, sketch_per_period
 from tablegate.plans import deliveries, estimates
 from tablegate.plans.deliveries_sql import REJECTED_LINES
 from tablegate.plans.reports_sql import NAMED_ORDERS, SPEND_PER_USER
@@ -39,6 +40,14 @@ def test_users_per_batch_and_so_far(spark, any_dir):
         assert is_near(approx_users, len(set(users))) and is_near(approx_users_so_far, len(so_far))
 
 
+def test_merged_sketches_keep_their_precision(spark):
+    rows = spark.range(0, 400_000, 1, 8).selectExpr("id % 4 AS day", "if(id % 4 = 1, NULL, id DIV 3) AS user")
+    found = running_distinct(sketch_per_period(rows, "day", "user"), "day")
+    exact = [(100_000, 100_000), (0, 100_000), (100_000, 133_333), (100_000, 133_334)]
+    estimated = [row[1:] for row in rows_of(found.select("day", "approx_distinct", "approx_distinct_so_far"))]
+    assert estimated == [pytest.approx(counts, rel=0.025) for counts in exact]
+
+
 def test_spend_quantiles_are_real_values_near_their_ranks(spark, any_dir):
     measures = {
         "order_value": f"SELECT total_price_per_order FROM ({NAMED_ORDERS}) ORDER BY 1",

@@ -16,7 +16,7 @@ from tablegate.plans import patterns
 from tablegate.plans.dataset import ShopData
 from tablegate.plans.dataset_sql import VALID_USER
 from tablegate.plans.reports_sql import SPEND_PER_USER
-from tablegate.shop.accounts import similar_users
+from tablegate.shop.accounts import EMAIL_AGREEMENTS, similar_users
 from tablegate.shop.segments import segment_buyers
 from tablegate.shop.tables import USERS
 from tests.compare import duck_rows, rows_of
@@ -93,6 +93,33 @@ def test_respelled_users_are_matched_and_namesakes_are_not(either):
     assert rows_of(matches.select("staged_id", "stored_id")) == expected
 
 
+def test_the_match_is_the_best_of_all_pairs(spark):
+    draw = random.Random(6)
+
+    def users(keys: range) -> list[tuple]:
+        words = ["marina", "marine", "mariana", "karina", "maria", "mraina", "marinna"]
+        return [(key, draw.choice(words), f"{draw.choice(words)}@{draw.choice('abcdef')}.c") for key in keys]
+
+    def letters_lost(one: str, other: str) -> list[int]:
+        def forms(word: str) -> set[str]:
+            return {word, *[word[:gap] + word[gap + 1 :] for gap in range(len(word)) if len(word) >= 6]}
+
+        return [len(one) + len(other) - 2 * len(form) for form in forms(one) & forms(other)]
+
+    def ranks(user: tuple, other: tuple) -> list[tuple]:
+        (box, domain), (other_box, other_domain) = user[2].split("@"), other[2].split("@")
+        slips = letters_lost(box, other_box) if user[1] == other[1] else []
+        slips += letters_lost(user[1], other[1]) if box == other_box else []
+        return [((user[2] != other[2]) + (domain != other_domain), lost, other[0]) for lost in slips]
+
+    stored, incoming = users(range(40)), users(range(100, 300))
+    candidates = {user[0]: [rank for other in stored for rank in ranks(user, other)] for user in incoming}
+    best = {key: min(found) for key, found in candidates.items() if found}
+    expected = [(key, match, EMAIL_AGREEMENTS[level]) for key, (level, _, match) in best.items()]
+    matches = similar_users(frame(spark, USERS, incoming), frame(spark, USERS, stored))
+    assert rows_of(matches.select("staged_id", "stored_id", "agrees_on")) == expected
+
+
 def test_planted_respellings_of_stored_users_are_found_again(spark, sample_dir):
     draw, stored = random.Random(5), ShopData(spark, sample_dir).stored(USERS)
 
