@@ -12,16 +12,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.core.files import FreshFolder
-from tablegate.core.session import is_single_process
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a single-process session may leave it unset."""
+    """The folder that all executors share. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not is_single_process(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tablegate-")).as_uri())
     return context.getCheckpointDir()

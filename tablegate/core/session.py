@@ -26,10 +26,6 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [future.result() for future in running]
 
 
-def is_single_process(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

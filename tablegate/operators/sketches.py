@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablegate.core import files
-from tablegate.core.scratch import keep, save
+from tablegate.core.scratch import keep
 from tablegate.core.session import task_count
 from tablegate.functions.numbers import or_zero
 
 # 2**14 HyperLogLog registers: a standard error of 0.8%, in at most 16 kB.
 HLL_PRECISION = 14
 
-# Four keys of six bits each in a 64-bit word: about 0.4% false positives.
-KEYS_PER_WORD = 4
+# Five keys of six bits each in a 64-bit word: about 0.8% false positives.
+KEYS_PER_WORD = 5
 BITS_PER_KEY = 6
 
 # Percentile sketches cannot be merged in steps, so no more tasks than this make one.
@@ -124,17 +124,19 @@ class KeyScreen:
 
     @classmethod
     def build(cls, keys: DataFrame, column: str, path: str) -> KeyScreen:
-        """Summarise the keys and save the summary, about three bytes a key, at a new ``path``."""
+        """Summarise the keys and save the summary, under two bytes a key, at a new ``path``."""
         word_count = keys.count() // KEYS_PER_WORD + 1
         words = keys.groupBy(_word(column, word_count)).agg(F.bit_or(_bits(column)).alias("_bits"))
-        saved = save(words.sortWithinPartitions("_word"), f"{path}/words")
+        # This version of Parquet stores sorted numbers as differences, so the word numbers cost little.
+        writer = words.sortWithinPartitions("_word").write.option("parquet.writer.version", "v2")
+        writer.parquet(f"{path}/words")
         files.publish_text(keys.sparkSession, f"{path}/word_count", str(word_count))
-        return cls(saved, word_count)
+        return cls.open(keys.sparkSession, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyScreen:
         word_count = int(files.read_text(spark, f"{path}/word_count"))
-        return cls(spark.read.parquet(f"{path}/words"), word_count)
+        return cls(spark.read.schema("_word long, _bits long").parquet(f"{path}/words"), word_count)
 
     def screen(self, rows: DataFrame, column: str) -> DataFrame:
         """Each different key, of the summarised type, with ``maybe_stored``. False is certain."""

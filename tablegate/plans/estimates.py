@@ -57,8 +57,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_key_conflict_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a Bloom filter of the stored order ids, and mark the staged ids that may be among them.
 
-    No stored id is missed, and about one new id in 250 is suspected wrongly. Only suspects need the exact
-    check.
+    No stored id is missed, and under 1% of the new ones are suspected. Only suspects need the exact check.
     """
     data = ShopData(spark, data_dir)
     path = scratch_folder(spark, "order-id-screen").path

@@ -12,7 +12,7 @@ from tablegate.operators.relations import attach_parents, nest_children
 from tablegate.plans.dataset import ShopData, per_entity
 from tablegate.shop import prices, spend
 from tablegate.shop.tables import BIG_BUYER_VIEWS, ORDERS, PRODUCTS, REPORT_VIEWS, USERS
-from tablegate.sources.views import read_views
+from tablegate.sources.views import ViewFile, read_views
 from tablegate.spec import ForeignKey, Table
 
 
@@ -39,7 +39,7 @@ def orders_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report_view(spark, data_dir, "orders_extended")
 
 
-def replace_views(spark: SparkSession, data_dir: str, views_file: str = BIG_BUYER_VIEWS) -> DataFrame:
+def replace_views(spark: SparkSession, data_dir: str, views_file: ViewFile = BIG_BUYER_VIEWS) -> DataFrame:
     """Create views from a SQL file that replaces one of them on the way, and read ``big_buyers``.
 
     An empty file and a missing one are applied after it; each only gives a warning.

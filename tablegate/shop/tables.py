@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, StringType
 
@@ -54,7 +54,7 @@ ORDERS = Table(
 
 TABLES = (USERS, PRODUCTS, ORDERS)
 
-_VIEWS_FOLDER = f"file:{Path(__file__).resolve().parent / 'views'}"
-REPORT_VIEWS = f"{_VIEWS_FOLDER}/reports.sql"
-DATABASE_REPORT_VIEWS = f"{_VIEWS_FOLDER}/database_reports.sql"
-BIG_BUYER_VIEWS = f"{_VIEWS_FOLDER}/big_buyers.sql"
+_VIEWS_FOLDER = resources.files("tablegate.shop") / "views"
+REPORT_VIEWS = _VIEWS_FOLDER / "reports.sql"
+DATABASE_REPORT_VIEWS = _VIEWS_FOLDER / "database_reports.sql"
+BIG_BUYER_VIEWS = _VIEWS_FOLDER / "big_buyers.sql"

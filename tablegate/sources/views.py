@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from importlib.resources.abc import Traversable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,9 @@ from tablegate.core import files
 
 log = logging.getLogger(__name__)
 
+# A path on any file system that the session can reach, or a file that ships inside a package.
+ViewFile = str | Traversable
+
 # A definition runs from its opening words to the next ones, less the closing semicolon and comments.
 _OPENING = re.compile(r"(?:^|(?<=;))[ \t]*CREATE\s+(?:OR\s+REPLACE\s+)?VIEW\s+(\w+)\s+AS\b", re.I | re.M)
 _FILLER = r"(?:\s|--[^\n]*|/\*.*?\*/)*+"
@@ -24,16 +28,17 @@ class View(NamedTuple):
     query: str
 
 
-def read_views(spark: SparkSession, path: str) -> list[View]:
+def read_views(spark: SparkSession, path: ViewFile) -> list[View]:
     """Read ``CREATE [OR REPLACE] VIEW name AS query;`` statements, in order.
 
     Queries go to the engine as written, so they may hold semicolons in text and comments. A file
     that is missing or defines nothing gives a warning and no views.
     """
-    if not files.exists(spark, path):
+    if isinstance(path, str) and not files.exists(spark, path):
         log.warning("There is no view file at %s; the views stay as they are.", path)
         return []
-    preamble, *parts = _OPENING.split(files.read_text(spark, path))
+    text = files.read_text(spark, path) if isinstance(path, str) else path.read_text(encoding="utf-8")
+    preamble, *parts = _OPENING.split(text)
     if not _ONLY_FILLER.fullmatch(preamble):
         raise ValueError(f"{path} may hold only CREATE OR REPLACE VIEW statements and comments.")
     if not parts:

@@ -98,10 +98,12 @@ def test_the_key_screen_misses_no_stored_id_and_suspects_few_others(spark, any_d
     assert sum(new) <= 0.02 * len(new) + 5
 
 
-def test_a_saved_key_screen_serves_a_later_run(spark, tmp_path):
-    built = KeyScreen.build(spark.range(500), "id", str(tmp_path / "screen"))
-    opened, incoming = KeyScreen.open(spark, str(tmp_path / "screen")), spark.range(400, 900)
-    assert rows_of(opened.screen(incoming, "id")) == rows_of(built.screen(incoming, "id"))
+def test_a_saved_key_screen_is_compact_and_serves_a_later_run(spark, tmp_path):
+    KeyScreen.build(spark.range(100_000), "id", str(tmp_path))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 2 * 100_000
+    suspects = KeyScreen.open(spark, str(tmp_path)).screen(spark.range(200_000), "id").where("maybe_stored")
+    assert suspects.where("id < 100000").count() == 100_000
+    assert suspects.where("id >= 100000").count() < 1000
 
 
 def test_each_reason_has_twenty_sampled_lines_or_all(spark, any_dir):
