@@ -113,6 +113,12 @@ def flag_matches(rows: DataFrame, values: Mapping[str, DataFrame]) -> DataFrame:
     return lookup_all(rows, known).select(*rows.columns, *found)
 
 
+def with_matches(rows: DataFrame, values: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows in which any of the named columns has a value of its frame."""
+    is_found = any_of(F.col(f"_found_{column}") for column in values)
+    return flag_matches(rows, values).where(is_found).select(*rows.columns)
+
+
 def without_matches(rows: DataFrame, values: Mapping[str, DataFrame]) -> DataFrame:
     """The rows in which none of the named columns has one of the distinct values of its frame."""
     unwanted = [Parents(frame.select(column), column, "left_anti") for column, frame in values.items()]

@@ -8,10 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.core.joins import Parents, flag_matches, lookup_all
+from tablegate.core.joins import Parents, lookup_all, with_matches
 from tablegate.core.ordered import ordered_groups
 from tablegate.core.session import side_by_side
-from tablegate.functions.logic import any_of
 from tablegate.functions.numbers import or_zero
 from tablegate.sources.warehouse import Warehouse
 from tablegate.spec import ForeignKey, Table, parents_first
@@ -89,9 +88,7 @@ def delete_cascading(
             if table.name in keys:
                 matching[table.key] = removed[table.name] = keys[table.name].select(table.key).distinct()
             if loses_parents and table.name in has_children:
-                is_doomed = any_of(F.col(f"_found_{column}") for column in matching)
-                flagged = flag_matches(transaction.read(table.name), matching)
-                removed[table.name] = flagged.where(is_doomed).select(table.key)
+                removed[table.name] = with_matches(transaction.read(table.name), matching).select(table.key)
             if matching:
                 deletes.append(partial(transaction.delete, table.name, matching))
         side_by_side(warehouse.spark, deletes)

@@ -65,6 +65,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, commit: Commit):
         self.spark = spark
         self.commit = commit
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def has(self, name: str) -> bool:
         return name in self.commit.schemas
@@ -80,7 +81,10 @@ class Snapshot:
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, self.schema(name))
-        return self.spark.read.schema(self.schema(name)).parquet(*paths)
+        # Each new frame lists its files, which takes a while for a large table.
+        if (key := (name, *paths)) not in self._scans:
+            self._scans[key] = self.spark.read.schema(self.schema(name)).parquet(*paths)
+        return self._scans[key]
 
 
 class Transaction(Snapshot):
@@ -124,13 +128,10 @@ class Transaction(Snapshot):
             if files.exists(self.spark, part := f"{folder}/to_table={name}"):
                 self.commit.paths[name].append(part)
 
-    def clear(self, name: str) -> None:
-        self.commit.paths[name].clear()
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, creating it if need be. Returns them as written."""
         self.create(name, rows.schema)
-        self.clear(name)
+        self.commit.paths[name] = []
         return self.append(name, rows)
 
     def merge(self, name: str, rows: DataFrame, key: str, notes: Sequence[str] = ()) -> Merged:

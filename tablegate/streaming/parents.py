@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablegate.core.joins import with_matches
 from tablegate.core.scratch import Scratch
 from tablegate.core.session import side_by_side, union_all
 from tablegate.operators.constraints import flag_orphans, is_orphan
 from tablegate.operators.validation import passes_rules, validate
 from tablegate.operators.waiting import waiting_name
 from tablegate.sources.warehouse import Transaction, Warehouse
-from tablegate.spec import VALID, Table
+from tablegate.spec import VALID, ForeignKey, Table
 from tablegate.streaming.sink import start_stream
 
 
@@ -48,38 +49,50 @@ def await_parents(
 ) -> StreamingQuery:
     """Hold each row that passes its table's rules until all its parents are stored or have arrived.
 
-    ``streams`` holds the table's stream and those of its parents. Rows move from ``<table>_waiting``
-    to ``<table>_released``, and ``<parent>_arrived`` collects the parents' keys. The wait has no time
-    limit, and a table holds it better than a stream join, whose state for a hot parent sits in one task.
+    ``streams`` holds the table's stream and those of its parents, by which all new parents must come.
+    Rows move from ``<table>_waiting`` to ``<table>_released``, and ``<parent>_arrived`` collects the
+    parents' keys. The wait has no time limit, and a table holds it better than a stream join, whose
+    state for a hot parent sits in one task.
     """
-    parents = [link.parent for link in table.foreign_keys]
-    waiting, released = waiting_name(table), f"{table.name}_released"
-    inputs = {waiting: streams[table.name].where(passes_rules(table))}
-    for parent in parents:
+    inputs = {waiting_name(table): streams[table.name].where(passes_rules(table))}
+    for parent in (link.parent for link in table.foreign_keys):
         inputs[_arrived_name(parent)] = streams[parent.name].where(passes_rules(parent)).select(parent.key)
     with warehouse.transaction() as transaction:
-        for name, stream in {released: inputs[waiting], **inputs}.items():
+        for name, stream in {_released_name(table): inputs[waiting_name(table)], **inputs}.items():
             transaction.create(name, stream.schema)
 
-    def release(rows: DataFrame, transaction: Transaction) -> None:
-        def arrived(name: str) -> DataFrame:
-            return batch.where(F.col("_table") == name).select(*inputs[name].columns)
-
-        def known_keys(parent: Table) -> tuple[str, DataFrame]:
-            name = _arrived_name(parent)
-            transaction.append(name, arrived(name).distinct())
-            return parent.name, transaction.read(parent.name).select(parent.key).union(transaction.read(name))
-
+    def take_batch(rows: DataFrame, transaction: Transaction) -> None:
         with Scratch(warehouse.spark, "arrivals") as scratch:
             batch = scratch.save(rows)
-            known = dict(side_by_side(warehouse.spark, [partial(known_keys, parent) for parent in parents]))
-            judged = flag_orphans(transaction.read(waiting).union(arrived(waiting)), table, known)
-            transaction.clear(waiting)
-            transaction.distribute(judged, {waiting: is_orphan(table), released: ~is_orphan(table)})
+            arrivals = {
+                name: batch.where(F.col("_table") == name).select(*stream.columns)
+                for name, stream in inputs.items()
+            }
+            _release(arrivals, table, transaction)
+
+    merged = union_all(stream.withColumn("_table", F.lit(name)) for name, stream in inputs.items())
+    return start_stream(merged, warehouse, f"await_{table.name}", take_batch, every=every)
+
 
-    arrivals = union_all(stream.withColumn("_table", F.lit(name)) for name, stream in inputs.items())
-    return start_stream(arrivals, warehouse, f"await_{table.name}", release, every=every)
+def _release(arrivals: Mapping[str, DataFrame], table: Table, transaction: Transaction) -> None:
+    """Judge the new rows, and of those that wait only the ones for which a parent has just arrived."""
+    waiting, new_keys, known = waiting_name(table), {}, {}
+
+    def record_parents(link: ForeignKey) -> None:
+        parent, name = link.parent, _arrived_name(link.parent)
+        new_keys[link.column] = transaction.append(name, arrivals[name].distinct()).toDF(link.column)
+        known[parent.name] = transaction.read(parent.name).select(parent.key).union(transaction.read(name))
+
+    side_by_side(transaction.spark, [partial(record_parents, link) for link in table.foreign_keys])
+    woken = with_matches(transaction.read(waiting), new_keys)
+    transaction.delete(waiting, new_keys)
+    judged = flag_orphans(woken.union(arrivals[waiting]), table, known)
+    transaction.distribute(judged, {waiting: is_orphan(table), _released_name(table): ~is_orphan(table)})
 
 
 def _arrived_name(parent: Table) -> str:
     return f"{parent.name}_arrived"
+
+
+def _released_name(table: Table) -> str:
+    return f"{table.name}_released"
