@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--create-tables", action="store_true", help="first create the tables that are missing")
     load.add_argument("--create-views", action="store_true", help="create or replace the views afterwards")
     load.add_argument("--views-file", metavar="PATH", help="SQL to use in place of the two standard reports")
+    load.add_argument("--rejects", metavar="FOLDER", help="also save the rejected rows to a new folder")
 
     sql = commands.add_parser("sql", help="query the tables and views of a warehouse")
     sql.set_defaults(command=_sql)
@@ -91,6 +92,7 @@ def _load(arguments: argparse.Namespace) -> None:
         create_tables=arguments.create_tables,
         create_views=arguments.create_views or bool(arguments.views_file),
         views_file=arguments.views_file,
+        rejects_folder=arguments.rejects,
     )
 
 

@@ -90,7 +90,7 @@ class Validated:
         for link in self.table.foreign_keys:
             cases.append((~F.col(f"{link.label}_seen"), f"unknown_{link.label}"))
             cases.append((~F.col(f"{link.label}_ok"), f"rejected_{link.label}"))
-        return first_that_applies(cases)
+        return first_that_applies(cases).alias("reason")
 
     def save(self, path: str) -> tuple[Validated, dict[str, int]]:
         """In one pass, write the rows of each status to a folder of their own, and count and log them.

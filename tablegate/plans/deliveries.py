@@ -94,8 +94,8 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     validated = data.validated_delivery()
 
     def rejected_lines(table: Table) -> DataFrame:
-        reason = validated[table.name].detailed_reason().alias("reason")
-        return validated[table.name].rejected.select(*LINE_COLUMNS, reason)
+        lines = validated[table.name]
+        return lines.rejected.select(*LINE_COLUMNS, lines.detailed_reason())
 
     with data.new_warehouse().transaction() as transaction:
         return transaction.replace(LINE_QUARANTINE, per_entity(rejected_lines))

@@ -7,6 +7,7 @@ checkpoint for the second, and the result is read from the tables that it keeps.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,10 @@ def stream_validate_order_files(spark: SparkSession, data_dir: str) -> DataFrame
             valid = validate(parse_archive(data.archive(table), table), table).valid
             return scratch.save(valid.select(table.key))
 
-        users, products = side_by_side(spark, [lambda: valid_keys(USERS), lambda: valid_keys(PRODUCTS)])
+        users, products = side_by_side(spark, [partial(valid_keys, USERS), partial(valid_keys, PRODUCTS)])
         known = {USERS.name: users, PRODUCTS.name: products}
         landing = f"{scratch.path}/orders"
+        # About half of the files land before the restart, and all the others after it.
         lands_first = F.xxhash64("file_name") < 0
         for instalment in (lands_first, ~lands_first):
             restore_files(data.archive(ORDERS).where(instalment), ORDERS, landing)

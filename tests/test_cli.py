@@ -13,7 +13,13 @@ def test_load_query_and_load_again(spark, tmp_path):
     target, output = ["--warehouse", str(tmp_path / "shop")], str(tmp_path / "output")
     feeds = [f"--{name}={path}" for name, path in write_delivery(tmp_path).items()]
     assert main(["load", *feeds, *target, "--create-tables", "--create-views"]) == 0
-    assert main(["load", *feeds, *target]) == EXIT_REFUSED
+    assert main(["load", *feeds, *target, "--rejects", f"{tmp_path}/rejects"]) == EXIT_REFUSED
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rejects/orders")) == [
+        (3, 3, 10, 1, "rejected_user"),
+        (4, 1, 30, 1, "rejected_product"),
+        (5, 1, 10, 0, "low_quantity"),
+        (6, 1, 10, None, "incomplete"),
+    ]
     assert main(["sql", "SELECT id, total_spent FROM users_extended", *target, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output)) == [(1, Decimal("18.53")), (2, 0)]
 
