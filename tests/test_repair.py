@@ -6,9 +6,10 @@ import pytest
 
 from tablegate.operators.repair import repair_lines
 from tablegate.plans import deliveries
-from tablegate.plans.dataset import SCHEMAS, ShopData
+from tablegate.plans.dataset import ARCHIVES, SCHEMAS, ShopData
+from tablegate.plans.deliveries_sql import REJECTED_LINES
 from tablegate.shop.tables import ORDERS, PRODUCTS, TABLES, USERS
-from tests.compare import rows_of
+from tests.compare import duck_rows, rows_of
 from tests.datasets import archive, write_folder
 
 REPAIRS = {
@@ -55,6 +56,21 @@ def test_swapped_columns_are_put_back_and_repaired_parents_count(either, tmp_pat
     ]
 
 
+def test_the_predicted_reasons_hold_once_the_repaired_lines_are_sent(spark, any_dir, tmp_path):
+    repairs = {row[:3]: row[3:] for row in rows_of(deliveries.repair_feed_lines(spark, any_dir))}
+    resent = {name: [] for name in ARCHIVES.values()}
+    for entity, name in ARCHIVES.items():
+        for file_name, line_no, line in duck_rows(any_dir, f"SELECT file_name, line_no, line FROM {name}"):
+            original, repaired, _ = repairs.get((entity, file_name, line_no), (line, line, None))
+            assert original == line
+            resent[name].append((file_name, line_no, repaired))
+
+    reason = "regexp_replace(reason, '(rejected|unknown)_.*', 'missing_parent')"
+    sql = f"SELECT entity, file_name, line_no, {reason} FROM ({REJECTED_LINES})"
+    reasons = {row[:3]: row[3] for row in duck_rows(write_folder(tmp_path, resent), sql)}
+    assert all(predicted == reasons.get(place) for place, (_, _, predicted) in repairs.items())
+
+
 @pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
 def test_repaired_lines_need_no_second_repair(spark, sample_dir, table):
     once = repair_lines(ShopData(spark, sample_dir).archive(table), table)
