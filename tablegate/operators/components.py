@@ -1,26 +1,21 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeated contraction.
 
-In each pass every node joins the neighbour with the lowest hash, which shrinks even a long chain by a
-constant factor, so the number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020). Once a count shows that the contracted graph is small, one
-task labels it.
+In each pass every node joins its neighbour of lowest rank, until no edge is left. Passes rank the nodes
+in turn by their number, which collapses stars and cliques at once, and by a fresh hash, which shrinks even
+a long chain by a constant factor. So the number of passes is logarithmic (Bögeholz, Brand and Todor,
+"In-database connected component analysis", ICDE 2020).
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.core.joins import Parents, lookup, lookup_all
 from tablegate.core.scratch import Scratch
 
-# Some tens of megabytes in the task that labels the contracted graph.
-TASK_EDGES = 500_000
 
-
-def connected_components(edges: DataFrame, scratch: Scratch, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Label the nodes of a graph whose edges are the integer columns ``a`` and ``b``.
 
     Returns ``node`` and ``component``, which is some node of the same component, for each node that
@@ -28,13 +23,13 @@ def connected_components(edges: DataFrame, scratch: Scratch, task_edges: int = T
     """
     edges = scratch.save(_simplify(edges))
     passes: list[DataFrame] = []
-    while edges.count() > task_edges:
-        leaders = scratch.save(_choose_leaders(edges, seed=len(passes)))
+    while not edges.isEmpty():
+        leaders = scratch.save(_choose_leaders(edges, len(passes)))
         contracted = lookup_all(edges, [Parents(leaders.toDF(end, f"new_{end}"), end) for end in "ab"])
         edges = scratch.save(_simplify(contracted.select("new_a", "new_b").toDF("a", "b")))
         passes.append(leaders)
 
-    labels = scratch.save(_label_small_graph(edges))
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         labelled = lookup(leaders, labels.toDF("leader", "component"), "leader")
         component = F.coalesce("component", "leader").alias("component")
@@ -47,23 +42,8 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("leader")) for end in "ab"]
+def _choose_leaders(edges: DataFrame, number: int) -> DataFrame:
+    ranks = {end: F.xxhash64(F.lit(number), end) if number % 2 else F.col(end) for end in "ab"}
+    ranked = [F.struct(rank.alias("rank"), F.col(end).alias("leader")) for end, rank in ranks.items()]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def label(batches):
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, (a, b) = np.unique(np.hstack(ends), return_inverse=True)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node long, component long")
