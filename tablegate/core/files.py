@@ -24,21 +24,29 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode("utf-8-sig")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    publish_bytes(spark, path, text.encode("utf-8"))
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -26,6 +27,19 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [future.result() for future in running]
 
 
+@contextmanager
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a ``with`` block, give values to those settings that the caller has left unset."""
+    unset = [name for name in values if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
