@@ -7,6 +7,7 @@ prediction is rejected.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 from functools import lru_cache, partial
 
@@ -24,7 +25,9 @@ from tablegate.llm.tasks import Columns, annotate
 UNDETERMINED = "und"
 
 MAX_LANGUAGES = 256
-LEVEL = 3
+
+# The lowest level that looks ahead for a longer match. Greedier ones waste a good dictionary on short matches.
+LEVEL = 6
 
 # Texts are compressed in blocks, since a long one would soon serve as its own dictionary.
 BLOCK_BYTES = 2048
@@ -33,11 +36,14 @@ BLOCK_BYTES = 2048
 SNIPPET = r"\S[^\n]{0,199}"
 MAX_NON_LETTER_SHARE = 0.15
 
+_AS_SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
+_NO_LETTERS = (string.digits + string.punctuation).encode()
+
 
 def train_dictionaries(
     docs: DataFrame,
     language: str = "lang",
-    dictionary_bytes: int = 96 << 10,
+    dictionary_bytes: int = 64 << 10,
     sample_docs: int = 2000,
     text: str = "text",
 ) -> dict[str, bytes]:
@@ -99,7 +105,9 @@ def _classify(shared: Broadcast, texts: pa.Array) -> Columns:
 
 
 def _prepare(texts: pa.Array) -> list[bytes]:
-    return pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
+    """Lower-case texts without the ASCII digits and signs that all languages share, between two spaces."""
+    lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
+    return [b" %b " % text.translate(_AS_SPACES, _NO_LETTERS) for text in lowered]
 
 
 def _compressed_sizes(texts: list[bytes], compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
@@ -112,9 +120,12 @@ def _compressed_sizes(texts: list[bytes], compressors: list[zstandard.ZstdCompre
 
 @lru_cache(maxsize=1)
 def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.ZstdCompressor]:
+    largest = max(len(content) for _, content in dictionaries)
+    parameters = zstandard.ZstdCompressionParameters.from_level(LEVEL, source_size=BLOCK_BYTES, dict_size=largest)
+
     def compressor(content: bytes) -> zstandard.ZstdCompressor:
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level=LEVEL)
-        return zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False)
+        dictionary.precompute_compress(compression_params=parameters)
+        return zstandard.ZstdCompressor(compression_params=parameters, dict_data=dictionary)
 
     return [compressor(content) for _, content in dictionaries]
