@@ -85,7 +85,10 @@ class PieceModel:
         tokenizer.normalizer = self._normaliser()
         tokenizer.decoder = self._decoder()
         if symbols := sorted(self._texts(Kind.USER_DEFINED), key=len, reverse=True):
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("|".join(map(_quote, symbols))), "isolated")
+            # Symbols are looked up whole. Text between them that spells a byte piece must not be.
+            cuts = ["|".join(map(_quote, symbols)), r"\A<(?=0x[0-9A-F]{2}>\z)"]
+            splits = [pre_tokenizers.Split(Regex(cut), "isolated") for cut in cuts]
+            tokenizer.pre_tokenizer = pre_tokenizers.Sequence(splits)
         return tokenizer
 
     def _texts(self, kind: Kind) -> list[str]:

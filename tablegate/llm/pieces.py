@@ -7,7 +7,7 @@ word of a batch once, and Arrow assembles the texts' ids from the words'. Other
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -134,6 +134,8 @@ def _split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     data, offsets = string_buffers(spaced)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) & (data[:-1] != MARKER.encode()[-1])
+    # One last space stays with its word, as alone it would be taken for the added one.
+    is_cut[offsets[1:] - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return _strings(data, cuts), np.searchsorted(cuts, offsets)
