@@ -18,6 +18,7 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from tablegate.core.scratch import Scratch, keep
 from tablegate.core.session import default_settings
 from tablegate.llm.columns import text_or_empty
 from tablegate.llm.dom import Match, Node, match_trees, parse
-from tablegate.llm.tasks import annotate, map_records
+from tablegate.llm.tasks import Columns, annotate, map_records
 from tablegate.llm.urls import url_host
 
 # The size of a wrapper. Whatever finds no slot of its own counts as varying text of its parent's slot.
@@ -73,7 +74,7 @@ def _induce_wrappers(pages: DataFrame, seed_pages: int, scratch: Scratch) -> Dat
         return rows.withColumn("rank", F.row_number().over(draw)).where(F.col("rank") <= seed_pages)
 
     seeds = keyed.join(scratch.save(firsts(keyed).select("seed")), "seed", "left_semi")
-    outlined = annotate(seeds, "html", lambda htmls: {"tree": [_outline(html) for html in htmls.to_pylist()]}, "tree string")
+    outlined = annotate(seeds, "html", _outline, "tree string")
     trees = firsts(outlined.drop("html")).groupBy("host").agg(F.sort_array(F.collect_set("tree")).alias("trees"))
     return map_records(trees, _induce, "host string, wrapper string, subtrees array<struct<first:int, last:int>>")
 
@@ -84,8 +85,10 @@ def _assign_roles(aligned: DataFrame, wrappers: DataFrame) -> DataFrame:
     def measured(block: Column) -> Column:
         return block.withField("chars", F.length(block["text"])).dropFields("text")
 
-    shapes = aligned.select("host", F.xxhash64("blocks.text").alias("content"), F.transform("blocks", measured).alias("blocks"))
-    blocks = shapes.dropDuplicates(["host", "content"]).select("host", F.posexplode("blocks")).select("host", "pos", "col.*")
+    content = F.xxhash64("blocks.text").alias("content")
+    shapes = aligned.select("host", content, F.transform("blocks", measured).alias("blocks"))
+    different = shapes.dropDuplicates(["host", "content"])
+    blocks = different.select("host", F.posexplode("blocks")).select("host", "pos", "col.*")
     slots = blocks.groupBy("host", "slot").agg(
         F.count_if(F.col("pos") == 0).alias("pages"),
         F.count_if("is_fixed").alias("fixed"),
@@ -110,9 +113,14 @@ def _assign_roles(aligned: DataFrame, wrappers: DataFrame) -> DataFrame:
         within = F.filter("varying", lambda slot: slot["slot"].between(subtree["first"], subtree["last"]))
         return chars(within) >= REGION_SHARE * chars(F.col("varying"))
 
-    judged = hosts.join(wrappers, "host").withColumn("varying", F.filter("slots", lambda slot: ~is_constant(slot)))
-    template = F.filter("slots", is_constant)["slot"].alias("template")
-    return judged.select("host", template, F.array_max(F.filter("subtrees", holds_most)).alias("region"))
+    # Constant prose that outweighs all varying text is no template, but an article that the pages copy.
+    constant = F.filter("slots", is_constant)
+    prose = F.filter(constant, lambda slot: slot["is_prose"])
+    is_copied = chars(prose) > chars(F.array_except("slots", constant))
+    template = F.when(is_copied, F.array_except(constant, prose)).otherwise(constant)
+    judged = hosts.withColumn("template", template).withColumn("varying", F.array_except("slots", "template"))
+    region = F.array_max(F.filter("subtrees", holds_most)).alias("region")
+    return judged.join(wrappers, "host").select("host", F.col("template.slot").alias("template"), region)
 
 
 def _main_text() -> Column:
@@ -128,8 +136,8 @@ def _main_text() -> Column:
     return F.array_join(F.when(F.exists(varying, in_region), content).otherwise(varying)["text"], "\n\n")
 
 
-def _outline(html: str) -> str:
-    return _to_json(_trimmed(parse(html)))
+def _outline(htmls: pa.Array) -> Columns:
+    return {"tree": [_to_json(_trimmed(parse(html))) for html in htmls.to_pylist()]}
 
 
 def _induce(host: dict) -> dict:
@@ -171,7 +179,8 @@ def _merge(match: Match) -> None:
             inserted[id(pair.slot)], waiting = waiting, []
         else:
             waiting.append(child)
-    match.slot.children = [node for slot in match.slot.children for node in (*inserted.get(id(slot), ()), slot)] + waiting
+    slots = [node for slot in match.slot.children for node in (*inserted.get(id(slot), ()), slot)]
+    match.slot.children = slots + waiting
 
 
 def _trimmed(root: Node) -> Node:
@@ -227,7 +236,7 @@ def _preorder(node: Node) -> Iterator[Node]:
 
 
 def _to_json(root: Node) -> str:
-    return json.dumps(root, default=lambda node: {"label": node.label, "digest": node.digest, "children": node.children})
+    return json.dumps(root, default=lambda node: {key: getattr(node, key) for key in ("label", "digest", "children")})
 
 
 def _from_json(text: str) -> Node:
