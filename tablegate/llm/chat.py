@@ -34,7 +34,10 @@ PROBES = [chr(0xE000 + number) for number in range(3)]
 LAST_TURN = 2**63 - 1
 
 SPANS = "array<struct<role:string, start:int, end:int, text_start:int, text_end:int, in_loss:boolean>>"
-DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, rewrites_history boolean"
+DIGESTS = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
+    "rewrites_history boolean"
+)
 
 
 class Turn(NamedTuple):
@@ -101,7 +104,8 @@ def format_conversations(
         F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn"),
         *[text_or_empty(name).alias(name) for name in Turn._fields],
     )
-    numbered = ordered_groups(known, ["key"], [F.col(name) for name in ("turn", *Turn._fields)]).with_row_number("number")
+    order = [F.col(name) for name in ("turn", *Turn._fields)]
+    numbered = ordered_groups(known, ["key"], order).with_row_number("number")
     parts = numbered.rows.groupBy("conv_id", F.floor((F.col("number") - 1) / part_turns).alias("part"))
     collected = parts.agg(F.sort_array(F.collect_list(F.struct("number", *Turn._fields))).alias("turns"))
     schema = f"conv_id {_id_type(turns)}, part long, text string, spans {SPANS}, rewrites_history boolean"

@@ -17,11 +17,19 @@ BLOCK_TAGS = set(
 VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
 
 # The open elements that a start tag ends without saying so. Every block also ends a paragraph.
-IMPLIED_ENDS = {"dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+IMPLIED_ENDS = {
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "li": {"li"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Furniture is what a page itself declares to be no part of its article: by a tag, or by a word in a class, id or role.
 FURNITURE_TAGS = set(
-    "aside button dialog footer form header iframe menu nav noscript script select style svg template textarea title".split()
+    """aside button dialog footer form header iframe menu nav noscript script select style svg template textarea
+    title""".split()
 )
 ADVERT_WORDS = set("ad ads advert advertisement adverts promo sponsor sponsored".split())
 FURNITURE_WORDS = ADVERT_WORDS | set(

@@ -94,7 +94,9 @@ def classify(mention: Column, pools: NamePools) -> Column:
         return F.struct(F.lit(kind).alias("kind"), lead.alias("lead"))
 
     patterns = [(kind, rf"\A({lead}){value}\z") for kind, value, lead in FORMATS]
-    cases = [F.when(mention.rlike(whole), described(kind, F.regexp_extract(mention, whole, 1))) for kind, whole in patterns]
+    cases = [
+        F.when(mention.rlike(whole), described(kind, F.regexp_extract(mention, whole, 1))) for kind, whole in patterns
+    ]
     is_given = F.lower(mention).isin([name.lower() for pool in pools.values() for name in pool])
     return F.coalesce(*cases, F.when(is_given, described(GIVEN_NAME, F.lit(""))), described(SURNAME, F.lit("")))
 

@@ -127,7 +127,7 @@ def piece_model_path(spark: SparkSession) -> str:
     if path := spark.conf.get(MODEL_SETTING, None):
         return path
     if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError(f"Set {MODEL_SETTING} to a SentencePiece model, or TOKENIZER_DIR to a folder with {MODEL_FILE}.")
+        raise RuntimeError(f"Set {MODEL_SETTING} to a model file, or TOKENIZER_DIR to a folder with {MODEL_FILE}.")
     return f"file:{Path(os.environ['TOKENIZER_DIR'], MODEL_FILE).resolve()}"
 
 

@@ -52,7 +52,7 @@ def train_dictionaries(
     Texts and snippets are drawn by their hashes, so repeated ones count once and the order of rows does not
     matter. Rows with a null language or text are ignored. Raises ``ValueError`` beyond ``MAX_LANGUAGES``.
     """
-    docs = docs.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text")).dropna(subset="language")
+    docs = docs.select(F.col(language).cast("string"), text).toDF("language", "text").dropna(subset="language")
     sizes = dict(docs.groupBy("language").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column {language} has more than {MAX_LANGUAGES} values.")

@@ -113,13 +113,13 @@ def _pack_postings(width: int, buckets: int, ids: np.ndarray, texts: pa.Array) -
     return {
         "bucket": bucket[order[starts]],
         "shingles": [shingles[part].tobytes() for part in parts],
-        "holders": [compress(_byte_planes(np.append(np.diff(holders[part], prepend=0), weights[part]))) for part in parts],
+        "holders": [compress(_byte_planes(np.diff(holders[part], prepend=0), weights[part])) for part in parts],
     }
 
 
-def _byte_planes(numbers: np.ndarray) -> bytes:
+def _byte_planes(*numbers: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, in which form small numbers compress well."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return np.concatenate(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _unpack_postings(row: dict) -> np.ndarray:
@@ -144,7 +144,8 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         starts, lengths = runs(shingles)
         holders, anchors = np.add.reduceat(weights, starts), np.minimum.reduceat(docs, starts)
         crowded = holders > lengths
-        yield rows(shingle=shingles[starts[crowded]], holders=holders[crowded], anchor=anchors[crowded], n=holders[crowded])
+        totals = {"shingle": shingles[starts], "holders": holders, "anchor": anchors, "n": holders}
+        yield rows(**{name: values[crowded] for name, values in totals.items()})
 
         classes = np.stack([docs, np.repeat(holders, lengths), np.repeat(anchors, lengths)])[:, weights == 1]
         classes = classes[:, np.lexsort(classes[::-1])]

@@ -30,7 +30,8 @@ MAX_OFFERS = 64
 
 # A character is replaced by another of its alphabet.
 CYRILLIC, GREEK = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя", "αάβγδεέζηήθιίκλμνξοόπρστυύφχψωώ"
-ALPHABETS = [string.digits, string.ascii_lowercase, string.ascii_uppercase, CYRILLIC, CYRILLIC.upper(), GREEK, GREEK.upper()]
+LOWER_CASE = [string.ascii_lowercase, CYRILLIC, GREEK]
+ALPHABETS = [string.digits, *LOWER_CASE, *map(str.upper, LOWER_CASE)]
 HEX_ALPHABETS = [string.digits, "abcdef", "ABCDEF"]
 
 # The consonants, vowels and last consonants of invented surnames, by script.
@@ -84,7 +85,7 @@ def assign_surrogates(mentions: DataFrame, key: str, given_names: NamePools, scr
     permuted = _name_permutation(key, given_names)[F.col("identity")]
     settled = [known.where(F.col("kind") == GIVEN_NAME).withColumn("surrogate", permuted)]
     waiting, taken = known.where(F.col("kind") != GIVEN_NAME), known.toDF("kind", "surrogate")
-    seed, offer = _hmac(key, F.concat_ws(":", "attempt", *ENTITY)), _offer()
+    seed, offer = keyed_hash(key, F.concat_ws(":", "attempt", *ENTITY)), _offer()
     for attempt in range(MAX_OFFERS):
         seeded = waiting.withColumn("attempt", F.lit(attempt)).withColumn("seed", seed)
         free = seeded.select(*ENTITY, offer.alias("surrogate")).join(taken, taken.columns, "left_anti")
@@ -114,9 +115,9 @@ def _in_format() -> Column:
     """An entity's surrogate with the case, ending and separators of one mention."""
     kind, value, surrogate = F.col("kind"), F.col("value"), F.col("surrogate")
     ending = F.when(kind == SURNAME, F.regexp_extract(F.lower(value), entities.GENDERED_ENDING, 0)).otherwise("")
-    word = F.concat(surrogate, ending)
+    word, separators = F.concat(surrogate, ending), F.split(value, r"[\p{L}\p{N}]")
     return (
-        F.when(~kind.isin(GIVEN_NAME, SURNAME, EMAIL, IP_ADDRESS), _interleave(F.split(value, r"[\p{L}\p{N}]"), F.split(surrogate, "")))
+        F.when(~kind.isin(GIVEN_NAME, SURNAME, EMAIL, IP_ADDRESS), _interleave(separators, F.split(surrogate, "")))
         .when(value == F.upper(value), F.upper(word))
         .when(kind == EMAIL, word)
         .otherwise(F.initcap(word))
@@ -127,7 +128,7 @@ def _interleave(gaps: Column, fillers: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillers, lambda gap, filler: F.concat_ws("", gap, filler)), "")
 
 
-def _hmac(key: str, message: Column) -> Column:
+def keyed_hash(key: str, message: Column) -> Column:
     """HMAC-SHA-256 under the digest of ``key``."""
     block = hashlib.sha256(key.encode()).digest().ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
@@ -190,7 +191,8 @@ def _invent_surname(stem: Column, extra: Column) -> Column:
     in_script = [F.when(stem.rlike(rf"\p{{Is{script}}}"), F.lit(list(sounds))) for script, sounds in SOUNDS.items()]
     sounds = F.coalesce(*in_script, F.lit(list(SOUNDS["Latin"])))
     last = 2 * (F.greatest((F.length(stem) / 2).cast("int"), F.lit(2)) + extra)
-    letters = F.transform(F.sequence(F.lit(0), last), lambda at: _pick(sounds[F.when(at == last, 2).otherwise(at % 2)], at))
+    places = F.sequence(F.lit(0), last)
+    letters = F.transform(places, lambda at: _pick(sounds[F.when(at == last, 2).otherwise(at % 2)], at))
     return F.array_join(letters, "")
 
 
@@ -211,4 +213,5 @@ def _invent_card(digits: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     from_right = F.reverse(F.split(body, "")).try_cast("array<int>")
     terms = F.transform(from_right, lambda digit, at: F.when(at % 2 == 0, doubled[digit]).otherwise(digit))
-    return F.concat(body, F.pmod(-F.aggregate(terms, F.lit(0), lambda total, term: total + term), F.lit(10)).cast("string"))
+    check_digit = F.pmod(-F.aggregate(terms, F.lit(0), lambda total, term: total + term), F.lit(10))
+    return F.concat(body, check_digit.cast("string"))

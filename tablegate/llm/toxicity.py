@@ -12,7 +12,6 @@ text and turns a bounded sample into sparse vectors. NumPy fits the weights, and
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -161,7 +160,8 @@ def _document_counts(docs: DataFrame, among: np.ndarray | None, least: int) -> t
         terms, counts = np.unique(_term_counts(texts, among)[1], return_counts=True)
         return {"term": terms, "docs": counts}
 
-    totals = map_texts(docs, "text", count, "term long, docs long", 4 << 20).groupBy("term").agg(F.sum("docs").alias("docs"))
+    counts = map_texts(docs, "text", count, "term long, docs long", chunk_bytes=4 << 20)
+    totals = counts.groupBy("term").agg(F.sum("docs").alias("docs"))
     leaders = totals.where(F.col("docs") >= least).orderBy(F.desc("docs"), "term").limit(MAX_CANDIDATES)
     table = leaders.toArrow().sort_by("term")
     return table["term"].to_numpy(), table["docs"].to_numpy()

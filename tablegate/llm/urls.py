@@ -53,7 +53,8 @@ def url_tokens(url: str | Column) -> Column:
     """The distinct runs of letters of a URL, sorted and tagged by their part, such as ``host:casino``."""
 
     def tokens(part: str, group: int) -> Column:
-        words = F.regexp_extract_all(F.lower(F.regexp_extract(text_or_empty(url), URL_PARTS, group)), F.lit(r"\p{L}+"), 0)
+        text = F.lower(F.regexp_extract(text_or_empty(url), URL_PARTS, group))
+        words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
         return F.transform(words, lambda word: F.concat(F.lit(f"{part}:"), word))
 
     return F.sort_array(F.array_distinct(F.concat(tokens("host", 1), tokens("path", 2), tokens("query", 3))))
@@ -89,7 +90,8 @@ def mine_url_rules(
 
         examples = urls.where("unwanted").select("url", url_tokens("url").alias("tokens"))
         telling = F.slice(F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False), 1, basket_tokens)
-        proposals = scratch.save(_with_token_figures(examples, tokens).groupBy("url").agg(telling["token"].alias("items")))
+        of_url = _with_token_figures(examples, tokens).groupBy("url")
+        proposals = scratch.save(of_url.agg(telling["token"].alias("items")))
         miner = FPGrowth(minSupport=min((least - 0.5) / (unwanted or 1), 1.0), numPartitions=task_count(spark))
         itemsets = scratch.save(miner.fit(proposals).freqItemsets.select(F.sort_array("items").alias("tokens")))
 
