@@ -90,7 +90,7 @@ class ShopData:
         paths = {table.name: f"{root}/{table.name}" for table in tables}
         side_by_side(
             self.spark,
-            [partial(restore_files, self.archive(table), table, paths[table.name]) for table in tables],
+            [partial(restore_files, self.archive(table), paths[table.name]) for table in tables],
         )
         return paths
 

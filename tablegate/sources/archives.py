@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tablegate.core.joins import lookup
 from tablegate.core.scratch import keep
-from tablegate.functions.logic import computed_once
 from tablegate.functions.text import ascii_lower
-from tablegate.sources.feeds import csv_schema, with_floats
+from tablegate.sources.feeds import TEXT_OPTIONS, has_content, parse_lines
 from tablegate.spec import Table
 
 EXACT = "exact"
@@ -22,8 +21,8 @@ REORDERED = "reordered"
 # No field of a line can hold a line break.
 END_MARKER = "\n"
 
-# monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
-ROW_IN_TASK_MASK = (1 << 33) - 1
+# A longer file is restored in pieces, so that it never has to pass through one task.
+PIECE_LINES = 1_000_000
 
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
@@ -32,7 +31,7 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
     A large file is read by many tasks. Each numbers the lines of its own split, and the numbers are
     then shifted by the sizes of the file's earlier splits.
     """
-    located = spark.read.text(path).select(
+    located = spark.read.options(**TEXT_OPTIONS).text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
@@ -46,28 +45,26 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
     return lookup(lines, shifts, ["file_name", "split"]).select("file_name", line_no, "line")
 
 
-def restore_files(archive: DataFrame, table: Table, folder: str) -> None:
-    """Add an archive's lines to ``folder`` as CSV files, byte for byte but for their first lines.
+def restore_files(archive: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
+    """Add an archive's files to ``folder``, line for line, each in a subfolder of its own.
 
-    Each task writes a file of its own under the table's header, so nothing is shuffled and a huge
-    original file never has to pass through one task.
+    A piece that lacks its file's first line, as all but the first do, opens with an empty one instead.
     """
-    header = F.lit(",".join(table.columns) + "\n")
-    opens_file = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK) == 0
-    text = F.when(opens_file, F.concat(header, "line")).otherwise(F.col("line"))
-    lines = archive.where(F.col("line_no") != 1).select(text)
-    lines.write.mode("append").option("maxRecordsPerFile", 0).text(folder)
+    piece = F.xxhash64("file_name", F.floor((F.col("line_no") - 1) / piece_lines))
+    opens_piece = F.row_number().over(Window.partitionBy("piece").orderBy("file_name", "line_no")) == 1
+    text = F.when(opens_piece & (F.col("line_no") != 1), F.concat(F.lit("\n"), "line")).otherwise(F.col("line"))
+    lines = archive.withColumn("piece", piece).withColumn("line", text)
+    in_order = lines.sortWithinPartitions("piece", "file_name", "line_no").select("piece", "line")
+    in_order.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("piece").text(folder)
 
 
 def is_data_line() -> Column:
-    return (F.col("line_no") != 1) & (F.btrim("line", F.lit(" \t")) != "")
+    return (F.col("line_no") != 1) & has_content(F.col("line"))
 
 
 def parse_archive(archive: DataFrame, table: Table) -> DataFrame:
     """The data lines of an archive, each with the table's fields beside its own columns."""
-    fields = F.from_csv("line", csv_schema(table).simpleString()).alias("_fields")
-    parsed = archive.where(is_data_line()).select("*", computed_once(fields))
-    return with_floats(parsed.select(*archive.columns, "_fields.*"), table)
+    return parse_lines(archive.where(F.col("line_no") != 1), table)
 
 
 def text_fields(line: Column, count: int) -> Column:

@@ -1,56 +1,127 @@
 """CSV feeds with fixed schemas.
 
-The header line is skipped whatever it says, and so are blank lines. Fields bind by position and extra
-ones are ignored. An empty, missing or unreadable field becomes null and leaves the others as they are.
-Text is never trimmed.
+A line ends with a line feed, with or without a carriage return. Each file's first line is skipped whatever
+it says, and so are lines of only spaces and tabs. Every other line gives a row. Fields bind by position and
+extra ones are ignored. An empty, missing or unreadable field becomes null and leaves the others as they
+are. Text is never trimmed.
+
+Spark's CSV source would take the first line that is *not blank* for the header, and drop lines of control
+characters. So the files are read as text, and only the parsing of a line is left to Spark's CSV parser.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tablegate.core.session import empty_frame
 from tablegate.core.skew import draw_sample
+from tablegate.functions.logic import computed_once
 from tablegate.functions.numbers import parse_float
 from tablegate.spec import Table
 
-READ_OPTIONS = {"header": "true", "mode": "PERMISSIVE"}
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+# monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
+ROW_IN_TASK_MASK = (1 << 33) - 1
 
 
 def read_feed(spark: SparkSession, table: Table, path: str | list[str], **options) -> DataFrame:
-    """One row per data line of the CSV files at ``path``. ``options`` go to Spark's CSV reader."""
-    reader = spark.read.schema(csv_schema(table)).options(**READ_OPTIONS | options)
-    return with_floats(reader.csv(path), table)
+    """One row per data line of the CSV files at ``path``, in one pass and without a shuffle.
+
+    ``options`` are those of Spark's CSV reader, but for ``multiLine``.
+    """
+    lines = _one_split_per_task(spark, path, options)
+    if _has_header(options):
+        opens_task = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK) == 0
+        lines = lines.withColumn("is_header", opens_task & (F.col("split") == 0)).where("NOT is_header")
+    return _parse_text(lines, table, options)
 
 
 def stream_feed(spark: SparkSession, table: Table, folder: str, **options) -> DataFrame:
     """Like :func:`read_feed`, for files that keep landing in ``folder``."""
-    reader = spark.readStream.schema(csv_schema(table)).options(**READ_OPTIONS | options)
-    return with_floats(reader.csv(folder), table)
+
+    # A stream cannot number its rows, so a task tells a header by the change of file.
+    def without_headers(batches):
+        previous = 0
+        for batch in filter(len, batches):
+            opened = batch["opened"].to_numpy()
+            yield batch.filter(pa.array((opened == 0) | (opened == np.append(previous, opened[:-1]))))
+            previous = opened[-1]
+
+    lines = spark.readStream.options(**_text_options(options)).text(folder)
+    if _has_header(options):
+        opened = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
+        marked = lines.select(F.col("value").cast("binary"), opened.alias("opened"))
+        lines = marked.mapInArrow(without_headers, marked.schema)
+    return _parse_text(lines, table, options)
 
 
 def sample_feed(spark: SparkSession, table: Table, path: str | list[str], **options) -> DataFrame:
     """Rows in which to look for a feed's hot keys. Only the sampled lines are parsed."""
-    fields = F.from_csv("value", csv_schema(table).simpleString(), options | {"mode": "PERMISSIVE"})
-    return draw_sample(spark.read.options(**options).text(path)).select(F.inline(F.array(fields)))
+    return _parse_text(draw_sample(spark.read.options(**_text_options(options)).text(path)), table, options)
+
+
+def has_content(line: Column) -> Column:
+    return ~line.rlike(r"\A[ \t]*+\r?\z")
+
+
+def parse_lines(lines: DataFrame, table: Table, options: Mapping[str, str] | None = None) -> DataFrame:
+    """The rows whose ``line`` has content, each with the table's fields beside its own columns."""
+    line = F.col("line")
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    fields = F.from_csv(bare, _csv_schema(table).simpleString(), options).alias("_fields")
+    parsed = lines.where(has_content(line)).select("*", computed_once(fields))
+    values = [
+        parse_float(F.col("_fields")[field.name]).cast(field.incoming_type).alias(field.name)
+        if field.is_floating
+        else F.col("_fields")[field.name].alias(field.name)
+        for field in table.fields
+    ]
+    return parsed.select(*lines.columns, *values)
+
+
+def _one_split_per_task(spark: SparkSession, path: str | list[str], options: Mapping[str, str]) -> DataFrame:
+    """Each line's ``value`` and where its ``split`` starts. A task's first row is then that of its split.
 
+    Spark packs several small files into a task unless opening one costs as much as a full split. It takes
+    that cost from the session that made the scan, so the scan gets a session of its own.
+    """
+    reader = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    reader.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    reader.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = reader.read.options(**_text_options(options)).text(path)
+    lines = lines.select("value", F.col("_metadata.file_block_start").alias("split"))
+    return empty_frame(spark, lines.schema).union(lines)
 
-def csv_schema(table: Table) -> StructType:
-    """The incoming types, but text for floats, which :func:`with_floats` reads more strictly."""
+
+def _parse_text(lines: DataFrame, table: Table, options: Mapping[str, str]) -> DataFrame:
+    raw = F.col("value")
+    line = F.decode(raw.cast("binary"), options["encoding"]) if "encoding" in options else raw.cast("string")
+    of_parser = {name: str(value) for name, value in options.items() if name not in ("encoding", "header", "lineSep")}
+    return parse_lines(lines.select(line.alias("line")), table, of_parser).select(*table.columns)
+
+
+def _has_header(options: Mapping[str, str]) -> bool:
+    return str(options.get("header", True)).lower() == "true"
+
+
+def _text_options(options: Mapping[str, str]) -> dict[str, str]:
+    if str(options.get("multiLine", False)).lower() == "true":
+        raise ValueError("A feed has one row per line, so multiLine is not supported.")
+    return TEXT_OPTIONS | dict(options)
+
+
+def _csv_schema(table: Table) -> StructType:
+    """The incoming types, but text for floats, which are read more strictly than Spark would."""
     return StructType(
         [
             StructField(field.name, StringType() if field.is_floating else field.incoming_type)
             for field in table.fields
         ]
     )
-
-
-def with_floats(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumns(
-        {
-            field.name: parse_float(F.col(field.name)).cast(field.incoming_type)
-            for field in table.fields
-            if field.is_floating
-        }
-    )

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablegate import read_feed
+from tablegate.shop.delivery import load_delivery
 from tablegate.shop.tables import ORDERS, PRODUCTS, USERS
 from tablegate.sources.archives import archive_files, field_count, parse_archive, restore_files
-from tests.compare import rows_of
+from tablegate.sources.feeds import stream_feed
+from tests.compare import final_plan, rows_of
 
 PRODUCT_LINES = {
     "1,plain,1.5": (1, "plain", 1.5),
@@ -54,10 +56,53 @@ def test_an_archive_reads_like_its_files(spark, product_file):
 
 def test_restored_files_read_like_the_originals(spark, product_file, tmp_path):
     restored = str(tmp_path / "restored")
-    restore_files(archive_files(spark, product_file).repartition(5), PRODUCTS, restored)
+    restore_files(archive_files(spark, product_file).repartition(5), restored, piece_lines=4)
     assert rows_of(read_feed(spark, PRODUCTS, restored)) == rows_of(read_feed(spark, PRODUCTS, product_file))
 
 
+def test_a_restored_file_has_the_senders_own_first_line(spark, product_file, tmp_path):
+    restore_files(archive_files(spark, product_file).repartition(5), str(tmp_path / "restored"))
+    (restored,) = tmp_path.glob("restored/*/part-*")
+    assert restored.read_text() == (tmp_path / "products.csv").read_text() + "\n"
+
+
+def test_all_readers_skip_exactly_the_first_line_and_blank_ones(spark, warehouse, tmp_path):
+    folder, no_rows = tmp_path / "users", tmp_path / "none.csv"
+    folder.mkdir()
+    no_rows.write_text("")
+    contents = [
+        "\n1,Ann,a@b.c\n2,Bo,b@b.c\n",
+        " \r\n3,Cy,c@b.c\r\n \t\r\n",
+        "4,No header,d@b.c\n5,Ed,e@b.c",
+        "id,name,email\n\x0c\n\x1a\n\x0b\n6,Fay\rFox,f@b.c\n",
+        "",
+    ]
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_bytes(content.encode())
+    users = [(1, "Ann", "a@b.c"), (2, "Bo", "b@b.c"), (3, "Cy", "c@b.c"), (5, "Ed", "e@b.c"), (6, "Fay\rFox", "f@b.c")]
+    expected = [(None, None, None)] * 3 + users
+
+    assert rows_of(read_feed(spark, USERS, str(folder))) == expected
+    assert rows_of(parse_archive(archive_files(spark, str(folder)), USERS).select(USERS.columns)) == expected
+    writer = stream_feed(spark, USERS, str(folder)).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/streamed", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/streamed")) == expected
+    load_delivery(warehouse, str(folder), str(no_rows), str(no_rows))
+    assert rows_of(warehouse.read("users")) == users
+
+
+def test_large_files_are_split_and_many_small_ones_each_lose_one_line(either, tmp_path):
+    for number, length in enumerate([500, *[2] * 30]):
+        (tmp_path / f"{number}.csv").write_text("".join(f"{number},{line},1,1\n" for line in range(length)))
+    either.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    either.conf.set("spark.sql.files.openCostInBytes", "1")
+    either.conf.set("spark.sql.files.maxPartitionNum", "2")
+    orders = read_feed(either, ORDERS, str(tmp_path))
+    assert orders.agg(F.count("*"), F.min("user_id")).first() == (499 + 30, 1)
+    assert orders.where("id = 0").select(F.spark_partition_id()).distinct().count() > 3
+    assert "Exchange" not in final_plan(orders)
+
+
 def test_lines_keep_their_numbers_when_many_tasks_read_a_file(either, tmp_path):
     for name, length in (("long", 400), ("short", 3)):
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, length + 1)))
@@ -76,9 +121,9 @@ def test_fields_bind_by_position_whatever_the_header_says(spark, tmp_path):
 
 def test_reader_options_are_passed_on(spark, tmp_path):
     path = tmp_path / "users.csv"
-    path.write_text("1;Ann;ann@shop.test\n")
-    users = read_feed(spark, USERS, [str(path)], sep=";", header="false")
-    assert rows_of(users) == [(1, "Ann", "ann@shop.test")]
+    path.write_bytes("1;Zoë;ann@shop.test\n".encode("latin-1"))
+    users = read_feed(spark, USERS, [str(path)], sep=";", header="false", encoding="ISO-8859-1")
+    assert rows_of(users) == [(1, "Zoë", "ann@shop.test")]
 
 
 def test_field_count_sees_empty_fields_and_quoted_commas(spark):
