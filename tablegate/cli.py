@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     target = load.add_mutually_exclusive_group(required=True)
     target.add_argument("--warehouse", metavar="FOLDER", help="load into Parquet tables under this folder")
     target.add_argument("--jdbc-url", metavar="URL", help="load into this database")
+    load.add_argument("--namespace", metavar="NAME", help="the warehouse's name in Spark's catalog")
     load.add_argument("--create-tables", action="store_true", help="first create the tables that are missing")
     load.add_argument("--create-views", action="store_true", help="create or replace the views afterwards")
     load.add_argument("--views-file", metavar="PATH", help="SQL to use in place of the two standard reports")
@@ -81,7 +82,7 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
 
 def _load(arguments: argparse.Namespace) -> None:
     if arguments.warehouse:
-        target = Warehouse(_session(arguments), arguments.warehouse)
+        target = Warehouse(_session(arguments), arguments.warehouse, arguments.namespace)
     else:
         target = Database.from_settings(_session(arguments), arguments.jdbc_url)
     load_delivery(
@@ -97,8 +98,8 @@ def _load(arguments: argparse.Namespace) -> None:
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    spark = _session(arguments)
-    Warehouse(spark, arguments.warehouse).attach()
+    spark = _session(arguments).newSession()
+    spark.catalog.setCurrentDatabase(Warehouse(spark, arguments.warehouse).register())
     _deliver(spark.sql(arguments.query), arguments.output)
 
 

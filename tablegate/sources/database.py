@@ -7,25 +7,30 @@ parents first. No row passes through the Python process.
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tablegate.core import files
 from tablegate.core.scratch import Scratch, scratch_folder
 from tablegate.core.session import side_by_side
 from tablegate.report import LoadRefused, LoadReport, Violation
 from tablegate.sources import jdbc
-from tablegate.sources.views import View
+from tablegate.sources.views import STANDARD_QUOTES, split_statements
 from tablegate.spec import Table, parents_first
 
 JDBC_SETTINGS = "spark.tablegate.jdbc."
 
+_REPLACING = re.compile(r"\ACREATE\s+OR\s+REPLACE\s+VIEW\s+(?P<name>\w+)", re.IGNORECASE)
+
 
 class _KeyRange(NamedTuple):
     rows: int
@@ -34,16 +39,27 @@ class _KeyRange(NamedTuple):
 
 
 class _Staging:
-    """The rows of a load, held in the shared folder until all checks have passed."""
+    """The rows of a load, held in the shared folder until all checks have passed.
+
+    Writing them also finds their ``sizes``, and the ``cuts`` that share out the first column evenly.
+    """
 
-    def __init__(self, database: Database, scratch: Scratch):
+    def __init__(self, database: Database, scratch: Scratch, shares: int):
         self._database = database
         self._scratch = scratch
+        self._shares = [share / shares for share in range(shares)]
         self.tables: dict[str, DataFrame] = {}
+        self.sizes: Counter[str] = Counter()
+        self.cuts: dict[tuple[str, str], list[int]] = {}
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        saved = self._scratch.save(rows.select(*self._database.read(name).columns))
+        rows, seen = rows.select(*self._database.read(name).columns), Observation()
+        key = rows.columns[0]
+        cuts = F.percentile_approx(F.col(key).try_cast("long"), self._shares, 100).alias("cuts")
+        saved = self._scratch.save(rows.observe(seen, F.count("*").alias("rows"), cuts))
         self.tables[name] = self.tables[name].union(saved) if name in self.tables else saved
+        self.sizes[name] += seen.get["rows"]
+        self.cuts[name, key] = sorted(set(seen.get["cuts"] or ()))[1:]
         return saved
 
     def keys_to_check(self, name: str) -> None:
@@ -73,6 +89,7 @@ class Database:
         self._is_derby = url.startswith("jdbc:derby:")
         self._connect = partial(jdbc.connect, spark, url, self._properties)
         self._just_created: dict[str, Table] = {}
+        self._known_cuts: dict[tuple[str, str], list[int]] = {}
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
@@ -112,27 +129,28 @@ class Database:
                 connection.execute(jdbc.table_ddl(table, self._is_derby))
         self._just_created |= {table.name: table for table in missing}
 
-    def create_views(self, views: Sequence[View]) -> None:
-        """Create or replace views, written in the database's own SQL, in one transaction."""
+    def create_views(self, script: str) -> None:
+        """Run a script of view definitions, written in the database's own SQL, in one transaction."""
+        statements = split_statements(script, STANDARD_QUOTES)
         with self._connect() as connection:
-            if not self._is_derby:
-                for name, query in views:
-                    connection.execute(f"CREATE OR REPLACE VIEW {name} AS {query}")
-                return
-            # Derby cannot replace a view, nor drop one that another is built on.
-            latest = dict(views)
-            for name in filter(connection.has, reversed(latest)):
-                connection.execute(f"DROP VIEW {name}")
-            for name, query in latest.items():
-                connection.execute(f"CREATE VIEW {name} AS {query}")
+            if self._is_derby:
+                # Derby cannot replace a view, nor drop one that another is built on.
+                replaced = [found["name"] for found in map(_REPLACING.match, statements) if found]
+                for name in filter(connection.has, reversed(replaced)):
+                    connection.execute(f"DROP VIEW {name}")
+                statements = [_REPLACING.sub(r"CREATE VIEW \g<name>", statement) for statement in statements]
+            for statement in statements:
+                connection.execute(statement)
 
     @contextmanager
     def transaction(self) -> Iterator[_Staging]:
         """Insert the rows that the block appends, in its order of tables, all or nothing."""
         with Scratch(self.spark, "database-load") as scratch:
-            staging = _Staging(self, scratch)
+            staging = _Staging(self, scratch, self._connections)
             yield staging
-            self._commit(staging.tables)
+            self._commit(staging.tables, staging.sizes)
+        # A table's first load is all that it holds, so reading it needs no search for even ranges.
+        self._known_cuts = {place: cuts for place, cuts in staging.cuts.items() if place[0] in self._just_created}
         self._just_created.clear()
 
     def read(self, name: str, key: str | None = None) -> DataFrame:
@@ -142,26 +160,24 @@ class Database:
         rows = self.spark.read.jdbc(self._url, name, predicates=predicates, properties=options)
         return rows.toDF(*[column.lower() for column in rows.columns])
 
-    def _commit(self, tables: Mapping[str, DataFrame]) -> None:
+    def _commit(self, tables: Mapping[str, DataFrame], sizes: Mapping[str, int]) -> None:
         stages = {name: f"{name}_load_{uuid.uuid4().hex[:12]}" for name in tables}
         with self._connect() as connection:
             for name, stage in stages.items():
                 connection.execute(f"CREATE TABLE {stage} AS SELECT * FROM {name} WITH NO DATA")
         try:
-            fills = [partial(self._fill, stages[name], rows) for name, rows in tables.items()]
-            sizes = side_by_side(self.spark, fills)
+            side_by_side(self.spark, [partial(self._fill, stages[name], rows) for name, rows in tables.items()])
             with self._connect() as connection:
-                for (name, stage), size in zip(stages.items(), sizes, strict=True):
-                    self._copy(connection, stage, name, size)
+                for name, stage in stages.items():
+                    self._copy(connection, stage, name, sizes[name])
         finally:
             with self._connect() as connection:
                 for stage in stages.values():
                     connection.execute(f"DROP TABLE {stage}")
 
-    def _fill(self, stage: str, rows: DataFrame) -> int:
+    def _fill(self, stage: str, rows: DataFrame) -> None:
         writer = rows.write.options(batchsize=self._batch_size, numPartitions=self._connections)
         writer.jdbc(self._url, stage, "append", self._properties)
-        return rows.count()
 
     def _copy(self, connection: jdbc.Connection, stage: str, name: str, size: int) -> None:
         # A task whose executor is lost after it committed is run again and stages its rows twice.
@@ -182,7 +198,15 @@ class Database:
             raise RuntimeError(f"{size} rows were sent to {name}, but {inserted} arrived.")
 
     def _key_ranges(self, name: str, key: str) -> list[str] | None:
-        """Predicates that share out the rows. Keys cluster, so the fullest range is halved in turn."""
+        """Predicates that share out the rows."""
+        cuts = self._known_cuts.get((name, key)) or self._find_cuts(name, key)
+        if not cuts:
+            return None
+        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
+    def _find_cuts(self, name: str, key: str) -> list[int]:
+        """Keys cluster, so the fullest range is halved in turn."""
         with self._connect() as connection:
 
             def measure(condition: str) -> _KeyRange:
@@ -198,8 +222,4 @@ class Database:
                 ranges.remove(fullest)
                 ranges.append(measure(f"{key} BETWEEN {low} AND {middle}"))
                 ranges.append(measure(f"{key} BETWEEN {middle + 1} AND {high}"))
-        cuts = sorted(part.low for part in ranges)[1:]
-        if not cuts:
-            return None
-        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+        return sorted(part.low for part in ranges)[1:]

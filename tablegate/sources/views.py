@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import re
 from importlib.resources.abc import Traversable
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,34 +15,43 @@ log = logging.getLogger(__name__)
 # A path on any file system that the session can reach, or a file that ships inside a package.
 ViewFile = str | Traversable
 
-# A definition runs from its opening words to the next ones, less the closing semicolon and comments.
-_OPENING = re.compile(r"(?:^|(?<=;))[ \t]*CREATE\s+(?:OR\s+REPLACE\s+)?VIEW\s+(\w+)\s+AS\b", re.I | re.M)
-_FILLER = r"(?:\s|--[^\n]*|/\*.*?\*/)*+"
-_ONLY_FILLER = re.compile(_FILLER, re.S)
-_CLOSING = re.compile(f";{_FILLER}\\Z", re.S)
+# Quoted texts and names: in Spark SQL, where a backslash escapes a quote, and in standard SQL.
+SPARK_QUOTES = r"""(?<!\w)[rR](?:'[^']*'|"[^"]*")|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+STANDARD_QUOTES = r"""'[^']*'|"[^"]*"|\$\$.*?\$\$"""
 
 
-class View(NamedTuple):
-    name: str
-    query: str
-
-
-def read_views(spark: SparkSession, path: ViewFile) -> list[View]:
-    """Read ``CREATE [OR REPLACE] VIEW name AS query;`` statements, in order.
-
-    Queries go to the engine as written, so they may hold semicolons in text and comments. A file
-    that is missing or defines nothing gives a warning and no views.
-    """
+def read_views(spark: SparkSession, path: ViewFile) -> str:
+    """The script in a view file. A file that is missing or has no statement gives a warning and no script."""
     if isinstance(path, str) and not files.exists(spark, path):
         log.warning("There is no view file at %s; the views stay as they are.", path)
-        return []
-    text = files.read_text(spark, path) if isinstance(path, str) else path.read_text(encoding="utf-8")
-    preamble, *parts = _OPENING.split(text)
-    if not _ONLY_FILLER.fullmatch(preamble):
-        raise ValueError(f"{path} may hold only CREATE OR REPLACE VIEW statements and comments.")
-    if not parts:
+        return ""
+    script = files.read_text(spark, path) if isinstance(path, str) else path.read_text(encoding="utf-8")
+    if not split_statements(script):
         log.warning("%s defines no view; the views stay as they are.", path)
-    return [
-        View(name.lower(), _CLOSING.sub("", query).strip())
-        for name, query in zip(parts[::2], parts[1::2], strict=True)
-    ]
+        return ""
+    return script
+
+
+def split_statements(script: str, quotes: str = SPARK_QUOTES) -> list[str]:
+    """Cut a script at the semicolons outside quotes and comments, and drop the comments around each part."""
+    token = re.compile(rf"--[^\n]*|/\*|{quotes}|\S", re.DOTALL)
+    statements, start, end, position = [], None, 0, 0
+    while found := token.search(script, position):
+        position = found.end()
+        if found[0] == "/*":
+            position = _comment_end(script, position)
+        elif found[0] == ";":
+            statements += [] if start is None else [script[start:end]]
+            start = None
+        elif not found[0].startswith("--"):
+            start, end = found.start() if start is None else start, position
+    return statements if start is None else [*statements, script[start:end]]
+
+
+def _comment_end(script: str, position: int) -> int:
+    depth = 1
+    for mark in re.compile(r"/\*|\*/").finditer(script, position):
+        depth += 1 if mark[0] == "/*" else -1
+        if depth == 0:
+            return mark.end()
+    raise ValueError("A comment in the view definitions is never closed.")

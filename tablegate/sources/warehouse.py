@@ -4,7 +4,7 @@ Spark commits each write on its own, so three appends in place could be seen hal
 write goes to a new folder, which readers ignore until one small file names it::
 
     <root>/data/<table>-<random>/part-*.parquet
-    <root>/commits/0000000007.json      the paths of each table, the views, the progress of streams
+    <root>/commits/0000000007.json      the folders of each table, the views, the progress of streams
 
 A job that dies before that file appears has changed nothing, and can simply be run again.
 """
@@ -13,45 +13,38 @@ from __future__ import annotations
 
 import bisect
 import copy
+import hashlib
 import json
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablegate.core import files
-from tablegate.core.joins import lookup, within_spans, without_matches
+from tablegate.core.joins import without_matches
 from tablegate.core.scratch import save
-from tablegate.core.session import empty_frame, is_small, union_all
+from tablegate.core.session import empty_frame
 from tablegate.functions.logic import first_that_applies
-from tablegate.sources.views import View
+from tablegate.sources.commits import MERGE_NUMBER, Commit, StoredTable
+from tablegate.sources.namespaces import Namespace
+from tablegate.sources.views import split_statements
 from tablegate.spec import Table
 
 log = logging.getLogger(__name__)
 
+# So many folders of merged rows are folded into one.
+MAX_MERGED_FOLDERS = 16
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer committed first, so this transaction's checks no longer hold."""
 
 
-@dataclass
-class Commit:
-    """Everything that readers of one version see."""
-
-    version: int = 0
-    schemas: dict[str, dict] = field(default_factory=dict)
-    paths: dict[str, list[str]] = field(default_factory=dict)
-    views: dict[str, str] = field(default_factory=dict)
-    streams: dict[str, int] = field(default_factory=dict)
-
-
 class Merged(NamedTuple):
     """A table after a merge: the rows just ``written``, and the earlier ones that were ``kept``."""
 
@@ -68,22 +61,27 @@ class Snapshot:
         self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def has(self, name: str) -> bool:
-        return name in self.commit.schemas
+        return name in self.commit.tables
 
-    def schema(self, name: str) -> StructType:
+    def table(self, name: str) -> StoredTable:
         if not self.has(name):
             raise LookupError(f"The warehouse has no table {name!r}; create the tables first.")
-        return StructType.fromJson(self.commit.schemas[name])
+        return self.commit.tables[name]
 
     def read(self, name: str) -> DataFrame:
-        return self._scan(name, self.commit.paths.get(name, []))
-
-    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, self.schema(name))
+        table = self.table(name)
+        rows = self._scan(table.schema, table.folders)
+        if not table.merged:
+            return rows
+        merged = self._scan(table.merged_schema, table.merged)
+        return self.spark.sql(table.rows_sql("{rows}", "{merged}"), rows=rows, merged=merged)
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, schema)
         # Each new frame lists its files, which takes a while for a large table.
-        if (key := (name, *paths)) not in self._scans:
-            self._scans[key] = self.spark.read.schema(self.schema(name)).parquet(*paths)
+        if (key := (schema.json(), *folders)) not in self._scans:
+            self._scans[key] = self.spark.read.schema(schema).parquet(*folders)
         return self._scans[key]
 
 
@@ -100,14 +98,11 @@ class Transaction(Snapshot):
 
     def create(self, name: str, schema: StructType) -> None:
         """Add an empty table, unless there is one of that name."""
-        if not self.has(name):
-            self.commit.schemas[name] = schema.jsonValue()
-            self.commit.paths[name] = []
+        self.commit.tables.setdefault(name, StoredTable(schema.jsonValue()))
 
     def adopt(self, name: str, path: str) -> None:
         """Add existing Parquet data to a table where it lies. It is never changed or removed."""
-        self.schema(name)
-        self.commit.paths[name].append(files.qualified(self.spark, path))
+        self.table(name).folders.append(files.qualified(self.spark, path))
 
     def append(self, name: str, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
         """Add rows, and return them as written.
@@ -115,7 +110,7 @@ class Transaction(Snapshot):
         ``notes`` names further columns that the returned frame keeps. They are no part of the table.
         """
         folder, written = self._write(name, rows, notes)
-        self.commit.paths[name].append(folder)
+        self.table(name).folders.append(folder)
         return written
 
     def distribute(self, rows: DataFrame, destinations: Mapping[str, Column]) -> None:
@@ -126,34 +121,35 @@ class Transaction(Snapshot):
         routed.write.partitionBy("to_table").parquet(folder)
         for name in destinations:
             if files.exists(self.spark, part := f"{folder}/to_table={name}"):
-                self.commit.paths[name].append(part)
+                self.table(name).folders.append(part)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, creating it if need be. Returns them as written."""
         self.create(name, rows.schema)
-        self.commit.paths[name] = []
+        self.commit.tables[name] = StoredTable(self.table(name).columns)
         return self.append(name, rows)
 
     def merge(self, name: str, rows: DataFrame, key: str, notes: Sequence[str] = ()) -> Merged:
-        """Add rows, one per key, in place of those with the same key."""
-        folder, written = self._write(name, rows, notes)
-        self.delete(name, {key: written})
-        kept = self.read(name)
-        self.commit.paths[name].append(folder)
-        return Merged(written, kept)
-
-    def delete(self, name: str, matching: Mapping[str, DataFrame]) -> None:
-        """Remove each row in which a named column has one of the distinct values of its frame.
+        """Add rows, one per key, in place of those with the same key.
 
-        Of a large table, only the files that hold such a row are rewritten. A small one is rewritten
-        whole, which is quicker than looking and keeps its files few.
+        Only these rows are written, however large the table is. Readers put them in the place of the old
+        ones, until :meth:`Warehouse.compact` or a delete rewrites the table.
         """
-        touched, untouched = self.commit.paths[name], []
-        if not is_small(self.read(name)):
-            touched, untouched = self._split_files(name, matching)
-        if touched:
-            folder, _ = self._write(name, without_matches(self._scan(name, touched), matching))
-            self.commit.paths[name] = [*untouched, folder]
+        table, before = self.table(name), self.read(name)
+        if table.key not in (None, key):
+            raise ValueError(f"Rows are merged into {name!r} by {table.key!r}, not by {key!r}.")
+        if len(table.merged) >= MAX_MERGED_FOLDERS:
+            newest = self.spark.sql(table.newest_sql("{merged}"), merged=self._scan(table.merged_schema, table.merged))
+            table.merged = [self._write(name, newest, [MERGE_NUMBER])[0]]
+        table.key, table.merges = key, table.merges + 1
+        numbered = rows.withColumn(MERGE_NUMBER, F.lit(table.merges).cast("long"))
+        folder, written = self._write(name, numbered, [*notes, MERGE_NUMBER])
+        table.merged.append(folder)
+        return Merged(written.drop(MERGE_NUMBER), before.join(written.select(key), key, "left_anti"))
+
+    def delete(self, name: str, matching: Mapping[str, DataFrame]) -> None:
+        """Rewrite a table without the rows in which a named column has a distinct value of its frame."""
+        self.replace(name, without_matches(self.read(name), matching))
 
     def keys_to_check(self, name: str) -> DataFrame:
         """The rows whose keys a load must not repeat: all of them, as Parquet has no unique index."""
@@ -164,25 +160,12 @@ class Transaction(Snapshot):
         for folder in self._folders:
             folder.discard()
 
-    def _split_files(self, name: str, matching: Mapping[str, DataFrame]) -> tuple[list[str], list[str]]:
-        """The table's files that hold a matching row, and the others. Only names are collected."""
-        stored = self.read(name)
-
-        def files_with_matches(column: str) -> DataFrame:
-            values = matching[column].select(column)
-            located = within_spans(stored.select(column, "_metadata.file_path"), values, column)
-            return lookup(located, values, column, "left_semi").select("file_path")
-
-        found = union_all(map(files_with_matches, matching)).distinct().collect()
-        touched = {_plain_path(uri) for (uri,) in found}
-        return sorted(touched), sorted(set(map(_plain_path, stored.inputFiles())) - touched)
-
-    def _write(self, name: str, rows: DataFrame, notes: Sequence[str] = ()) -> tuple[str, DataFrame]:
+    def _write(self, name: str, rows: DataFrame, notes: Sequence[str]) -> tuple[str, DataFrame]:
         folder = self._new_folder(name)
         return folder, save(rows.select(*self._columns(name), *notes), folder)
 
     def _columns(self, name: str) -> list[Column]:
-        return [F.col(column.name).cast(column.dataType) for column in self.schema(name)]
+        return [F.col(column.name).cast(column.dataType) for column in self.table(name).schema]
 
     def _new_folder(self, label: str) -> str:
         folder = files.FreshFolder(self.spark, self._data_folder, label)
@@ -190,30 +173,39 @@ class Transaction(Snapshot):
         return folder.path
 
 
-def _plain_path(uri: str) -> str:
-    """One spelling for a file that Spark reports as an escaped ``file:/a`` or ``file:///a``."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
-
-
 class Warehouse:
-    """The tables and views under ``root``. All state is in storage, so any session can open it."""
+    """The tables and views under ``root``. All state is in storage, so any session can open it.
+
+    ``namespace`` names its part of Spark's catalog. It is remembered from the next commit on, and is by
+    default derived from ``root``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.data_folder = f"{self.root}/data"
         self._latest = Commit()
-        self._attached = False
+        self._chosen_namespace = namespace
+
+    @property
+    def namespace(self) -> str:
+        derived = f"warehouse_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        return self.snapshot().commit.namespace or self._chosen_namespace or derived
 
     def snapshot(self) -> Snapshot:
         version = self._latest_version()
         if version != self._latest.version:
-            self._latest = Commit(**json.loads(files.read_text(self.spark, self._path_of(version))))
+            self._latest = Commit.from_json(json.loads(files.read_text(self.spark, self._path_of(version))))
         return Snapshot(self.spark, self._latest)
 
     def read(self, name: str) -> DataFrame:
-        return self.snapshot().read(name)
+        """The latest rows of a table or view."""
+        snapshot = self.snapshot()
+        if name not in snapshot.commit.views:
+            return snapshot.read(name)
+        if not self.spark.catalog.databaseExists(self.namespace):
+            self._open_namespace()
+        return self.spark.table(f"`{self.namespace}`.`{name}`")
 
     def create_tables(self, tables: Sequence[Table]) -> None:
         """Create the tables that are missing, and leave the others and their rows alone."""
@@ -230,6 +222,7 @@ class Warehouse:
         """
         base = (based_on or self.snapshot()).commit
         transaction = Transaction(self.spark, self.data_folder, base)
+        transaction.commit.namespace = base.namespace or self._chosen_namespace
         try:
             yield transaction
         except Exception:
@@ -237,63 +230,48 @@ class Warehouse:
             raise
         if transaction.commit != base:
             self._publish(transaction)
-        if self._attached and transaction.commit.paths != base.paths:
-            self._bind_tables(transaction)
+        # Also without a change, since the last writer may have died between its commit and this step.
+        if self.spark.catalog.databaseExists(self.namespace) and transaction.commit.views == base.views:
+            self._open_namespace().show_tables(self._latest.tables)
 
     def compact(self, name: str, key: str) -> None:
-        """Rewrite a table as few files in key order, so that later changes touch few of them."""
+        """Rewrite a table as few files in key order, with its merged rows in place, to speed up reading."""
         with self.transaction() as transaction:
             transaction.replace(name, transaction.read(name).orderBy(key))
 
-    def create_views(self, views: Sequence[View]) -> None:
-        """Create or replace views in order, and :meth:`attach`. If one fails, none takes effect."""
-        if not views:
+    def create_views(self, script: str) -> None:
+        """Run a script of ``CREATE VIEW`` and ``DROP VIEW`` statements. If one fails, all are undone.
+
+        The script names tables and views without their :attr:`namespace`. Any session of the catalog can then
+        read them under it, and they follow later commits.
+        """
+        if not (statements := split_statements(script)):
             return
-        self.attach()
+        namespace, before = self._open_namespace(), self.snapshot()
         try:
-            with self.transaction() as transaction:
-                for view in views:
-                    if transaction.has(view.name):
-                        raise ValueError(f"The view {view.name!r} would hide a table.")
-                    self._define(view)
-                    transaction.commit.views[view.name] = view.query
+            with self.transaction(before) as transaction:
+                for statement in statements:
+                    namespace.run(statement, transaction.commit)
+                if len(before.commit.views) + len(statements) > len(transaction.commit.views):
+                    namespace.check_views(list(transaction.commit.views))
         except Exception:
-            for view in views:
-                self.spark.catalog.dropTempView(view.name)
-            self.attach()
+            namespace.drop_views(list(transaction.commit.views))
+            namespace.restore_views(self.snapshot().commit.views)
             raise
-        log.info("Created or replaced the views %s.", ", ".join(view.name for view in views))
+        log.info("%s now has the views %s.", self.namespace, ", ".join(transaction.commit.views))
 
-    def attach(self) -> None:
-        """Offer the latest tables and views to the session's SQL under their own names.
+    def register(self) -> str:
+        """Enter the latest tables and views in this session's catalog, and return their namespace.
 
-        They follow the commits made through this object. Attach again to see other writers' commits.
+        Only a catalog that the writers do not share needs this, such as one that is held in memory.
         """
-        snapshot = self.snapshot()
-        self._bind_tables(snapshot)
-        self._attached = True
-        pending = [View(*entry) for entry in snapshot.commit.views.items()]
-        while pending:
-            pending = self._define_resolvable(pending)
-
-    def _bind_tables(self, snapshot: Snapshot) -> None:
-        for name in snapshot.commit.schemas:
-            snapshot.read(name).createOrReplaceTempView(name)
-
-    def _define(self, view: View) -> None:
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view.name}` AS {view.query}")
-
-    def _define_resolvable(self, views: Sequence[View]) -> list[View]:
-        """Define views, and return those that must wait because they build on a younger one."""
-        waiting = []
-        for view in views:
-            try:
-                self._define(view)
-            except AnalysisException:
-                waiting.append(view)
-                if len(waiting) == len(views):
-                    raise
-        return waiting
+        namespace, commit = self._open_namespace(), self.snapshot().commit
+        namespace.show_tables(commit.tables)
+        namespace.restore_views(commit.views)
+        return self.namespace
+
+    def _open_namespace(self) -> Namespace:
+        return Namespace(self.spark, self.namespace, self.root, self.snapshot().commit)
 
     def _publish(self, transaction: Transaction) -> None:
         commit = transaction.commit

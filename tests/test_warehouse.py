@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tablegate import Warehouse
 from tablegate.core.scratch import Scratch, shared_folder
-from tablegate.sources.views import View, read_views
-from tablegate.sources.warehouse import ConcurrentChange
+from tablegate.sources.views import STANDARD_QUOTES, read_views, split_statements
+from tablegate.sources.warehouse import MAX_MERGED_FOLDERS, ConcurrentChange
 from tests.compare import rows_of
 
 
@@ -65,69 +65,121 @@ def test_a_new_session_finds_the_last_of_many_commits(spark, warehouse):
         assert Warehouse(spark, warehouse.root).snapshot().has(f"table_{number}")
 
 
-def test_a_merge_into_a_large_table_rewrites_only_the_files_it_touches(large, tmp_path):
-    warehouse = Warehouse(large, str(tmp_path / "odd name 100%"))
-    with warehouse.transaction() as transaction:
-        transaction.replace("numbers", large.range(0, 400, 1, 4).withColumn("text", F.lit("old")))
-    before = set(warehouse.read("numbers").inputFiles())
-    changes = large.createDataFrame([(150, "new"), (1000, "new")], "id long, text string")
-    with warehouse.transaction() as transaction:
-        transaction.merge("numbers", changes, "id")
+def bytes_in(warehouse: Warehouse, pattern: str) -> int:
+    return sum(path.stat().st_size for path in Path(warehouse.root.removeprefix("file:")).glob(pattern))
 
-    merged = warehouse.read("numbers")
-    assert len(before & set(merged.inputFiles())) == 3
-    assert ids(merged) == [*range(400), 1000]
-    assert ids(merged.where("text = 'new'")) == [150, 1000]
-
-    warehouse.compact("numbers", "id")
-    assert len(warehouse.read("numbers").inputFiles()) == 1
-    assert rows_of(warehouse.read("numbers")) == rows_of(merged)
-
-
-def test_views_follow_new_rows_and_replaced_views_also_in_a_new_session(spark, warehouse):
-    put_numbers(warehouse, 3)
-    warehouse.create_views([View("some", "SELECT * FROM numbers"), View("total", "SELECT sum(id) FROM some")])
-    warehouse.create_views([View("odd", "FROM numbers |> WHERE id % 2 = 1"), View("some", "TABLE odd")])
-    put_numbers(warehouse, 6)
-    assert rows_of(warehouse.spark.table("total")) == [(9,)]
 
-    other = spark.newSession()
-    Warehouse(other, warehouse.root).attach()
-    assert rows_of(other.table("total")) == [(9,)]
+def seen_by_others(warehouse: Warehouse, name: str) -> list[tuple]:
+    return rows_of(warehouse.spark.newSession().sql(f"SELECT * FROM {warehouse.namespace}.{name}"))
 
 
-def test_one_failing_definition_leaves_all_views_as_they_were(warehouse):
-    warehouse.create_views([View("answer", "SELECT 1")])
-    views = [View("answer", "SELECT 2"), View("extra", "SELECT 3"), View("faulty", "TABLE nowhere")]
-    with pytest.raises(AnalysisException):
-        warehouse.create_views(views)
-    assert rows_of(warehouse.spark.table("answer")) == [(1,)]
-    assert not warehouse.spark.catalog.tableExists("extra")
+def test_a_merge_and_its_commit_are_as_small_in_a_table_ten_times_larger(large, tmp_path):
+    def cost_of_merge(files: int) -> tuple[int, int]:
+        warehouse = Warehouse(large, str(tmp_path / f"odd name {files:03d}%"))
+        with warehouse.transaction() as transaction:
+            transaction.replace("numbers", large.range(0, 1000 * files, 1, files).withColumn("text", F.lit("old")))
+        before = bytes_in(warehouse, "data/*/*.parquet")
+        with warehouse.transaction() as transaction:
+            transaction.merge("numbers", large.range(-200, 1800, 200, 1).withColumn("text", F.lit("new")), "id")
+        written = bytes_in(warehouse, "data/*/*.parquet") - before
+        assert warehouse.read("numbers").count() == 1000 * files + 1
+        with warehouse.transaction() as transaction:
+            transaction.delete("numbers", {"id": large.range(1)})
+        assert ids(warehouse.read("numbers").where("text = 'new'")) == [-200, *range(200, 1800, 200)]
+        return written, bytes_in(warehouse, "commits/*.json")
 
+    assert cost_of_merge(2) == cost_of_merge(20)
 
-def test_a_view_cannot_take_the_name_of_a_table(warehouse):
-    with pytest.raises(ValueError, match="hide"):
-        warehouse.create_views([View("users", "SELECT 1")])
-    assert warehouse.spark.table("users").columns == ["id", "name", "email"]
 
+def test_the_last_of_many_merges_wins_also_in_views_and_after_compacting(spark, warehouse):
+    def rows(first: int, turn: int):
+        return spark.range(first, first + 2, 1, 1).withColumn("turn", F.lit(turn))
 
-def test_a_view_file_may_hold_semicolons_in_text_and_comments(spark, tmp_path):
-    path = tmp_path / "views.sql"
-    path.write_text(
-        "-- a; b\ncreate view One as select ';' as x; -- c;\n\n"
-        "CREATE OR REPLACE VIEW two AS\nTABLE one; CREATE VIEW three AS TABLE two"
-    )
-    expected = [View("one", "select ';' as x"), View("two", "TABLE one"), View("three", "TABLE two")]
-    assert read_views(spark, str(path)) == expected
+    last = MAX_MERGED_FOLDERS + 2
+    with warehouse.transaction() as transaction:
+        transaction.replace("numbers", rows(0, 0))
+        for turn in range(1, last + 1):
+            transaction.merge("numbers", rows(turn, turn), "id")
+    warehouse.create_views("CREATE VIEW shown AS TABLE numbers")
+    expected = [(key, min(key, last)) for key in range(last + 2)]
+    assert len(warehouse.snapshot().table("numbers").merged) == 3
+    assert rows_of(warehouse.read("numbers")) == seen_by_others(warehouse, "shown") == expected
+    warehouse.compact("numbers", "id")
+    assert not warehouse.snapshot().table("numbers").merged
+    assert seen_by_others(warehouse, "shown") == expected
 
 
-@pytest.mark.parametrize("text", [None, "", " -- nothing yet\n"])
+def test_views_follow_other_writers_and_replaced_views_also_in_a_new_catalog(spark, warehouse):
+    put_numbers(warehouse, 3)
+    warehouse.create_views("CREATE VIEW some AS TABLE numbers; CREATE VIEW total AS SELECT sum(id) AS n FROM some")
+    warehouse.create_views("CREATE VIEW odd AS FROM numbers |> WHERE id % 2 = 1; CREATE VIEW some AS TABLE odd")
+    assert rows_of(warehouse.read("total")) == [(1,)]
+    with Warehouse(spark.newSession(), warehouse.root).transaction() as transaction:
+        transaction.append("numbers", spark.range(3, 6))
+        assert seen_by_others(warehouse, "total") == [(1,)]
+    assert rows_of(warehouse.read("total")) == seen_by_others(warehouse, "total") == [(9,)]
+
+    spark.sql(f"DROP DATABASE {warehouse.namespace} CASCADE")
+    Warehouse(spark, warehouse.root).register()
+    assert seen_by_others(warehouse, "total") == [(9,)]
+
+
+def test_two_warehouses_and_the_callers_own_names_coexist(spark, tmp_path):
+    session = spark.newSession()
+    session.range(7).createTempView("numbers")
+    north, south = (Warehouse(session, str(tmp_path / name), name) for name in ("north", "south"))
+    for count, warehouse in enumerate([north, south, north], start=1):
+        put_numbers(warehouse, count)
+        warehouse.create_views("CREATE VIEW IF NOT EXISTS counted AS SELECT count(*) AS n FROM numbers")
+    sql = "SELECT (TABLE north.counted), (TABLE south.counted), count(*), current_database() FROM numbers"
+    assert rows_of(session.sql(sql)) == [(3, 2, 7, "default")]
+    with pytest.raises(ValueError, match="not this warehouse's"):
+        Warehouse(session, str(tmp_path / "other"), "north").register()
+
+
+def test_a_view_file_may_be_ordinary_sql(warehouse):
+    script = r"""
+        -- it's a; b
+        DROP VIEW IF EXISTS gone; create view `One` (x) as select ';\'' /* c; /* d; */ e; */;;
+        /* CREATE VIEW hidden AS SELECT 1; */
+        CREATE VIEW gone AS SELECT 1 AS n; DROP VIEW gone;
+        CREATE OR REPLACE VIEW two AS SELECT x AS `a;b`, r'\' AS y FROM one -- f;"""
+    for _ in range(2):
+        warehouse.create_views(script)
+        assert list(warehouse.snapshot().commit.views) == ["one", "two"]
+        assert seen_by_others(warehouse, "two") == [(";'", "\\")]
+
+
+def test_a_backslash_escapes_nothing_in_standard_sql():
+    assert split_statements(r"SELECT '\'; SELECT 'a'';'", STANDARD_QUOTES) == [r"SELECT '\'", "SELECT 'a'';'"]
+
+
+@pytest.mark.parametrize(
+    ("last", "failure"),
+    [
+        ("CREATE VIEW faulty AS TABLE nowhere", AnalysisException),
+        ("DROP VIEW answer", AnalysisException),
+        ("CREATE VIEW users AS SELECT 1 AS n", ValueError),
+        ("CREATE VIEW default.elsewhere AS SELECT 1 AS n", ValueError),
+        ("DROP TABLE users", ValueError),
+    ],
+    ids=["unknown table", "lost base", "name of a table", "other namespace", "no view"],
+)
+def test_one_failing_statement_leaves_all_views_as_they_were(warehouse, last, failure):
+    warehouse.create_views("CREATE VIEW answer AS SELECT 1 AS n; CREATE VIEW echo AS TABLE answer")
+    with pytest.raises(failure):
+        warehouse.create_views(f"CREATE VIEW answer AS SELECT 2 AS n; CREATE VIEW extra AS SELECT 3 AS n; {last}")
+    assert seen_by_others(warehouse, "echo") == [(1,)] and seen_by_others(warehouse, "users") == []
+    assert not warehouse.spark.catalog.tableExists(f"{warehouse.namespace}.extra")
+
+
+@pytest.mark.parametrize("text", [None, "", " -- nothing yet\n", "/* CREATE VIEW a AS SELECT 1; */ ;"])
 def test_a_missing_or_empty_view_file_only_warns(spark, tmp_path, caplog, text):
     path = tmp_path / "views.sql"
     if text is not None:
         path.write_text(text)
     with caplog.at_level(logging.WARNING):
-        assert read_views(spark, str(path)) == []
+        assert read_views(spark, str(path)) == ""
     assert "stay as they are" in caplog.text
 
 
