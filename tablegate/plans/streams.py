@@ -48,7 +48,7 @@ def stream_validate_order_files(spark: SparkSession, data_dir: str) -> DataFrame
         # About half of the files land before the restart, and all the others after it.
         lands_first = F.xxhash64("file_name") < 0
         for instalment in (lands_first, ~lands_first):
-            restore_files(data.archive(ORDERS).where(instalment), ORDERS, landing)
+            restore_files(data.archive(ORDERS).where(instalment), landing)
             stream = stream_feed(spark, ORDERS, landing)
             parents.validate_stream(stream, warehouse, ORDERS, known).awaitTermination()
     result = warehouse.snapshot()
@@ -109,7 +109,7 @@ def stream_orders_await_parents(spark: SparkSession, data_dir: str) -> DataFrame
     replay_batches(staged, lambda streams: parents.await_parents(streams, warehouse, ORDERS))
     result = warehouse.snapshot()
     released = result.read("orders_released").withColumn("released", F.lit(True))
-    return released.union(result.read("orders_waiting").withColumn("released", F.lit(False)))
+    return released.union(parents.still_waiting(result, ORDERS).withColumn("released", F.lit(False)))
 
 
 def stream_hourly_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablegate.core.joins import with_matches
+from tablegate.core.joins import with_matches, without_matches
 from tablegate.core.scratch import Scratch
 from tablegate.core.session import side_by_side, union_all
 from tablegate.operators.constraints import flag_orphans, is_orphan
 from tablegate.operators.validation import passes_rules, validate
-from tablegate.operators.waiting import waiting_name
-from tablegate.sources.warehouse import Transaction, Warehouse
+from tablegate.sources.warehouse import Snapshot, Transaction, Warehouse
 from tablegate.spec import VALID, ForeignKey, Table
 from tablegate.streaming.sink import start_stream
 
+# After so many batches have added held rows, the released ones are cleared out.
+MAX_HELD_FOLDERS = 32
+
 
 def validate_stream(
     stream: DataFrame,
@@ -50,15 +52,15 @@ def await_parents(
     """Hold each row that passes its table's rules until all its parents are stored or have arrived.
 
     ``streams`` holds the table's stream and those of its parents, by which all new parents must come.
-    Rows move from ``<table>_waiting`` to ``<table>_released``, and ``<parent>_arrived`` collects the
-    parents' keys. The wait has no time limit, and a table holds it better than a stream join, whose
-    state for a hot parent sits in one task.
+    Rows go to ``<table>_released``, if need be by way of ``<table>_held``, and ``<parent>_arrived``
+    collects the parents' keys. A batch only appends to these. The wait has no time limit, and a table
+    holds it better than a stream join, whose state for a hot parent sits in one task.
     """
-    inputs = {waiting_name(table): streams[table.name].where(passes_rules(table))}
+    inputs = {_held_name(table): streams[table.name].where(passes_rules(table))}
     for parent in (link.parent for link in table.foreign_keys):
         inputs[_arrived_name(parent)] = streams[parent.name].where(passes_rules(parent)).select(parent.key)
     with warehouse.transaction() as transaction:
-        for name, stream in {_released_name(table): inputs[waiting_name(table)], **inputs}.items():
+        for name, stream in {_released_name(table): inputs[_held_name(table)], **inputs}.items():
             transaction.create(name, stream.schema)
 
     def take_batch(rows: DataFrame, transaction: Transaction) -> None:
@@ -74,20 +76,43 @@ def await_parents(
     return start_stream(merged, warehouse, f"await_{table.name}", take_batch, every=every)
 
 
+def still_waiting(stored: Snapshot, table: Table) -> DataFrame:
+    """The rows of :func:`await_parents` that lack a parent."""
+    held = stored.read(_held_name(table))
+    return flag_orphans(held, table, _known_parents(stored, table)).where(is_orphan(table)).select(*held.columns)
+
+
 def _release(arrivals: Mapping[str, DataFrame], table: Table, transaction: Transaction) -> None:
-    """Judge the new rows, and of those that wait only the ones for which a parent has just arrived."""
-    waiting, new_keys, known = waiting_name(table), {}, {}
+    """Judge the new rows, and of the held ones only those of which a parent has just become known.
+
+    A key becomes known only once, so a released row is never woken again and need not be removed at once.
+    """
+    held, known = _held_name(table), _known_parents(transaction, table)
 
-    def record_parents(link: ForeignKey) -> None:
+    def record_new_keys(link: ForeignKey) -> tuple[str, DataFrame]:
         parent, name = link.parent, _arrived_name(link.parent)
-        new_keys[link.column] = transaction.append(name, arrivals[name].distinct()).toDF(link.column)
-        known[parent.name] = transaction.read(parent.name).select(parent.key).union(transaction.read(name))
-
-    side_by_side(transaction.spark, [partial(record_parents, link) for link in table.foreign_keys])
-    woken = with_matches(transaction.read(waiting), new_keys)
-    transaction.delete(waiting, new_keys)
-    judged = flag_orphans(woken.union(arrivals[waiting]), table, known)
-    transaction.distribute(judged, {waiting: is_orphan(table), _released_name(table): ~is_orphan(table)})
+        new = without_matches(arrivals[name].distinct(), {parent.key: known[parent.name]})
+        return link.column, transaction.append(name, new).toDF(link.column)
+
+    new_keys = dict(side_by_side(transaction.spark, [partial(record_new_keys, link) for link in table.foreign_keys]))
+    woken = with_matches(transaction.read(held), new_keys).withColumn("_is_new", F.lit(False))
+    rows = woken.union(arrivals[held].withColumn("_is_new", F.lit(True)))
+    judged = flag_orphans(rows, table, _known_parents(transaction, table))
+    changed = judged.where(F.col("_is_new") | ~is_orphan(table))
+    transaction.distribute(changed, {held: is_orphan(table), _released_name(table): ~is_orphan(table)})
+    if len(transaction.table(held).folders) > MAX_HELD_FOLDERS:
+        transaction.replace(held, still_waiting(transaction, table))
+
+
+def _known_parents(stored: Snapshot, table: Table) -> dict[str, DataFrame]:
+    return {
+        parent.name: stored.read(parent.name).select(parent.key).union(stored.read(_arrived_name(parent)))
+        for parent in (link.parent for link in table.foreign_keys)
+    }
+
+
+def _held_name(table: Table) -> str:
+    return f"{table.name}_held"
 
 
 def _arrived_name(parent: Table) -> str:

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tablegate.sources.warehouse import Transaction, Warehouse
 
-STATE_SETTINGS = "spark.sql.streaming.stateStore"
+# The settings under which a query keeps its state in RocksDB, where it can outgrow the heap.
+_STORE = "spark.sql.streaming.stateStore"
 OFF_HEAP_STATE = {
-    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "rocksdb.changelogCheckpointing.enabled": "true",
-    "rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -49,20 +49,3 @@ def start_stream(
         .trigger(**{"processingTime": every} if every else {"availableNow": True})
         .start()
     )
-
-
-@contextmanager
-def state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Let a query that starts in this block keep its state in RocksDB, where it can outgrow the heap.
-
-    Settings that the session has made itself stay as they are.
-    """
-    settings = {f"{STATE_SETTINGS}.{name}": value for name, value in OFF_HEAP_STATE.items()}
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

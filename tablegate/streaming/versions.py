@@ -8,10 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablegate.core.joins import narrow_to
+from tablegate.core.session import default_settings
+from tablegate.core.skew import SALT
 from tablegate.operators import upsert
 from tablegate.sources.warehouse import Snapshot, Transaction, Warehouse
 from tablegate.spec import Table
-from tablegate.streaming.sink import start_stream, state_off_heap
+from tablegate.streaming.sink import OFF_HEAP_STATE, start_stream
+
+DEDUP_SALTS = 64
 
 
 def versions_name(table: Table) -> str:
@@ -59,19 +63,14 @@ def first_occurrences(
 ) -> StreamingQuery:
     """Append each different row of a stream to the table ``name`` once, however late its copies come.
 
-    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregate merges them first.
-    All rows of a micro-batch share one logged time, so a row is new if it has been seen at no other.
+    One ``dropDuplicates`` would shuffle all copies of a row to one task, so a salted one thins them out first.
     """
     with warehouse.transaction() as transaction:
         transaction.create(name, stream.schema)
-    seen = (
-        stream.withColumn("_seen_at", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_seen_at") == F.max("_seen_at")).alias("_is_new"))
-    )
+    thinned = stream.withColumn(SALT, F.spark_partition_id() % DEDUP_SALTS).dropDuplicates()
 
     def append(rows: DataFrame, transaction: Transaction) -> None:
-        transaction.append(name, rows.where("_is_new"))
+        transaction.append(name, rows)
 
-    with state_off_heap(stream.sparkSession):
-        return start_stream(seen, warehouse, name, append, "update", every)
+    with default_settings(stream.sparkSession, OFF_HEAP_STATE):
+        return start_stream(thinned.dropDuplicates(stream.columns), warehouse, name, append, every=every)

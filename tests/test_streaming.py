@@ -65,7 +65,10 @@ def test_a_batch_that_is_run_again_after_a_crash_counts_once(spark, awkward_dir,
     assert_same_rows(passed_on, duck(awkward_dir, streams_sql.DISTINCT_ORDER_VERSIONS))
 
 
-def test_an_order_is_released_when_its_last_parent_arrives_and_not_before(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("held_folders", [0, 32], ids=["always cleared", "never cleared"])
+def test_an_order_is_released_once_when_its_last_parent_arrives(spark, warehouse, tmp_path, monkeypatch, held_folders):
+    monkeypatch.setattr(parents, "MAX_HELD_FOLDERS", held_folders)
+
     def released_after(**arrivals) -> list[int]:
         streams = {name: land(rows, tmp_path / name) for name, rows in staged(spark, 1, **arrivals).items()}
         parents.await_parents(streams, Warehouse(spark, warehouse.root), ORDERS).awaitTermination()
@@ -76,4 +79,4 @@ def test_an_order_is_released_when_its_last_parent_arrives_and_not_before(spark,
     assert released_after(orders=new_orders, users=[(5, "Eve", "no email")]) == [1]
     assert released_after(users=[(5, "Eve", "eve@shop.test")] * 2) == [1, 2]
     assert released_after(products=[(50, "Mug", 1.0)], users=[(5, "Eve", "eve@shop.test")]) == [1, 2, 3, 3]
-    assert warehouse.read("orders_waiting").isEmpty()
+    assert parents.still_waiting(warehouse.snapshot(), ORDERS).isEmpty()
