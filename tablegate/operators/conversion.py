@@ -10,7 +10,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegerType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, IntegralType
 
 from tablegate.functions.logic import any_of, is_true
 from tablegate.spec import Field, Table
@@ -49,8 +49,15 @@ def _bounds(stored_as: DataType) -> tuple[float, float] | None:
 
 
 def is_unconvertible(table: Table) -> Column:
-    """A row with no number at all in a numeric field."""
-    return any_of(as_double(field).isNull() for field in table.fields if field.is_number)
+    """A row with no number at all in a numeric field, or with text that is no integer in an integer field."""
+
+    def is_no_number(field: Field) -> Column:
+        value, is_missing = F.col(field.name), as_double(field).isNull()
+        if not isinstance(field.stored_as, IntegralType):
+            return is_missing
+        return is_missing | ((F.typeof(value) == "string") & ~value.cast("string").rlike(r"\A\s*[+-]?\d+\s*\z"))
+
+    return any_of(is_no_number(field) for field in table.fields if field.is_number)
 
 
 def conversion_outcome(table: Table) -> Column:

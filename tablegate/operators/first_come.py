@@ -2,13 +2,12 @@
 and skipping each that repeats a value of an earlier *inserted* row.
 
 A skipped row blocks nothing, so one row's fate can hang on a chain of any length before it. Most rows
-are settled by aggregates. What is left are such chains; unconnected ones are independent, and each is
-walked in order, a bounded stretch per task and pass.
+are settled by aggregates. What is left are such chains, which are labelled and ranked once.
+Unconnected ones are independent, and each is walked in order, a bounded stretch per task and pass.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -28,9 +27,6 @@ from tablegate.spec import Table
 # The most rows of one chain whose values a task has to remember.
 TASK_ROWS = 500_000
 
-# Chains are worked out only once a pass of aggregates leaves more than this share of the rows open.
-STALLED_SHARE = 0.75
-
 
 def insert_skipping_conflicts(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Append the usable rows that find their key and unique values free, and return them.
@@ -67,15 +63,12 @@ def first_come(
         admitted.append(winners)
         return scratch.save(without_matches(pending, dict.fromkeys(unique, winners)))
 
-    contested = math.inf
-    while contested > task_rows:
-        pending = admit(_unopposed(pending, unique, order))
-        before, contested = contested, pending.count()
-        if contested > max(task_rows, STALLED_SHARE * before):
-            stretches = _leading_stretches(_with_chains(pending, unique, scratch), order, scratch, task_rows)
-            pending = admit(_walk(stretches, unique, order))
-    if contested:
-        admitted.append(_walk(pending.withColumn("_chain", F.lit(0)), unique, order).select(*rows.columns))
+    pending = admit(_unopposed(pending, unique, order))
+    if not pending.isEmpty():
+        pending = scratch.save(_with_places(_with_chains(pending, unique, scratch), order, scratch))
+        (longest,) = pending.agg(F.max("_place")).first()
+        for last in range(task_rows, longest + task_rows, task_rows):
+            pending = admit(_walk(pending.where(F.col("_place") <= last), unique))
     return union_all(admitted)
 
 
@@ -98,16 +91,13 @@ def _with_chains(rows: DataFrame, unique: Sequence[str], scratch: Scratch) -> Da
     return linked.withColumn("_chain", F.coalesce("_chain", "_node")).drop("_node")
 
 
-def _leading_stretches(
-    rows: DataFrame, order: Sequence[str], scratch: Scratch, length: int
-) -> DataFrame:
-    """The first ``length`` rows of each chain, whose fate no later row can change."""
+def _with_places(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add each row's ``_place`` in its chain, from 1."""
     ranked = scratch.save(rows.orderBy(*order).withColumn("_rank", F.monotonically_increasing_id()))
-    numbered = ordered_groups(ranked, ["_chain"], [F.col("_rank")]).with_row_number("_place")
-    return numbered.rows.where(F.col("_place") <= length).select(*rows.columns)
+    return ordered_groups(ranked, ["_chain"], [F.col("_rank")]).with_row_number("_place").rows.drop("_rank")
 
 
-def _walk(rows: DataFrame, unique: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _walk(rows: DataFrame, unique: Sequence[str]) -> DataFrame:
     """Go through each ``_chain`` in order, and keep the rows whose values are still free."""
 
     def keep_free_rows(batches):
@@ -122,5 +112,5 @@ def _walk(rows: DataFrame, unique: Sequence[str], order: Sequence[str]) -> DataF
                     taken.update(enumerate(values))
             yield batch.filter(pa.array(free, pa.bool_()))
 
-    in_order = rows.repartition("_chain").sortWithinPartitions("_chain", *order)
+    in_order = rows.repartition("_chain").sortWithinPartitions("_chain", "_place")
     return in_order.mapInArrow(keep_free_rows, rows.schema)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.core.joins import Parents, lookup_all
+from tablegate.core.joins import Parents, lookup, lookup_all
 from tablegate.core.scratch import keep
+from tablegate.core.session import side_by_side
 from tablegate.functions.logic import all_of
 from tablegate.operators.validation import passes_rules
-from tablegate.sources.warehouse import Warehouse
+from tablegate.sources.warehouse import Transaction, Warehouse
 from tablegate.spec import ForeignKey, Table
 
 BEFORE_ALL_BATCHES = -(2**63)
@@ -24,28 +26,48 @@ def waiting_name(table: Table) -> str:
 def hold_for_parents(warehouse: Warehouse, table: Table, staged: Mapping[str, DataFrame]) -> DataFrame:
     """Say for each row that passes the table's rules from which batch on its parents are known.
 
-    Adds ``ready_batch_id`` and the ``status`` ``on_time``, ``delayed`` or ``waiting``. Waiting rows
-    are kept in ``<table>_waiting``, and the next run judges them again along with its own rows.
+    Adds ``ready_batch_id`` and the ``status`` ``on_time``, ``delayed`` or ``waiting``. One commit keeps the
+    waiting rows, the first batch of each parent and the batches taken. The next run judges the waiting rows
+    again, and of its own only those of new batches. So batches may come one run at a time, and a repeated
+    run changes nothing.
     """
-
-    def first_batches(link: ForeignKey) -> Parents:
-        parent = link.parent
-        arrived = staged[parent.name].where(passes_rules(parent)).select(parent.key, "batch_id")
-        stored = transaction.read(parent.name).select(parent.key, F.lit(BEFORE_ALL_BATCHES))
-        known = arrived.union(stored).groupBy(parent.key).agg(F.min("batch_id"))
-        return Parents(known.toDF(link.column, f"{link.label}_since"), link.column)
-
     since = [F.col(f"{link.label}_since") for link in table.foreign_keys]
     all_known = all_of(batch.isNotNull() for batch in since)
     ready = F.when(all_known, F.greatest("batch_id", *since))
     status = F.when(~all_known, "waiting").when(ready > F.col("batch_id"), "delayed").otherwise("on_time")
 
+    waiting, taken = waiting_name(table), f"{table.name}_batches_taken"
     with warehouse.transaction() as transaction:
         rows = staged[table.name].where(passes_rules(table)).select(*table.columns, "batch_id")
-        transaction.create(waiting_name(table), rows.schema)
-        rows = rows.unionByName(transaction.read(waiting_name(table)))
-        dated = lookup_all(rows, map(first_batches, table.foreign_keys))
+        transaction.create(waiting, rows.schema)
+        transaction.create(taken, rows.select("batch_id").schema)
+        new = lookup(rows, transaction.read(taken), "batch_id", "left_anti")
+        *parents, _ = side_by_side(
+            warehouse.spark,
+            [
+                *[partial(_first_batches, transaction, link, staged[link.parent.name]) for link in table.foreign_keys],
+                partial(transaction.append, taken, new.select("batch_id").distinct()),
+            ],
+        )
+        dated = lookup_all(new.unionByName(transaction.read(waiting)), parents)
         verdict = [ready.alias("ready_batch_id"), status.alias("status")]
         scheduled = keep(dated.select(*rows.columns, *verdict), "scheduled")
-        transaction.replace(waiting_name(table), scheduled.where(F.col("status") == "waiting"))
+        transaction.replace(waiting, scheduled.where(F.col("status") == "waiting"))
     return scheduled
+
+
+def _first_batches(transaction: Transaction, link: ForeignKey, staged: DataFrame) -> Parents:
+    """Record the keys that arrive earlier than was known, and return from which batch on each key is known."""
+    key, name = link.parent.key, f"{link.parent.name}_first_batches"
+
+    def earliest(arrivals: DataFrame) -> DataFrame:
+        return arrivals.groupBy(key).agg(F.min("batch_id").alias("batch_id"))
+
+    arrived = earliest(staged.where(passes_rules(link.parent)))
+    transaction.create(name, arrived.schema)
+    recorded = transaction.read(name).toDF("_key", "_batch")
+    is_no_news = (F.col(key) == F.col("_key")) & (F.col("batch_id") >= F.col("_batch"))
+    transaction.append(name, arrived.join(recorded, is_no_news, "left_anti"))
+    stored = transaction.read(link.parent.name).select(key, F.lit(BEFORE_ALL_BATCHES))
+    known = earliest(transaction.read(name).union(stored))
+    return Parents(known.toDF(link.column, f"{link.label}_since"), link.column)

@@ -12,7 +12,7 @@ from tablegate.operators.waiting import hold_for_parents
 from tablegate.plans.dataset import ShopData, per_entity
 from tablegate.shop.edits import resolve_edits
 from tablegate.shop.prices import price_history
-from tablegate.shop.spend import SPEND_REPORT, adjust_spend_report, save_spend_report
+from tablegate.shop.spend import SPEND_REPORT, save_spend_report
 from tablegate.shop.tables import ORDERS, PRODUCTS, TABLES, USERS
 
 PRICE_HISTORY = "price_history"
@@ -93,7 +93,7 @@ def delete_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save spend per user as a table, then bring it up to date from the edited orders alone.
+    """Save spend per user as a table, then apply the edits and update it from the edited orders alone.
 
     Returns the updated report, and for each user whether the figures have ``changed``.
     """
@@ -103,7 +103,7 @@ def refresh_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
         save_spend_report(transaction)
     with warehouse.transaction() as transaction:
         edits = resolve_edits(data.read("order_edits"), transaction)
-        changed = adjust_spend_report(transaction, edits.before, edits.after)
+        changed = edits.apply_with_report(transaction)
     report = warehouse.read(SPEND_REPORT).drop("name", "email")
     marked = report.join(changed.select("id", F.lit(True).alias("changed")), "id", "left")
     return marked.fillna({"changed": False})

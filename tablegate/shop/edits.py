@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.core.joins import narrow_to
 from tablegate.core.scratch import keep
+from tablegate.core.session import side_by_side
 from tablegate.operators.constraints import flag_orphans, is_orphan
+from tablegate.shop.spend import adjust_spend_report
 from tablegate.shop.tables import ORDERS
 from tablegate.sources.warehouse import Snapshot, Transaction
 
@@ -38,6 +41,11 @@ class OrderEdits:
         transaction.delete(ORDERS.name, {"id": self.before})
         transaction.append(ORDERS.name, self.after)
 
+    def apply_with_report(self, transaction: Transaction) -> DataFrame:
+        """Change the orders and ``user_spend`` together. Returns the report's changed rows."""
+        adjust = partial(adjust_spend_report, transaction, self.before, self.after)
+        return side_by_side(transaction.spark, [adjust, partial(self.apply, transaction)])[0]
+
 
 def resolve_edits(edits: DataFrame, stored: Snapshot) -> OrderEdits:
     """Judge the last edit of each stored order. Earlier edits never step in for a refused one."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from contextlib import suppress
 from pathlib import Path
 
@@ -20,6 +21,8 @@ from tablegate.operators.waiting import hold_for_parents
 from tablegate.plans import changes
 from tablegate.plans.dataset import ShopData
 from tablegate.plans.dataset_sql import SOUND
+from tablegate.shop.edits import resolve_edits
+from tablegate.shop.spend import save_spend_report, spend_per_user
 from tablegate.shop.tables import ORDERS, PRODUCTS, TABLES, USERS
 from tests.compare import contents, duck_rows, rows_of
 from tests.datasets import SMALL_SHOP, frames, staged
@@ -99,15 +102,56 @@ def test_a_quarantining_load_loses_no_row_and_keeps_all_constraints(spark, awkwa
     assert insert(warehouse, TABLES, {table.name: target.read(table.name) for table in TABLES}).committed
 
 
-def test_a_waiting_order_is_judged_again_by_the_next_run(spark, warehouse):
+def test_a_waiting_order_is_judged_again_by_the_next_run_and_a_repeated_run_changes_nothing(spark, warehouse):
+    def state() -> dict[str, list[tuple]]:
+        return {name: rows_of(warehouse.read(name)) for name in warehouse.snapshot().commit.tables}
+
     first = staged(spark, 1, products=[(10, "Pen", 1.0)], orders=[(1, 5, 10, 1), (2, 6, 10, 1)])
-    insert(warehouse, [PRODUCTS], first)
     hold_for_parents(warehouse, ORDERS, first)
+    after_first = state()
+    hold_for_parents(warehouse, ORDERS, first)
+    assert state() == after_first
     later = hold_for_parents(warehouse, ORDERS, staged(spark, 2, users=[(5, "Eve", "eve@shop.test")]))
     assert rows_of(later) == [(1, 5, 10, 1, 1, 2, "delayed"), (2, 6, 10, 1, 1, None, "waiting")]
     assert rows_of(warehouse.read("orders_waiting")) == [(2, 6, 10, 1, 1)]
 
 
+def test_batches_that_come_in_several_runs_get_the_verdicts_of_one_run(spark, awkward_dir):
+    data, settled = ShopData(spark, awkward_dir), Counter()
+    warehouse = data.working_copy()
+    for batches in ("batch_id < 2", "batch_id IN (2, 3)", "batch_id > 3"):
+        arrived = {name: rows.where(batches) for name, rows in data.all_staged().items()}
+        last = hold_for_parents(warehouse, ORDERS, arrived)
+        settled.update(rows_of(last.where("status != 'waiting'")))
+    settled.update(rows_of(last.where("status = 'waiting'")))
+    assert settled == Counter(rows_of(changes.replay_waiting_orders(spark, awkward_dir)))
+
+
+def test_the_saved_report_agrees_with_the_orders_after_each_refresh(spark, awkward_dir):
+    data = ShopData(spark, awkward_dir)
+    warehouse = data.working_copy()
+    with warehouse.transaction() as transaction:
+        save_spend_report(transaction)
+    for is_repeat in (False, True):
+        with warehouse.transaction() as transaction:
+            changed = resolve_edits(data.read("order_edits"), transaction).apply_with_report(transaction)
+        assert changed.isEmpty() == is_repeat
+        fresh = spend_per_user(*map(warehouse.read, ("users", "orders", "products")))
+        assert rows_of(warehouse.read("user_spend")) == rows_of(fresh)
+
+
+def test_text_that_is_no_integer_is_skipped_and_only_overflow_refuses(spark, warehouse):
+    def users(*keys: str) -> dict:
+        rows = [(key, "Ann", f"{key}@shop.test") for key in keys]
+        return {"users": spark.createDataFrame(rows, "id string, name string, email string")}
+
+    report = insert(warehouse, [USERS], users("1", "2.0", "1e3", "NaN", " +3 "))
+    assert report.counts["users"] == {"valid": 2, "skipped": 3}
+    assert rows_of(warehouse.read("users").select("id")) == [(1,), (3,)]
+    with pytest.raises(LoadRefused, match="out_of_range"):
+        insert(warehouse, [USERS], users("4", str(2**63)))
+
+
 def test_a_delete_cascades_to_grandchildren_and_can_be_repeated(either, tmp_path):
     parcels = Table(
         "parcels",
