@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.core.joins import lookup
@@ -14,13 +15,16 @@ from tablegate.functions.logic import computed_once
 from tablegate.functions.text import ascii_lower, mailbox_key, name_key
 from tablegate.operators.components import connected_components
 from tablegate.operators.validation import drop_incomplete
-from tablegate.shop.tables import MAX_TEXT_LENGTH, USERS
+from tablegate.shop.tables import USERS
 
-# In a shorter name or mailbox, one other letter more likely means another person than a slip.
-MIN_LENGTH_FOR_SLIPS = 6
+# What it is worth that a mailbox is the same, that it is merely related, and that the domain differs.
+SAME_MAILBOX = 0.95
+RELATED_MAILBOX = 0.85
+OTHER_DOMAIN = 0.9
 
-# How far the emails of a match agree, best first.
-EMAIL_AGREEMENTS = ("address", "domain", "mailbox")
+MIN_SIMILARITY = 0.6
+
+NO_NUMBER, SOME_NUMBER = "", "some"
 
 
 def email_clusters(users: DataFrame) -> DataFrame:
@@ -53,74 +57,106 @@ def email_clusters(users: DataFrame) -> DataFrame:
     )
 
 
-def similar_users(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def similar_users(incoming: DataFrame, stored: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """For each incoming id that is not stored, the stored user that it most likely is, if any.
 
-    Names repeat and mailboxes are shared, so one alone proves nothing: both must agree. They are
-    compared without case, accents, punctuation, word order, +tag and domain, and one of the two may
-    also hold a slip, which is a letter added, lost, replaced or moved. Digits must be equal.
+    Names and mailboxes are compared without case, accents, punctuation, word order and +tag. A *slip* is a
+    letter added, lost, replaced or moved, and lowers the ``similarity`` the more, the shorter the text is.
+    A match ``agrees_on`` one of these:
+
+    * ``address``: the emails are equal but for case and padding. The names' edit distance is the score.
+    * ``mailbox``: name and mailbox are equal, but for a slip in one of them.
+    * ``name``: the names are within a slip, and the mailboxes have the same letters or both spell the name.
 
-    The best match is the one whose email agrees furthest (``agrees_on`` the whole ``address``, the
-    ``domain`` too, or only the ``mailbox``), then has the smaller slip, then the lower id.
-    ``similarity`` runs up to 1, and ``same_email`` tells the matches that the unique rule finds too.
+    Mailboxes with different numbers never match. Where the mailbox adds nothing to the name, the match
+    counts the less, the more stored users have that name. Ties go to the lower id, and ``same_email`` tells
+    the matches that the unique rule finds too.
 
     Two texts within a slip become equal when each loses at most one letter, so matching is a join on
     these shortened forms. The best stored user of each form is found first. That loses no best match,
     and the join never multiplies rows, however many users look alike.
     """
+    spark = incoming.sparkSession
     incoming = drop_incomplete(incoming, USERS).select(*USERS.columns).distinct()
     newcomers = lookup(incoming, stored.select("id"), "id", "left_anti")
-    saves = [partial(keep, _readings(users), "readings") for users in (newcomers, stored)]
-    new, old = side_by_side(incoming.sparkSession, saves)
-    anchors = keep(new.select("anchor").distinct().join(old.select("anchor").distinct(), "anchor"), "anchors")
-    new, old = (_forms(lookup(readings, anchors, "anchor", "left_semi")) for readings in (new, old))
-
-    best_of_form = old.groupBy("form").agg(F.min(F.struct("lost", *USERS.columns)).alias("stored"))
-    match = F.struct(
-        F.col("form.level"),
-        (F.col("lost") + F.col("stored.lost")).alias("lost"),
-        *[F.col(f"stored.{name}").alias(f"stored_{name}") for name in USERS.columns],
-        *[F.col(name).alias(f"staged_{name}") for name in USERS.columns],
-    )
-    best = lookup(new, best_of_form, "form", "inner").groupBy("id").agg(F.min(match).alias("best"))
-    return best.select("best.*").select(
-        *[f"{side}_{name}" for name in USERS.columns for side in ("staged", "stored")],
-        F.lit(list(EMAIL_AGREEMENTS))[F.col("level")].alias("agrees_on"),
-        _similarity().alias("similarity"),
-        (F.col("staged_email") == F.col("stored_email")).alias("same_email"),
-    )
+    with Scratch(spark, "similar-users") as scratch:
+        new, old = side_by_side(spark, [partial(scratch.save, _with_keys(users)) for users in (newcomers, stored)])
+        namesakes = old.groupBy("person").agg((1 / F.count("*")).alias("rarity"))
+        new_readings = _readings(new.withColumn("rarity", F.lit(1.0)), is_stored=False)
+        old_readings = _readings(lookup(old, namesakes, "person"), is_stored=True)
+        anchors = scratch.save(new_readings.select("anchor").intersect(old_readings.select("anchor")))
+        new_forms, old_forms = (
+            _forms(scratch.save(lookup(readings, anchors, "anchor", "left_semi")))
+            for readings in (new_readings, old_readings)
+        )
+        offers = old_forms.groupBy("form").agg(F.min(F.struct(-F.col("weight"), "user", "weight")).alias("offer"))
+        by_form = lookup(new_forms, offers, "form", "inner").select(
+            "user", "offer.user", F.col("weight") * F.col("offer.weight"), "agrees_on"
+        )
+        matches = _by_address(new, old).union(by_form).where(F.col("similarity") >= min_similarity)
+        best = F.min(F.struct(-F.col("similarity"), "stored", "agrees_on", "staged", "similarity")).alias("best")
+        found = matches.groupBy("staged.id").agg(best).select("best.*")
+        pairs = [F.col(side)[name].alias(f"{side}_{name}") for name in USERS.columns for side in ("staged", "stored")]
+        same_email = (F.col("staged.email") == F.col("stored.email")).alias("same_email")
+        return keep(found.select(*pairs, "agrees_on", "similarity", same_email), "similar-users")
 
 
-def _readings(users: DataFrame) -> DataFrame:
-    """Two rows per user: a ``loose`` text that may hold a slip, and an ``anchor`` for the rest."""
+def _with_keys(users: DataFrame) -> DataFrame:
     keys = [name_key(F.col("name")).alias("person"), mailbox_key(F.col("email")).alias("mailbox")]
-    keyed = users.select(*USERS.columns, computed_once(*keys)).where("person != '' AND mailbox != ''")
-    digits = F.regexp_replace(F.concat_ws("@", "person", "mailbox"), r"[^\p{N}@]+", "")
-    readings = [
-        F.struct(F.xxhash64(F.lit(fixed), fixed, digits).alias("anchor"), F.col(loose).alias("loose"))
-        for fixed, loose in (("person", "mailbox"), ("mailbox", "person"))
-    ]
-    return keyed.select(*USERS.columns, F.inline(F.array(*readings)))
+    address = F.lower(F.trim("email")).alias("address")
+    keyed = users.select(F.struct(*USERS.columns).alias("user"), address, computed_once(*keys))
+    return keyed.where("person != '' AND mailbox != ''")
+
+
+def _by_address(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Stored emails are unique, so only spellings in another case share an address."""
+    paired = new.join(old.selectExpr("address", "user AS stored", "person AS other"), "address")
+    likeness = 1 - F.levenshtein("person", "other") / F.greatest(F.length("person"), F.length("other"))
+    found = paired.select("user", "stored", likeness, F.lit("address"))
+    return found.toDF("staged", "stored", "similarity", "agrees_on")
+
+
+def _readings(users: DataFrame, is_stored: bool) -> DataFrame:
+    """The ways to recognise a user: a ``loose`` text that may hold a slip, and an ``anchor`` for the rest.
+
+    A match's similarity is the product of both sides' ``weight``.
+    """
+    number, letters = (F.regexp_replace("mailbox", others, "") for others in (r"\P{N}+", r"\p{N}+"))
+    spells_name = F.exists(F.split("person", " "), lambda word: (F.length(word) > 1) & F.contains("mailbox", word))
+    has_number, rarity = number != NO_NUMBER, F.col("rarity")
+
+    def reading(agrees_on: str, loose: str, weight: Column, *fixed: Column | str) -> Column:
+        return F.struct(
+            F.xxhash64(F.concat_ws("@", F.lit(agrees_on), F.lit(loose), *fixed)).alias("anchor"),
+            F.col(loose).alias("loose"),
+            (weight if is_stored else F.lit(1.0)).alias("weight"),
+            F.lit(agrees_on).alias("agrees_on"),
+        )
+
+    same = SAME_MAILBOX * F.when(spells_name & ~has_number, (1 + rarity) / 2).otherwise(1)
+    readings = [reading("mailbox", "person", same, "mailbox"), reading("mailbox", "mailbox", same, "person", number)]
+    # Related mailboxes have the same number, or only one of them has any.
+    if is_stored:
+        numbers = [(number, F.when(has_number, 1).otherwise(rarity)), (F.when(has_number, SOME_NUMBER), rarity)]
+    else:
+        numbers = [(number, rarity), (F.when(has_number, NO_NUMBER).otherwise(SOME_NUMBER), rarity)]
+    for shown, weight in numbers:
+        for applies, relation in ((spells_name, F.lit("")), (letters != "", letters)):
+            related = reading("name", "person", RELATED_MAILBOX * weight, relation, shown)
+            readings.append(F.when(applies & shown.isNotNull(), related))
+    return users.select("user", "address", F.inline(F.array_compact(F.array(*readings))))
 
 
 def _forms(readings: DataFrame) -> DataFrame:
-    """Each reading whole and with each one of its letters ``lost``, at each level of email agreement."""
-    length, address = F.length("loose"), F.lower(F.trim("email"))
-    # No stored text is within a slip of one that is longer than this.
-    last_gap = F.when(length.between(MIN_LENGTH_FOR_SLIPS, MAX_TEXT_LENGTH + 1), length).otherwise(0)
-    shared_parts = F.array(address, F.substring_index(address, "@", -1), F.lit(""))
+    """Each reading whole and with each one of its letters lost, within its domain and for any domain."""
+    domains = F.array(F.concat(F.lit("@"), F.substring_index("address", "@", -1)), F.lit(""))
     is_shortened = F.col("gap") > 0
     text = F.when(is_shortened, F.overlay("loose", F.lit(""), "gap", 1)).otherwise(F.col("loose"))
-    form = F.struct("anchor", text.alias("text"), "level", "shared_part")
+    for_slip = F.when(is_shortened, 1 - 0.5 / F.length("loose")).otherwise(1)
+    for_domain = F.when(F.col("domain") == "", math.sqrt(OTHER_DOMAIN)).otherwise(1)
+    form = F.struct("anchor", F.xxhash64(text, "domain").alias("rest")).alias("form")
     return (
-        readings.select("*", F.posexplode(shared_parts).alias("level", "shared_part"))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), last_gap)))
-        .select(*USERS.columns, is_shortened.cast("int").alias("lost"), form.alias("form"))
+        readings.withColumn("domain", F.explode(domains))
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("loose"))))
+        .select("user", "agrees_on", form, (F.col("weight") * for_slip * for_domain).alias("weight"))
     )
-
-
-def _similarity() -> Column:
-    """One less the mean, over a match's names and emails, of the edit distance per letter."""
-    names = [name_key(F.col(f"{side}_name")) for side in ("staged", "stored")]
-    emails = [F.lower(F.trim(f"{side}_email")) for side in ("staged", "stored")]
-    return 1 - sum(F.levenshtein(*pair) / F.greatest(*map(F.length, pair)) for pair in (names, emails)) / 2

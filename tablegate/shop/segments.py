@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.core.scratch import Scratch, keep
-from tablegate.core.session import side_by_side
 
 MEASURES = ("order_count", "avg_spent")
 
-# k-means iterates over the cells of a fine grid, whose number hardly grows with that of the buyers.
-# With very few cells it takes the points themselves, so that close ones can still be told apart.
-CELL = 0.02
-MIN_CELLS = 100
-
-# k-means can settle in a poor optimum, so it is started several times. A random start always has
-# as many different centres as were asked for, which k-means|| does not promise on few points.
-STARTS = ("k-means||", "k-means||", "random")
+# k-means can settle in a poor optimum, so it starts again while it leaves more than this share of the
+# variance. A random start always has as many centres as were asked for, which k-means|| does not promise.
+STARTS = ("k-means||", "random", "k-means||")
+GOOD_FIT = 0.3
 
 
 def segment_buyers(spend: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -32,9 +25,7 @@ def segment_buyers(spend: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     spend = keep(spend, "spend")
     point = _standardised(spend)
     with Scratch(spend.sparkSession, "segments") as scratch:
-        points = scratch.save(_count_points(spend, [F.rint(axis / CELL) * CELL for axis in point]))
-        if points.count() < MIN_CELLS:
-            points = scratch.save(_count_points(spend, point))
+        points = scratch.save(spend.groupBy(F.array(*point).alias("point")).count())
         centres = sorted(_fit_centres(points, segments, seed))
     distances = [
         F.struct(sum((axis - at) ** 2 for axis, at in zip(point, centre)), F.lit(number).alias("n"))
@@ -52,19 +43,19 @@ def _standardised(spend: DataFrame) -> list[Column]:
     ]
 
 
-def _count_points(spend: DataFrame, axes: list[Column]) -> DataFrame:
-    return spend.groupBy(F.array(*axes).alias("point")).count()
-
-
 def _fit_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
     few = points.take(count + 1)
     if len(few) <= count:
         return [row.point for row in few]
+    squares = F.aggregate("point", F.lit(0.0), lambda total, axis: total + axis * axis)
+    (variance,) = points.agg(F.sum(squares * F.col("count"))).first()
     weighted = points.select(array_to_vector("point").alias("features"), "count")
-    trials = [
-        KMeans(k=count, initMode=start, seed=seed + trial, weightCol="count", maxIter=50, tol=0.005)
-        for trial, start in enumerate(STARTS)
-    ]
-    models = side_by_side(points.sparkSession, [partial(trial.fit, weighted) for trial in trials])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    fits = []
+    for trial, start in enumerate(STARTS):
+        means = KMeans(k=count, initMode=start, seed=seed + trial, weightCol="count", maxIter=50, tol=0.01)
+        model = means.fit(weighted)
+        unused = count - sum(size > 0 for size in model.summary.clusterSizes)
+        fits.append((unused, model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]))
+        if not unused and model.summary.trainingCost <= GOOD_FIT * variance:
+            break
+    return min(fits)[-1]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, islice
 
@@ -16,7 +17,7 @@ from tablegate.plans import patterns
 from tablegate.plans.dataset import ShopData
 from tablegate.plans.dataset_sql import VALID_USER
 from tablegate.plans.reports_sql import SPEND_PER_USER
-from tablegate.shop.accounts import EMAIL_AGREEMENTS, similar_users
+from tablegate.shop.accounts import similar_users
 from tablegate.shop.segments import segment_buyers
 from tablegate.shop.tables import USERS
 from tests.compare import duck_rows, rows_of
@@ -41,7 +42,7 @@ def test_clusters_are_the_ids_linked_by_shared_emails(spark, any_dir):
     assert rows_of(patterns.duplicate_user_clusters(spark, any_dir)) == sorted(expected)
 
 
-def test_components_of_a_graph_that_is_too_large_for_one_task(large):
+def test_components_of_chains_stars_and_scattered_links(large):
     draw = random.Random(3)
     chain = [(node, node + 1) for node in range(300)]
     star = [(1000, leaf) for leaf in range(1001, 1300)]
@@ -49,7 +50,7 @@ def test_components_of_a_graph_that_is_too_large_for_one_task(large):
     edges = [*chain, *star, *scattered, *chain[:9], (5000, 5000), (-(2**63), 2**63 - 1)]
     found = defaultdict(set)
     with Scratch(large, "trial") as scratch:
-        labels = connected_components(large.createDataFrame(edges, "a long, b long"), scratch, task_edges=150)
+        labels = connected_components(large.createDataFrame(edges, "a long, b long"), scratch)
         for node, component in labels.collect():
             found[component].add(node)
     assert set(map(frozenset, found.values())) == merged_groups(edges) - {frozenset([5000])}
@@ -93,31 +94,87 @@ def test_respelled_users_are_matched_and_namesakes_are_not(either):
     assert rows_of(matches.select("staged_id", "stored_id")) == expected
 
 
+def test_changed_emails_and_short_names_are_matched(spark):
+    stored = [
+        (1, "Jo Li", "joli@shop.test"),
+        (2, "Borislav Petrovski", "bpetrovski@shop.test"),
+        (3, "Jonathan Field", "jonathan.field@shop.test"),
+        (4, "Katharina Meyer", "km77@shop.test"),
+        *[(key, "Ann Lee", f"ann.lee@host{key}.test") for key in range(5, 25)],
+    ]
+    incoming = {
+        (31, "Jo Ly", "JOLI@shop.test"): 1,
+        (32, "Borislav Petrovski", "borislav.petrovski@shop.test"): 2,
+        (33, "Borislav Petrovski", "bpetrovski2@shop.test"): 2,
+        (34, "Jonathon Field", "jonathon.field@shop.test"): 3,
+        (35, "Catharina Meier", "KM77@SHOP.TEST"): 4,
+        (36, "Ann Lee", "Ann.Lee@host9.test"): 9,
+        (37, "Ann Lee", "ann.lee@elsewhere.test"): None,
+        (38, "Borislav Petrovski", "gardener@shop.test"): None,
+        (39, "Someone Else", "km77@shop.test"): None,
+    }
+    matches = similar_users(frame(spark, USERS, list(incoming)), frame(spark, USERS, stored))
+    assert dict(rows_of(matches.select("staged_id", "stored_id"))) == {u[0]: m for u, m in incoming.items() if m}
+
+
 def test_the_match_is_the_best_of_all_pairs(spark):
     draw = random.Random(6)
+    names, boxes = ["marina", "marine", "mariana", "karina", "maria", "mraina", "mia"], ["post", "posts", "pots", "xy"]
 
     def users(keys: range) -> list[tuple]:
-        words = ["marina", "marine", "mariana", "karina", "maria", "mraina", "marinna"]
-        return [(key, draw.choice(words), f"{draw.choice(words)}@{draw.choice('abcdef')}.c") for key in keys]
+        return [(key, draw.choice(names), f"{draw.choice(boxes)}@{draw.choice('abcdef')}.c") for key in keys]
 
-    def letters_lost(one: str, other: str) -> list[int]:
-        def forms(word: str) -> set[str]:
-            return {word, *[word[:gap] + word[gap + 1 :] for gap in range(len(word)) if len(word) >= 6]}
+    def distance(one: str, other: str) -> int:
+        costs = range(len(other) + 1)
+        for letter in one:
+            row = [costs[0] + 1]
+            for at, theirs in enumerate(other):
+                row.append(min(row[-1] + 1, costs[at + 1] + 1, costs[at] + (letter != theirs)))
+            costs = row
+        return costs[-1]
 
-        return [len(one) + len(other) - 2 * len(form) for form in forms(one) & forms(other)]
+    def closeness(one: str, other: str) -> float:
+        def forms(word: str) -> dict[str, float]:
+            return {word[:gap] + word[gap + 1 :]: 1 - 0.5 / len(word) for gap in range(len(word))} | {word: 1}
 
-    def ranks(user: tuple, other: tuple) -> list[tuple]:
+        return max(weight * forms(other).get(form, 0) for form, weight in forms(one).items())
+
+    def similarity(user: tuple, other: tuple) -> float:
         (box, domain), (other_box, other_domain) = user[2].split("@"), other[2].split("@")
-        slips = letters_lost(box, other_box) if user[1] == other[1] else []
-        slips += letters_lost(user[1], other[1]) if box == other_box else []
-        return [((user[2] != other[2]) + (domain != other_domain), lost, other[0]) for lost in slips]
-
-    stored, incoming = users(range(40)), users(range(100, 300))
-    candidates = {user[0]: [rank for other in stored for rank in ranks(user, other)] for user in incoming}
-    best = {key: min(found) for key, found in candidates.items() if found}
-    expected = [(key, match, EMAIL_AGREEMENTS[level]) for key, (level, _, match) in best.items()]
+        by_address = (user[2] == other[2]) * (1 - distance(user[1], other[1]) / max(len(user[1]), len(other[1])))
+        slips = (user[1] == other[1]) * closeness(box, other_box), (box == other_box) * closeness(user[1], other[1])
+        return max(by_address, 0.95 * max(slips) * (1 if domain == other_domain else 0.9))
+
+    stored, incoming = users(range(15)), users(range(100, 300))
+    best = {user[0]: max(similarity(user, other) for other in stored) for user in incoming}
     matches = similar_users(frame(spark, USERS, incoming), frame(spark, USERS, stored))
-    assert rows_of(matches.select("staged_id", "stored_id", "agrees_on")) == expected
+    found = dict(rows_of(matches.select("staged_id", "similarity")))
+    assert found == pytest.approx({key: value for key, value in best.items() if value >= 0.6})
+
+
+def test_precision_and_recall_on_several_kinds_of_planted_change(spark, sample_dir):
+    stored = ShopData(spark, sample_dir).stored(USERS)
+    users = [user for user in rows_of(stored) if re.fullmatch(r"[A-Z][a-z]{3,} [A-Z][a-z]{3,}", user[1])][:200]
+
+    def variants(name: str, email: str) -> dict[str, tuple[str, str]]:
+        (first, last), (box, domain) = name.split(), email.split("@")
+        number, respelled = re.sub(r"\D", "", box), f"{first[:2]}y{first[3:]}"
+        return {
+            "capitals and two slips": (f"{respelled} {last}e", email.upper()),
+            "other domain": (f"{last}, {first}", f"{box}@moved.test"),
+            "restyled mailbox": (name, f"{last}_{first}{number}@{domain}"),
+            "no number": (name, f"{first}-{last}@{domain}"),
+            "slip in both": (f"{respelled} {last}", f"{respelled}.{last}{number}@{domain}"),
+            "namesake": (name, f"{first}.{last}999999@{domain}"),
+            "stranger": (name, f"gardener@{domain}"),
+        }
+
+    planted = [(kind, key, *changed) for key, name, email in users for kind, changed in variants(name, email).items()]
+    incoming = frame(spark, USERS, [(-1 - at, name, email) for at, (_, _, name, email) in enumerate(planted)])
+    matches = [(planted[-1 - row.staged_id], row.stored_id) for row in similar_users(incoming, stored).collect()]
+    right = Counter(kind for (kind, key, *_), match in matches if match == key and kind not in ("namesake", "stranger"))
+    assert len(right) == 5 and min(right.values()) >= 0.9 * len(users)
+    assert right.total() >= 0.99 * len(matches)
 
 
 def test_planted_respellings_of_stored_users_are_found_again(spark, sample_dir):
