@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tablegate.core.session import is_small, task_count
+from tablegate.core.session import is_small
 from tablegate.core.skew import SALT, HotKeys, draw_sample, find_hot_keys, with_every_salt, with_salt
 from tablegate.functions.logic import any_of
 
@@ -91,12 +91,10 @@ def _with_key_types_of(rows: DataFrame, parent: Parents) -> Parents:
 
 def _shuffle_join(rows: DataFrame, parent: Parents, hot: HotKeys) -> DataFrame:
     parents, keys = parent.rows, parent.keys
-    # A hash join spares sorting the many side, but cannot spill, so each task's table must be small.
-    can_hash = is_small(parents, task_count(rows.sparkSession))
     if hot:
         pieces, keys = hot.piece_count, [*keys, SALT]
         rows, parents = with_salt(rows, pieces), with_every_salt(parents, pieces)
-    return rows.join(parents.hint("shuffle_hash") if can_hash else parents, keys, parent.how).drop(SALT)
+    return rows.join(parents, keys, parent.how).drop(SALT)
 
 
 def flag_matches(rows: DataFrame, values: Mapping[str, DataFrame]) -> DataFrame:

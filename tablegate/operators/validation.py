@@ -92,6 +92,12 @@ class Validated:
             cases.append((~F.col(f"{link.label}_ok"), f"rejected_{link.label}"))
         return first_that_applies(cases).alias("reason")
 
+    def count(self) -> dict[str, int]:
+        """Count and log the rows of each status. Only the columns that decide it are read."""
+        counts = self.rows.agg(*count_by_status(statuses(self.table))).first().asDict()
+        log.info("Validated %s: %s.", self.table.name, counts)
+        return counts
+
     def save(self, path: str) -> tuple[Validated, dict[str, int]]:
         """In one pass, write the rows of each status to a folder of their own, and count and log them.
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.core.scratch import scratch_folder
 from tablegate.operators import constraints
 from tablegate.operators.batches import preflight
 from tablegate.operators.constraints import BELOW_MINIMUM, NULL, OUT_OF_RANGE, ROUNDS_TO_ZERO, TOO_LONG
@@ -24,9 +23,12 @@ from tablegate.spec import Table
 
 
 def _verdicts(validated: Validated, *flags: str) -> DataFrame:
-    """Save the valid, invalid and other rows apart, log their numbers, and list them all."""
-    saved, _ = validated.save(scratch_folder(validated.rows.sparkSession, "verdicts").path)
-    return saved.rows.select(*validated.table.columns, "batch_id", *flags, "status")
+    """Log the numbers of valid, invalid and other rows, and list them all.
+
+    For the valid and the invalid rows apart, see :class:`Validated`.
+    """
+    validated.count()
+    return validated.rows.select(*validated.table.columns, "batch_id", *flags, "status")
 
 
 def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablegate.core.joins import lookup
 from tablegate.core.ordered import ordered_groups
-from tablegate.core.scratch import keep
+from tablegate.core.scratch import Scratch, keep
 from tablegate.core.session import task_count
 from tablegate.functions.numbers import or_zero
 
@@ -50,9 +50,10 @@ def recommend(purchases: DataFrame, users: DataFrame, count: int = 10) -> DataFr
     Returns ``user_id``, ``place`` (from 1) and ``product_id``. When a group's chart runs out, the
     chart of all users fills the list.
     """
-    sales = keep(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), "sales")
-    members = keep(_group_by_favourite(purchases, sales), "groups")
-    charts = keep(_charts(purchases, members, sales), "charts")
+    with Scratch(purchases.sparkSession, "charts") as scratch:
+        sales = scratch.save(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
+        members = keep(_group_by_favourite(purchases, sales), "groups")
+        charts = keep(_charts(purchases, members, sales, scratch), "charts")
 
     asked = members.join(users.select("user_id"), "user_id", "left_semi")
     offers = (
@@ -74,7 +75,7 @@ def _group_by_favourite(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     return bought.groupBy("user_id").agg(favourite.alias("group"), F.count("*").alias("owned"))
 
 
-def _charts(purchases: DataFrame, members: DataFrame, sales: DataFrame) -> DataFrame:
+def _charts(purchases: DataFrame, members: DataFrame, sales: DataFrame, scratch: Scratch) -> DataFrame:
     """Each product's ``rank`` by falling number of buyers, in each group and among everyone."""
     in_group = (
         lookup(purchases, members.select("user_id", "group"), "user_id")
@@ -85,7 +86,7 @@ def _charts(purchases: DataFrame, members: DataFrame, sales: DataFrame) -> DataF
     entries = in_group.union(sales.select(F.lit(EVERYONE), F.lit(0), "product_id", "buyers"))
     # The fraction breaks ties, so that a long tail of equal counts can be cut into pieces.
     position = F.pmod(F.xxhash64("product_id"), F.lit(1 << 20)) / (1 << 20) - F.col("buyers")
-    ranked = ordered_groups(keep(entries, "entries"), ["chart", "group"], [position, F.col("product_id")])
+    ranked = ordered_groups(scratch.save(entries), ["chart", "group"], [position, F.col("product_id")])
     return ranked.with_row_number("rank").rows.drop("buyers")
 
 
