@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, Window
 from pyspark.sql import functions as F
 
 from tablegate.core import files
@@ -22,8 +22,8 @@ HLL_PRECISION = 14
 KEYS_PER_WORD = 5
 BITS_PER_KEY = 6
 
-# Percentile sketches cannot be merged in steps, so no more tasks than this make one.
-MAX_PERCENTILE_SKETCHES = 4096
+# The tasks' percentile sketches are merged in so many groups, and each group then sends evenly spaced points.
+SKETCH_GROUPS = 128
 
 # A double holds every decimal of up to 15 digits.
 DOUBLE_DIGITS = 15
@@ -94,14 +94,18 @@ def approx_percentiles(
     """
     values = values.toDF("value").dropna()
     exact_type = values.schema["value"].dataType
-    shares = [percentile / 100 for percentile in percentiles]
+    shares = F.expr(f"array({', '.join(f'{(step + 0.5) / accuracy}D' for step in range(accuracy))})")
     rough = F.col("value").cast("double")
-    summary = values.coalesce(MAX_PERCENTILE_SKETCHES).agg(
-        F.lit(list(percentiles)).alias("percentile"),
-        F.percentile_approx(rough, shares, accuracy).alias("rough"),
-        F.count("*").alias("value_count"),
+    points = F.percentile_approx(rough, shares, 2 * accuracy).alias("points")
+    groups = values.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("group")
+    sketched = groups.agg(points, F.count("*").alias("size"))
+    # These windows see a fixed number of points, each of which weighs as much as its group has values.
+    ranked = sketched.select(F.explode("points").alias("rough"), "size").select(
+        "rough", F.sum("size").over(Window.orderBy("rough")).alias("rank"), F.expr("sum(size) OVER () AS total")
     )
-    found = keep(summary.select(F.inline(F.arrays_zip("percentile", "rough")), "value_count"), "ranks")
+    asked = ranked.withColumn("percentile", F.explode(F.lit(list(percentiles))))
+    lowest = [F.min("rough").alias("rough"), F.expr(f"max(total) DIV {accuracy:d} AS value_count")]
+    found = keep(asked.where("100 * rank >= percentile * total").groupBy("percentile").agg(*lowest), "ranks")
     if found.where(F.abs("rough") >= 10.0 ** (DOUBLE_DIGITS - exact_type.scale)).isEmpty():
         found = found.withColumn("value", F.col("rough").cast(exact_type))
     else:
