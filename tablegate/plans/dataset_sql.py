@@ -100,7 +100,8 @@ order_report AS (
     WHERE u.id = user_id AND p.id = product_id),
 user_report AS (
     SELECT id, name, email, ifnull(total, 0) AS total_spent, ifnull(n, 0) AS order_count,
-           ifnull(total::DOUBLE / n, 0) AS avg_spent
+           if(n IS NULL, 0, total::DOUBLE / priced) AS avg_spent
     FROM target_users NATURAL LEFT JOIN (
-        SELECT user_id AS id, sum(total_price_per_order) AS total, count(*) AS n
-        FROM order_report GROUP BY user_id))"""
+        SELECT user_id AS id, sum(quantity * price::DECIMAL(38, 2)) AS total, count(*) AS n,
+               count(price) AS priced
+        FROM target_orders LEFT JOIN target_products p ON p.id = product_id GROUP BY user_id))"""

@@ -1,7 +1,7 @@
 """What the jobs in :mod:`tablegate.plans.loads` return, in DuckDB SQL."""
 
 from tablegate.plans.checks_sql import BATCH_VIOLATIONS
-from tablegate.plans.dataset_sql import BATCHES, DELIVERY, REPORTS, ROUNDED_PRICE, SOUND
+from tablegate.plans.dataset_sql import BATCHES, DELIVERY, REPORTS, ROUNDED_PRICE, SOUND, STORED_TARGET
 
 EMPTY_TARGET_BEFORE = """
 old_users AS (FROM stored_users WHERE false),
@@ -67,6 +67,56 @@ SELECT moment, entity, row_count, ifnull(total, 0)::DECIMAL(38, 0) AS id_sum FRO
     UNION ALL SELECT 'restarted', 'products', count(*), sum(id) FROM target_products
     UNION ALL SELECT 'restarted', 'orders', count(*), sum(id) FROM target_orders)"""
 
+VIEW_FIGURES = """
+SELECT 'users_extended' AS view_name, count(*) AS n, sum(id) AS ids, sum(total_spent) AS amount FROM user_report
+UNION ALL SELECT 'orders_extended', count(*), sum(id), sum(total_price_per_order) FROM order_report"""
+
+VIEWS_SEEN_AROUND_LOAD = f"""
+SELECT moment, target, view_name, n AS row_count,
+       ifnull(ids, 0)::DECIMAL(38, 0) AS id_sum, ifnull(amount, 0)::DECIMAL(38, 2) AS value_sum
+FROM (
+    SELECT unnest(['before', 'after']) AS moment, 'old' AS target, *
+    FROM (WITH {STORED_TARGET}, {REPORTS} {VIEW_FIGURES})
+    UNION ALL SELECT 'before', 'new', unnest(['users_extended', 'orders_extended']), 0, 0, 0
+    UNION ALL SELECT 'after', 'new', *
+    FROM (WITH {EMPTY_TARGET_BEFORE}, {TARGET_AFTER_DELIVERY}, {REPORTS} {VIEW_FIGURES}))"""
+
+BULK_LOAD_LINES = r"""
+SELECT entity, id, array_to_string(list_transform(fields, lambda field:
+    replace(replace(replace(replace(field, '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r')
+), chr(9)) AS line
+FROM (
+    SELECT 'users' AS entity, id, [id::VARCHAR, name, email] AS fields FROM stored_users
+    UNION ALL SELECT 'products', id, [id::VARCHAR, name, price::VARCHAR] FROM stored_products
+    UNION ALL SELECT 'orders', id, [id, user_id, product_id, quantity]::VARCHAR[] FROM stored_orders)"""
+
+OLD_AND_NEW_IDS = f"""
+WITH {SOUND},
+kept_users AS (
+    SELECT DISTINCT ON (id) id, email FROM sound_users
+    ORDER BY changed_at DESC NULLS LAST, batch_id DESC, email DESC, name DESC),
+holders AS (
+    SELECT email, id AS new_id, NULL AS first_id FROM stored_users
+    UNION ALL
+    SELECT email, (SELECT ifnull(max(id), 0) FROM stored_users) + row_number() OVER (ORDER BY min(id)), min(id)
+    FROM kept_users ANTI JOIN stored_users USING (email) GROUP BY email),
+user_ids AS (
+    SELECT id AS old_id, new_id, id IS NOT DISTINCT FROM first_id AS inserted
+    FROM kept_users JOIN holders USING (email)),
+product_ids AS (
+    SELECT id AS old_id,
+           (SELECT ifnull(max(id), 0) FROM stored_products) + row_number() OVER (ORDER BY id) AS new_id
+    FROM newest_products),
+kept_orders AS (
+    SELECT DISTINCT ON (id) * FROM sound_orders
+    ORDER BY changed_at DESC NULLS LAST, batch_id DESC, quantity DESC, user_id DESC, product_id DESC)
+SELECT 'users' AS entity, *, NULL::BIGINT AS user_id, NULL::BIGINT AS product_id FROM user_ids
+UNION ALL SELECT 'products', *, true, NULL, NULL FROM product_ids
+UNION ALL
+SELECT 'orders', id, (SELECT ifnull(max(id), 0) FROM stored_orders) + row_number() OVER (ORDER BY id),
+       true, u.new_id, p.new_id
+FROM kept_orders JOIN user_ids u ON u.old_id = user_id JOIN product_ids p ON p.old_id = product_id"""
+
 ROWS_AFTER_FRESH_LOAD = f"""
 WITH {EMPTY_TARGET_BEFORE}, {TARGET_AFTER_DELIVERY}
 SELECT 'users' AS entity, * FROM target_users

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +15,17 @@ from tablegate.core.session import union_all
 from tablegate.operators.relations import attach_parents, nest_children
 from tablegate.plans.dataset import ShopData, per_entity
 from tablegate.shop import prices, spend
-from tablegate.shop.tables import BIG_BUYER_VIEWS, ORDERS, PRODUCTS, REPORT_VIEWS, USERS
+from tablegate.shop.tables import BIG_BUYER_VIEWS, ORDERS, PRODUCTS, REPEAT_PURCHASE_VIEWS, REPORT_VIEWS, USERS
 from tablegate.sources.views import ViewFile, read_views
 from tablegate.spec import ForeignKey, Table
 
+log = logging.getLogger(__name__)
+
 
 def _report_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse = ShopData(spark, data_dir).working_copy()
     warehouse.create_views(read_views(spark, REPORT_VIEWS))
-    return spark.table(name)
+    return warehouse.read(name)
 
 
 def _spend_per_user(data: ShopData) -> DataFrame:
@@ -49,7 +55,23 @@ def replace_views(spark: SparkSession, data_dir: str, views_file: ViewFile = BIG
     files.publish_text(spark, empty_file, "")
     for path in (views_file, empty_file, missing_file):
         warehouse.create_views(read_views(spark, path))
-    return spark.table("big_buyers")
+    return warehouse.read("big_buyers")
+
+
+def run_view_script(
+    spark: SparkSession, data_dir: str, view_files: Sequence[ViewFile] = REPEAT_PURCHASE_VIEWS
+) -> DataFrame:
+    """Run view files in turn, each wholly or not at all, and read ``repeat_purchases``.
+
+    A file that fails is reported and changes nothing. Of the default files, the second does.
+    """
+    warehouse = ShopData(spark, data_dir).working_copy([PRODUCTS, ORDERS])
+    for path in view_files:
+        try:
+            warehouse.create_views(read_views(spark, path))
+        except AnalysisException as failure:
+            log.error("%s failed, so the views stay as they were: %s", path, str(failure).partition("\n")[0])
+    return warehouse.read("repeat_purchases")
 
 
 def products_extended(spark: SparkSession, data_dir: str) -> DataFrame:

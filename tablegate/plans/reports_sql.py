@@ -96,3 +96,11 @@ SELECT entity, id, row_number() OVER (PARTITION BY entity ORDER BY id) AS row_no
 FROM (SELECT 'users' AS entity, * FROM stored_users
       UNION ALL BY NAME SELECT 'products' AS entity, * FROM stored_products
       UNION ALL BY NAME SELECT 'orders' AS entity, * FROM stored_orders)"""
+
+REPEAT_PURCHASES = """
+SELECT product_id, count(DISTINCT user_id) AS repeat_buyers, sum(amount)::DECIMAL(38, 2) AS repeat_value
+FROM (
+    SELECT product_id, user_id, quantity * price::DECIMAL(38, 2) AS amount
+    FROM stored_orders JOIN stored_products p ON p.id = product_id
+    QUALIFY count(*) OVER (PARTITION BY product_id, user_id) >= 2)
+GROUP BY product_id"""

@@ -58,3 +58,4 @@ _VIEWS_FOLDER = resources.files("tablegate.shop") / "views"
 REPORT_VIEWS = _VIEWS_FOLDER / "reports.sql"
 DATABASE_REPORT_VIEWS = _VIEWS_FOLDER / "database_reports.sql"
 BIG_BUYER_VIEWS = _VIEWS_FOLDER / "big_buyers.sql"
+REPEAT_PURCHASE_VIEWS = _VIEWS_FOLDER / "repeat_purchases.sql", _VIEWS_FOLDER / "withdraw_repeat_purchases.sql"

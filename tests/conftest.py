@@ -34,7 +34,7 @@ def either(request, spark) -> SparkSession:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    """The shop's tables, empty, in a session whose views no other test sees."""
+    """The shop's tables, empty, in a session of their own."""
     created = Warehouse(spark.newSession(), str(tmp_path / "warehouse"))
     created.create_tables(TABLES)
     return created
@@ -42,6 +42,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables, such as sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import nullcontext
+from types import SimpleNamespace
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tablegate import Database, LoadRefused, insert
-from tablegate.shop.tables import TABLES, USERS
-from tablegate.sources.views import View
+from tablegate.shop.tables import DATABASE_REPORT_VIEWS, TABLES, USERS
+from tablegate.sources import jdbc
+from tablegate.sources.postgres import SCRIPT, export_tables
+from tablegate.sources.views import read_views
 from tests.compare import contents, rows_of
 from tests.datasets import SMALL_SHOP, frames
 
@@ -68,11 +75,11 @@ def test_a_table_is_read_in_parallel_even_if_its_keys_cluster(spark, database):
 
 def test_views_are_replaced_together_or_not_at_all(spark, database):
     insert(database, TABLES, frames(spark, **SMALL_SHOP))
-    counted = View("counted", "SELECT COUNT(*) AS n FROM big")
-    database.create_views([View("big", "SELECT id FROM orders"), counted])
-    database.create_views([View("big", "SELECT id FROM orders WHERE quantity > 1"), counted])
+    script = "CREATE OR REPLACE VIEW big AS SELECT id FROM orders {}; CREATE OR REPLACE VIEW counted (n) AS {};"
+    database.create_views(script.format("", "SELECT COUNT(*) FROM big"))
+    database.create_views(script.format("WHERE quantity > 1", "SELECT COUNT(*) FROM big"))
     with pytest.raises(Exception, match="GONE"):
-        database.create_views([View("big", "SELECT id FROM orders"), View("counted", "SELECT n FROM gone")])
+        database.create_views(script.format("", "SELECT n FROM gone"))
     assert rows_of(database.read("counted")) == [(1,)]
 
 
@@ -84,3 +91,37 @@ def test_the_session_settings_choose_the_database_and_its_user(spark):
     session.conf.set("spark.tablegate.jdbc.user", "loader")
     Database.from_settings(session).create_tables(TABLES)
     assert Database.from_settings(session).read("loader.users").columns == USERS.columns
+
+
+def test_the_statements_sent_to_postgresql(spark, monkeypatch):
+    sent = []
+    connection = SimpleNamespace(execute=sent.append, has=lambda name: name == "users")
+    monkeypatch.setattr(jdbc, "connect", lambda *arguments: nullcontext(connection))
+    database = Database(spark, "jdbc:postgresql://nowhere.invalid/shop")
+    database.create_tables(TABLES[::-1])
+    database.create_views('DROP VIEW IF EXISTS a; CREATE OR REPLACE VIEW "b;" (x) AS SELECT 1; -- done')
+    assert sent == [
+        "CREATE TABLE products (id BIGINT NOT NULL, name VARCHAR(255) NOT NULL, price DECIMAL(12,2) NOT NULL, "
+        "CONSTRAINT products_key PRIMARY KEY (id), CONSTRAINT products_price_minimum CHECK (price >= 0.01))",
+        "CREATE TABLE orders (id BIGINT NOT NULL, user_id BIGINT NOT NULL, product_id BIGINT NOT NULL, "
+        "quantity INT NOT NULL, CONSTRAINT orders_key PRIMARY KEY (id), "
+        "CONSTRAINT orders_quantity_minimum CHECK (quantity >= 1), "
+        "CONSTRAINT orders_user_exists FOREIGN KEY (user_id) REFERENCES users (id), "
+        "CONSTRAINT orders_product_exists FOREIGN KEY (product_id) REFERENCES products (id))",
+        "DROP VIEW IF EXISTS a",
+        'CREATE OR REPLACE VIEW "b;" (x) AS SELECT 1',
+    ]
+
+
+def test_the_export_script_loads_each_file_once_and_defines_the_reports(spark, tmp_path):
+    """DuckDB, whose grammar is PostgreSQL's, stands in for the server."""
+    tables = {name: rows.repartition(2) for name, rows in frames(spark, **SMALL_SHOP).items()}
+    export_tables(spark, TABLES[::-1], tables, str(tmp_path), read_views(spark, DATABASE_REPORT_VIEWS))
+    script = (tmp_path / SCRIPT).read_text()
+    copy = rf"COPY \1 FROM '{tmp_path}/\2' (DELIMITER '\t', HEADER false);"
+    script = re.sub(r"\\copy (.*) FROM '(.*)'", copy, script)
+    with duckdb.connect() as server:
+        server.execute(re.sub(r"(?m)^\\.*", "", script))
+        assert server.sql("FROM users ORDER BY id").fetchall() == SMALL_SHOP["users"]
+        assert server.sql("FROM orders ORDER BY id").fetchall() == SMALL_SHOP["orders"]
+        assert server.sql("SELECT sum(order_count) FROM users_extended").fetchall() == [(len(SMALL_SHOP["orders"]),)]
