@@ -21,6 +21,7 @@ from tablegate.core.session import union_all
 from tablegate.llm import entities
 from tablegate.llm.columns import spare_name, with_fields
 from tablegate.llm.entities import CARD, EMAIL, GIVEN_NAME, IP_ADDRESS, SURNAME, NamePools
+from tablegate.llm.screens import screen
 
 ENTITY = ["kind", "identity"]
 
@@ -72,7 +73,9 @@ def replace_personal_data(
         text: F.when(texts.isNull(), F.col(text)).otherwise(rewritten),
         count: F.when(texts.isNull(), 0).otherwise(F.size(texts)).cast("long"),
     }
-    return keyed.join(edits, row, "left").withColumns(results).drop(row, edit)
+    suspects, clean = screen(keyed, edits, row)
+    edited = suspects.join(edits, row, "left").withColumns(results).drop(edit)
+    return clean.withColumn(count, F.lit(0).cast("long")).unionByName(edited).drop(row)
 
 
 def assign_surrogates(mentions: DataFrame, key: str, given_names: NamePools, scratch: Scratch) -> DataFrame:
