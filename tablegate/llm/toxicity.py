@@ -34,10 +34,10 @@ SCREEN_BITS = 20
 # Counts are divided by the root of the text's length plus so many words, so one word decides no short text.
 SMOOTHING_WORDS = 100
 
-MIN_EXAMPLES = 3
+MIN_EXAMPLES = 2
 MAX_CANDIDATES = 200_000
 MIN_TOXIC_SHARE = 0.5
-MIN_LOG_LIKELIHOOD_RATIO = 5.0
+MIN_LOG_LIKELIHOOD_RATIO = 3.0
 
 
 class Vectors(NamedTuple):
@@ -73,7 +73,7 @@ def train_toxicity(
     prior: float,
     max_toxic: int = 10_000,
     max_unlabelled: int = 40_000,
-    max_terms: int = 1024,
+    max_terms: int = 4096,
     text: str = "text",
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``toxic_ids``, and from all ``docs`` as unlabelled text.
@@ -110,7 +110,7 @@ def fit_non_negative(
     prior: float,
     steps: int = 400,
     rate: float = 0.1,
-    weight_variance: float = 4.0,
+    weight_variance: float = 10.0,
 ) -> np.ndarray:
     """Minimise the non-negative estimate of the logistic risk with Adam. Returns the weights and the bias."""
     weights = np.append(np.zeros(width), _logit(prior))
