@@ -1,6 +1,8 @@
 """An exact Jaccard self-join of documents on their word shingles, through count-vector R-trees.
 
-1. Documents with equal sets become one *set*, known by its lowest ``doc_id``.
+1. Documents with equal sets become one *set*, known by its lowest ``doc_id``. Sets of one size that differ
+   only in shingles that nobody else has, such as one page with many timestamps, have the same *profile* and
+   the same partners, so one of them stands for all.
 2. Sets are dealt into *blocks* such that any two similar ones share a block. With shingles ordered from
    rare to common, two similar sets share one of their first few (the prefix filter), and such a shingle
    sends both to the block of its lowest holder. So a family of near copies needs only a few blocks, and
@@ -29,6 +31,7 @@ from tablegate.core.scratch import Scratch, keep
 from tablegate.core.session import default_settings
 from tablegate.functions.numbers import or_zero
 from tablegate.llm.count_tree import CountTree, count_vectors, is_similar
+from tablegate.llm.screens import screen
 from tablegate.llm.shingles import shared_shingles, with_shingles
 from tablegate.llm.tasks import Columns, map_batches
 from tablegate.operators.components import connected_components
@@ -70,18 +73,41 @@ def jaccard_join(
         members = scratch.save(with_shingles(docs, width, hashes=False).drop("text").distinct())
         equal = members.where(F.col("n_shingles") > 0).groupBy("fingerprint", "n_shingles")
         sets = scratch.save(equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-        shared = shared_shingles(docs, width, members.agg(F.sum("n_shingles")).first()[0] or 0, scratch)
-        places = scratch.save(_slice_blocks(scratch.save(_choose_blocks(sets, shared, ratio)), slice_sets))
+        (total,) = members.agg(or_zero(F.sum("n_shingles"))).first()
+        shared = scratch.save(shared_shingles(docs, width, total, scratch))
+        candidates = scratch.save(_find_candidates(sets, shared, ratio))
+        delegates = _choose_delegates(candidates)
+        places = scratch.save(_slice_blocks(scratch.save(_choose_blocks(delegates, shared, ratio)), slice_sets))
         tiles = _fill_tiles(docs, places, width).repartition(*TILE).sortWithinPartitions(*TILE)
         linked = scratch.save(map_batches(tiles, partial(_join_tiles, ratio), "doc_id long, root long, links long"))
-        return keep(_describe(members, sets, linked, scratch), "near-copies")
+        outcomes = lookup(candidates, _outcome_per_profile(delegates, linked, scratch), "profile")
+        return keep(_describe(members, sets, outcomes, scratch), "near-copies")
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, text: str = "text") -> DataFrame:
     """Keep one row of each component of :func:`jaccard_join`: that with the lowest id. Rows without one go."""
     groups = jaccard_join(docs, threshold, width, text)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    suspects, single = screen(docs.dropna(subset="doc_id"), keep(copies.union(repeated), "copies"), "doc_id")
+    return single.unionByName(suspects.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]))
+
+
+def _find_candidates(sets: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that share enough to have a partner. ``is_clique`` says that those of one ``profile`` link."""
+    totals = shared.groupBy("doc_id").agg(F.sum("n").alias("n_shared"), F.bit_xor("checksum").alias("checksum"))
+    n_shared, size = F.col("n_shared"), F.col("n_shingles")
+    by_shared = F.unhex(F.md5(F.concat_ws(":", size, n_shared, "checksum")))
+    profile = F.when(n_shared < size, by_shared).otherwise(F.col("fingerprint")).alias("profile")
+    able = sets.join(totals, "doc_id").where(is_similar(n_shared, size + n_shared, threshold))
+    return able.select(*sets.columns, profile, is_similar(n_shared, 2 * size, threshold).alias("is_clique"))
+
+
+def _choose_delegates(candidates: DataFrame) -> DataFrame:
+    """The set with the lowest id of each profile, with the ``copies`` of them all."""
+    first = F.min(F.struct("doc_id", "fingerprint", "n_shingles")).alias("first")
+    profiles = candidates.groupBy("profile").agg(first, F.sum("copies").alias("copies"))
+    return profiles.select("profile", "first.*", "copies")
 
 
 def _choose_blocks(sets: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
@@ -89,7 +115,8 @@ def _choose_blocks(sets: DataFrame, shared: DataFrame, threshold: Fraction) -> D
     from_common = Window.partitionBy("doc_id", "fingerprint").orderBy(F.desc("holders"), F.desc("anchor"))
     counted = shared.join(sets, "doc_id").withColumn("so_far", F.sum("n").over(from_common))
     in_prefix = F.col("so_far") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-    return counted.where(in_prefix).select(*sets.columns, F.col("anchor").alias("block")).distinct()
+    block = F.col("anchor").alias("block")
+    return counted.where(in_prefix).select("doc_id", "fingerprint", "n_shingles", "copies", block).distinct()
 
 
 def _slice_blocks(entries: DataFrame, slice_sets: int) -> DataFrame:
@@ -175,19 +202,26 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _describe(members: DataFrame, sets: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFrame:
+def _outcome_per_profile(delegates: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each profile's ``delegate`` and ``size``, and if it links to others, those ``links`` and the ``lowest`` id."""
     labels = connected_components(linked.select("doc_id", "root").toDF("a", "b"), scratch)
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
     components = lookup(labels, lowest, "component", "inner").select(F.col("node").alias("doc_id"), "lowest")
     links = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    described = sets.join(components.join(links, "doc_id"), "doc_id", "left").select(
+    found = delegates.join(components.join(links, "doc_id"), "doc_id", "left")
+    return scratch.save(found.selectExpr("profile", "doc_id AS delegate", "copies AS size", "lowest", "links"))
+
+
+def _describe(members: DataFrame, sets: DataFrame, outcomes: DataFrame, scratch: Scratch) -> DataFrame:
+    is_clique = F.col("is_clique")
+    described = sets.join(outcomes.drop("doc_id", "copies"), "fingerprint", "left").select(
         "fingerprint",
-        F.coalesce("lowest", "doc_id").alias("lowest"),
-        (F.col("copies") - 1 + or_zero(F.col("links"))).alias("links"),
+        F.coalesce("lowest", F.when(is_clique, F.col("delegate")), "doc_id").alias("lowest"),
+        (F.when(is_clique, F.col("size")).otherwise(F.col("copies")) - 1 + or_zero("links")).alias("links"),
     )
     return lookup(members, scratch.save(described.where(F.col("links") > 0)), "fingerprint").select(
         "doc_id",
         "n_shingles",
         F.coalesce("lowest", "doc_id").alias("component_id"),
-        or_zero(F.col("links")).alias("n_links"),
+        or_zero("links").alias("n_links"),
     )

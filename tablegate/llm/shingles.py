@@ -67,8 +67,9 @@ def shingle_sets(chunk: pa.Array, width: int) -> list[np.ndarray]:
 def shared_shingles(docs: DataFrame, width: int, total: int, scratch: Scratch) -> DataFrame:
     """Per ``doc_id``, how many of its shingles (``n``) have so many ``holders`` and a lowest holder ``anchor``.
 
-    Shingles that no other document has are left out. Of equal sets, the one with the lowest id is always
-    there, and others may be. ``total`` is about the number of all shingles, and sizes the buckets.
+    ``checksum`` is the exclusive or of those shingles. Shingles that no other document has are left out. Of
+    equal sets, the one with the lowest id is always there, and others may be. ``total`` is about the number
+    of all shingles, and sizes the buckets.
     """
     buckets = max(MIN_BUCKETS, total // BUCKET_SHINGLES)
     schema = "bucket long, shingles binary, holders binary"
@@ -79,8 +80,9 @@ def shared_shingles(docs: DataFrame, width: int, total: int, scratch: Scratch) -
 
     totals = found.where(F.col("doc_id").isNull()).select("shingle", "holders", "anchor")
     crowds = found.where(F.col("holders").isNull()).select("doc_id", "shingle", "n")
-    counted = found.where(F.col("shingle").isNull()).unionByName(lookup(crowds, totals, "shingle", "inner"))
-    return counted.groupBy("doc_id", "holders", "anchor").agg(F.sum("n").alias("n"))
+    counted = found.dropna().unionByName(lookup(crowds, totals, "shingle", "inner"))
+    alike = counted.groupBy("doc_id", "holders", "anchor")
+    return alike.agg(F.sum("n").alias("n"), F.bit_xor("shingle").alias("checksum"))
 
 
 def _pack_postings(width: int, buckets: int, ids: np.ndarray, texts: pa.Array) -> Columns:
@@ -129,7 +131,10 @@ def _unpack_postings(row: dict) -> np.ndarray:
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Yield the postings of crowds as they are, the totals of their shingles, and all others with their totals."""
+    """Yield the postings of crowds as they are, the totals of their shingles, and all others with their totals.
+
+    Of the last, those of one document with equal totals are one row, with the exclusive or of their shingles.
+    """
 
     def rows(**columns: np.ndarray) -> Columns:
         nulls = pa.nulls(len(columns["n"]), pa.int64())
@@ -147,10 +152,11 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = {"shingle": shingles[starts], "holders": holders, "anchor": anchors, "n": holders}
         yield rows(**{name: values[crowded] for name, values in totals.items()})
 
-        classes = np.stack([docs, np.repeat(holders, lengths), np.repeat(anchors, lengths)])[:, weights == 1]
-        classes = classes[:, np.lexsort(classes[::-1])]
-        starts, lengths = runs(*classes)
-        yield rows(**dict(zip(["doc_id", "holders", "anchor"], classes[:, starts], strict=True)), n=lengths)
+        plain = np.stack([docs, np.repeat(holders, lengths), np.repeat(anchors, lengths), shingles])[:, weights == 1]
+        docs, holders, anchors, shingles = plain[:, np.lexsort(plain[2::-1])]
+        starts, lengths = runs(docs, holders, anchors)
+        checksums = np.bitwise_xor.reduceat(shingles, starts)
+        yield rows(doc_id=docs[starts], shingle=checksums, holders=holders[starts], anchor=anchors[starts], n=lengths)
 
 
 def _without_singles(postings: np.ndarray) -> np.ndarray:

@@ -56,6 +56,12 @@ def test_the_join_equals_comparing_all_pairs(large, threshold, width, slice_sets
     assert rows_of(found) == all_pairs(texts, threshold, width)
 
 
+def test_a_huge_family_that_differs_only_in_stamps_is_never_compared_pair_by_pair(spark):
+    page = prose(random.Random(4), 30)
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit(page), "id").alias("text"))
+    assert rows_of(jaccard_join(docs).groupBy("component_id", "n_links").count()) == [(0, 59_999, 60_000)]
+
+
 def test_the_tree_finds_exactly_the_points_within_the_bound():
     draw, threshold = np.random.default_rng(1), Fraction(3, 4)
     families = [draw.integers(0, 2**63, size, np.uint64) for size in draw.integers(1, 150, 100)]
