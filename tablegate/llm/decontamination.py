@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tablegate.core.scratch import Scratch, keep
 from tablegate.core.session import empty_frame, union_all
 from tablegate.llm.qgrams import PatternIndex, Q, normalise_text
+from tablegate.llm.screens import screen
 from tablegate.llm.tasks import Columns, annotate, map_texts
 
 # The index of so many windows of 100 characters takes about 65 MB.
@@ -76,7 +77,9 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    """The documents that quote no item."""
+    suspects, clean = screen(docs, leaks, "doc_id")
+    return clean.unionByName(suspects.join(leaks.select("doc_id"), "doc_id", "left_anti"))
 
 
 def _cut_windows(window: int, min_chars: int, texts: pa.Array) -> Columns:
