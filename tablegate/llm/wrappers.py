@@ -2,8 +2,8 @@
 
 1. The trees of a few pages of a host are aligned and merged into its *wrapper*, a tree of numbered *slots*.
 2. Every page is aligned with its host's wrapper, which gives each of its text blocks a slot.
-3. Spark counts over all pages of the host. A slot whose text is constant is *template*. The smallest
-   subtree that holds most of the varying text is the *content region*.
+3. Spark counts over all pages of the host. A slot whose text is constant is *template*. The *content
+   region* runs from the headline to the end of the smallest subtree that holds most of the varying text.
 4. A page's text is its varying blocks within the region, or within the article if the page marks one.
 
 Menus, adverts and comments also vary from page to page, so the parser leaves out what the markup itself
@@ -39,8 +39,10 @@ MAX_SLOTS = 400
 TEMPLATE_PAGES, TEMPLATE_SHARE = 2, 0.5
 PROSE_TEMPLATE_PAGES, PROSE_TEMPLATE_SHARE = 8, 0.9
 
-REGION_SHARE = 0.8
+REGION_SHARE = 0.6
 
+# A block is *fixed* if it has its slot's text, *prose* if it is plain text of a marked article, and *marked*
+# if it lies in such an article or is a headline.
 BLOCKS = "array<struct<slot:int, text:string, is_fixed:boolean, is_prose:boolean, is_marked:boolean>>"
 
 
@@ -93,11 +95,11 @@ def _assign_roles(aligned: DataFrame, wrappers: DataFrame) -> DataFrame:
         F.count_if(F.col("pos") == 0).alias("pages"),
         F.count_if("is_fixed").alias("fixed"),
         F.max("is_prose").alias("is_prose"),
+        F.max("is_marked").alias("is_marked"),
         F.sum("chars").alias("chars"),
     )
-    hosts = slots.groupBy("host").agg(
-        F.sum("pages").alias("pages"), F.collect_list(F.struct("slot", "fixed", "is_prose", "chars")).alias("slots")
-    )
+    figures = F.struct("slot", "fixed", "is_prose", "is_marked", "chars")
+    hosts = slots.groupBy("host").agg(F.sum("pages").alias("pages"), F.collect_list(figures).alias("slots"))
 
     def is_constant(slot: Column) -> Column:
         def reaches(pages: int, share: float) -> Column:
@@ -119,8 +121,10 @@ def _assign_roles(aligned: DataFrame, wrappers: DataFrame) -> DataFrame:
     is_copied = chars(prose) > chars(F.array_except("slots", constant))
     template = F.when(is_copied, F.array_except(constant, prose)).otherwise(constant)
     judged = hosts.withColumn("template", template).withColumn("varying", F.array_except("slots", "template"))
-    region = F.array_max(F.filter("subtrees", holds_most)).alias("region")
-    return judged.join(wrappers, "host").select("host", F.col("template.slot").alias("template"), region)
+    located = judged.join(wrappers, "host").withColumn("body", F.array_max(F.filter("subtrees", holds_most)))
+    headlines = F.filter("varying", lambda slot: slot["is_marked"] & (slot["slot"] < F.col("body.first")))
+    region = F.col("body").withField("first", F.coalesce(F.array_max(headlines["slot"]), "body.first"))
+    return located.select("host", F.col("template.slot").alias("template"), region.alias("region"))
 
 
 def _main_text() -> Column:

@@ -35,15 +35,17 @@ SINGLE_PAGES = {
 
 def unmarked_site(draw: random.Random) -> tuple[str, str]:
     """A page whose markup tells nothing, so that only its siblings show what is template."""
-    title, paragraphs = prose(draw, 4), [prose(draw, 40) for _ in range(draw.randint(2, 6))]
+    title, lead, paragraphs = prose(draw, 4), prose(draw, 9), [prose(draw, 40) for _ in range(draw.randint(2, 6))]
+    replies = "".join(f'<div class="z">{prose(draw, 25)}</div>' for _ in range(draw.randint(0, 4)))
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     offer = '<div class="x9">Sale this week</div>' * (draw.random() < 0.8)
     page = (
         f'<div class="x1">The Daily Example</div>{offer}<div class="l"><h1>{title}</h1>'
-        f'<div class="m"><p>Print this page</p>{body}<p>Thank you for reading</p></div></div>'
+        f'<div class="q">{lead}</div><div class="m"><p>Print this page</p>{body}<p>Thank you for reading</p></div>'
+        f'<div class="y">{replies}</div></div>'
         f'<div class="r">Next up: {prose(draw, 5)}</div><div>All rights reserved</div>'
     )
-    return page, "\n\n".join([title, *paragraphs])
+    return page, "\n\n".join([title, lead, *paragraphs])
 
 
 def marked_site(draw: random.Random) -> tuple[str, str]:
