@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 
 def text_or_empty(text: str | Column) -> Column:
-    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
+    """Text that Python can read: empty for null, and with replacement characters for broken UTF-8."""
+    column = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
 def spare_name() -> str:

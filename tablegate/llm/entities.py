@@ -59,7 +59,7 @@ FORMATS = (
         SECRET,
         r"""[^\s"',;\p{L}\p{N}]{0,4}[\p{L}\p{N}][^\s"',;]{5,}+""",
         lead=r"""(?i:api[_-]?key|passwd|password|pwd|secret|token)["']?"""
-        r"""(?:=|[ \t]{0,3}[=:][ \t]{0,3}(?=["']|[^\s\d]{0,64}\d))["']?""",
+        r"""(?:=|[ \t]{0,3}[=:][ \t]{0,3}(?=["']|[^\s\d"',;]{0,64}\d))["']?""",
     ),
     Format(SECRET, r"[A-Za-z0-9][A-Za-z0-9-]{15,}+", lead="AKIA|gh[oprsu]_|sk-|xox[bp]-"),
     Format(CARD, _number(r"(?:\d{4}[ -]?){3}\d{4}|3\d{3}[ -]?\d{6}[ -]?\d{5}")),

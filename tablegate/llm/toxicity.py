@@ -135,7 +135,9 @@ def fit_non_negative(
 
 
 def _draw(ids: DataFrame, count: int, confirmed: bool) -> DataFrame:
-    first = ids.dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+    # Every task sends its first rows to a single one, so the ids are thinned out before that.
+    thinned = ids.where(F.pmod(F.hash("doc_id"), F.lit(max(ids.count() // (2 * count), 1))) == 0)
+    first = thinned.dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
     return first.withColumn("confirmed", F.lit(confirmed))
 
 

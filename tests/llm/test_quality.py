@@ -55,7 +55,7 @@ def test_each_stratum_gets_cutoffs_that_keep_its_unseen_good_documents(spark):
     kept_share = F.avg(F.col("kept").cast("int"))
     unseen = apply_cutoffs(good_rows([5000] * 3, 2), cutoffs).groupBy("stratum").agg(kept_share)
     assert all(share >= 0.95 for _, share in unseen.collect())
-    assert apply_cutoffs(junk, cutoffs).agg(kept_share).first()[0] > 0.75
+    assert apply_cutoffs(junk, cutoffs).agg(kept_share).first()[0] < 0.1
 
 
 def test_more_strata_need_more_evidence_and_copies_add_none(spark):

@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from tablegate.llm.arrays import Texts
+from tablegate.llm.screens import screen
 from tablegate.llm.tasks import annotate
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, texts_frame
 
@@ -30,3 +31,16 @@ def test_words_have_the_same_hash_exactly_if_they_are_equal():
     words, hashes = " ".join(given).split(), texts.hashes(spans.starts, spans.lengths).tolist()
     assert spans.counts.tolist() == [len(text.split()) for text in given]
     assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
+def test_broken_utf8_reaches_python_as_replacement_characters(spark):
+    # Made up for the test: a text that is cut off within a character.
+    docs = spark.range(1).select(F.unhex(F.lit("61C3")).cast("string").alias("text"))
+    assert annotate(docs, "text", lambda texts: {"seen": texts.to_pylist()}, "seen string").first().seen == "a\ufffd"
+
+
+def test_a_screen_keeps_every_row_and_suspects_all_wanted_ones(large):
+    rows = large.range(-1, 5000).select(F.nullif("id", F.lit(-1)).cast("int").alias("id"))
+    suspects, others = ({key for (key,) in part.collect()} for part in screen(rows, large.range(0, 5000, 50), "id"))
+    assert set(range(0, 5000, 50)) <= suspects and len(suspects) < 400
+    assert len(suspects) + len(others) == len(suspects | others) == 5001
