@@ -18,6 +18,8 @@ from tablegate.operators.upsert import newest_versions
 from tablegate.sources.warehouse import Transaction, Warehouse
 from tablegate.spec import ForeignKey, Table, generations
 
+MAX_KEY = 2**63 - 1
+
 
 def new_ids_name(table: Table) -> str:
     return f"{table.name}_new_ids"
@@ -33,7 +35,7 @@ def import_with_new_keys(
     stored row with that value, or else the one with the lowest old key.
 
     Returns per table, and adds to ``<table>_new_ids``, each ``old_id`` with its ``new_id``, whether it was
-    ``inserted``, and its parents' new keys.
+    ``inserted``, and its parents' new keys. Raises ``OverflowError`` if the keys run out.
     """
     if any(len(table.unique_columns) > 2 for table in tables):
         raise ValueError("Rows can be merged by one unique column besides the key, not by several.")
@@ -66,6 +68,8 @@ def _append_renumbered(transaction: Transaction, table: Table, rows: DataFrame,
         fresh = scratch.save(firsts.join(stored, identity, "left_anti"))
 
     (highest,) = stored.agg(or_zero(F.max(table.key))).first()
+    if highest + fresh.count() > MAX_KEY:
+        raise OverflowError(f"There are too few keys left after the highest one of {table.name}.")
     numbered = ordered_groups(fresh, [], [F.col("old_id")]).with_row_number("_place").rows
     written = transaction.append(table.name, numbered.withColumn(table.key, F.col("_place") + highest), ["old_id"])
 

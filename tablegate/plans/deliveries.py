@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.core.scratch import keep
@@ -48,10 +48,8 @@ def scan_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the orders' CSV files, keep the rows with four integers and log their number."""
-    counted = Observation()
-    complete = drop_incomplete(_scan(spark, data_dir, ORDERS), ORDERS)
-    orders = keep(complete.observe(counted, F.count("*").alias("rows")), "orders")
-    log.info("The order feed has %d complete rows.", counted.get["rows"])
+    orders = drop_incomplete(_scan(spark, data_dir, ORDERS), ORDERS)
+    log.info("The order feed has %d complete rows.", orders.count())
     return orders
 
 

@@ -16,6 +16,7 @@ from tablegate.operators.batches import load_batches
 from tablegate.operators.first_come import first_come
 from tablegate.operators.quarantine import load_or_quarantine, quarantine_name
 from tablegate.operators.relations import delete_cascading, nest_children
+from tablegate.operators.renumbering import import_with_new_keys
 from tablegate.operators.upsert import upsert
 from tablegate.operators.waiting import hold_for_parents
 from tablegate.plans import changes
@@ -152,6 +153,20 @@ def test_text_that_is_no_integer_is_skipped_and_only_overflow_refuses(spark, war
         insert(warehouse, [USERS], users("4", str(2**63)))
 
 
+def test_an_import_appends_to_all_tables_or_changes_nothing(spark, warehouse):
+    foreign = staged(spark, 1, **SMALL_SHOP | {"users": [(1, "Bo", "bo@shop.test"), (2, "Cy", "cy@shop.test")]})
+    insert(warehouse, TABLES, frames(spark, **SMALL_SHOP))
+    import_with_new_keys(warehouse, TABLES, foreign)
+    assert contents(warehouse)["users"] == [*SMALL_SHOP["users"], (3, "Cy", "cy@shop.test")]
+    assert contents(warehouse)["orders"] == [*SMALL_SHOP["orders"], (201, 2, 21, 3), (202, 3, 22, 1)]
+
+    insert(warehouse, TABLES, frames(spark, orders=[(2**63 - 2, 1, 10, 1)]))
+    before = contents(warehouse)
+    with pytest.raises(OverflowError, match="orders"):
+        import_with_new_keys(warehouse, TABLES, foreign)
+    assert contents(warehouse) == before
+
+
 def test_a_delete_cascades_to_grandchildren_and_can_be_repeated(either, tmp_path):
     parcels = Table(
         "parcels",
