@@ -130,7 +130,7 @@ def _slice_blocks(entries: DataFrame, slice_sets: int) -> DataFrame:
 
 def _fill_tiles(docs: DataFrame, places: DataFrame, width: int) -> DataFrame:
     """One row for each tile of each set. Its ``earlier`` blocks tell which pairs belong to another tile."""
-    wanted = docs.join(places.withColumnRenamed("fingerprint", "wanted"), "doc_id")
+    wanted = screen(docs, places, "doc_id").suspects.join(places.withColumnRenamed("fingerprint", "wanted"), "doc_id")
     sets = with_shingles(wanted, width).where(F.col("fingerprint") == F.col("wanted"))
     entries = sets.select("doc_id", "fingerprint", "copies", "shingles", "blocks", F.inline("blocks")).withColumns(
         {
