@@ -9,6 +9,7 @@ from tablegate import Warehouse, insert
 from tablegate.operators.validation import drop_incomplete
 from tablegate.plans import streams_sql
 from tablegate.plans.dataset import ShopData
+from tablegate.shop.spend import save_spend_report
 from tablegate.shop.tables import ORDERS, PRODUCTS, TABLES
 from tablegate.streaming import orders, parents, versions
 from tests.compare import assert_same_rows, duck, rows_of
@@ -43,6 +44,24 @@ def test_the_spend_report_does_not_depend_on_the_order_of_arrival(spark, awkward
     assert_same_rows(warehouse.read("user_spend"), duck(awkward_dir, streams_sql.SPEND_AFTER_MERGE))
 
 
+def test_a_small_batch_writes_as_little_into_tables_ten_times_larger(spark, tmp_path):
+    def bytes_written(size: int) -> int:
+        folder = tmp_path / str(size)
+        warehouse, keys = Warehouse(spark, str(folder / "shop")), spark.range(size)
+        warehouse.create_tables(TABLES)
+        with warehouse.transaction() as transaction:
+            transaction.append("users", keys.selectExpr("id", "'Ann' AS name", "id || '@shop.test' AS email"))
+            transaction.append("products", keys.selectExpr("id", "'Pen' AS name", "2 AS price"))
+            transaction.append("orders", keys.selectExpr("id", "id AS user_id", "id AS product_id", "1 AS quantity"))
+            save_spend_report(transaction)
+        before = set(folder.glob("shop/data/*/*.parquet"))
+        batch = staged(spark, 1, orders=[(key, key + 1, key, 2) for key in range(0, 5000, 500)])["orders"]
+        orders.track_spend(land(batch, folder / "landing"), warehouse).awaitTermination()
+        return sum(path.stat().st_size for path in set(folder.glob("shop/data/*/*.parquet")) - before)
+
+    assert 0 < bytes_written(50_000) <= 1.2 * bytes_written(5000)
+
+
 @pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
 def test_a_batch_that_is_run_again_after_a_crash_counts_once(spark, awkward_dir, tmp_path, committed):
     class Crashing(Warehouse):
