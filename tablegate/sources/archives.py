@@ -5,13 +5,17 @@ An archive reads just like its files, and can also tell the sender where each fa
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablegate.core.files import FreshFolder
 from tablegate.core.joins import lookup
 from tablegate.core.scratch import keep
+from tablegate.core.session import side_by_side
 from tablegate.functions.text import ascii_lower
-from tablegate.sources.feeds import TEXT_OPTIONS, has_content, parse_lines
+from tablegate.sources.feeds import ROW_IN_TASK_MASK, TEXT_OPTIONS, has_content, parse_lines
 from tablegate.spec import Table
 
 EXACT = "exact"
@@ -21,8 +25,8 @@ REORDERED = "reordered"
 # No field of a line can hold a line break.
 END_MARKER = "\n"
 
-# A longer file is restored in pieces, so that it never has to pass through one task.
-PIECE_LINES = 1_000_000
+# So many lines of each file are put back in order.
+HEAD_LINES = 100
 
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
@@ -45,26 +49,29 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
     return lookup(lines, shifts, ["file_name", "split"]).select("file_name", line_no, "line")
 
 
-def restore_files(archive: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
-    """Add an archive's files to ``folder``, line for line, each in a subfolder of its own.
+def restore_files(archive: DataFrame, folder: str, head_lines: int = HEAD_LINES) -> None:
+    """Add all lines of an archive, unchanged, to new subfolders of ``folder`` as CSV files.
 
-    A piece that lacks its file's first line, as all but the first do, opens with an empty one instead.
+    Each file's first ``head_lines`` lines become a file again, under the sender's own first line. Each task
+    writes its other lines where they lie, under an empty first line. So the bulk is not shuffled, and a huge
+    file never has to pass through one task.
     """
-    piece = F.xxhash64("file_name", F.floor((F.col("line_no") - 1) / piece_lines))
-    opens_piece = F.row_number().over(Window.partitionBy("piece").orderBy("file_name", "line_no")) == 1
-    text = F.when(opens_piece & (F.col("line_no") != 1), F.concat(F.lit("\n"), "line")).otherwise(F.col("line"))
-    lines = archive.withColumn("piece", piece).withColumn("line", text)
-    in_order = lines.sortWithinPartitions("piece", "file_name", "line_no").select("piece", "line")
-    in_order.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("piece").text(folder)
+    spark, is_head = archive.sparkSession, F.col("line_no") <= head_lines
+    in_order = "array_join(sort_array(collect_list((line_no, line))).line, chr(10))"
+    head = F.expr(f"concat(if(min(line_no) = 1, '', chr(10)), {in_order})")
+    rest = F.expr(f"if(monotonically_increasing_id() & {ROW_IN_TASK_MASK} = 0, concat(chr(10), line), line)")
+    heads, rests = archive.where(is_head).groupBy("file_name").agg(head), archive.where(~is_head).select(rest)
+    writers = heads.drop("file_name").write.options(maxRecordsPerFile=1), rests.write.options(maxRecordsPerFile=0)
+    side_by_side(spark, [partial(writer.text, FreshFolder(spark, folder, "lines").path) for writer in writers])
 
 
 def is_data_line() -> Column:
-    return (F.col("line_no") != 1) & has_content(F.col("line"))
+    return (F.col("line_no") != 1) & has_content()
 
 
 def parse_archive(archive: DataFrame, table: Table) -> DataFrame:
     """The data lines of an archive, each with the table's fields beside its own columns."""
-    return parse_lines(archive.where(F.col("line_no") != 1), table)
+    return parse_lines(archive.where(F.col("line_no") != 1), table, *archive.columns)
 
 
 def text_fields(line: Column, count: int) -> Column:

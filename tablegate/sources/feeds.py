@@ -12,6 +12,7 @@ characters. So the files are read as text, and only the parsing of a line is lef
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tablegate.core.session import empty_frame
 from tablegate.core.skew import draw_sample
 from tablegate.functions.logic import computed_once
 from tablegate.functions.numbers import parse_float
-from tablegate.spec import Table
+from tablegate.spec import Field, Table
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -36,11 +36,8 @@ def read_feed(spark: SparkSession, table: Table, path: str | list[str], **option
 
     ``options`` are those of Spark's CSV reader, but for ``multiLine``.
     """
-    lines = _one_split_per_task(spark, path, options)
-    if _has_header(options):
-        opens_task = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK) == 0
-        lines = lines.withColumn("is_header", opens_task & (F.col("split") == 0)).where("NOT is_header")
-    return _parse_text(lines, table, options)
+    lines = _read_lines(spark, path, options)
+    return _parse_text(lines.where("NOT is_first") if _has_header(options) else lines, table, options)
 
 
 def stream_feed(spark: SparkSession, table: Table, folder: str, **options) -> DataFrame:
@@ -67,44 +64,49 @@ def sample_feed(spark: SparkSession, table: Table, path: str | list[str], **opti
     return _parse_text(draw_sample(spark.read.options(**_text_options(options)).text(path)), table, options)
 
 
-def has_content(line: Column) -> Column:
-    return ~line.rlike(r"\A[ \t]*+\r?\z")
+def has_content() -> Column:
+    return F.expr(r"trim(LEADING ' \t' FROM line) NOT IN ('', '\r')")
+
+
+def parse_lines(lines: DataFrame, table: Table, *kept: str, **options: str) -> DataFrame:
+    """The ``kept`` columns and the table's fields of the rows whose ``line`` has content."""
+    fields, values = _parsers(table, tuple(options.items()))
+    return lines.where(has_content()).select(*kept, fields).select(*kept, *values)
+
+
+@cache
+def _parsers(table: Table, options: tuple[tuple[str, str], ...]) -> tuple[Column, list[Column]]:
+    """The struct ``_fields`` of a line, and each field's value from it."""
+    bare = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    fields = F.from_csv(bare, _csv_schema(table).simpleString(), dict(options)).alias("_fields")
 
+    def value(field: Field) -> Column:
+        parsed = F.col("_fields")[field.name]
+        return parse_float(parsed).cast(field.incoming_type) if field.is_floating else parsed
 
-def parse_lines(lines: DataFrame, table: Table, options: Mapping[str, str] | None = None) -> DataFrame:
-    """The rows whose ``line`` has content, each with the table's fields beside its own columns."""
-    line = F.col("line")
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    fields = F.from_csv(bare, _csv_schema(table).simpleString(), options).alias("_fields")
-    parsed = lines.where(has_content(line)).select("*", computed_once(fields))
-    values = [
-        parse_float(F.col("_fields")[field.name]).cast(field.incoming_type).alias(field.name)
-        if field.is_floating
-        else F.col("_fields")[field.name].alias(field.name)
-        for field in table.fields
-    ]
-    return parsed.select(*lines.columns, *values)
+    return computed_once(fields), [value(field).alias(field.name) for field in table.fields]
 
 
-def _one_split_per_task(spark: SparkSession, path: str | list[str], options: Mapping[str, str]) -> DataFrame:
-    """Each line's ``value`` and where its ``split`` starts. A task's first row is then that of its split.
+def _read_lines(spark: SparkSession, path: str | list[str], options: Mapping[str, str]) -> DataFrame:
+    """Each line's ``value``, and whether it ``is_first`` in its file: the first row of the file's first task.
 
-    Spark packs several small files into a task unless opening one costs as much as a full split. It takes
-    that cost from the session that made the scan, so the scan gets a session of its own.
+    That needs a task for each split, but Spark packs small files together unless opening one costs as much as a
+    full split. It takes that cost from the session that made the scan, so the scan gets a session of its own.
     """
     reader = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     reader.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
     reader.conf.unset("spark.sql.files.maxPartitionNum")
     lines = reader.read.options(**_text_options(options)).text(path)
-    lines = lines.select("value", F.col("_metadata.file_block_start").alias("split"))
-    return empty_frame(spark, lines.schema).union(lines)
+    is_first = f"monotonically_increasing_id() & {ROW_IN_TASK_MASK} = 0 AND _metadata.file_block_start = 0"
+    # A union belongs to the session of its first frame, which hands the lines back to the caller's.
+    return spark.sql("SELECT '' AS value, false AS is_first LIMIT 0").union(lines.selectExpr("value", is_first))
 
 
 def _parse_text(lines: DataFrame, table: Table, options: Mapping[str, str]) -> DataFrame:
     raw = F.col("value")
     line = F.decode(raw.cast("binary"), options["encoding"]) if "encoding" in options else raw.cast("string")
     of_parser = {name: str(value) for name, value in options.items() if name not in ("encoding", "header", "lineSep")}
-    return parse_lines(lines.select(line.alias("line")), table, of_parser).select(*table.columns)
+    return parse_lines(lines.select(line.alias("line")), table, **of_parser)
 
 
 def _has_header(options: Mapping[str, str]) -> bool:

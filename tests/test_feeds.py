@@ -56,13 +56,13 @@ def test_an_archive_reads_like_its_files(spark, product_file):
 
 def test_restored_files_read_like_the_originals(spark, product_file, tmp_path):
     restored = str(tmp_path / "restored")
-    restore_files(archive_files(spark, product_file).repartition(5), restored, piece_lines=4)
+    restore_files(archive_files(spark, product_file).repartition(5), restored, head_lines=4)
     assert rows_of(read_feed(spark, PRODUCTS, restored)) == rows_of(read_feed(spark, PRODUCTS, product_file))
 
 
 def test_a_restored_file_has_the_senders_own_first_line(spark, product_file, tmp_path):
     restore_files(archive_files(spark, product_file).repartition(5), str(tmp_path / "restored"))
-    (restored,) = tmp_path.glob("restored/*/part-*")
+    (restored,) = [path for path in tmp_path.glob("restored/*/part-*") if path.stat().st_size]
     assert restored.read_text() == (tmp_path / "products.csv").read_text() + "\n"
 
 
