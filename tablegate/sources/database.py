@@ -38,6 +38,14 @@ class _KeyRange(NamedTuple):
     high: int
 
 
+@contextmanager
+def _refusing_load(table: str) -> Iterator[None]:
+    try:
+        yield
+    except jdbc.BadData as objection:
+        raise LoadRefused(LoadReport(violations=[Violation(table, str(objection), None)])) from None
+
+
 class _Staging:
     """The rows of a load, held in the shared folder until all checks have passed.
 
@@ -167,7 +175,7 @@ class Database:
                 connection.execute(f"CREATE TABLE {stage} AS SELECT * FROM {name} WITH NO DATA")
         try:
             side_by_side(self.spark, [partial(self._fill, stages[name], rows) for name, rows in tables.items()])
-            with self._connect() as connection:
+            with self._connect() as connection, self._keys_lifted(connection):
                 for name, stage in stages.items():
                     self._copy(connection, stage, name, sizes[name])
         finally:
@@ -179,21 +187,31 @@ class Database:
         writer = rows.write.options(batchsize=self._batch_size, numPartitions=self._connections)
         writer.jdbc(self._url, stage, "append", self._properties)
 
+    @contextmanager
+    def _keys_lifted(self, connection: jdbc.Connection) -> Iterator[None]:
+        """Add the keys of new tables only after their first load, which builds and checks each in bulk.
+
+        That takes half the time of inserting under them, and the transaction hides the moment without them.
+        """
+        lifted = [
+            (table.name, constraint, rule)
+            for keys in (jdbc.unique_keys, jdbc.foreign_keys)
+            for table in self._just_created.values()
+            for constraint, rule in keys(table).items()
+        ]
+        for name, constraint, _ in reversed(lifted):
+            connection.execute(f"ALTER TABLE {name} DROP CONSTRAINT {constraint}")
+        yield
+        for name, constraint, rule in lifted:
+            with _refusing_load(name):
+                connection.execute(f"ALTER TABLE {name} ADD CONSTRAINT {constraint} {rule}")
+
     def _copy(self, connection: jdbc.Connection, stage: str, name: str, size: int) -> None:
         # A task whose executor is lost after it committed is run again and stages its rows twice.
         # The load's rows have unique keys, so DISTINCT removes exactly those copies.
         distinct = "DISTINCT" if connection.integers(f"SELECT COUNT(*) FROM {stage}") != [size] else ""
-        # Adding a foreign key checks all rows at once, several times faster than inserting under it.
-        # That pays for a table's first load, and the transaction hides the moment without the key.
-        lifted = jdbc.foreign_keys(self._just_created[name]) if name in self._just_created else {}
-        try:
-            for constraint in lifted:
-                connection.execute(f"ALTER TABLE {name} DROP CONSTRAINT {constraint}")
+        with _refusing_load(name):
             inserted = connection.execute(f"INSERT INTO {name} SELECT {distinct} * FROM {stage}")
-            for constraint, rule in lifted.items():
-                connection.execute(f"ALTER TABLE {name} ADD CONSTRAINT {constraint} {rule}")
-        except jdbc.BadData as objection:
-            raise LoadRefused(LoadReport(violations=[Violation(name, str(objection), None)])) from None
         if inserted != size:
             raise RuntimeError(f"{size} rows were sent to {name}, but {inserted} arrived.")
 

@@ -46,15 +46,17 @@ def test_the_tables_enforce_their_constraints_themselves(spark, database, faulty
     assert rows_of(left) == [("ORDERS",), ("PRODUCTS",), ("USERS",)]
 
 
-def test_the_foreign_keys_are_in_force_after_a_refused_and_after_a_committed_first_load(spark, database):
-    def foreign_keys() -> list[tuple]:
-        return rows_of(database.read("(SELECT constraintname FROM sys.sysconstraints WHERE type = 'F') AS c"))
+def test_all_constraints_are_in_force_after_a_refused_and_after_a_committed_first_load(spark, database):
+    def constraints() -> list[tuple]:
+        return rows_of(database.read("(SELECT constraintname FROM sys.sysconstraints) AS c"))
 
+    at_first = constraints()
     with pytest.raises(LoadRefused):
         insert(database, TABLES, frames(spark, orders=[(1, 1, 10, 1)]))
-    after_refusal = foreign_keys()
+    after_refusal = constraints()
     insert(database, TABLES, frames(spark, **SMALL_SHOP))
-    assert after_refusal == foreign_keys() == [("ORDERS_PRODUCT_EXISTS",), ("ORDERS_USER_EXISTS",)]
+    assert after_refusal == constraints() == at_first
+    assert {("ORDERS_PRODUCT_EXISTS",), ("ORDERS_USER_EXISTS",), ("USERS_EMAIL_UNIQUE",)} < set(at_first)
 
 
 def test_rows_that_a_retried_task_sends_twice_are_stored_once(spark, database, monkeypatch):
