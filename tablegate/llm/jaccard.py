@@ -44,12 +44,11 @@ WORDS_AT_ONCE = 1 << 20
 
 TILE = ["block", "left", "right"]
 
-SETTINGS = {
-    # Each step ends in a written table, after which its shuffle files only take up disk.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A repeated task may pack its rows differently. Spark then repeats all readers of its output.
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-}
+# Each step ends in a written table, after which its shuffle files only take up disk.
+EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# A repeated task whose rows come in another order packs them differently. Spark must then not mix both attempts.
+WHOLE_RETRIES = {"spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true"}
 
 
 def jaccard_join(
@@ -69,12 +68,14 @@ def jaccard_join(
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text")).dropna(subset="doc_id")
-    with default_settings(spark, SETTINGS), Scratch(spark, "jaccard") as scratch:
+    with default_settings(spark, EAGER_CLEANUP), Scratch(spark, "jaccard") as scratch:
         members = scratch.save(with_shingles(docs, width, hashes=False).drop("text").distinct())
         equal = members.where(F.col("n_shingles") > 0).groupBy("fingerprint", "n_shingles")
         sets = scratch.save(equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
         (total,) = members.agg(or_zero(F.sum("n_shingles"))).first()
-        shared = scratch.save(shared_shingles(docs, width, total, scratch))
+        with default_settings(spark, WHOLE_RETRIES):
+            shared = shared_shingles(docs, width, total, scratch)
+        shared = scratch.save(shared)
         candidates = scratch.save(_find_candidates(sets, shared, ratio))
         delegates = _choose_delegates(candidates)
         places = scratch.save(_slice_blocks(scratch.save(_choose_blocks(delegates, shared, ratio)), slice_sets))
