@@ -1,12 +1,12 @@
 """Sets of word shingles, and a count over the whole corpus of how many documents share each shingle.
 
 A shingle is known by a 64-bit hash. Nearly all occur only once, so they cross the shuffle packed in
-arrays, at about nine bytes each, and only the shared ones become rows.
+arrays, at under seven bytes each, and only the shared ones become rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from tablegate.core.joins import lookup
 from tablegate.core.scratch import Scratch
+from tablegate.core.session import task_count
 from tablegate.llm.arrays import Texts, mix, ranges, runs, window_hashes
 from tablegate.llm.tasks import BATCH_BYTES, Columns, annotate, map_batches, map_texts
 
 # A task sorts one bucket at a time in memory.
 BUCKET_SHINGLES = 1_000_000
 MIN_BUCKETS = 256
+BUCKET_BITS = 16
 
 # So many holders within one chunk are counted there, and only their count goes to the shingle's bucket.
 CROWD = 8
@@ -72,9 +74,9 @@ def shared_shingles(docs: DataFrame, width: int, total: int, scratch: Scratch) -
     of all shingles, and sizes the buckets.
     """
     buckets = max(MIN_BUCKETS, total // BUCKET_SHINGLES)
-    schema = "bucket long, shingles binary, holders binary"
+    schema = "bucket int, postings binary"
     packed = map_texts(docs, "text", partial(_pack_postings, width, buckets), schema, BATCH_BYTES // 2)
-    dealt = packed.repartition("bucket").sortWithinPartitions("bucket")
+    dealt = packed.repartitionById(task_count(docs.sparkSession), "bucket").sortWithinPartitions("bucket")
     schema = "doc_id long, shingle long, holders long, anchor long, n long"
     found = scratch.save(map_batches(dealt, _count_buckets, schema))
 
@@ -96,13 +98,16 @@ def _pack_postings(width: int, buckets: int, ids: np.ndarray, texts: pa.Array) -
     rows = sorted(lowest.values(), key=ids.__getitem__)
     shingles = np.concatenate([sets[row] for row in rows])
     holders = np.repeat(ids[rows], [len(sets[row]) for row in rows])
+    # The bucket and the upper bits tell shingles apart. Lower bits that repeat the bucket compress to nothing.
+    keys = shingles % buckets
+    shingles = shingles >> BUCKET_BITS << BUCKET_BITS | keys % (1 << BUCKET_BITS)
 
     order = np.argsort(shingles)
     starts, counts = runs(shingles[order])
     starts, counts = starts[counts >= CROWD], counts[counts >= CROWD]
     crowded = order[ranges(starts, counts)]
     leaders = np.minimum.reduceat(crowded, np.cumsum(counts) - counts)
-    weights, keys = np.ones(len(shingles), np.int64), shingles.copy()
+    weights = np.ones(len(shingles), np.int64)
     weights[crowded], keys[crowded] = 0, mix(holders[crowded].view(np.uint64))
     weights, keys = np.append(weights, counts), np.append(keys, shingles[leaders])
     shingles, holders = np.append(shingles, shingles[leaders]), np.append(holders, holders[leaders])
@@ -112,22 +117,19 @@ def _pack_postings(width: int, buckets: int, ids: np.ndarray, texts: pa.Array) -
     starts, _ = runs(bucket[order])
     parts = [order[start:stop] for start, stop in pairwise([*starts.tolist(), len(order)])]
     compress = zstandard.ZstdCompressor(level=1).compress
-    return {
-        "bucket": bucket[order[starts]],
-        "shingles": [shingles[part].tobytes() for part in parts],
-        "holders": [compress(_byte_planes(np.diff(holders[part], prepend=0), weights[part])) for part in parts],
-    }
+    columns = [(shingles[part].view(np.int64), np.diff(holders[part], prepend=0), weights[part]) for part in parts]
+    return {"bucket": bucket[order[starts]], "postings": [compress(_byte_planes(own)) for own in columns]}
 
 
-def _byte_planes(*numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, in which form small numbers compress well."""
-    return np.concatenate(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _byte_planes(columns: Sequence[np.ndarray]) -> bytes:
+    """Of each column all first bytes, then all second bytes and so on, in which form small numbers compress well."""
+    return np.stack(columns).view(np.uint8).reshape(len(columns), -1, 8).swapaxes(1, 2).tobytes()
 
 
 def _unpack_postings(row: dict) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(row["holders"]), np.uint8).reshape(8, -1)
-    steps, weights = planes.T.copy().view(np.int64).reshape(2, -1)
-    return np.stack([np.frombuffer(row["shingles"], np.int64), np.cumsum(steps), weights])
+    planes = np.frombuffer(zstandard.decompress(row["postings"]), np.uint8).reshape(3, 8, -1)
+    shingles, steps, weights = planes.swapaxes(1, 2).copy().view(np.int64).reshape(3, -1)
+    return np.stack([shingles, np.cumsum(steps), weights])
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
