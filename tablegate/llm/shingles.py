@@ -75,7 +75,7 @@ def shared_shingles(docs: DataFrame, width: int, total: int, scratch: Scratch) -
     """
     buckets = max(MIN_BUCKETS, total // BUCKET_SHINGLES)
     schema = "bucket int, postings binary"
-    packed = map_texts(docs, "text", partial(_pack_postings, width, buckets), schema, BATCH_BYTES // 2)
+    packed = map_texts(docs, "text", partial(_pack_postings, width, buckets), schema, BATCH_BYTES)
     dealt = packed.repartitionById(task_count(docs.sparkSession), "bucket").sortWithinPartitions("bucket")
     schema = "doc_id long, shingle long, holders long, anchor long, n long"
     found = scratch.save(map_batches(dealt, _count_buckets, schema))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from importlib import resources
@@ -26,11 +28,12 @@ from tablegate.llm.columns import text_or_empty, with_fields
 CHUNK_BYTES = 1 << 20
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 3 << 20
 
 Columns = Mapping[str, object]
 
 _supplied_contexts: WeakSet = WeakSet()
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 
 def annotate(
@@ -52,6 +55,7 @@ def annotate(
         for batch in batches:
             for start, stop in _chunk_bounds(batch, chunk_bytes):
                 yield _as_batch(compute(batch[start:stop]), layout).to_struct_array()
+            release_memory()
 
     # Spark would otherwise run the function once for a filter on its result, and again for the result.
     function = F.arrow_udf(run, added).asNondeterministic()
@@ -82,7 +86,13 @@ def map_batches(
     """``mapInArrow`` for a function that yields plain columns by name."""
     prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_as_batch(found, layout) for found in compute(batches)), schema)
+
+    def releasing(batches):
+        for batch in batches:
+            yield batch
+            release_memory()
+
+    return rows.mapInArrow(lambda batches: (_as_batch(found, layout) for found in compute(releasing(batches))), schema)
 
 
 def map_records(rows: DataFrame, compute: Callable[[dict], dict], schema: str, at_once: int = 256) -> DataFrame:
@@ -112,6 +122,13 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its tasks, and would keep its highest use for good."""
+    pa.default_memory_pool().release_unused()
+    if _malloc_trim:
+        _malloc_trim(0)
+
+
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tablegate.core.scratch import Scratch
 from tablegate.llm.arrays import Texts, find, runs
-from tablegate.llm.tasks import annotate, map_texts
+from tablegate.llm.tasks import BATCH_BYTES, annotate, map_texts
 
 # The first bytes of a word stand for its inflections and compounds.
 STEM_BYTES = (4, 6)
@@ -162,7 +162,7 @@ def _document_counts(docs: DataFrame, among: np.ndarray | None, least: int) -> t
         terms, counts = np.unique(_term_counts(texts, among)[1], return_counts=True)
         return {"term": terms, "docs": counts}
 
-    counts = map_texts(docs, "text", count, "term long, docs long", chunk_bytes=4 << 20)
+    counts = map_texts(docs, "text", count, "term long, docs long", BATCH_BYTES // 2)
     totals = counts.groupBy("term").agg(F.sum("docs").alias("docs"))
     leaders = totals.where(F.col("docs") >= least).orderBy(F.desc("docs"), "term").limit(MAX_CANDIDATES)
     table = leaders.toArrow().sort_by("term")
