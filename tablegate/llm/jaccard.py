@@ -113,7 +113,7 @@ def _choose_delegates(candidates: DataFrame) -> DataFrame:
 
 def _choose_blocks(sets: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
     """A partner shares ``threshold`` of a set's shingles, so it has one beyond any fewer of the most common."""
-    from_common = Window.partitionBy("doc_id", "fingerprint").orderBy(F.desc("holders"), F.desc("anchor"))
+    from_common = Window.partitionBy("doc_id", "fingerprint").orderBy(F.desc("commonness"), F.desc("anchor"))
     counted = shared.join(sets, "doc_id").withColumn("so_far", F.sum("n").over(from_common))
     in_prefix = F.col("so_far") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
     block = F.col("anchor").alias("block")

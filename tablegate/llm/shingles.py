@@ -1,7 +1,7 @@
 """Sets of word shingles, and a count over the whole corpus of how many documents share each shingle.
 
 A shingle is known by a 64-bit hash. Nearly all occur only once, so they cross the shuffle packed in
-arrays, at under seven bytes each, and only the shared ones become rows.
+arrays, at under seven bytes each. The shared ones are summed up in a few rows for each document.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.core.joins import lookup
 from tablegate.core.scratch import Scratch
 from tablegate.core.session import task_count
 from tablegate.llm.arrays import Texts, mix, ranges, runs, window_hashes
@@ -33,6 +32,9 @@ BUCKET_BITS = 16
 # So many holders within one chunk are counted there, and only their count goes to the shingle's bucket.
 CROWD = 8
 
+SUMMARY = {"doc_id": "long", "commonness": "long", "anchor": "long", "n": "long", "checksum": "long"}
+FOUND = SUMMARY | {"chunk": "long", "shingle": "long", "crowds": "binary"}
+
 
 def with_shingles(docs: DataFrame, width: int, text: str = "text", hashes: bool = True) -> DataFrame:
     """Add ``n_shingles``, a ``fingerprint`` of the set and, unless turned off, its sorted hashes ``shingles``."""
@@ -67,31 +69,37 @@ def shingle_sets(chunk: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def shared_shingles(docs: DataFrame, width: int, total: int, scratch: Scratch) -> DataFrame:
-    """Per ``doc_id``, how many of its shingles (``n``) have so many ``holders`` and a lowest holder ``anchor``.
+    """Per ``doc_id``, how many of its shingles (``n``) have a ``commonness`` and a lowest holder ``anchor``.
 
-    ``checksum`` is the exclusive or of those shingles. Shingles that no other document has are left out. Of
-    equal sets, the one with the lowest id is always there, and others may be. ``total`` is about the number
-    of all shingles, and sizes the buckets.
+    Commonness is the bit length of the number of holders, and ``checksum`` the exclusive or of those shingles.
+    Shingles that no other document has are left out. Of equal sets, the one with the lowest id is always
+    there, and others may be. ``total`` is about the number of all shingles, and sizes the buckets.
     """
     buckets = max(MIN_BUCKETS, total // BUCKET_SHINGLES)
-    schema = "bucket int, postings binary"
+    schema = "bucket int, chunk long, postings binary, crowds binary"
     packed = map_texts(docs, "text", partial(_pack_postings, width, buckets), schema, BATCH_BYTES)
     dealt = packed.repartitionById(task_count(docs.sparkSession), "bucket").sortWithinPartitions("bucket")
-    schema = "doc_id long, shingle long, holders long, anchor long, n long"
-    found = scratch.save(map_batches(dealt, _count_buckets, schema))
+    found = scratch.save(map_batches(dealt, _count_buckets, _schema(FOUND)))
+
+    # Each chunk gets back the totals of its own crowds, so its size bounds these groups.
+    totals = F.collect_set(F.when(F.col("shingle").isNotNull(), F.struct("shingle", "commonness", "anchor")))
+    chunks = found.where(F.col("chunk").isNotNull()).groupBy("chunk")
+    answered = chunks.agg(F.collect_set("crowds").alias("crowds"), F.sort_array(totals).alias("totals"))
+    of_crowds = map_batches(answered, _summarise_crowds, _schema(SUMMARY))
+    of_others = found.where(F.col("chunk").isNull()).select(*SUMMARY)
+    alike = of_others.union(of_crowds).groupBy("doc_id", "commonness", "anchor")
+    return alike.agg(F.sum("n").alias("n"), F.bit_xor("checksum").alias("checksum"))
+
 
-    totals = found.where(F.col("doc_id").isNull()).select("shingle", "holders", "anchor")
-    crowds = found.where(F.col("holders").isNull()).select("doc_id", "shingle", "n")
-    counted = found.dropna().unionByName(lookup(crowds, totals, "shingle", "inner"))
-    alike = counted.groupBy("doc_id", "holders", "anchor")
-    return alike.agg(F.sum("n").alias("n"), F.bit_xor("shingle").alias("checksum"))
+def _schema(columns: dict[str, str]) -> str:
+    return ", ".join(map(" ".join, columns.items()))
 
 
 def _pack_postings(width: int, buckets: int, ids: np.ndarray, texts: pa.Array) -> Columns:
     """Deal a chunk's postings, each a shingle with a holder and a weight, into one row per bucket.
 
-    A crowd's first posting carries the weight of all. All of its postings are also sent with no weight to
-    the bucket of their document, so a shingle that a third of the corpus has burdens no single task.
+    Of a crowd only the first posting is dealt, with the weight of all, so a shingle that a third of the corpus
+    has burdens no single task. One row also carries the ``crowds`` whole, to meet their totals later.
     """
     sets = shingle_sets(texts, width)
     lowest = {xxhash.xxh3_128_digest(sets[row]): row for row in np.argsort(ids)[::-1].tolist()}
@@ -100,25 +108,31 @@ def _pack_postings(width: int, buckets: int, ids: np.ndarray, texts: pa.Array) -
     holders = np.repeat(ids[rows], [len(sets[row]) for row in rows])
     # The bucket and the upper bits tell shingles apart. Lower bits that repeat the bucket compress to nothing.
     keys = shingles % buckets
-    shingles = shingles >> BUCKET_BITS << BUCKET_BITS | keys % (1 << BUCKET_BITS)
+    shingles = (shingles >> BUCKET_BITS << BUCKET_BITS | keys % (1 << BUCKET_BITS)).view(np.int64)
 
     order = np.argsort(shingles)
     starts, counts = runs(shingles[order])
     starts, counts = starts[counts >= CROWD], counts[counts >= CROWD]
     crowded = order[ranges(starts, counts)]
-    leaders = np.minimum.reduceat(crowded, np.cumsum(counts) - counts)
     weights = np.ones(len(shingles), np.int64)
-    weights[crowded], keys[crowded] = 0, mix(holders[crowded].view(np.uint64))
-    weights, keys = np.append(weights, counts), np.append(keys, shingles[leaders])
-    shingles, holders = np.append(shingles, shingles[leaders]), np.append(holders, holders[leaders])
-
-    bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts, _ = runs(bucket[order])
-    parts = [order[start:stop] for start, stop in pairwise([*starts.tolist(), len(order)])]
+    weights[crowded] = 0
+    weights[np.minimum.reduceat(crowded, np.cumsum(counts) - counts)] = counts
     compress = zstandard.ZstdCompressor(level=1).compress
-    columns = [(shingles[part].view(np.int64), np.diff(holders[part], prepend=0), weights[part]) for part in parts]
-    return {"bucket": bucket[order[starts]], "postings": [compress(_byte_planes(own)) for own in columns]}
+
+    def pack(part: np.ndarray) -> bytes:
+        return compress(_byte_planes([shingles[part], np.diff(holders[part], prepend=0), weights[part]]))
+
+    dealt = np.flatnonzero(weights)
+    dealt = dealt[np.argsort(keys[dealt].astype(np.min_scalar_type(buckets)), kind="stable")]
+    starts, _ = runs(keys[dealt])
+    crowds = pack(np.sort(crowded)) if len(crowded) else None
+    chunk = xxhash.xxh3_64_intdigest(crowds) >> 1 if crowds else 0
+    return {
+        "bucket": keys[dealt[starts]],
+        "chunk": np.full(len(starts), chunk),
+        "postings": [pack(dealt[start:stop]) for start, stop in pairwise([*starts.tolist(), len(dealt)])],
+        "crowds": [crowds if row == chunk % len(starts) else None for row in range(len(starts))],
+    }
 
 
 def _byte_planes(columns: Sequence[np.ndarray]) -> bytes:
@@ -126,44 +140,58 @@ def _byte_planes(columns: Sequence[np.ndarray]) -> bytes:
     return np.stack(columns).view(np.uint8).reshape(len(columns), -1, 8).swapaxes(1, 2).tobytes()
 
 
-def _unpack_postings(row: dict) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(row["postings"]), np.uint8).reshape(3, 8, -1)
+def _unpack_postings(packed: bytes, chunk: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(3, 8, -1)
     shingles, steps, weights = planes.swapaxes(1, 2).copy().view(np.int64).reshape(3, -1)
-    return np.stack([shingles, np.cumsum(steps), weights])
+    return np.stack([shingles, np.cumsum(steps), weights, np.full_like(weights, chunk)])
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Yield the postings of crowds as they are, the totals of their shingles, and all others with their totals.
+    """Yield the crowds as they are, the totals that their chunks wait for, and summaries of all other postings."""
 
-    Of the last, those of one document with equal totals are one row, with the exclusive or of their shingles.
-    """
-
-    def rows(**columns: np.ndarray) -> Columns:
-        nulls = pa.nulls(len(columns["n"]), pa.int64())
-        return dict.fromkeys(["doc_id", "shingle", "holders", "anchor"], nulls) | columns
+    def rows(count: int, **columns: Sequence) -> Columns:
+        return dict.fromkeys(FOUND, pa.nulls(count)) | columns
 
     for _, parts in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("bucket")):
-        postings = np.hstack([_unpack_postings(part) for part in parts])
-        shingles, docs, weights = postings[:, postings[2] == 0]
-        yield rows(doc_id=docs, shingle=shingles, n=weights + 1)
-
-        shingles, docs, weights = _without_singles(postings[:, postings[2] > 0])
+        postings = []
+        for part in parts:
+            postings.append(_unpack_postings(part["postings"], part["chunk"]))
+            if part["crowds"]:
+                yield rows(1, chunk=[part["chunk"]], crowds=[part["crowds"]])
+        postings = np.hstack(postings)
+
+        shingles, docs, weights, chunks = _without_singles(postings)
         starts, lengths = runs(shingles)
-        holders, anchors = np.add.reduceat(weights, starts), np.minimum.reduceat(docs, starts)
-        crowded = holders > lengths
-        totals = {"shingle": shingles[starts], "holders": holders, "anchor": anchors, "n": holders}
-        yield rows(**{name: values[crowded] for name, values in totals.items()})
+        commonness = np.repeat(np.frexp(np.add.reduceat(weights, starts))[1], lengths)
+        anchors = np.repeat(np.minimum.reduceat(docs, starts), lengths)
+        is_crowd = weights > 1
+        totals = {"chunk": chunks, "shingle": shingles, "commonness": commonness, "anchor": anchors}
+        yield rows(is_crowd.sum(), **{name: values[is_crowd] for name, values in totals.items()})
+        summary = _summarise(np.stack([docs, commonness, anchors, shingles])[:, ~is_crowd])
+        yield rows(len(summary["n"]), **summary)
+
+
+def _summarise_crowds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        for chunk, crowds, totals in zip(*batch.columns, strict=True):
+            known, commonness, anchors = (field.to_numpy() for field in totals.values.flatten())
+            for packed in crowds.as_py():
+                shingles, docs, *_ = _unpack_postings(packed, chunk.as_py())
+                at = np.searchsorted(known, shingles)
+                yield _summarise(np.stack([docs, commonness[at], anchors[at], shingles]))
+
 
-        plain = np.stack([docs, np.repeat(holders, lengths), np.repeat(anchors, lengths), shingles])[:, weights == 1]
-        docs, holders, anchors, shingles = plain[:, np.lexsort(plain[2::-1])]
-        starts, lengths = runs(docs, holders, anchors)
-        checksums = np.bitwise_xor.reduceat(shingles, starts)
-        yield rows(doc_id=docs[starts], shingle=checksums, holders=holders[starts], anchor=anchors[starts], n=lengths)
+def _summarise(postings: np.ndarray) -> Columns:
+    """One row for a document's postings of equal commonness and anchor."""
+    docs, commonness, anchors, shingles = postings[:, np.lexsort(postings[2::-1])]
+    starts, lengths = runs(docs, commonness, anchors)
+    checksums = np.bitwise_xor.reduceat(shingles, starts)
+    return dict(zip(SUMMARY, [docs[starts], commonness[starts], anchors[starts], lengths, checksums], strict=True))
 
 
 def _without_singles(postings: np.ndarray) -> np.ndarray:
     """The postings of shingles with several holders, in the order of the shingles."""
-    shingles, _, weights = postings
+    shingles, _, weights, _ = postings
     order = np.argsort(shingles)
     _, lengths = runs(shingles[order])
     return postings[:, order[np.repeat(lengths > 1, lengths) | (weights[order] > 1)]]

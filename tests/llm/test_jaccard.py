@@ -10,10 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablegate.core.scratch import Scratch
 from tablegate.core.session import summary_frame
 from tablegate.llm import jobs, jobs_sql
 from tablegate.llm.count_tree import CountTree, count_vectors, is_similar
 from tablegate.llm.jaccard import drop_near_copies, jaccard_join
+from tablegate.llm.shingles import shared_shingles
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, duck, prose, texts_frame, words
 
@@ -62,6 +64,17 @@ def test_a_huge_family_that_differs_only_in_stamps_is_never_compared_pair_by_pai
     assert rows_of(jaccard_join(docs).groupBy("component_id", "n_links").count()) == [(0, 59_999, 60_000)]
 
 
+def test_a_common_passage_is_one_row_per_document_within_crowds_and_outside(spark):
+    draw = random.Random(5)
+    passage = " ".join(f"common{at}" for at in range(104))
+    docs = texts_frame(spark, [f"{passage} own{number} {prose(draw, 3)}" for number in range(43)])
+    two_crowds_and_three_more = docs.repartitionById(3, (F.col("doc_id") / 20).cast("int"))
+    with Scratch(spark, "shingles") as scratch:
+        shared = shared_shingles(two_crowds_and_three_more, 5, 5000, scratch)
+        assert rows_of(shared.drop("checksum")) == [(doc_id, (43).bit_length(), 0, 100) for doc_id in range(43)]
+        assert shared.select("checksum").distinct().count() == 1
+
+
 def test_the_tree_finds_exactly_the_points_within_the_bound():
     draw, threshold = np.random.default_rng(1), Fraction(3, 4)
     families = [draw.integers(0, 2**63, size, np.uint64) for size in draw.integers(1, 150, 100)]
