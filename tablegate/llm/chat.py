@@ -11,14 +11,14 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.core.ordered import ordered_groups
@@ -34,6 +34,7 @@ PROBES = [chr(0xE000 + number) for number in range(3)]
 LAST_TURN = 2**63 - 1
 
 SPANS = "array<struct<role:string, start:int, end:int, text_start:int, text_end:int, in_loss:boolean>>"
+PARTS = f"part long, text string, spans {SPANS}, rewrites_history boolean, is_full boolean"
 DIGESTS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
     "rewrites_history boolean"
@@ -92,7 +93,8 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, the formatted ``text``, the ``spans`` of its turns and ``rewrites_history``.
     A conversation of more than ``part_turns`` turns is formatted in consecutive parts, numbered from 0, so
-    that no task holds more than that. With ChatML the parts add up to the whole.
+    that no task holds more than that. Only a part that ``is_full`` can have a successor. With ChatML the parts
+    add up to the whole. Texts are shuffled once, or twice if their conversation is too large for one task.
 
     A null role or text is empty. Turns with the same number are ordered by role and text, those without a
     number come last, and repeated rows are repeated turns. Rows without a ``conv_id`` are one conversation.
@@ -105,10 +107,13 @@ def format_conversations(
         *[text_or_empty(name).alias(name) for name in Turn._fields],
     )
     order = [F.col(name) for name in ("turn", *Turn._fields)]
-    numbered = ordered_groups(known, ["key"], order).with_row_number("number")
-    parts = numbered.rows.groupBy("conv_id", F.floor((F.col("number") - 1) / part_turns).alias("part"))
-    collected = parts.agg(F.sort_array(F.collect_list(F.struct("number", *Turn._fields))).alias("turns"))
-    schema = f"conv_id {_id_type(turns)}, part long, text string, spans {SPANS}, rewrites_history boolean"
+    groups = ordered_groups(known, ["key"], order)
+    is_huge = F.lit(False) if groups.is_cut is None else groups.is_cut
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long")
+    ordinary = known.where(~is_huge).withColumn("number", number)
+    huge = groups.where(is_huge).with_row_number("number").rows
+    collected = _collect_parts(ordinary, part_turns).union(_collect_parts(huge, part_turns))
+    schema = f"conv_id {_id_type(turns)}, {PARTS}"
     return map_records(collected, partial(_format_part, template, escape, set(loss_roles)), schema)
 
 
@@ -134,9 +139,12 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Read ChatML output back, and sum up each conversation so that it can be checked against its source.
 
     ``turns_sha256`` covers each turn's role and text, both ended by a line feed. ``loss_sha256`` and
-    ``loss_chars`` cover the unescaped text under the loss mask. Parts are hashed one at a time.
+    ``loss_chars`` cover the unescaped text under the loss mask. A conversation of one part is hashed where it
+    lies. Only the texts of longer ones are shuffled, and their parts are hashed one at a time.
     """
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    schema = f"conv_id {_id_type(formatted)}, {PARTS}, digest struct<{DIGESTS}>"
+    reduced = map_records(formatted, _digest_if_whole, schema)
+    in_order = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return map_batches(in_order, _digest_all, f"conv_id {_id_type(formatted)}, {DIGESTS}")
 
 
@@ -144,6 +152,12 @@ def _id_type(rows: DataFrame) -> str:
     return rows.select("conv_id").dtypes[0][1]
 
 
+def _collect_parts(numbered: DataFrame, part_turns: int) -> DataFrame:
+    parts = numbered.groupBy("conv_id", F.floor((F.col("number") - 1) / part_turns).alias("part"))
+    turns = F.sort_array(F.collect_list(F.struct("number", *Turn._fields)))
+    return parts.agg(turns.alias("turns"), (F.count("*") == part_turns).alias("is_full"))
+
+
 def _format_part(template: Template, escape: Callable[[Turn], Turn], loss_roles: set[str], part: dict) -> dict:
     turns = [Turn(turn["role"], turn["text"]) for turn in part["turns"]]
     rendering = locate_turns(template, [escape(turn) for turn in turns])
@@ -164,6 +178,13 @@ def _common_prefix(one: str, other: str) -> int:
     return bisect_left(range(1, len(one) + 1), True, key=lambda length: not other.startswith(one[:length]))
 
 
+def _digest_if_whole(part: dict) -> dict:
+    part = part | {"digest": None}
+    if part["part"] > 0 or part["is_full"]:
+        return part
+    return part | {"text": None, "spans": None, "digest": _digest([part])}
+
+
 def _digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     parts = (part for batch in batches for part in batch.to_pylist())
     digests = ({"conv_id": conv_id} | _digest(own) for conv_id, own in groupby(parts, itemgetter("conv_id")))
@@ -171,10 +192,12 @@ def _digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {name: [digest[name] for digest in some] for name in some[0]}
 
 
-def _digest(parts: Iterator[dict]) -> dict:
+def _digest(parts: Iterable[dict]) -> dict:
     of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
     totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
     for part in parts:
+        if part["digest"]:
+            return part["digest"]
         turns = read_chatml(part["text"])
         masked = [part["text"][span["text_start"] : span["text_end"]] for span in part["spans"] if span["in_loss"]]
         loss = "".join(map(unescape_chatml, masked))

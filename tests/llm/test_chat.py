@@ -83,6 +83,15 @@ def test_a_long_conversation_is_formatted_in_parts_that_add_up(large):
     assert rows_of(digest_conversations(formatted)) == [(key, *digests(turns)) for key, turns in conversations.items()]
 
 
+def test_ordinary_conversations_are_shuffled_once_whatever_their_number_of_parts(spark):
+    draw = random.Random(4)
+    conversations = {count: random_turns(draw, count) for count in (1, 3, 4, 5, 8, 9)}
+    rows = [(key, at, *turn) for key, turns in conversations.items() for at, turn in enumerate(turns)]
+    formatted = format_conversations(summary_frame(spark, rows, jobs.SCHEMAS["conversations"]), part_turns=4)
+    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert rows_of(digest_conversations(formatted)) == [(key, *digests(turns)) for key, turns in conversations.items()]
+
+
 def test_the_output_reads_back_as_the_conversations(spark, any_corpus):
     turns = jobs.read_table(spark, any_corpus, "conversations")
     rows = sorted((key, turn is None, turn, Turn(role or "", text or "")) for key, turn, role, text in turns.collect())
