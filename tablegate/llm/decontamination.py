@@ -1,6 +1,6 @@
 """Finding the documents that quote a benchmark, even in part, in another case or with a few edits.
 
-Items are cut into overlapping windows, which a :class:`PatternIndex` finds in the documents where they
+A :class:`PatternIndex` finds the window at any offset of an item in the documents where they
 lie: the corpus is never shuffled. An index is broadcast only up to a fixed size. A larger benchmark is
 split into shards, and the corpus is read once for each.
 """
@@ -23,9 +23,12 @@ from tablegate.llm.qgrams import PatternIndex, Q, normalise_text
 from tablegate.llm.screens import screen
 from tablegate.llm.tasks import Columns, annotate, map_texts
 
-# The index of so many windows of 100 characters takes about 65 MB.
+# A shard holds as much text as so many windows laid end to end.
 SHARD_WINDOWS = 20_000
 
+# A long item is indexed in passages that start so many windows apart, and overlap so that no window is lost.
+PASSAGE_WINDOWS = 8
+
 OCCURRENCES = "doc_id long, item_id long, edits int"
 
 
@@ -40,8 +43,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` that it quotes, with the fewest ``edits`` of any window.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing do not count. An item's windows
-    have ``window`` characters and overlap by half, and a shorter item is one window. A window is quoted if
+    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing do not count. Any ``window``
+    consecutive characters of an item are a window, and a shorter item is one window. A window is quoted if
     it occurs within its :func:`~tablegate.llm.qgrams.edit_budget`.
 
     Items under ``min_chars`` are no evidence, and null or empty texts match nothing. Repeated rows change
@@ -51,15 +54,16 @@ def find_leaks(
         raise ValueError(f"min_chars must lie between {Q} and the window's length.")
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    cut = annotate(items, "text", partial(_cut_windows, window, min_chars), "windows array<string>")
+    cut = annotate(items, "text", partial(_cut_passages, window, min_chars), "passages array<string>")
     with Scratch(spark, "leaks") as scratch:
-        windows = scratch.save(cut.select("item_id", F.explode("windows").alias("window")).distinct())
-        shards = math.ceil(windows.count() / shard_windows)
+        passages = scratch.save(cut.select("item_id", F.explode("passages").alias("passage")).distinct())
+        chars = passages.agg(F.sum(F.length("passage"))).first()[0] or 0
+        shards = math.ceil(chars / (window * shard_windows))
         found = [empty_frame(spark, StructType.fromDDL(OCCURRENCES))]
         for shard in range(shards):
-            some = windows.where(F.pmod(F.xxhash64("item_id", "window"), F.lit(shards)) == shard).toArrow()
+            some = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(shards)) == shard).toArrow()
             if len(some):
-                index = PatternIndex(some["window"].to_pylist(), error_rate)
+                index = PatternIndex(some["passage"].to_pylist(), error_rate, window)
                 shared = spark.sparkContext.broadcast((index, some["item_id"].combine_chunks()))
                 found.append(scratch.save(map_texts(docs, text, partial(_search, shared), OCCURRENCES)))
                 shared.destroy()
@@ -82,16 +86,17 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return clean.unionByName(suspects.join(leaks.select("doc_id"), "doc_id", "left_anti"))
 
 
-def _cut_windows(window: int, min_chars: int, texts: pa.Array) -> Columns:
+def _cut_passages(window: int, min_chars: int, texts: pa.Array) -> Columns:
+    step = PASSAGE_WINDOWS * window
+
     def cut(item: str) -> list[str]:
-        last = max(len(item) - window, 0)
-        starts = [*range(0, last, window // 2), last] if len(item) >= min_chars else []
-        return [item[start : start + window] for start in starts]
+        starts = range(0, max(len(item) - window, 0) + 1, step) if len(item) >= min_chars else []
+        return [item[start : start + step + window - 1] for start in starts]
 
-    return {"windows": [cut(normalise_text(text)) for text in texts.to_pylist()]}
+    return {"passages": [cut(normalise_text(text)) for text in texts.to_pylist()]}
 
 
 def _search(shared: Broadcast, ids: np.ndarray, texts: pa.Array) -> Columns:
     index, item_ids = shared.value
-    text, window, edits = np.unique(np.stack(index.search(texts.to_pylist())), axis=1)
-    return {"doc_id": ids[text], "item_id": item_ids.take(window), "edits": edits}
+    text, passage, edits = np.unique(np.stack(index.search(texts.to_pylist())), axis=1)
+    return {"doc_id": ids[text], "item_id": item_ids.take(passage), "edits": edits}

@@ -4,6 +4,9 @@ A pattern of length ``m`` that occurs with ``k`` edits keeps at least ``m + 1 -
 (the q-gram lemma), and they lie on ``k + 1`` neighbouring diagonals of the alignment matrix. So shared
 q-grams are counted in overlapping bands of diagonals, and only bands with enough of them are aligned
 (Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches", 2006).
+
+Of a longer pattern, the *window* at every offset is sought. Its q-grams are indexed once, and the lemma's
+count is applied to each window's stretch of a band.
 """
 
 from __future__ import annotations
@@ -23,6 +26,10 @@ Q = LANE
 MIN_SHARED = 12
 
 BANDS_AT_ONCE = 20_000
+QGRAMS_AT_ONCE = 200_000
+
+# Windows are aligned ever more densely. The last pass takes all that the earlier ones did not rule out.
+STRIDES = (64, 16, 4, 1)
 
 SPACE, GAP = ord(" "), 0
 
@@ -52,22 +59,29 @@ def normalise_text(text: str) -> str:
 
 
 class PatternIndex:
-    """The q-grams of normalised patterns, each of which has at least ``Q`` characters."""
+    """The q-grams of normalised patterns, each of which has at least ``Q`` characters.
+
+    A pattern occurs where any ``window`` consecutive characters of it do. A shorter one must occur as a
+    whole, and so must all if there is no ``window``.
+    """
 
-    def __init__(self, patterns: Sequence[str], error_rate: float):
+    def __init__(self, patterns: Sequence[str], error_rate: float, window: int | None = None):
         self._lengths = np.array([len(pattern) for pattern in patterns])
-        self._codes = np.array(patterns).view(np.uint32).reshape(len(patterns), -1)
-        self._budgets = edit_budget(self._lengths, error_rate)
-        self._needed = self._lengths + 1 - Q * (self._budgets + 1)
+        self._widths = self._lengths.clip(max=window)
+        self._offsets = offsets_of(self._lengths)
+        self._codes = np.frombuffer("".join(patterns).encode("utf-32-le"), np.uint32)
+        self._budgets = edit_budget(self._widths, error_rate)
+        self._needed = self._widths + 1 - Q * (self._budgets + 1)
         # A band is two neighbouring cells of diagonals, so it holds any alignment that starts in the first.
         self._cell_bits = int(self._budgets.max()).bit_length()
         self._band = 2 << self._cell_bits
-        self._reach = self._codes.shape[1] + self._band
+        self._reach = int(self._lengths.max()) + self._band
 
         counts = self._lengths + 1 - Q
         pattern, position = np.repeat(np.arange(len(patterns)), counts), ranges(np.zeros_like(counts), counts)
         self._slot_bits = min((16 * len(pattern)).bit_length(), 23)
-        slots = self._slots(self._codes.ravel())[pattern * self._codes.shape[1] + position]
+        self._qgrams = self._slots(self._codes).astype(np.int32)
+        slots = self._qgrams[self._offsets[pattern] + position]
         # Adding a text position to an entry gives the pattern's number above 32 bits, and the diagonal below.
         self._entries = ((pattern << 32) + self._reach - position)[np.argsort(slots)]
         self._firsts = offsets_of(np.bincount(slots, minlength=1 << self._slot_bits)).astype(np.int32)
@@ -79,22 +93,20 @@ class PatternIndex:
         At most about ``max_hits`` shared q-grams are held at a time, however long or repetitive a text is.
         """
         codes, starts = normalise(texts, gap=2 * self._band)
+        slots = self._slots(codes)
         found = [np.empty((3, 0), np.int64)]
-        for patterns, diagonals in self._full_bands(codes, max_hits):
-            for first in range(0, len(patterns), BANDS_AT_ONCE):
-                pattern, diagonal = patterns[first : first + BANDS_AT_ONCE], diagonals[first : first + BANDS_AT_ONCE]
-                edits, middles = self._align(codes, pattern, diagonal)
-                occurrences = np.stack([np.searchsorted(starts, middles, side="right") - 1, pattern, edits])
-                found.append(occurrences[:, edits <= self._budgets[pattern]])
+        for patterns, diagonals in self._full_bands(slots, max_hits):
+            for first, count in zip(*runs(np.cumsum(self._lengths[patterns]) // QGRAMS_AT_ONCE), strict=True):
+                some = slice(first, first + count)
+                found.append(self._best_windows(codes, slots, starts, patterns[some], diagonals[some]))
         return tuple(np.hstack(found))
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """A hash of the q-gram at each position. Collisions only add to the counts."""
         return (lanes(codes.astype(np.uint8)) * GOLDEN >> (64 - self._slot_bits)).view(np.int64)
 
-    def _full_bands(self, codes: np.ndarray, max_hits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _full_bands(self, slots: np.ndarray, max_hits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pattern and the first diagonal of each band that meets the lemma's bound."""
-        slots = self._slots(codes)
         positions = np.flatnonzero(self._is_used[slots])
         slots = slots[positions]
         firsts = self._firsts[slots]
@@ -113,16 +125,60 @@ class PatternIndex:
             is_full = shared[likely] >= self._needed[pattern]
             yield pattern[is_full], diagonal[is_full] - self._reach
 
-    def _align(self, codes: np.ndarray, pattern: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The edit distance of each whole pattern to any text within its band, and the middle of that text."""
-        lengths, steps = self._lengths[pattern], np.arange(self._band, dtype=np.int16)[:, None]
-        text = codes.take(np.arange(self._reach)[:, None] + diagonal, mode="clip")
+    def _full_windows(self, slots: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The band and offset of each window that meets the lemma's bound, and the fewest edits it can have."""
+        counts = self._lengths[patterns] + 1 - Q
+        expected, places = self._qgrams[ranges(self._offsets[patterns], counts)], ranges(diagonals, counts)
+        is_shared = np.zeros(len(places), bool)
+        for step in range(self._band):
+            is_shared |= slots.take(places + step, mode="clip") == expected
+        shared_before = offsets_of(is_shared)
+
+        windows = self._lengths[patterns] + 1 - self._widths[patterns]
+        band, offset = np.repeat(np.arange(len(patterns)), windows), ranges(np.zeros_like(windows), windows)
+        first, qgrams = offsets_of(counts)[band] + offset, self._widths[patterns][band] + 1 - Q
+        lost = qgrams - (shared_before[first + qgrams] - shared_before[first])
+        fewest = (lost + Q - 1) // Q
+        is_full = fewest <= self._budgets[patterns][band]
+        return band[is_full], offset[is_full], fewest[is_full]
+
+    def _best_windows(
+        self, codes: np.ndarray, slots: np.ndarray, starts: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
+        """The text, pattern and fewest edits of each pair that has a window within its budget in these bands.
+
+        Moving a window by one character saves at most one edit, so each alignment also bounds its neighbours.
+        A window is skipped only if its bound shows that it cannot beat its pair's best.
+        """
+        band, offset, fewest = self._full_windows(slots, patterns, diagonals)
+        pattern, diagonal = patterns[band], diagonals[band]
+        # A band's far side may lie in the gap after the text, but never beyond it.
+        middles = diagonal + offset + self._widths[pattern] // 2 + self._band
+        text = (np.searchsorted(starts, middles, side="right") - 1).clip(0)
+        _, leader, pair = np.unique((text << 32) + pattern, return_index=True, return_inverse=True)
+        budgets = self._budgets[pattern[leader]]
+        best, place = budgets + 1, (band << 32) + offset
+        for stride in STRIDES:
+            tried = np.flatnonzero(fewest < best[pair])[::stride]
+            for first in range(0, len(tried), BANDS_AT_ONCE):
+                some = tried[first : first + BANDS_AT_ONCE]
+                fewest[some] = self._align(codes, pattern[some], offset[some], diagonal[some])
+            np.minimum.at(best, pair[tried], fewest[tried])
+            fewest = np.maximum.accumulate(fewest + place) - place
+            fewest = np.maximum.accumulate((fewest - place)[::-1])[::-1] + place
+        return np.stack([text[leader], pattern[leader], best])[:, best <= budgets]
+
+    def _align(self, codes: np.ndarray, pattern: np.ndarray, offset: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """The edit distance of each whole window to any text within its band."""
+        widths, steps = self._widths[pattern], np.arange(self._band, dtype=np.int16)[:, None]
+        rows = np.arange(widths.max() + self._band)[:, None] + offset
+        text = codes.take(rows + diagonal, mode="clip")
         costs = np.zeros((self._band, len(pattern)), np.int16)
-        for row, expected in enumerate(self._codes[pattern].T):
+        for row, expected in enumerate(self._codes.take(rows[: -self._band] + self._offsets[pattern], mode="clip")):
             following = costs + (text[row : row + self._band] != expected)
             np.minimum(following[:-1], costs[1:] + 1, out=following[:-1])
-            costs = np.where(row < lengths, np.minimum.accumulate(following - steps) + steps, costs)
-        return costs.min(axis=0), diagonal + costs.argmin(axis=0) + lengths // 2
+            costs = np.where(row < widths, np.minimum.accumulate(following - steps) + steps, costs)
+        return costs.min(axis=0)
 
 
 @cache

@@ -70,6 +70,35 @@ def test_quotes_are_found_in_part_in_another_style_and_with_edits(spark, shard_w
     assert by_id(drop_contaminated(docs, leaks), "text") == [text for text, quoted in quotes.items() if not quoted]
 
 
+def test_a_quote_of_one_window_is_found_at_every_offset_of_an_item(spark):
+    item = normalise_text(prose(random.Random(3), 400))
+    assert len(item) > 1700
+    quotes = [f"жж{item[start : start + 100]}жж" for start in range(len(item) - 99)]
+    docs = texts_frame(spark, quotes)
+    leaks = find_leaks(docs, summary_frame(spark, [(1, item)], jobs.SCHEMAS["benchmark"]))
+    assert by_id(flag_contaminated(docs, leaks), "edits") == [0] * len(quotes)
+
+
+def test_edited_quotes_get_the_fewest_edits_of_any_window():
+    draw = random.Random(4)
+    items = [normalise_text(prose(draw, 60))[:170], "la " * 36 + "la"]
+    texts = ["", items[0][:85], items[0][85:]]
+    for item in items:
+        for edits in [*range(14)] * 2:
+            start = draw.randrange(len(item) - 99)
+            quote = damaged(draw, item[start : start + draw.choice([95, 100, 120])], edits)
+            texts.append(f"{prose(draw, edits % 3)} {quote} {prose(draw, edits % 2)}")
+    texts = [normalise_text(text) for text in texts]
+
+    windows = [{item[start : start + 100] for start in range(len(item) - 99)} for item in items]
+    pairs = np.ndindex(len(texts), len(items))
+    distances = {(t, i): min(fewest_edits(window, texts[t]) for window in windows[i]) for t, i in pairs}
+    for max_hits in (50, 10**6):
+        occurrences = np.transpose(PatternIndex(items, 0.1, 100).search(texts, max_hits)).tolist()
+        found = {(text, item): edits for text, item, edits in sorted(occurrences, reverse=True)}
+        assert found == {pair: edits for pair, edits in distances.items() if edits <= 10}
+
+
 def test_the_job_flags_the_documents_that_hold_an_item(spark, any_corpus):
     benchmark = jobs.read_table(spark, any_corpus, "benchmark").where("length(text) > 30")
     items = [text.lower() for _, text in rows_of(benchmark)]
