@@ -2,8 +2,9 @@
 
 1. The trees of a few pages of a host are aligned and merged into its *wrapper*, a tree of numbered *slots*.
 2. Every page is aligned with its host's wrapper, which gives each of its text blocks a slot.
-3. Spark counts over all pages of the host. A slot whose text is constant is *template*. The *content
-   region* runs from the headline to the end of the smallest subtree that holds most of the varying text.
+3. Spark counts every text over all pages of the host. One that most have under the same path of labels is
+   *template*. The *content region* runs from the headline to the end of the smallest subtree that holds
+   most of the varying text.
 4. A page's text is its varying blocks within the region, or within the article if the page marks one.
 
 Menus, adverts and comments also vary from page to page, so the parser leaves out what the markup itself
@@ -13,6 +14,7 @@ declares to be such furniture.
 from __future__ import annotations
 
 import json
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -30,20 +32,20 @@ from tablegate.llm.dom import Match, Node, match_trees, parse
 from tablegate.llm.tasks import Columns, annotate, map_records
 from tablegate.llm.urls import url_host
 
-# The size of a wrapper. Whatever finds no slot of its own counts as varying text of its parent's slot.
+# The size of a wrapper. Whatever finds no slot of its own lies in its parent's slot.
 MAX_CHILDREN = 32
 MAX_SLOTS = 400
 
-# A slot is template if so many different pages, and more than this share of the host's, have its text.
+# A text is template if so many different pages, and more than this share of the host's, have it under one path.
 # Plain paragraphs within a marked article need more evidence, since articles also quote each other.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 2, 0.5
 PROSE_TEMPLATE_PAGES, PROSE_TEMPLATE_SHARE = 8, 0.9
 
 REGION_SHARE = 0.6
 
-# A block is *fixed* if it has its slot's text, *prose* if it is plain text of a marked article, and *marked*
-# if it lies in such an article or is a headline.
-BLOCKS = "array<struct<slot:int, text:string, is_fixed:boolean, is_prose:boolean, is_marked:boolean>>"
+# A block's *path* is a hash of the labels from the root down to it. A block is *prose* if it is plain text of a
+# marked article, and *marked* if it lies in such an article or is a headline.
+BLOCKS = "array<struct<slot:int, path:bigint, text:string, is_prose:boolean, is_marked:boolean>>"
 
 
 def extract_main_text(pages: DataFrame, seed_pages: int = 6) -> DataFrame:
@@ -62,7 +64,7 @@ def extract_main_text(pages: DataFrame, seed_pages: int = 6) -> DataFrame:
         aligned = map_records(lookup(pages, wrappers.select("host", "wrapper"), "host", "inner"), _align_page, schema)
         with default_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
             aligned = keep(aligned, "blocks")
-        roles = keep(_assign_roles(aligned, wrappers), "slot-roles")
+        roles = keep(_assign_roles(aligned, wrappers, scratch), "slot-roles")
     extracted = lookup(aligned, roles, "host").select("page_id", "url", _main_text().alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -70,66 +72,77 @@ def extract_main_text(pages: DataFrame, seed_pages: int = 6) -> DataFrame:
 def _induce_wrappers(pages: DataFrame, seed_pages: int, scratch: Scratch) -> DataFrame:
     # Spark keeps only each host's first rows before it shuffles them for this window.
     draw = Window.partitionBy("host").orderBy("seed")
-    keyed = pages.withColumn("seed", F.xxhash64("page_id", "url"))
-
-    def firsts(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("rank", F.row_number().over(draw)).where(F.col("rank") <= seed_pages)
-
-    seeds = keyed.join(scratch.save(firsts(keyed).select("seed")), "seed", "left_semi")
+    keyed = pages.withColumn("seed", F.xxhash64("host", "html"))
+    ranked = keyed.select("host", "seed").distinct().withColumn("rank", F.row_number().over(draw))
+    seeds = keyed.join(scratch.save(ranked.where(F.col("rank") <= seed_pages).select("seed")), "seed", "left_semi")
     outlined = annotate(seeds, "html", _outline, "tree string")
-    trees = firsts(outlined.drop("html")).groupBy("host").agg(F.sort_array(F.collect_set("tree")).alias("trees"))
+    trees = outlined.groupBy("host").agg(F.sort_array(F.collect_set("tree")).alias("trees"))
     return map_records(trees, _induce, "host string, wrapper string, subtrees array<struct<first:int, last:int>>")
 
 
-def _assign_roles(aligned: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Per host, its ``template`` slots and the ``region`` of slots that holds the content."""
+def _assign_roles(aligned: DataFrame, wrappers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per host, the keys of its ``template`` blocks and the ``region`` of slots that holds the content."""
 
     def measured(block: Column) -> Column:
-        return block.withField("chars", F.length(block["text"])).dropFields("text")
+        sized = block.withField("key", _block_key(block)).withField("chars", F.length(block["text"]))
+        return sized.dropFields("path", "text")
 
     content = F.xxhash64("blocks.text").alias("content")
     shapes = aligned.select("host", content, F.transform("blocks", measured).alias("blocks"))
-    different = shapes.dropDuplicates(["host", "content"])
-    blocks = different.select("host", F.posexplode("blocks")).select("host", "pos", "col.*")
-    slots = blocks.groupBy("host", "slot").agg(
-        F.count_if(F.col("pos") == 0).alias("pages"),
-        F.count_if("is_fixed").alias("fixed"),
-        F.max("is_prose").alias("is_prose"),
-        F.max("is_marked").alias("is_marked"),
-        F.sum("chars").alias("chars"),
-    )
-    figures = F.struct("slot", "fixed", "is_prose", "is_marked", "chars")
-    hosts = slots.groupBy("host").agg(F.sum("pages").alias("pages"), F.collect_list(figures).alias("slots"))
-
-    def is_constant(slot: Column) -> Column:
-        def reaches(pages: int, share: float) -> Column:
-            return (slot["fixed"] >= pages) & (slot["fixed"] > share * F.col("pages"))
-
-        as_prose = reaches(PROSE_TEMPLATE_PAGES, PROSE_TEMPLATE_SHARE)
-        return F.when(slot["is_prose"], as_prose).otherwise(reaches(TEMPLATE_PAGES, TEMPLATE_SHARE))
-
-    def chars(slots: Column) -> Column:
-        return F.aggregate(slots, F.lit(0).cast("long"), lambda total, slot: total + slot["chars"])
+    different = scratch.save(shapes.dropDuplicates(["host", "content"]))
+    templates = scratch.save(_find_templates(different))
+    blocks = lookup(different, templates, "host").select("host", "template", F.inline("blocks"))
+    by_slot = blocks.where(~F.array_contains("template", F.col("key"))).groupBy("host", "slot")
+    slots = by_slot.agg(F.max("is_marked").alias("is_marked"), F.sum("chars").alias("chars"))
+    hosts = slots.groupBy("host").agg(F.collect_list(F.struct("slot", "is_marked", "chars")).alias("varying"))
 
     def holds_most(subtree: Column) -> Column:
         within = F.filter("varying", lambda slot: slot["slot"].between(subtree["first"], subtree["last"]))
-        return chars(within) >= REGION_SHARE * chars(F.col("varying"))
+        return _chars(within) >= REGION_SHARE * _chars(F.col("varying"))
 
-    # Constant prose that outweighs all varying text is no template, but an article that the pages copy.
-    constant = F.filter("slots", is_constant)
-    prose = F.filter(constant, lambda slot: slot["is_prose"])
-    is_copied = chars(prose) > chars(F.array_except("slots", constant))
-    template = F.when(is_copied, F.array_except(constant, prose)).otherwise(constant)
-    judged = hosts.withColumn("template", template).withColumn("varying", F.array_except("slots", "template"))
-    located = judged.join(wrappers, "host").withColumn("body", F.array_max(F.filter("subtrees", holds_most)))
+    located = hosts.join(wrappers, "host").withColumn("body", F.array_max(F.filter("subtrees", holds_most)))
     headlines = F.filter("varying", lambda slot: slot["is_marked"] & (slot["slot"] < F.col("body.first")))
     region = F.col("body").withField("first", F.coalesce(F.array_max(headlines["slot"]), "body.first"))
-    return located.select("host", F.col("template.slot").alias("template"), region.alias("region"))
+    return templates.join(located.select("host", region.alias("region")), "host", "left")
+
+
+def _find_templates(different: DataFrame) -> DataFrame:
+    """Each host's ``template``. Most pages have each of its keys, so they are under twice an average page's blocks."""
+    sizes = F.count("*").alias("host_pages"), F.sum(_chars(F.col("blocks"))).alias("host_chars")
+    hosts = different.groupBy("host").agg(*sizes)
+    blocks = different.select("host", "content", F.inline("blocks"))
+    texts = blocks.groupBy("host", "key").agg(
+        F.count_distinct("content").alias("pages"), F.max("is_prose").alias("is_prose"), F.sum("chars").alias("chars")
+    )
+
+    def reaches(pages: int, share: float) -> Column:
+        return (F.col("pages") >= pages) & (F.col("pages") > share * F.col("host_pages"))
+
+    as_prose = reaches(PROSE_TEMPLATE_PAGES, PROSE_TEMPLATE_SHARE)
+    is_constant = F.when(F.col("is_prose"), as_prose).otherwise(reaches(TEMPLATE_PAGES, TEMPLATE_SHARE))
+    repeated = lookup(texts.where(F.col("pages") >= TEMPLATE_PAGES), hosts, "host", "inner", keys_from=different)
+    figures = F.collect_list(F.struct("key", "is_prose", "chars")).alias("constant")
+    constants = repeated.where(is_constant).groupBy("host").agg(figures)
+
+    # Constant prose that outweighs all varying text is no template, but an article that the pages copy.
+    constant = F.coalesce("constant", F.array())
+    prose = F.filter(constant, lambda text: text["is_prose"])
+    is_copied = _chars(prose) > F.col("host_chars") - _chars(constant)
+    template = F.when(is_copied, F.filter(constant, lambda text: ~text["is_prose"])).otherwise(constant)
+    return hosts.join(constants, "host", "left").select("host", template["key"].alias("template"))
+
+
+def _block_key(block: Column) -> Column:
+    return F.xxhash64(block["path"], block["text"])
+
+
+def _chars(parts: Column) -> Column:
+    return F.aggregate(parts, F.lit(0).cast("long"), lambda total, part: total + part["chars"])
 
 
 def _main_text() -> Column:
     def is_varying(block: Column) -> Column:
-        return ~(block["is_fixed"] & F.array_contains("template", block["slot"]))
+        return ~F.array_contains("template", _block_key(block))
 
     def in_region(block: Column) -> Column:
         return block["slot"].between(F.col("region.first"), F.col("region.last"))
@@ -203,16 +216,17 @@ def _align_page(page: dict) -> dict:
     wrapper, numbers = _load_wrapper(page["wrapper"])
     article = _find_article(tree.children)
 
-    def blocks(node: Node, match: Match | None, slot: int, inside: bool, is_plain: bool) -> Iterator[tuple]:
+    def blocks(node: Node, match: Match | None, slot: int, path: int, inside: bool, is_plain: bool) -> Iterator[tuple]:
         slot = numbers[id(match.slot)] if match else slot
+        path = zlib.crc32(f" {node.label}".encode(errors="replace"), path)
         inside, is_plain = inside or node is article, node is article or (is_plain and "." not in node.label)
         if node.text and (inside if article else 2 * node.link_chars <= node.chars or node.tag == "h1"):
-            yield slot, node.text, bool(match and match.slot.digest), is_plain, inside or node.tag == "h1"
+            yield slot, path, node.text, is_plain, inside or node.tag == "h1"
         partners = {id(pair.node): pair for pair in match.children} if match else {}
         for child in node.children:
-            yield from blocks(child, partners.get(id(child)), slot, inside, is_plain)
+            yield from blocks(child, partners.get(id(child)), slot, path, inside, is_plain)
 
-    return page | {"blocks": list(blocks(tree, match_trees(tree, wrapper), 0, False, False))}
+    return page | {"blocks": list(blocks(tree, match_trees(tree, wrapper), 0, 0, False, False))}
 
 
 def _find_article(nodes: Sequence[Node]) -> Node | None:

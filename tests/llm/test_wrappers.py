@@ -86,6 +86,30 @@ def test_each_page_gives_its_article(extracted, host):
     assert [(text, size) for _, url, text, size in extracted if url == f"http://{host}/"] == expected
 
 
+@pytest.mark.parametrize("repeats", [1, 6])
+def test_a_notice_on_most_pages_is_template_whichever_pages_are_seeds(spark, repeats):
+    draw, rows, expected = random.Random(2), [], []
+    for number in range(3000):
+        paragraphs = [prose(draw, 12), prose(draw, 12)]
+        notice = '<div class="k">Members read on</div>' * (number % 30 < 18)
+        page = f'<div class="m"><p>{paragraphs[0]}</p>{notice}<p>{paragraphs[1]}</p></div>'
+        rows += [(number, f"http://site{number // 30}.test/", page)] * repeats
+        expected += ["\n\n".join(paragraphs)] * repeats
+    texts = [row[2] for row in rows_of(extract_main_text(summary_frame(spark, rows, jobs.SCHEMAS["pages"])))]
+    assert sum(text != article for text, article in zip(texts, expected, strict=True)) == 0
+
+
+def test_constant_blocks_without_a_slot_are_template_and_count_once_a_page(spark):
+    draw, rows, expected = random.Random(3), [], []
+    for number in range(8):
+        paragraphs = [prose(draw, 12) for _ in range(450)] + ["A refrain"] * 9 * (number < 2)
+        body = "".join(f"<p>{text}</p><p>Hint {at % 450}</p>" for at, text in enumerate(paragraphs))
+        rows.append((number, "http://wide.test/", f"<div>{body}</div>"))
+        expected.append("\n\n".join(paragraphs))
+    texts = [row[2] for row in rows_of(extract_main_text(summary_frame(spark, rows, jobs.SCHEMAS["pages"])))]
+    assert sum(text != article for text, article in zip(texts, expected, strict=True)) == 0
+
+
 def test_tree_matching_keeps_order_and_parents():
     def tree(label: str, *children: Node) -> Node:
         return Node(label, children=list(children))
