@@ -1,7 +1,8 @@
 """Allowing and blocking URLs by a list of sites, and by association rules mined from labelled URLs.
 
-A URL is a basket of tokens. FP-growth finds the combinations that are frequent among unwanted URLs. Those
-with enough support and confidence over all labelled URLs become rules, unless a shorter rule implies them.
+A URL is a basket of tokens. FP-growth finds the combinations that are frequent among unwanted URLs, and a
+level-wise search those of long baskets, which have too many subsets to list. Combinations with enough
+support and confidence over all labelled URLs become rules, unless a shorter rule implies them.
 Rules are matched through an inverted index, in which each is filed under its rarest token. Everything here
 is a DataFrame operation, so no Python runs on the executors.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablegate.core.joins import lookup
 from tablegate.core.scratch import Scratch, keep
-from tablegate.core.session import task_count
+from tablegate.core.session import task_count, union_all
 from tablegate.functions.text import ascii_lower
 from tablegate.llm.columns import spare_name, text_or_empty
 
@@ -71,8 +72,8 @@ def mine_url_rules(
 
     A rule's support is the number of unwanted URLs with all its tokens. It must be at least ``min_count``,
     and ``min_support`` of all labelled URLs. Its confidence is the unwanted share of the URLs that it
-    matches. A basket has exponentially many subsets, so each URL proposes combinations of its
-    ``basket_tokens`` most telling tokens; both figures are then counted on whole URLs.
+    matches. URLs with more than ``basket_tokens`` frequent tokens that are no rule alone are searched level by
+    level instead of by FP-growth. The rules are the same for any such bound.
 
     A repeated URL counts once, and is unwanted only if all its labels say so. Null URLs and labels are
     ignored, and no labels give no rules.
@@ -88,12 +89,20 @@ def mine_url_rules(
         each_token = baskets.withColumn("token", F.explode("basket")).groupBy("token")
         tokens = scratch.save(each_token.agg(F.sum("urls").alias("urls"), *figures).where(F.col("support") >= least))
 
+        # A token that is a rule alone implies every combination that holds it.
+        alone = tokens.where(F.col("confidence") >= min_confidence).select(F.array("token").alias("tokens"))
+        weak = tokens.where(F.col("confidence") < min_confidence)
         examples = urls.where("unwanted").select("url", url_tokens("url").alias("tokens"))
-        telling = F.slice(F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False), 1, basket_tokens)
-        of_url = _with_token_figures(examples, tokens).groupBy("url")
-        proposals = scratch.save(of_url.agg(telling["token"].alias("items")))
-        miner = FPGrowth(minSupport=min((least - 0.5) / (unwanted or 1), 1.0), numPartitions=task_count(spark))
-        itemsets = scratch.save(miner.fit(proposals).freqItemsets.select(F.sort_array("items").alias("tokens")))
+        of_url = _with_token_figures(examples, weak).groupBy("url")
+        proposals = scratch.save(of_url.agg(F.collect_list("token").alias("items")))
+        is_short = F.size("items") <= basket_tokens
+        short, long = proposals.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+
+        # A rule either lies within some long basket, or has all its support among the short ones.
+        miner = FPGrowth(minSupport=min((least - 0.5) / (short or 1), 1.0), numPartitions=task_count(spark))
+        frequent = miner.fit(proposals.where(is_short)).freqItemsets.select(F.sort_array("items").alias("tokens"))
+        grown = _grow_rules(baskets, weak, least, min_confidence, basket_tokens, scratch) if long else []
+        itemsets = scratch.save(union_all([alone, frequent, *grown]))
 
         rarest = F.min(F.struct("urls", "token"))["token"].alias("key")
         index = scratch.save(_with_token_figures(itemsets, tokens).groupBy("tokens").agg(rarest))
@@ -125,6 +134,48 @@ def judge_urls(pages: DataFrame, mined: DataFrame, sites: Sequence[SiteRule] = (
     return lookup(keyed.drop("mined_rule"), blocked, basket).drop(basket).withColumns(decided)
 
 
+def _grow_rules(
+    baskets: DataFrame, weak: DataFrame, least: int, min_confidence: float, basket_tokens: int, scratch: Scratch
+) -> list[DataFrame]:
+    """The ``tokens`` of the shortest rules within long unwanted baskets, as one frame for each length from two.
+
+    A combination stops growing when it is too rare or a rule. It also stops when one of its tokens excludes
+    no wanted URL, since any rule that it could grow into would be a rule without that token too. So tokens
+    that always come together, like a set of tracking parameters, are never combined further.
+    """
+    wanted = (F.col("urls") - F.col("support")).alias("wanted")
+    each_token = _with_token_figures(baskets.withColumnRenamed("basket", "tokens"), weak.select("token"))
+    pruned = each_token.groupBy("tokens", "urls", "support").agg(F.sort_array(F.collect_list("token")).alias("rest"))
+    is_long = ((F.col("support") > 0) & (F.size("rest") > basket_tokens)).alias("is_long")
+    held = _extend(pruned.select(F.array().cast("array<string>").alias("tokens"), "rest", "support", wanted, is_long))
+    growing = weak.select(F.array("token").alias("tokens"), wanted)
+
+    figures = [F.sum("support").alias("support"), F.sum("wanted").alias("wanted"), F.max("is_long").alias("is_long")]
+    subset = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    needs_all = (F.col("subsets") == F.size("tokens")) & (F.col("wanted") < F.col("before"))
+    is_rule = F.col("support") / (F.col("support") + F.col("wanted")) >= min_confidence
+    rules = []
+    while True:
+        held = _extend(held)
+        counted = held.groupBy("tokens").agg(*figures).where(F.col("is_long") & (F.col("support") >= least))
+        shorter = counted.withColumn("subset", subset).join(growing.toDF("subset", "before"), "subset")
+        compared = shorter.groupBy("tokens", "support", "wanted")
+        level = compared.agg(F.count("*").alias("subsets"), F.min("before").alias("before"))
+        level = scratch.save(level.where(needs_all))
+        rules.append(level.where(is_rule).select("tokens"))
+        growing = level.where(~is_rule).select("tokens", "wanted")
+        if growing.isEmpty():
+            return rules
+        held = scratch.save(held.where(F.size("rest") > 0).join(growing, "tokens", "left_semi"))
+
+
+def _extend(held: DataFrame) -> DataFrame:
+    """Each way to add one of a basket's sorted ``rest`` to its ``tokens``, with the rest that follows that one."""
+    each = held.select("*", F.posexplode("rest").alias("at", "token"))
+    following = F.slice("rest", F.col("at") + 2, F.size("rest"))
+    return each.withColumns({"tokens": F.concat("tokens", F.array("token")), "rest": following}).drop("at", "token")
+
+
 def _fits(site: SiteRule) -> Column:
     host = F.col("host")
     return ((host == site.host) | host.endswith(f".{site.host}")) & F.col("path").startswith(site.path)

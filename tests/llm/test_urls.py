@@ -50,6 +50,45 @@ def test_the_rules_are_those_of_trying_every_combination(mined):
     assert rows_of(mined.select("tokens", "support", "confidence")) == expected
 
 
+@pytest.mark.parametrize("long_share", [0.5, 1])
+def test_long_urls_give_the_rules_of_trying_every_combination(spark, long_share):
+    draw, rows, matched, unwanted = random.Random(2), [], Counter(), Counter()
+    for number in range(160):
+        host, topic = draw.choice(["free", "news"]), draw.choice(["pills", "books"])
+        is_spam = (host, topic) == ("free", "pills")
+        is_long = draw.random() < long_share * (1 if is_spam else 0.2)
+        slug = draw.sample("abcdefghijklmno", 12 if is_long else 2)
+        label = is_spam or draw.random() < 0.03
+        rows.append((f"https://{host}.test/{topic}/{'-'.join(slug)}/{number}", label))
+        tokens = sorted([f"host:{host}", "host:test", *[f"path:{word}" for word in (topic, *slug)]])
+        subsets = [subset for size in range(len(tokens)) for subset in combinations(tokens, size + 1)]
+        matched.update(subsets)
+        unwanted.update(subsets * label)
+    strong = [rule for rule, support in unwanted.items() if support >= 10 and support / matched[rule] >= 0.9]
+    shortest = {}
+    for rule in sorted(strong, key=len):
+        if not any(map(set(rule).issuperset, shortest.values())):
+            shortest[rule] = set(rule)
+    assert ("host:free", "path:pills") in shortest
+    rules = mine_url_rules(summary_frame(spark, rows, "url string, unwanted boolean"))
+    found = rows_of(rules.select("tokens", "support", "confidence"))
+    assert len(found) == len(shortest)
+    assert sorted(found) == [(list(rule), unwanted[rule], unwanted[rule] / matched[rule]) for rule in sorted(shortest)]
+
+
+def test_many_tokens_that_come_together_hide_no_rule(spark):
+    tracking = "&".join(f"{one}{other}=1" for one, other in combinations("abcdefghij", 2))
+    kinds = [("free", "pills", tracking), ("free", "books", ""), ("news", "pills", "")] * 3
+    kinds.append(("news", "books", tracking))
+    rows = [
+        (f"https://{host}.test/{topic}/{number}?{query}", (host, topic) == ("free", "pills"))
+        for number, (host, topic, query) in enumerate(kinds * 10)
+    ]
+    rules = mine_url_rules(summary_frame(spark, rows, "url string, unwanted boolean"))
+    found = [tokens for (tokens,) in rows_of(rules.select("tokens"))]
+    assert ["host:free", "path:pills"] in found and len(found) == 1 + 2 * 45
+
+
 def test_site_rules_come_first_and_mined_rules_decide_the_rest(spark, mined):
     sites = [SiteRule(BLOCK, "bad.test"), SiteRule(ALLOW, "bad.test", "/ok/"), SiteRule(ALLOW, "casino.example")]
     expected = {
