@@ -88,13 +88,18 @@ def format_conversations(
     escape: Callable[[Turn], Turn] = escape_chatml,
     loss_roles: Collection[str] = ("assistant",),
     part_turns: int = 64,
+    turnwise: bool = False,
 ) -> DataFrame:
     """Format rows with ``conv_id``, ``turn``, ``role`` and ``text``, and mask the texts of ``loss_roles``.
 
     Returns ``conv_id``, ``part``, the formatted ``text``, the ``spans`` of its turns and ``rewrites_history``.
-    A conversation of more than ``part_turns`` turns is formatted in consecutive parts, numbered from 0, so
-    that no task holds more than that. Only a part that ``is_full`` can have a successor. With ChatML the parts
-    add up to the whole. Texts are shuffled once, or twice if their conversation is too large for one task.
+    A template may number turns, open with a preamble or rewrite history, so a conversation is rendered whole,
+    in one task, as part 0. That takes time quadratic in its number of turns.
+
+    ChatML renders each turn on its own, and ``turnwise`` promises the same of another template. Then a
+    conversation of more than ``part_turns`` turns is formatted in consecutive parts that add up to the whole,
+    so that no task holds more than that. Only a part that ``is_full`` can have a successor. Texts are shuffled
+    once, or twice if their conversation is cut and too large for one task.
 
     A null role or text is empty. Turns with the same number are ordered by role and text, those without a
     number come last, and repeated rows are repeated turns. Rows without a ``conv_id`` are one conversation.
@@ -107,12 +112,16 @@ def format_conversations(
         *[text_or_empty(name).alias(name) for name in Turn._fields],
     )
     order = [F.col(name) for name in ("turn", *Turn._fields)]
-    groups = ordered_groups(known, ["key"], order)
-    is_huge = F.lit(False) if groups.is_cut is None else groups.is_cut
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long")
-    ordinary = known.where(~is_huge).withColumn("number", number)
-    huge = groups.where(is_huge).with_row_number("number").rows
-    collected = _collect_parts(ordinary, part_turns).union(_collect_parts(huge, part_turns))
+    if turnwise or template is chatml:
+        groups = ordered_groups(known, ["key"], order)
+        is_huge = F.lit(False) if groups.is_cut is None else groups.is_cut
+        number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long")
+        ordinary = known.where(~is_huge).withColumn("number", number)
+        huge = groups.where(is_huge).with_row_number("number").rows
+        collected = _collect_parts(ordinary, part_turns).union(_collect_parts(huge, part_turns))
+    else:
+        whole = known.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
+        collected = whole.withColumns({"part": F.lit(0), "is_full": F.lit(False)})
     schema = f"conv_id {_id_type(turns)}, {PARTS}"
     return map_records(collected, partial(_format_part, template, escape, set(loss_roles)), schema)
 

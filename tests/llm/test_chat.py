@@ -83,6 +83,28 @@ def test_a_long_conversation_is_formatted_in_parts_that_add_up(large):
     assert rows_of(digest_conversations(formatted)) == [(key, *digests(turns)) for key, turns in conversations.items()]
 
 
+def test_a_long_conversation_reads_as_its_template_renders_it_whole(spark):
+    def counting(turns) -> str:
+        return "<s>" + "".join(f"[{number}] {text}\n" for number, (_, text) in enumerate(turns))
+
+    def fading(turns) -> str:
+        return "".join(f"{'old' if len(turns) - at > 100 else role}: {text}\n" for at, (role, text) in enumerate(turns))
+
+    def plain(turns) -> str:
+        return "".join(f"{role}: {text}\n" for role, text in turns)
+
+    # The turns are made up for the test.
+    said = random_turns(random.Random(5), 150)
+    turns = summary_frame(spark, [(1, at, *turn) for at, turn in enumerate(said)][::-1], jobs.SCHEMAS["conversations"])
+    for template, options, count in [(counting, {}, 1), (fading, {}, 1), (plain, {"turnwise": True}, 3)]:
+        parts = sorted(format_conversations(turns, template, **options).collect())
+        escaped = [escape_chatml(turn) for turn in said]
+        assert "".join(part.text for part in parts) == template(escaped)
+        assert [part.rewrites_history for part in parts] == [template is fading] * count
+        located = [part.text[span.text_start : span.text_end] for part in parts for span in part.spans]
+        assert located == [turn.text for turn in escaped]
+
+
 def test_ordinary_conversations_are_shuffled_once_whatever_their_number_of_parts(spark):
     draw = random.Random(4)
     conversations = {count: random_turns(draw, count) for count in (1, 3, 4, 5, 8, 9)}
