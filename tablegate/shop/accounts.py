@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.core.joins import lookup
+from tablegate.core.joins import lookup, shuffled_lookup
 from tablegate.core.scratch import Scratch, keep
 from tablegate.core.session import side_by_side
 from tablegate.functions.logic import computed_once
@@ -84,13 +84,13 @@ def similar_users(incoming: DataFrame, stored: DataFrame, min_similarity: float
         namesakes = old.groupBy("person").agg((1 / F.count("*")).alias("rarity"))
         new_readings = _readings(new.withColumn("rarity", F.lit(1.0)), is_stored=False)
         old_readings = _readings(lookup(old, namesakes, "person"), is_stored=True)
-        anchors = scratch.save(new_readings.select("anchor").intersect(old_readings.select("anchor")))
+        anchors = scratch.save(_shared_anchors(new_readings, old_readings))
         new_forms, old_forms = (
             _forms(scratch.save(lookup(readings, anchors, "anchor", "left_semi")))
             for readings in (new_readings, old_readings)
         )
         offers = old_forms.groupBy("form").agg(F.min(F.struct(-F.col("weight"), "user", "weight")).alias("offer"))
-        by_form = lookup(new_forms, offers, "form", "inner").select(
+        by_form = shuffled_lookup(new_forms, offers, "form", "inner").select(
             "user", "offer.user", F.col("weight") * F.col("offer.weight"), "agrees_on"
         )
         matches = _by_address(new, old).union(by_form).where(F.col("similarity") >= min_similarity)
@@ -147,6 +147,13 @@ def _readings(users: DataFrame, is_stored: bool) -> DataFrame:
     return users.select("user", "address", F.inline(F.array_compact(F.array(*readings))))
 
 
+def _shared_anchors(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The anchors of both sides. For an intersection, Spark would misjudge the readings' size and broadcast them."""
+    sides = new.selectExpr("anchor", "true AS is_new").union(old.selectExpr("anchor", "false"))
+    in_both = F.min("is_new") != F.max("is_new")
+    return sides.groupBy("anchor").agg(in_both.alias("in_both")).where("in_both").select("anchor")
+
+
 def _forms(readings: DataFrame) -> DataFrame:
     """Each reading whole and with each one of its letters lost, within its domain and for any domain."""
     domains = F.array(F.concat(F.lit("@"), F.substring_index("address", "@", -1)), F.lit(""))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -73,3 +74,16 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan by which a frame has run, after adaptive execution."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def inputs_of(plan: str, node: str) -> list[str]:
+    """The part of a printed plan below each line that names ``node``."""
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    def below(top: str, *rest: str) -> str:
+        return "\n".join(takewhile(lambda line: depth(line) > depth(top), rest))
+
+    lines = plan.splitlines()
+    return [below(*lines[at:]) for at, line in enumerate(lines) if node in line]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tablegate import Warehouse
+from tablegate.core import scratch
 from tablegate.shop.tables import TABLES
 from tests.datasets import awkward_tables, write_folder
 from tests.sessions import as_if_large, start_session
@@ -40,6 +41,19 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return created
 
 
+@pytest.fixture
+def saved_plans(monkeypatch) -> list[str]:
+    """Collects the physical plan of each intermediate table that the test saves."""
+    plans, save = [], scratch.save
+
+    def noting_plan(rows, *where):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return save(rows, *where)
+
+    monkeypatch.setattr(scratch, "save", noting_plan)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:
