@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tablegate.core import files
 from tablegate.core.ordered import ordered_groups
-from tablegate.core.session import union_all
+from tablegate.core.scratch import keep
+from tablegate.core.session import small_tasks, union_all
 from tablegate.operators.relations import attach_parents, nest_children
 from tablegate.plans.dataset import ShopData, per_entity
 from tablegate.shop import prices, spend
@@ -71,7 +72,8 @@ def run_view_script(
             warehouse.create_views(read_views(spark, path))
         except AnalysisException as failure:
             log.error("%s failed, so the views stay as they were: %s", path, str(failure).partition("\n")[0])
-    return warehouse.read("repeat_purchases")
+    with small_tasks(warehouse.read(ORDERS.name)):
+        return keep(warehouse.read("repeat_purchases"), "repeat-purchases")
 
 
 def products_extended(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ CREATE OR REPLACE VIEW `purchase_values` (buyer, product_id, amount) AS
 SELECT user_id, product_id, quantity * price
 FROM orders JOIN products ON product_id = products.id;
 
+-- The purchases are dealt out by product and buyer. Left as the join has them, all buyers of a best seller
+-- would be counted in one task.
 CREATE VIEW repeat_purchases AS
 SELECT product_id, count(*) AS repeat_buyers, CAST(sum(spent) AS DECIMAL(38, 2)) AS repeat_value
 FROM (
     SELECT product_id, sum(amount) AS spent
-    FROM `purchase_values`
+    FROM (SELECT /*+ REPARTITION(product_id, buyer) */ * FROM `purchase_values`)
     GROUP BY product_id, buyer
     HAVING count(*) >= 2
 )
