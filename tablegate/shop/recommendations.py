@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.core.joins import lookup
+from tablegate.core.joins import lookup, shuffled_lookup
 from tablegate.core.ordered import ordered_groups
 from tablegate.core.scratch import Scratch, keep
-from tablegate.core.session import task_count
+from tablegate.core.session import small_tasks, task_count
 from tablegate.functions.numbers import or_zero
 
 # A product with more than this share of the best seller's buyers says little about anyone's taste.
@@ -32,7 +32,8 @@ def last_orders(orders: DataFrame, min_orders: int = 5) -> DataFrame:
     """The ``user_id`` and ``product_id`` of the last order of each user with enough orders."""
     last_product = F.max_by("product_id", "id").alias("product_id")
     counted = orders.groupBy("user_id").agg(last_product, F.count("*").alias("orders"))
-    return keep(counted.where(F.col("orders") >= min_orders).drop("orders"), "last-orders")
+    with small_tasks(orders):
+        return keep(counted.where(F.col("orders") >= min_orders).drop("orders"), "last-orders")
 
 
 def count_purchases(orders: DataFrame, leave_out: DataFrame | None = None) -> DataFrame:
@@ -41,7 +42,8 @@ def count_purchases(orders: DataFrame, leave_out: DataFrame | None = None) -> Da
     if leave_out is not None:
         signed = signed.union(leave_out.select("user_id", "product_id", F.lit(-1)))
     counted = signed.groupBy("user_id", "product_id").agg(F.sum("sign").alias("orders"))
-    return keep(counted.where(F.col("orders") > 0), "purchases")
+    with small_tasks(orders):
+        return keep(counted.where(F.col("orders") > 0), "purchases")
 
 
 def recommend(purchases: DataFrame, users: DataFrame, count: int = 10) -> DataFrame:
@@ -50,14 +52,18 @@ def recommend(purchases: DataFrame, users: DataFrame, count: int = 10) -> DataFr
     Returns ``user_id``, ``place`` (from 1) and ``product_id``. When a group's chart runs out, the
     chart of all users fills the list.
     """
-    with Scratch(purchases.sparkSession, "charts") as scratch:
+    with small_tasks(purchases), Scratch(purchases.sparkSession, "charts") as scratch:
         sales = scratch.save(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
-        members = keep(_group_by_favourite(purchases, sales), "groups")
-        charts = keep(_charts(purchases, members, sales, scratch), "charts")
+        members = scratch.save(_group_by_favourite(purchases, sales))
+        charts = scratch.save(_charts(purchases, members, sales, scratch))
+        asked = members.join(users.select("user_id"), "user_id", "left_semi")
+        return keep(_best_offers(asked, charts, purchases, count), "recommendations")
 
-    asked = members.join(users.select("user_id"), "user_id", "left_semi")
+
+def _best_offers(asked: DataFrame, charts: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """The ``count`` highest entries of each member's charts that are not among their purchases."""
     offers = (
-        lookup(_ranks_to_visit(asked, charts, count), charts, ["chart", "group", "rank"], "inner")
+        shuffled_lookup(_ranks_to_visit(asked, charts, count), charts, ["chart", "group", "rank"], "inner")
         .groupBy("user_id", "product_id")
         .agg(F.min("chart").alias("chart"), F.min_by("rank", "chart").alias("rank"))
         .join(purchases, ["user_id", "product_id"], "left_anti")
