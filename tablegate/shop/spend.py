@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tablegate.core.joins import Parents, lookup, lookup_all
 from tablegate.core.ordered import ordered_groups, values_at_ranks
 from tablegate.core.scratch import keep
+from tablegate.core.session import tasks_for
+from tablegate.core.skew import draw_sample, find_hot_keys
 from tablegate.functions.numbers import money, or_zero, ratio_or_zero
 from tablegate.functions.text import email_domain
 from tablegate.shop.tables import ORDERS
@@ -91,13 +93,18 @@ def sales_per_product(products: DataFrame, orders: DataFrame) -> DataFrame:
 
 def top_products(orders: DataFrame, products: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` products on which each user spent most; ties go to the lower product id."""
-    units = orders.groupBy("user_id", "product_id").agg(F.sum("quantity").alias("units"))
+    tasks, pair = tasks_for(orders), ["user_id", "product_id"]
+    # Most pairs have one order, so summing before the shuffle would hold a whole file split in memory for little gain.
+    units = orders.repartition(tasks, *pair).groupBy(*pair).agg(F.sum("quantity").alias("units"))
     goods = products.selectExpr("id AS product_id", "name AS product_name", "price")
     priced = lookup(units, goods, "product_id", "inner", keys_from=orders)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("spent"), "product_id")
-    # Spark applies the rank limit in each task before the shuffle, which thins out a hot user.
+    (hot,) = find_hot_keys(draw_sample(orders), ["user_id"])
+    piece = F.pmod(F.hash("product_id"), hot.piece_count if hot else F.lit(1))
+    # Spark applies the rank limit in each task before the last shuffle, which so gets ``count`` rows of each piece.
     return (
-        priced.withColumn("spent", money(F.col("units") * F.col("price")))
+        priced.repartition(tasks, "user_id", piece)
+        .withColumn("spent", money(F.col("units") * F.col("price")))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
         .select("user_id", "place", "product_id", "product_name", "units", "spent")
