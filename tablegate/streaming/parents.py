@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tablegate.core.joins import with_matches, without_matches
 from tablegate.core.scratch import Scratch
-from tablegate.core.session import side_by_side, union_all
+from tablegate.core.session import max_broadcast_rows, side_by_side, small_tasks, union_all
 from tablegate.operators.constraints import flag_orphans, is_orphan
 from tablegate.operators.validation import passes_rules, validate
 from tablegate.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -32,16 +32,21 @@ def validate_stream(
 ) -> StreamingQuery:
     """Append each row, with its ``status``, to ``<table>_accepted`` or ``<table>_rejected``.
 
-    ``parents`` holds the valid rows of the parent tables, which stand still.
+    ``parents`` holds the valid rows of the parent tables, which stand still. They are counted
+    once, since millions of keys can lie in files that look small enough to broadcast.
     """
     is_valid = F.col("status") == VALID
     outputs = {f"{table.name}_accepted": is_valid, f"{table.name}_rejected": ~is_valid}
     with warehouse.transaction() as transaction:
         for name in outputs:
             transaction.create(name, StructType(list(stream.schema)).add("status", "string"))
+    large = [name for name, rows in parents.items() if rows.count() > max_broadcast_rows(warehouse.spark)]
 
     def split(rows: DataFrame, transaction: Transaction) -> None:
-        transaction.distribute(validate(rows, table, parents).rows, outputs)
+        with small_tasks(rows), Scratch(warehouse.spark, "arrivals") as scratch:
+            # A shuffle join reads the rows once more to find their hot keys, and should not parse them twice.
+            batch = scratch.save(rows) if large else rows
+            transaction.distribute(validate(batch, table, parents, large_parents=large).rows, outputs)
 
     return start_stream(stream, warehouse, f"validate_{table.name}", split, every=every)
 
