@@ -5,10 +5,12 @@ An order carries no price: its value is its quantity times its product's stored
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.core.joins import Parents, lookup, lookup_all
+from tablegate.core.joins import Parents, lookup, lookup_all, lookup_popular_first
 from tablegate.core.ordered import ordered_groups, values_at_ranks
 from tablegate.core.scratch import keep
 from tablegate.core.session import tasks_for
@@ -21,10 +23,10 @@ from tablegate.sources.warehouse import Transaction
 SPEND_REPORT = "user_spend"
 
 
-def with_value(orders: DataFrame, products: DataFrame) -> DataFrame:
+def with_value(orders: DataFrame, products: DataFrame, join: Callable[..., DataFrame] = lookup) -> DataFrame:
     """Add each order's ``value``, null if its product is missing."""
     prices = products.select(F.col("id").alias("product_id"), "price")
-    priced = lookup(orders, prices, "product_id")
+    priced = join(orders, prices, "product_id")
     return priced.withColumn("value", F.col("quantity") * F.col("price")).drop("price")
 
 
@@ -47,7 +49,7 @@ def _figures(total: Column, orders: Column) -> dict[str, Column]:
 def spend_per_buyer(orders: DataFrame, products: DataFrame) -> DataFrame:
     """``total_spent``, ``order_count`` and ``avg_spent`` of each ``user_id`` that has orders."""
     figures = _figures(F.sum("value"), F.count("*"))
-    valued = with_value(orders.select("user_id", "product_id", "quantity"), products)
+    valued = with_value(orders.select("user_id", "product_id", "quantity"), products, lookup_popular_first)
     return valued.groupBy("user_id").agg(*[figure.alias(name) for name, figure in figures.items()])
 
 
@@ -65,6 +67,15 @@ def save_spend_report(transaction: Transaction) -> None:
 
 def adjust_spend_report(transaction: Transaction, removed: DataFrame, added: DataFrame) -> DataFrame:
     """Update ``user_spend`` from the order rows that went and came. Returns its changed rows."""
+    return transaction.merge(SPEND_REPORT, _adjusted_spend(transaction, removed, added, "inner"), "id").written
+
+
+def rewrite_spend_report(transaction: Transaction, removed: DataFrame, added: DataFrame) -> None:
+    """Like :func:`adjust_spend_report`, but write all rows anew, which is cheaper when many of them change."""
+    transaction.replace(SPEND_REPORT, _adjusted_spend(transaction, removed, added, "left"))
+
+
+def _adjusted_spend(transaction: Transaction, removed: DataFrame, added: DataFrame, how: str) -> DataFrame:
     signed = [
         orders.select("user_id", "product_id", "quantity", F.lit(sign).alias("sign"))
         for orders, sign in ((removed, -1), (added, 1))
@@ -75,9 +86,8 @@ def adjust_spend_report(transaction: Transaction, removed: DataFrame, added: Dat
         .agg(F.sum(F.col("sign") * F.col("value")).alias("amount"), F.sum("sign").alias("placed"))
         .where("amount != 0 OR placed != 0")
     )
-    figures = _figures(F.col("total_spent") + or_zero("amount"), F.col("order_count") + F.col("placed"))
-    changed = transaction.read(SPEND_REPORT).join(differences, "id").withColumns(figures)
-    return transaction.merge(SPEND_REPORT, changed, "id").written
+    figures = _figures(F.col("total_spent") + or_zero("amount"), F.col("order_count") + or_zero("placed"))
+    return transaction.read(SPEND_REPORT).join(differences, "id", how).withColumns(figures)
 
 
 def sales_per_product(products: DataFrame, orders: DataFrame) -> DataFrame:

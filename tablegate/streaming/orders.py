@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablegate.core.joins import within_spans
-from tablegate.core.session import empty_frame, side_by_side
+from tablegate.core.session import empty_frame, estimated_size, is_small, side_by_side
 from tablegate.operators.constraints import sound_rows
 from tablegate.operators.validation import is_complete, passes_rules
 from tablegate.shop import spend
@@ -21,6 +21,9 @@ from tablegate.streaming.versions import advance_versions, create_versions
 VALUED_ORDERS = "valued_orders"
 HOURLY_REJECTS = "hourly_order_rejects"
 
+# A large batch of this share of the spend report's size rewrites it, or else every reader would have to shuffle it.
+BULK_SHARE = 0.1
+
 
 def value_orders(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append sound orders of stored users and products, with names and value, to ``valued_orders``."""
@@ -53,10 +56,13 @@ def track_spend(orders: DataFrame, warehouse: Warehouse, every: str | None = Non
         newer = advance_versions(transaction, ORDERS, rows)
         nearby = within_spans(transaction.read(ORDERS.name), newer, ORDERS.key)
         replaced = nearby.join(newer, ORDERS.key, "left_semi")
+        report_size = estimated_size(transaction.read(spend.SPEND_REPORT))
+        is_bulk = not is_small(newer) and estimated_size(newer) >= BULK_SHARE * report_size
+        update_report = spend.rewrite_spend_report if is_bulk else spend.adjust_spend_report
         side_by_side(
             warehouse.spark,
             [
-                partial(spend.adjust_spend_report, transaction, replaced, newer),
+                partial(update_report, transaction, replaced, newer),
                 partial(transaction.merge, ORDERS.name, newer, ORDERS.key),
             ],
         )
