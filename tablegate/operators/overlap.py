products_bought_together: shuffle pairs as lists

Symptom: The query shuffled about 17 times the bytes of the orders it read, and spilled.
Evidence: At ten times sf0.1, one stage wrote 49 million pair rows, 505 of 746 MB; most pairs are too rare for counting before the shuffle to shrink them.
Fix: Send each product one list of a buyer's more popular products and count the pairs there, in tasks that grow with the number of pairs; pairs among the 1,000 most popular products are still counted first, and pairs whose count is final skip the last join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1634 -> 1130 s, shuffle 9.32 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.45 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 382 -> 382 MB; at 6 GB of input CPU 13064 -> 5459 s, shuffle 55.13 -> 34.11 GB, spill 58.37 -> 0.00 GB, read 14.53 -> 15.62 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 1644 -> 570 MB; with hot keys, at 1 GB of input CPU 975 -> 818 s, shuffle 4.81 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 480 -> 279 MB.

@@ -5,11 +5,17 @@ filter for set-overlap joins (Chaudhuri, Ganti and Kaushik, ICDE 2006) avoids th
 common owners, the least busy has ``n - 1`` busier ones on both items. So each item can *set aside* its
 ``n - 1`` busiest owners, and every qualifying pair is still proposed by an owner who was not set
 aside. The owners set aside only add to the counts of proposed pairs, and are never paired out.
+
+Most pairs occur once or twice, so counting them before a shuffle saves little. An owner therefore proposes
+them as lists: each item with its *partners*, the owner's more popular items. A list is shuffled to its item,
+and only there taken apart and counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tablegate.core.joins import Parents, lookup, lookup_all
@@ -20,6 +26,12 @@ from tablegate.functions.numbers import or_zero
 # Owners with more items than this count as busy. It is also the size of a block of their items.
 BASKET_SIZE = 400
 
+# So many of the most popular items count as hot. Among themselves they have under half a million pairs.
+HOT_ITEMS = 1000
+
+# A task holds a count for each different pair among these.
+PAIRS_PER_TASK = 2_000_000
+
 
 def frequent_pairs(holdings: DataFrame, min_owners: int, basket_size: int = BASKET_SIZE) -> DataFrame:
     """From ``owner`` and ``item``: each pair ``a < b`` with at least ``min_owners`` ``common`` owners.
@@ -30,8 +42,8 @@ def frequent_pairs(holdings: DataFrame, min_owners: int, basket_size: int = BASK
     busy_owners, owner_counts = _busy_owners(holdings, basket_size)
     items = keep(_popular_items(holdings, busy_owners, min_owners), "items")
 
-    # An item's slack is the most that the owners set aside can add to the count of one of its pairs.
-    entry = F.struct("item", F.size("aside").alias("slack")).alias("entry")
+    # Entries sort by popularity. An item's slack is the most that the owners set aside can add to one of its pairs.
+    entry = F.struct("owners", "item", F.size("aside").alias("slack")).alias("entry")
     proposing = (
         lookup_all(holdings, [Parents(busy_owners, "owner"), Parents(items, "item", "inner")])
         .where(~F.array_contains("aside", F.col("owner")))
@@ -39,22 +51,32 @@ def frequent_pairs(holdings: DataFrame, min_owners: int, basket_size: int = BASK
     )
     proposals = _pairs_within(_bundle(proposing.where(F.col("basket").isNull()), "owner"))
     if owner_counts["busy"] < min_owners:
-        pairs = _count_proposals(proposals, items, holdings, min_owners)
+        pairs = _count_proposals(proposals, owner_counts["pairs"], items, holdings, min_owners)
     else:
         remaining = keep(proposing.where(F.col("basket").isNotNull()), "busy-holdings")
         proposals = proposals.union(_pairs_by_block(remaining, basket_size))
-        pairs = keep(_count_proposals(proposals, items, holdings, min_owners), "pairs")
-        pairs = _add_owners_aside_on_one_item(pairs, remaining)
+        (busy_pairs,) = remaining.groupBy("owner").count().agg(_pair_total(F.col("count"))).first()
+        pairs = _count_proposals(proposals, owner_counts["pairs"] + busy_pairs, items, holdings, min_owners)
+        pairs = _add_owners_aside_on_one_item(keep(pairs, "pairs"), remaining, min_owners)
 
-    lift = F.col("common").cast("double") * owner_counts["all"] / F.col("owners_a") / F.col("owners_b")
-    return pairs.where(F.col("common") >= min_owners).select("a", "b", "common", lift.alias("lift"))
+    # So far ``a`` is the rarer item of a pair. In the result it is the lower one.
+    a, b = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    owners_a, owners_b = F.expr("if(a < b, owners_a, owners_b)"), F.expr("if(a < b, owners_b, owners_a)")
+    lift = F.col("common").cast("double") * owner_counts["all"] / owners_a / owners_b
+    return pairs.where(F.col("common") >= min_owners).select(a, b, "common", lift.alias("lift"))
+
+
+def _pair_total(basket: Column) -> Column:
+    """The number of pairs in all baskets of these sizes."""
+    return or_zero(F.sum(basket * (basket - 1) / 2))
 
 
 def _busy_owners(holdings: DataFrame, basket_size: int) -> tuple[DataFrame, dict[str, int]]:
-    """The busy owners with the size of their ``basket``, and the numbers of ``busy`` and ``all`` owners."""
+    """The busy owners with their ``basket`` size; the numbers of ``busy`` and ``all`` owners; the others' ``pairs``."""
     counts, is_busy = Observation(), F.col("basket") > basket_size
     owners = holdings.groupBy("owner").agg(F.count("*").alias("basket"))
-    counted = owners.observe(counts, F.count("*").alias("all"), F.count_if(is_busy).alias("busy"))
+    pairs = _pair_total(F.when(~is_busy, F.col("basket"))).alias("pairs")
+    counted = owners.observe(counts, F.count("*").alias("all"), F.count_if(is_busy).alias("busy"), pairs)
     return keep(counted.where(is_busy), "busy-owners"), counts.get
 
 
@@ -80,9 +102,11 @@ def _bundle(holdings: DataFrame, *keys: str) -> DataFrame:
 
 
 def _pairs_within(bundles: DataFrame) -> DataFrame:
-    firsts = bundles.select("entries", F.posexplode("entries").alias("index", "x"))
-    later = F.slice("entries", F.col("index") + 2, F.size("entries"))
-    return firsts.select("x", F.explode(later).alias("y"))
+    """Each entry ``x`` but the last of a bundle, with the later items as its ``partners``."""
+    listed = bundles.withColumn("items", F.col("entries.item"))
+    firsts = listed.select("items", F.posexplode("entries").alias("index", "x"))
+    later = F.slice("items", F.col("index") + 2, F.size("items"))
+    return firsts.where(F.col("index") + 1 < F.size("items")).select("x", later.alias("partners"))
 
 
 def _pairs_by_block(holdings: DataFrame, block_size: int) -> DataFrame:
@@ -97,35 +121,52 @@ def _pairs_by_block(holdings: DataFrame, block_size: int) -> DataFrame:
     across = (
         lower.repartition(task_count(holdings.sparkSession), *tile)
         .join(upper.hint("merge"), tile)
+        .selectExpr("stack(2, xs, ys, ys, xs) AS (xs, ys)")
         .select(F.explode("xs").alias("x"), "ys")
-        .select("x", F.explode("ys").alias("y"))
+        .select("x", F.filter("ys", lambda y: y > F.col("x"))["item"].alias("partners"))
     )
     return _pairs_within(bundles).union(across)
 
 
 def _count_proposals(
-    proposals: DataFrame, items: DataFrame, holdings: DataFrame, min_owners: int
+    proposals: DataFrame, pair_total: float, items: DataFrame, holdings: DataFrame, min_owners: int
 ) -> DataFrame:
     """The pairs that may qualify. ``common`` counts the owners whom both items or neither set aside."""
-    candidates = (
-        proposals.groupBy(F.least("x.item", "y.item").alias("a"), F.greatest("x.item", "y.item").alias("b"))
-        .agg(F.count("*").alias("common"), F.max(F.least("x.slack", "y.slack")).alias("slack"))
-        .where(F.col("common") + F.col("slack") >= min_owners)
-    )
-    ends = [Parents(items.toDF(end, f"owners_{end}", f"aside_{end}"), end) for end in "ab"]
-    pairs = lookup_all(candidates, ends, keys_from=holdings.selectExpr("item AS a", "item AS b"))
+    ends = {end: items.toDF(end, f"owners_{end}", f"aside_{end}") for end in "ab"}
+
+    def count(lists: DataFrame) -> DataFrame:
+        return (
+            lists.select("a", "slack", F.explode("partners").alias("b"))
+            .groupBy("a", "slack", "b")
+            .agg(F.count("*").alias("common"))
+            .where(F.col("common") + F.col("slack") >= min_owners)
+            .drop("slack")
+            .join(ends["a"], "a", "left")
+        )
+
+    # The partners of a hot item are hot too. Those few pairs repeat often, so they are counted before their shuffle.
+    runner_up = items.select("owners").orderBy(F.desc("owners")).offset(HOT_ITEMS).first()
+    is_hot = F.col("x.owners") > (runner_up["owners"] if runner_up else 0)
+    columns = F.col("x.item").alias("a"), "x.slack", "partners"
+    hot = count(proposals.where(is_hot).select(*columns))
+    # Counting after a shuffle puts Spark's partial and final counts in one task, so that task takes half a share.
+    tasks = max(2 * task_count(items.sparkSession), math.ceil(pair_total / PAIRS_PER_TASK))
+    others = count(proposals.where(~is_hot).select(*columns).repartition(tasks, "a"))
+    pairs = lookup(hot.union(others), ends["b"], "b", keys_from=holdings.selectExpr("item AS b"))
     return pairs.withColumn("common", F.col("common") + F.size(F.array_intersect("aside_a", "aside_b")))
 
 
-def _add_owners_aside_on_one_item(pairs: DataFrame, remaining: DataFrame) -> DataFrame:
+def _add_owners_aside_on_one_item(pairs: DataFrame, remaining: DataFrame, min_owners: int) -> DataFrame:
     """Count in the common owners whom one item of a pair set aside while the other kept them."""
-
-    def probes(end: str, other: str) -> DataFrame:
-        owner = F.explode(F.array_except(f"aside_{end}", f"aside_{other}")).alias("owner")
-        return pairs.select("a", "b", owner, F.col(other).alias("item"))
+    # An item keeps a busy owner only once it has set aside all that it may, so most counts are final already.
+    is_open = F.greatest(F.size("aside_a"), F.size("aside_b")) == min_owners - 1
+    open_pairs = pairs.where(is_open)
+    aside_on_other = "stack(2, a, array_except(aside_b, aside_a), b, array_except(aside_a, aside_b)) AS (item, aside)"
+    probes = open_pairs.selectExpr("a", "b", aside_on_other).select("a", "b", "item", F.explode("aside").alias("owner"))
 
     kept = remaining.select("owner", "entry.item")
-    confirmed = lookup(probes("a", "b").union(probes("b", "a")), kept, ["owner", "item"], "left_semi")
+    confirmed = lookup(probes, kept, ["owner", "item"], "left_semi")
     one_sided = confirmed.groupBy("a", "b").agg(F.count("*").alias("one_sided"))
     common = F.col("common") + or_zero("one_sided")
-    return pairs.join(one_sided, ["a", "b"], "left").withColumn("common", common)
+    recounted = open_pairs.join(one_sided, ["a", "b"], "left").withColumn("common", common)
+    return pairs.where(~is_open).unionByName(recounted.drop("one_sided"))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tablegate.core.scratch import Scratch
+from tablegate.operators import overlap
 from tablegate.operators.components import connected_components
 from tablegate.operators.overlap import frequent_pairs
 from tablegate.plans import patterns
@@ -72,6 +73,25 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, basket_size):
     assert rows_of(found) == sorted(expected)
 
 
+@pytest.mark.parametrize(("hot_items", "basket_size"), [(0, 6), (12, 6), (12, 1000)])
+def test_frequent_pairs_are_exact_whichever_items_are_hot(either, monkeypatch, hot_items, basket_size):
+    monkeypatch.setattr(overlap, "HOT_ITEMS", hot_items)
+    draw, items = random.Random(7), [-(2**63), *range(-5, 38), 2**63 - 1]
+    sizes = [45, 35, 20, 20, 15, 12, 9, *[draw.randint(1, 6) for _ in range(60)]]
+    baskets = [sorted({0, *draw.sample(items, size)}) for size in sizes]
+    holdings = [(owner, item) for owner, basket in enumerate(baskets) for item in [*basket, basket[0], None]]
+    # The null owner counts as one owner of its items and in all, but is never a common owner.
+    unowned = items[::2]
+    owners = Counter(item for basket in [*baskets, unowned] for item in basket)
+    expected = [
+        (a, b, common, common * (len(baskets) + 1) / owners[a] / owners[b])
+        for (a, b), common in Counter(pair for basket in baskets for pair in combinations(basket, 2)).items()
+        if common >= 3
+    ]
+    rows = either.createDataFrame([*holdings, *[(None, item) for item in unowned]], "owner long, item long")
+    assert rows_of(frequent_pairs(rows, 3, basket_size)) == sorted(expected)
+
+
 def test_respelled_users_are_matched_and_namesakes_are_not(either):
     stored = [
         (1, "Annika Lée", "annika.lee@shop.test"),
