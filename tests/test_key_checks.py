@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from tablegate import LoadRefused, insert
+from tablegate import LoadRefused, insert, load
 from tablegate.core.scratch import keep
 from tablegate.core.session import is_small, summary_frame
 from tablegate.operators import constraints
 from tablegate.operators.validation import validate_load
 from tablegate.shop.tables import REPORT_VIEWS, TABLES, USERS
 from tablegate.sources.views import read_views
+from tablegate.sources.warehouse import Transaction
 from tests.compare import final_plan, inputs_of, rows_of
 from tests.datasets import frames
 
@@ -45,6 +46,38 @@ def test_orders_are_shuffled_to_large_parents_only_if_their_ids_are_scattered(sp
     assert any("quantity" in side for side in sides) == shuffled
 
 
+@pytest.mark.parametrize(("stride", "shuffled"), [(1, False), (1000, True)], ids=["in sequence", "scattered"])
+def test_a_load_chooses_its_joins_without_reading_the_parents_again(warehouse, monkeypatch, stride, shuffled):
+    spark, plans, append = warehouse.spark, {}, Transaction.append
+
+    def noting_plan(transaction, name, rows):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return append(transaction, name, rows)
+
+    monkeypatch.setattr(Transaction, "append", noting_plan)
+    spark.conf.set(BROADCAST_LIMIT, "6000")
+    # There are rejected parents, one without an id, and orders of unknown and of null parents.
+    keys = spark.range(6000).selectExpr("id AS n", f"nullif(id - 3000, 1) * {stride} AS id")
+    parents = keys.where("n % 7 != 0")
+    tables = {
+        "users": parents.selectExpr("id", "'Ann' AS name", "if(n % 5 = 0, 'none', n || '@shop.test') AS email"),
+        "products": parents.selectExpr("id", "'Pen' AS name", "double(n % 11) AS price"),
+        "orders": keys.selectExpr("n AS id", "id AS user_id", "id AS product_id", "1 AS quantity"),
+    }
+    with monkeypatch.context() as patch:
+        patch.setattr(type(keys), "first", lambda rows: pytest.fail(f"A job of its own was run for {rows.columns}."))
+        load(warehouse, TABLES, tables)
+    expected = [(n,) for n in range(6000) if n % 7 and n % 5 and n % 11 and n != 3001]
+    assert rows_of(warehouse.read("orders").select("id")) == expected
+    assert any("Range" in side for side in inputs_of(plans["orders"], "Exchange hashpartitioning")) == shuffled
+
+
+def test_parents_that_are_known_to_be_empty_leave_all_orders_out(warehouse):
+    tables = frames(warehouse.spark, orders=[(1, 1, 1, 1)])
+    report = load(warehouse, TABLES, tables | {name: tables[name].limit(0) for name in ("users", "products")})
+    assert report.committed and report.counts["orders"]["invalid"] == 1
+
+
 def insert_many_users(warehouse, *more: tuple) -> None:
     """Store the users with even ids, and then load those with odd ids and some ``more``."""
     spark = warehouse.spark
